@@ -15,7 +15,7 @@ from tillhouse.codes import ALL, DEMOGRAPHICS, INCOME_BRACKETS, TRENDS
 from tillhouse.functions.numeric import or_zero, safe_divide, sum_where
 from tillhouse.functions.text import label_order
 from tillhouse.model.aggregates import with_department
-from tillhouse.operators.aggregation import share_of_total, side_by_side
+from tillhouse.operators.aggregation import every_split, label_splits, share_of_total, side_by_side
 from tillhouse.operators.frames import label_rows
 from tillhouse.operators.joins import lookup, membership_flag
 
@@ -119,16 +119,13 @@ def sales_decomposition(
         .groupBy(*attributes, "department")
         .agg(F.sum("sales").alias("sales"), F.count("*").alias("households"))
     )
-    for name in attributes:
-        cells = cells.withColumn(name, F.explode(F.array(name, F.lit(None))))
     columns = [*attributes, "department"]
-    bits = [F.col(name).isNotNull().cast("long") * 2**place for place, name in enumerate(reversed(columns))]
-    return (
-        cells.groupBy(*columns)
+    totals = (
+        every_split(cells, attributes)
+        .groupBy(columns)
         .agg(F.sum("sales").alias("total_sales"), F.sum("households").alias("households"))
-        .select(sum(bits).alias("split_by"), "*")
-        .fillna(ALL, columns)
     )
+    return label_splits(totals, columns)
 
 
 def demographic_spend_significance(households: DataFrame, surveyed: DataFrame) -> DataFrame:

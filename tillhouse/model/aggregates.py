@@ -84,7 +84,7 @@ def agg_household_campaign_lift(
     panel = complete_panel(
         entities=households.select("household_key"),
         events=windows.select("campaign", "campaign_type", *flags),
-        cells=household_window_cells(sales, windows, received).drop("pre_lines", "post_lines"),
+        cells=household_window_cells(sales, windows, received),
     )
     before, after = or_zero("pre_spend"), or_zero("post_spend")
     return panel.select(

@@ -50,14 +50,14 @@ def days_around_start(daily: DataFrame, windows: DataFrame) -> DataFrame:
 def household_window_cells(
     sales: DataFrame, windows: DataFrame, received: DataFrame, keys: Sequence[str] = ("campaign",)
 ) -> DataFrame:
-    """Spend, lines and `exposed` of each household and window that has a line or a mailing.
+    """`pre_spend`, `post_spend` and `exposed` of each household and window with a line or a mailing.
 
     All other pairs are unexposed and spent nothing, so sums over the full panel need only these.
 
     Args:
         keys: The columns that identify a window; `received` has them too.
     """
-    values = ("pre_spend", "post_spend", "pre_lines", "post_lines")
+    values = ("pre_spend", "post_spend")
     spent = days_around_start(daily_spend(sales), windows.select(*keys, "start_day", "from_day", "to_day"))
     sent = received.select("household_key", *keys, F.lit(True).alias("sent"))
     return (

@@ -49,6 +49,19 @@ def with_total_row(
     )
 
 
+def every_split(rows: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """Repeat aggregated rows for every subset of `labels`, with the others null, ready to be summed."""
+    for name in labels:
+        rows = rows.withColumn(name, F.explode(F.array(name, F.lit(None))))
+    return rows
+
+
+def label_splits(rows: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """Write '(all)' for null labels, and add `split_by`: a bit per label that is set, the last lowest."""
+    bits = [F.col(name).isNotNull().cast("long") * 2**place for place, name in enumerate(reversed(labels))]
+    return rows.select(sum(bits).alias("split_by"), "*").fillna(ALL, list(labels))
+
+
 def hierarchy_rollup(
     rows: DataFrame, levels: Sequence[str], sums: Mapping[str, Column], distinct: Mapping[str, str]
 ) -> DataFrame:

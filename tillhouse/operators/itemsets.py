@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.bitsets import BLOCK_SIZE, id_bit, id_block
+from tillhouse.operators.statistics import sum_over_batches
 from tillhouse.session import cached
 
 Itemset = tuple[int, ...]
@@ -68,21 +69,12 @@ def _count_candidates(baskets: DataFrame, candidates: list[Itemset], needed: int
     members = np.array(candidates, dtype=np.int32)
     chunks = np.array_split(members, members.size // 8192 + 1)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(sum(map(len, chunks)), dtype=np.int64)
-        for batch in batches:
-            masks = np.column_stack([column.to_numpy() for column in batch.columns]).astype("<i8")
-            held = np.unpackbits(masks.view(np.uint8), axis=1, bitorder="little")
-            baskets_of_item = np.packbits(held.T, axis=1)
-            shared = (np.bitwise_and.reduce(baskets_of_item[chunk], axis=1) for chunk in chunks)
-            totals += np.concatenate([np.bitwise_count(bits).sum(axis=1, dtype=np.int64) for bits in shared])
-        seen = np.flatnonzero(totals)
-        yield pa.record_batch({"candidate": seen, "baskets": totals[seen]})
-
-    counts = (
-        baskets.mapInArrow(count, "candidate long, baskets long")
-        .groupBy("candidate")
-        .agg(F.sum("baskets").alias("baskets"))
-        .where(F.col("baskets") >= needed)
-    )
-    return {candidates[row.candidate]: row.baskets for row in counts.collect()}
+    def count(batch: pa.RecordBatch) -> np.ndarray:
+        masks = np.column_stack([column.to_numpy() for column in batch.columns]).astype("<i8")
+        held = np.unpackbits(masks.view(np.uint8), axis=1, bitorder="little")
+        baskets_of_item = np.packbits(held.T, axis=1)
+        shared = (np.bitwise_and.reduce(baskets_of_item[chunk], axis=1) for chunk in chunks)
+        return np.concatenate([np.bitwise_count(bits).sum(axis=1) for bits in shared])
+
+    counts = sum_over_batches(baskets, count, (len(candidates),))
+    return {items: int(found) for items, found in zip(candidates, counts) if found >= needed}

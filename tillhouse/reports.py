@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 Report = Callable[[SparkSession, str], DataFrame]
 
-_PACKAGES = ("sources", "model", "analytics")
+_PACKAGES = ("sources", "model", "analytics", "measures", "dashboard", "learning", "quality", "plans")
 
 
 def available_reports() -> dict[str, Report]:

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillhouse.sources.files import child, read_marker, size_in_bytes, write_marker
+from tillhouse.sources.files import child, read_marker, write_marker
 
 COMPRESSION = "zstd"
 
@@ -33,9 +33,6 @@ class TableSummary(NamedTuple):
     size_bytes: int
 
 
-SUMMARY_SCHEMA = "table_name string, row_count long, size_bytes long"
-
-
 def write_table(rows: DataFrame, path: str, partition: Column | None = None, build_id: str | None = None) -> DataFrame:
     """Store `rows`, replacing an earlier table, and return the stored table.
 
@@ -43,15 +40,18 @@ def write_table(rows: DataFrame, path: str, partition: Column | None = None, bui
         partition: A whole number with few distinct values that decides each row's subfolder.
         build_id: Names the build that writes the table; `written_by` gives it back.
     """
+    spark = rows.sparkSession
     laid_out = rows if partition is None else rows.withColumn(PARTITION, partition.cast("long"))
+    if read_manifest(spark, path):
+        write_manifest(spark, path, laid_out.schema, changing=True)
     laid_out.write.option("partitionOverwriteMode", "static").parquet(
         path,
         mode="overwrite",
         partitionBy=None if partition is None else PARTITION,
         compression=COMPRESSION,
     )
-    write_manifest(rows.sparkSession, path, laid_out.schema, build_id=build_id)
-    return rows.sparkSession.read.schema(laid_out.schema).parquet(path).drop(PARTITION)
+    write_manifest(spark, path, laid_out.schema, build_id=build_id)
+    return spark.read.schema(laid_out.schema).parquet(path).drop(PARTITION)
 
 
 def read_table(spark: SparkSession, path: str, with_partition: bool = False) -> DataFrame:
@@ -60,15 +60,15 @@ def read_table(spark: SparkSession, path: str, with_partition: bool = False) ->
     if manifest is None:
         raise IncompleteTableError(f"{path} is missing or was not written to the end")
     if manifest.get("changing"):
-        raise IncompleteTableError(f"{path} is in the middle of an upsert; rerun it if it was stopped")
+        raise IncompleteTableError(f"{path} is being changed; if that job was stopped, run it again")
     rows = spark.read.schema(StructType.fromJson(manifest["schema"])).parquet(path)
     return rows if with_partition else rows.drop(PARTITION)
 
 
-def summarize_table(spark: SparkSession, folder: str, name: str) -> TableSummary:
-    """Rows and bytes of a stored table. Parquet answers the count from its footers."""
-    path = child(folder, name)
-    return TableSummary(name, read_table(spark, path).count(), size_in_bytes(spark, path))
+def is_finished(spark: SparkSession, path: str) -> bool:
+    """Whether `read_table` would succeed."""
+    manifest = read_manifest(spark, path)
+    return manifest is not None and not manifest.get("changing")
 
 
 def written_by(spark: SparkSession, path: str) -> str | None:
@@ -77,7 +77,7 @@ def written_by(spark: SparkSession, path: str) -> str | None:
 
 
 def read_manifest(spark: SparkSession, path: str) -> dict | None:
-    """A stored table's schema and notes; None if there is no finished table."""
+    """A stored table's schema and notes; None if nothing has been stored."""
     return read_marker(spark, child(path, _MANIFEST))
 
 

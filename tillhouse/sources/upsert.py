@@ -57,13 +57,13 @@ class KeyedTable:
         """Let each row of `changes`, one per key, replace all stored rows with its key."""
         stored = read_table(self.spark, self.path, with_partition=True) if self.exists() else None
         with cached(changes.withColumn(PARTITION, self.partition.cast("long"))) as incoming:
-            touched, content = _partitions_of(incoming), incoming
+            touched, content = partitions_of(incoming), incoming
             if stored is not None:
                 if not touched:
                     return
                 changed_keys = incoming.select(*self.keys)
                 if self.rows_move:
-                    touched |= _partitions_of(lookup(stored, changed_keys, self.keys, "left_semi"))
+                    touched |= partitions_of(lookup(stored, changed_keys, self.keys, "left_semi"))
                 neighbours = stored.where(F.col(PARTITION).isin(touched))
                 content = stack([lookup(neighbours, changed_keys, self.keys, "left_anti"), incoming])
                 content = content.select(*dict.fromkeys(stored.columns + incoming.columns))
@@ -96,5 +96,6 @@ class KeyedTable:
         write_marker(self.spark, child(staging, _STATE), {"pending": False})
 
 
-def _partitions_of(rows: DataFrame) -> set[int]:
+def partitions_of(rows: DataFrame) -> set[int]:
+    """The values of the partition column in `rows`; as literals they let a scan skip the others."""
     return {row[0] for row in collect_bounded(rows.select(PARTITION).distinct(), "partitions")}
