@@ -1,11 +1,16 @@
 from __future__ import annotations
 
+import shutil
+from pathlib import Path
+
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_tables import odd_tables
 from tests.support import sample_dir, session_config, write_raw_folder
 from tillhouse import start_session
+from tillhouse.plans.build import rebuild_model
+from tillhouse.sources.raw import RawFolder
 
 
 @pytest.fixture(scope="session")
@@ -35,6 +40,19 @@ def data_dir(request, odd_dir) -> str:
     return odd_dir if request.param == "odd" else sample_dir("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def built_dir(spark, odd_dir, tmp_path_factory) -> str:
+    """All twenty tables, built from the odd tables. Tests that change them use `model_copy`."""
+    folder = str(tmp_path_factory.mktemp("model"))
+    rebuild_model(spark, odd_dir, folder, RawFolder(spark, odd_dir)["model_documents"])
+    return folder
+
+
+@pytest.fixture
+def model_copy(built_dir, tmp_path) -> Path:
+    return shutil.copytree(built_dir, tmp_path / "model")
+
+
 @pytest.fixture
 def no_broadcast(spark):
     """Make every table count as too large to broadcast, as on a cluster."""

@@ -1,8 +1,10 @@
 """Every report that has an SQL definition returns exactly what the definition does."""
 
+import re
+
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, physical_plan, sample_dir
 from tillhouse.definitions import definition_files, sql_definition
 from tillhouse.reports import available_reports
 
@@ -10,5 +12,13 @@ REPORTS = {name: report for name, report in available_reports().items() if name
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_report_matches_its_definition(spark, data_dir, name):
+def test_on_sample_tables(spark, name):
+    data_dir = sample_dir("sf0.01")
     assert_matches_sql(REPORTS[name](spark, data_dir), data_dir, sql_definition(name))
+
+
+@pytest.mark.parametrize("name", REPORTS)
+def test_on_odd_tables_without_broadcasts_cross_joins_or_python(spark, no_broadcast, odd_dir, name):
+    result = REPORTS[name](spark, odd_dir)
+    assert not re.findall(r"Broadcast\w+|CartesianProduct|\w*EvalPython", physical_plan(result))
+    assert_matches_sql(result, odd_dir, sql_definition(name))

@@ -142,12 +142,9 @@ class StoredModel(Model):
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        build = read_marker(spark, child(folder, BUILD_MARKER))
-        if build is None or not build["core_finished"]:
-            raise IncompleteTableError(f"{folder} holds no finished build of the core model")
-        super().__init__(spark, Settings.from_text(build["settings"]))
         self.folder = folder
-        self.build_id = build["build_id"]
+        self.build_id, settings = finished_build(spark, folder)
+        super().__init__(spark, settings)
         for name in CORE_TABLES:
             setattr(self, name, read_table(spark, child(folder, name)))
         self.household_spend = self.dim_household.select("household_key", *dimensions.SPEND_COLUMNS)
@@ -168,5 +165,13 @@ def open_model(spark: SparkSession, folder: str) -> Model:
     return DerivedModel(spark, RawFolder(spark, folder))
 
 
+def finished_build(spark: SparkSession, folder: str) -> tuple[str, Settings]:
+    """The id and settings of the latest build into `folder`; fails unless it wrote all core tables."""
+    build = read_marker(spark, child(folder, BUILD_MARKER))
+    if build is None or not build["core_finished"]:
+        raise IncompleteTableError(f"{folder} holds no finished build of the core model")
+    return build["build_id"], Settings.from_text(build["settings"])
+
+
 def _surveyed(households: DataFrame) -> DataFrame:
     return households.where("has_demographics").select("household_key", *DEMOGRAPHICS)

@@ -28,7 +28,7 @@ class _Bucket(NamedTuple):
 def exact_percentiles(rows: DataFrame, column: str, fractions: Sequence[float]) -> list[float | None]:
     """Percentiles of a finite numeric column, interpolated between neighbours; None without values."""
     values = rows.select(F.col(column).alias("value")).dropna()
-    value = F.col("value")
+    value = F.col("value").cast("double")
     buckets = _count_buckets(values, F.signum(value), F.floor(F.log1p(F.abs(value)) * _BUCKETS_PER_LOG_UNIT))
     if not buckets:
         return [None] * len(fractions)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections import ChainMap
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
@@ -11,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numeric import sum_or_zero
-from tillhouse.model import dimensions, facts
+from tillhouse.model import facts
 from tillhouse.model.catalog import CATALOG_BUILDERS
-from tillhouse.model.layout import AGGREGATE_TABLES, CORE_TABLES, day_partition
-from tillhouse.model.tables import BUILD_MARKER, DerivedModel, StoredModel
+from tillhouse.model.layout import AGGREGATE_TABLES, CORE_TABLES, FACT_TABLES, day_partition
+from tillhouse.model.tables import BUILD_MARKER, DerivedModel, StoredModel, finished_build
 from tillhouse.operators.frames import literal_rows
 from tillhouse.session import cached, run_concurrently
 from tillhouse.settings import DEFAULTS, Settings
@@ -38,6 +39,7 @@ _CONTROL_AMOUNTS = {
     "agg_household_campaign_lift": "post_spend",
     "agg_promo_sales_weekly": "sales",
 }
+_SALES_DIMENSIONS = ("dim_household", "dim_store")
 _REPORT_SCHEMA = "table_name string, row_count long, size_bytes long, control_total double"
 
 
@@ -98,6 +100,18 @@ def rebuild_model(
     return literal_rows(spark, tables, _REPORT_SCHEMA)
 
 
+def refresh_from_sales(spark: SparkSession, raw_dir: str, model_dir: str, on_table: OnTable = log_table) -> DataFrame:
+    """After a merge into the stored sales fact, rewrite the six tables that are derived from it.
+
+    `raw_dir` supplies the other sources of the household and store dimensions; its sales aren't read.
+    """
+    build = _Build(spark, model_dir, *finished_build(spark, model_dir), on_table)
+    raw = RawFolder(spark, raw_dir)
+    tables = build.write_sales_dimensions(raw, raw["causal_data"])
+    tables += build.write_all(AGGREGATE_TABLES, StoredModel(spark, model_dir).derive_aggregate)
+    return literal_rows(spark, tables, _REPORT_SCHEMA)
+
+
 @dataclass(frozen=True)
 class _Build:
     """One build into `folder`. With `inputs`, a fingerprint of them, it can be resumed."""
@@ -111,27 +125,30 @@ class _Build:
 
     def write_core(self, raw: RawTables) -> list[tuple]:
         """The two large sources are parsed once; the dimensions that need them use what is stored."""
-        dependent = ("dim_household", "dim_store")
         self.record(core_finished=False)
         with cached(facts.store_blocks(raw["causal_data"])) as store_blocks:
             model = DerivedModel(self.spark, raw, self.settings)
             model.fact_causal_weekly = facts.weekly_from_store_blocks(store_blocks)
-            tables = self._write_all([name for name in reversed(CORE_TABLES) if name not in dependent], model.table)
-
-            sales = read_table(self.spark, child(self.folder, "fact_transactions"))
-            parsed = {"transaction_data": sales, "causal_data": facts.stores_in_blocks(store_blocks)}
-            model = DerivedModel(self.spark, {name: parsed.get(name, raw[name]) for name in SOURCE_SCHEMAS}, self.settings)
-            tables += self._write_all(dependent, model.table)
+            largest_first = dict.fromkeys(FACT_TABLES + CORE_TABLES)
+            tables = self.write_all([name for name in largest_first if name not in _SALES_DIMENSIONS], model.table)
+            tables += self.write_sales_dimensions(raw, facts.stores_in_blocks(store_blocks))
         self.record(core_finished=True)
         return tables
 
+    def write_sales_dimensions(self, raw: RawTables, other_stores: DataFrame) -> list[tuple]:
+        stored = {
+            "transaction_data": read_table(self.spark, child(self.folder, "fact_transactions")),
+            "causal_data": other_stores,
+        }
+        return self.write_all(_SALES_DIMENSIONS, DerivedModel(self.spark, ChainMap(stored, raw), self.settings).table)
+
     def write_analytics(self, model: StoredModel, documents: DataFrame) -> list[tuple]:
         with cached(parse_documents(documents)) as parsed:
 
             def derive(name: str) -> DataFrame:
                 return CATALOG_BUILDERS[name](parsed) if name in CATALOG_BUILDERS else model.derive_aggregate(name)
 
-            tables = self._write_all([*AGGREGATE_TABLES, *CATALOG_BUILDERS], derive)
+            tables = self.write_all([*AGGREGATE_TABLES, *CATALOG_BUILDERS], derive)
             report_unreadable(parsed, child(self.folder, UNREADABLE_DOCUMENTS))
         return tables
 
@@ -144,7 +161,7 @@ class _Build:
         }
         write_marker(self.spark, child(self.folder, BUILD_MARKER), progress)
 
-    def _write_all(self, names: Iterable[str], derive: Callable[[str], DataFrame]) -> list[tuple]:
+    def write_all(self, names: Iterable[str], derive: Callable[[str], DataFrame]) -> list[tuple]:
         def write(name: str) -> tuple:
             path = child(self.folder, name)
             if self.inputs and written_by(self.spark, path) == self.build_id:

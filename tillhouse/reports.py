@@ -5,6 +5,7 @@ from __future__ import annotations
 import inspect
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,9 +17,13 @@ _PACKAGES = ("sources", "model", "analytics", "measures", "dashboard", "learning
 def available_reports() -> dict[str, Report]:
     """Every report by name."""
     modules = [import_module(f"tillhouse.{package}.queries") for package in _PACKAGES]
+    return {name: report for module in modules for name, report in reports_in(module).items()}
+
+
+def reports_in(module: ModuleType) -> dict[str, Report]:
+    """The public functions that `module` defines."""
     return {
         name: function
-        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -7,6 +7,7 @@ first, and each layout is scanned with a schema in its own order.
 from __future__ import annotations
 
 import csv
+import re
 from collections import defaultdict
 from urllib.parse import unquote
 
@@ -30,6 +31,7 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 _GUARD_DIGITS = 4
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 
 class HeaderError(ValueError):
@@ -51,7 +53,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, multiline: bool
     scans = []
     for header, files in layouts.items():
         reader = spark.read.schema(_schema_in_file_order(header, schema, files[0])).options(**_DIALECT)
-        scan = reader.csv(path if len(layouts) == 1 else files, mode="FAILFAST", multiLine=multiline)
+        literal_paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", file) for file in files]
+        scan = reader.csv(path if len(layouts) == 1 else literal_paths, mode="FAILFAST", multiLine=multiline)
         scans.append(scan.select(*[_checked(field) for field in schema]))
     return stack(scans)
 
@@ -70,7 +73,7 @@ def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], li
     lines = spark.read.text(path)
     uris = lines.inputFiles()
     if len(uris) <= MAX_FILES_OPENED_DIRECTLY:
-        headers = [(uri, first_line(spark, unquote(uri))) for uri in uris]
+        headers = [(uri, line) for uri in uris if (line := first_line(spark, unquote(uri))) is not None]
     else:
         headers = (
             lines.where(F.col("_metadata.file_block_start") == 0)

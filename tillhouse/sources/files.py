@@ -39,8 +39,8 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def first_line(spark: SparkSession, path: str) -> str:
-    """The first line of a UTF-8 file, which may be compressed; '' for an empty file."""
+def first_line(spark: SparkSession, path: str) -> str | None:
+    """The first line of a UTF-8 file, which may be compressed; None for an empty file."""
     file_system, location = hadoop_path(spark, path)
     codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
     codec = codecs(spark._jsc.hadoopConfiguration()).getCodec(location)
@@ -48,7 +48,7 @@ def first_line(spark: SparkSession, path: str) -> str:
     stream = file_system.open(location)
     try:
         content = codec.createInputStream(stream) if codec else stream
-        return java_io.BufferedReader(java_io.InputStreamReader(content, "UTF-8")).readLine() or ""
+        return java_io.BufferedReader(java_io.InputStreamReader(content, "UTF-8")).readLine()
     finally:
         stream.close()
 
@@ -73,6 +73,6 @@ def read_marker(spark: SparkSession, path: str) -> dict | None:
     if not exists(spark, path):
         return None
     try:
-        return json.loads(first_line(spark, path))
+        return json.loads(first_line(spark, path) or "")
     except json.JSONDecodeError:
         return None

@@ -16,6 +16,13 @@ RawTables = Mapping[str, DataFrame]
 _FREE_TEXT_TABLES = ("product", "hh_demographic", "campaign_desc", "transaction_files", "model_documents")
 
 
+def read_raw_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Rows of the raw table `name` from a file or folder: CSV if `path` ends in '.csv', else Parquet."""
+    if path.rstrip("/").endswith(".csv"):
+        return read_csv(spark, path, RAW_SCHEMAS[name], multiline=name in _FREE_TEXT_TABLES)
+    return spark.read.schema(RAW_SCHEMAS[name]).parquet(path)
+
+
 class RawFolder(Mapping[str, DataFrame]):
     """The raw tables of a folder by name. A table is opened when it is first asked for."""
 
@@ -34,11 +41,9 @@ class RawFolder(Mapping[str, DataFrame]):
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            schema, path = RAW_SCHEMAS[name], self.path(name)
-            if path.endswith(".csv"):
-                self._opened[name] = read_csv(self._spark, path, schema, name in _FREE_TEXT_TABLES)
-            else:
-                self._opened[name] = self._spark.read.schema(schema).parquet(path)
+            if name not in RAW_SCHEMAS:
+                raise KeyError(name)
+            self._opened[name] = read_raw_table(self._spark, self.path(name), name)
         return self._opened[name]
 
     def __iter__(self) -> Iterator[str]:
