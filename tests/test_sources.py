@@ -154,8 +154,14 @@ def test_an_upsert_rewrites_only_touched_partitions(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("step", "call", "after"),
-    [("write_marker", 1, False), ("write_manifest", 1, True), ("exists", 1, False), ("write_marker", 2, False)],
-    ids=["while staging", "before the copy", "during the copy", "after the copy"],
+    [
+        pytest.param("write_marker", 1, False, id="while staging"),
+        pytest.param("write_manifest", 1, True, id="before the overwrite"),
+        pytest.param("_write_partitions", 3, True, id="during the overwrite"),
+        pytest.param("move_files", 1, False, id="before the move"),
+        pytest.param("move_files", 2, True, id="during the move"),
+        pytest.param("write_marker", 3, False, id="after the move"),
+    ],
 )
 def test_a_stopped_upsert_happens_wholly_or_not_at_all(spark, tmp_path, monkeypatch, step, call, after):
     table = keyed_table(spark, tmp_path)
@@ -174,7 +180,7 @@ def test_a_stopped_upsert_happens_wholly_or_not_at_all(spark, tmp_path, monkeypa
 
 def test_other_readers_refuse_a_table_in_mid_upsert(spark, tmp_path, monkeypatch):
     table = keyed_table(spark, tmp_path)
-    monkeypatch.setattr(upsert, "exists", stop_at_call(1, upsert.exists))
+    monkeypatch.setattr(upsert, "write_manifest", stop_at_call(2, upsert.write_manifest))
     with pytest.raises(Stop):
         table.upsert(keyed_rows(spark, (1, 2)))
     with pytest.raises(IncompleteTableError):

@@ -38,7 +38,7 @@ def test_files_can_be_merged_again_and_newest_first(spark, odd_dir, raw, merge,
     assert read_table(spark, str(tmp_path / "ingest" / "quarantined_lines")).count() > 20
 
 
-@pytest.mark.parametrize("step", ["write_marker", "exists"], ids=["while staging", "during the copy"])
+@pytest.mark.parametrize("step", ["write_marker", "move_files"], ids=["while staging", "while publishing"])
 def test_a_stopped_merge_can_be_rerun(odd_dir, raw, merge, monkeypatch, step):
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(upsert, step, stop_at_call(1, getattr(upsert, step)))
@@ -69,8 +69,8 @@ def test_loads_in_any_order_give_the_table_of_all_rows(spark, odd_dir, raw, tmp_
     assert_matches_sql(as_report(table.read()), odd_dir, sql_definition("agg_promo_sales_weekly"))
 
 
-@pytest.mark.parametrize(("module", "step"), [(tables, "write_manifest"), (upsert, "exists")], ids=["summary", "upsert"])
-def test_a_stopped_load_is_not_doubled_and_leaves_other_periods_alone(spark, odd_dir, raw, tmp_path, monkeypatch, module, step):
+@pytest.mark.parametrize("stop", [(tables, "write_manifest"), (upsert, "move_files")], ids=["summary", "upsert"])
+def test_a_stopped_load_is_not_doubled_and_leaves_other_periods_alone(spark, odd_dir, raw, tmp_path, monkeypatch, stop):
     lines, is_late = raw["transaction_data"], F.col("day") == 366
     table = PromoSalesRefresh(spark, str(tmp_path))
     table.apply_load("first", lines.where(~is_late), raw["causal_data"])
@@ -78,7 +78,7 @@ def test_a_stopped_load_is_not_doubled_and_leaves_other_periods_alone(spark, odd
     untouched = sorted(first_quarter.iterdir())
 
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(module, step, stop_at_call(1, getattr(module, step)))
+        patch.setattr(*stop, stop_at_call(1, getattr(*stop)))
         table.apply_load("late", lines.where(is_late))
     table.apply_load("late", lines.where(is_late))
 

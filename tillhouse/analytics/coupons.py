@@ -59,9 +59,9 @@ def coupon_eligible_sales(sales: DataFrame, campaigns: DataFrame, received: Data
         F.count_distinct("coupon_upc").alias("coupons"), F.count_distinct("product_id").alias("eligible_products")
     )
     run_times = campaigns.select("campaign", "start_day", "end_day")
-    covered = lookup(bridge.select("product_id", "campaign").distinct(), run_times, ["campaign"])
     eligible = (
-        lookup(sales, covered, ["product_id"])
+        lookup(sales, bridge.select("product_id", "campaign").distinct(), ["product_id"])
+        .transform(lookup, run_times, ["campaign"])
         .where(F.col("day").between(F.col("start_day"), F.col("end_day")))
         .groupBy(_MAILING)
         .agg(F.count("*").alias("lines"), F.sum("sales_value").alias("sales"))

@@ -23,6 +23,7 @@ from tillhouse.model.campaign_windows import campaign_windows, daily_spend, hous
 from tillhouse.operators.aggregation import attach_totals, complete_panel, side_by_side
 from tillhouse.operators.frames import stack
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.sizing import spread
 from tillhouse.operators.temporal import join_day_windows
 from tillhouse.settings import DEFAULTS, Settings
 
@@ -112,6 +113,7 @@ def diff_in_diff_bootstrap(
     is_resample = F.col("resample") > 0
     estimates = (
         _changes_per_household(sales, households, _complete_windows(campaigns, settings), received)
+        .transform(spread, "household_key")
         .withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
         .withColumn("random_bits", F.xxhash64("household_key", "resample", F.lit(seed)))
         .withColumn("draws", F.when(is_resample, _poisson_draws(F.col("random_bits"))).otherwise(1))

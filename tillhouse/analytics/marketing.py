@@ -47,15 +47,15 @@ def marketing_kpis(sales: DataFrame, campaigns: DataFrame, received: DataFrame,
             "household_key", F.lit(1).alias(f"{name}_all"), F.col("observed").alias(f"{name}_observed")
         )
 
-    lines = sales.select("household_key", "sales_value", F.lit(1).alias("lines"))
-    events = stack([lines, counted(received, "sent"), counted(redemptions, "redeemed")])
+    spend = _sales_per_household(sales).withColumn("shops", F.lit(1))
+    events = stack([spend, counted(received, "sent"), counted(redemptions, "redeemed")])
     households = events.groupBy("household_key").agg(*[F.sum(name).alias(name) for name in events.columns[1:]])
-    shops = F.col("lines").isNotNull()
+    shops = F.col("shops").isNotNull()
     shoppers, reached = F.count_if(shops), F.count_if(shops & F.col("sent_all").isNotNull())
 
     def figures(scope: str) -> Column:
         is_exposed = F.col(f"sent_{scope}").isNotNull()
-        exposed, unexposed = sum_where("sales_value", is_exposed), sum_where("sales_value", ~is_exposed)
+        exposed, unexposed = sum_where("sales", is_exposed), sum_where("sales", ~is_exposed)
         redeeming = F.count(f"redeemed_{scope}")
         return F.struct(
             F.lit(scope).alias("campaign_scope"),

@@ -129,10 +129,14 @@ class DashboardData:
         category = ("department", "commodity_desc")
         promotion = ("on_display_any_store", "in_mailer_any_store", "display_share", "mailer_share")
         trends = self.model.household_spend.select("household_key", "hh_trend")
-        cells = lookup(self._lines, trends, ["household_key"]).groupBy(*PRODUCT_WEEK, "year_label", "hh_trend").agg(_sales())
-        real = self.model.dim_product.where("has_real_category")
+        real = self.model.dim_product.where("has_real_category").select("product_id", *category)
+        # A product has few of these rows. Keeping them together spares their copies a shuffle.
         described = (
-            with_product(cells, real, *category)
+            lookup(self._lines, trends, ["household_key"])
+            .groupBy(*PRODUCT_WEEK, "year_label", "hh_trend")
+            .agg(_sales())
+            .repartition("product_id")
+            .join(real, "product_id")
             .join(self.model.fact_causal_weekly, list(PRODUCT_WEEK), "left")
             .fillna(False, promotion)
             .fillna(0, promotion)

@@ -82,7 +82,8 @@ class Selection:
             parents = self.members(link.parent_table).select(F.col(link.parent_column).alias(link.child_column), *groups)
             if link.parent_column != DIMENSION_KEYS[link.parent_table]:
                 parents = parents.distinct()
-            rows = lookup(rows, parents, [link.child_column], "inner" if is_filtered else "left")
+            how = "left" if not is_filtered else "inner" if groups else "left_semi"
+            rows = lookup(rows, parents, [link.child_column], how)
         return rows
 
     def aggregate(self, table: str, **aggregates: Column) -> DataFrame:

@@ -28,7 +28,7 @@ def label_rows(spark: SparkSession, column: str, labels: Iterable[str]) -> DataF
 
 def collect_bounded(rows: DataFrame, what: str, bound: int = MAX_COLLECTED_ROWS) -> list[Row]:
     """Collect rows that don't grow with the data, and fail instead of truncating if they do."""
-    found = rows.coalesce(1).take(bound + 1)
+    found = rows.take(bound + 1)
     if len(found) > bound:
         raise ValueError(f"expected at most {bound} {what}")
     return found

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numeric import or_zero
+from tillhouse.operators.sizing import fits_broadcast, shuffle_partitions
 
 # A key is hot from this share of the rows, so a table has at most 500 hot keys.
 HOT_KEY_SHARE = 0.002
@@ -33,16 +33,8 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
     return _salted_join(facts, dimension, keys, how)
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate for `rows` is within `spark.sql.autoBroadcastJoinThreshold`."""
-    setting = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
-    threshold = int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
-
-
 def _salted_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    salts = min(int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
+    salts = min(shuffle_partitions(facts.sparkSession), MAX_SALTS)
     # Both sides must hash a key alike, also where one stores it in a narrower type.
     shared_types = facts.select(*keys).union(dimension.select(*keys)).schema
     key_hash = F.xxhash64(*[F.col(field.name).cast(field.dataType) for field in shared_types])

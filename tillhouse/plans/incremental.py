@@ -19,11 +19,12 @@ from tillhouse.model.facts import PRODUCT_WEEK
 from tillhouse.model.layout import week_partition
 from tillhouse.operators.frames import literal_rows, stack
 from tillhouse.operators.joins import keep_members
+from tillhouse.session import run_concurrently
 from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.sources.files import child, list_names
 from tillhouse.sources.schemas import SOURCE_SCHEMAS
-from tillhouse.sources.tables import PARTITION, is_finished, write_table
-from tillhouse.sources.upsert import KeyedTable, partitions_of
+from tillhouse.sources.tables import PARTITION, is_finished, partitions_in, write_table
+from tillhouse.sources.upsert import KeyedTable
 
 _SALES, _PROMOTIONS = "transaction_data", "causal_data"
 
@@ -52,16 +53,16 @@ class PromoSalesRefresh:
         """Take in new sales lines, promotion rows or both. Only the periods they touch are read."""
         if not re.fullmatch(r"[A-Za-z0-9_-]+", load_id):
             raise ValueError("a load id may hold only letters, digits, '_' and '-'")
-        loaded = [
-            self._store_summary(source, load_id, rows).select(*PRODUCT_WEEK)
-            for source, rows in ((_SALES, lines), (_PROMOTIONS, promotions))
-            if rows is not None
-        ]
-        if not loaded:
+        arrived = {source: rows for source, rows in ((_SALES, lines), (_PROMOTIONS, promotions)) if rows is not None}
+        if not arrived:
             raise ValueError("a load needs sales lines or promotion rows")
+        paths = {source: child(self.folder, "loads", source, f"load={load_id}") for source in arrived}
 
-        touched = stack(loaded)
-        periods = partitions_of(touched.withColumn(PARTITION, week_partition(self.settings)))
+        def store_summary(source: str) -> DataFrame:
+            return write_table(_SUMMARIZE[source](arrived[source]), paths[source], week_partition(self.settings))
+
+        touched = stack(run_concurrently(self.spark, store_summary, arrived))
+        periods = {period for path in paths.values() for period in partitions_in(self.spark, path)}
         baskets, blocks = (
             keep_members(self._summaries(source).where(F.col(PARTITION).isin(periods)), touched, PRODUCT_WEEK)
             for source in (_SALES, _PROMOTIONS)
@@ -74,10 +75,6 @@ class PromoSalesRefresh:
         path = child(self.folder, "agg_promo_sales_weekly")
         return KeyedTable(self.spark, path, PRODUCT_WEEK, week_partition(self.settings))
 
-    def _store_summary(self, source: str, load_id: str, rows: DataFrame) -> DataFrame:
-        path = child(self.folder, "loads", source, f"load={load_id}")
-        return write_table(_SUMMARIZE[source](rows), path, week_partition(self.settings))
-
     def _summaries(self, source: str) -> DataFrame:
         """The summaries of all loads of `source`, without those whose write was stopped."""
         folder = child(self.folder, "loads", source)

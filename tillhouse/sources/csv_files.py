@@ -13,7 +13,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, StringType, StructField, StructType
+from pyspark.sql.types import DecimalType, StringType, StructField, StructType
 
 from tillhouse.operators.frames import stack
 from tillhouse.sources.files import first_line
@@ -55,7 +55,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, multiline: bool
         reader = spark.read.schema(_schema_in_file_order(header, schema, files[0])).options(**_DIALECT)
         literal_paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", file) for file in files]
         scan = reader.csv(path if len(layouts) == 1 else literal_paths, mode="FAILFAST", multiLine=multiline)
-        scans.append(scan.select(*[_checked(field) for field in schema]))
+        scans.append(scan.select(*[_typed(field) for field in schema]))
     return stack(scans)
 
 
@@ -94,28 +94,25 @@ def _schema_in_file_order(header: tuple[str, ...], schema: StructType, file: str
     faulty = [name for name in wanted if header.count(name) != 1]
     if faulty:
         raise HeaderError(f"the header of {file} must name each of these once: {', '.join(faulty)}")
-    return StructType(
-        [
-            StructField(wanted[name].name, _parsed_type(wanted[name].dataType))
-            if name in wanted
-            else StructField(f"_ignored_{place}", StringType())
-            for place, name in enumerate(header)
-        ]
-    )
-
-
-def _parsed_type(data_type: DataType) -> DataType:
-    """Decimals are parsed with extra places, or Spark would turn 1.239 into 1.24 without a word."""
-    if isinstance(data_type, DecimalType):
-        return DecimalType(data_type.precision + _GUARD_DIGITS, data_type.scale + _GUARD_DIGITS)
-    return data_type
-
-
-def _checked(field: StructField) -> Column:
-    """Reject fractions of a cent, but accept floating-point residue such as 5.55E-17."""
-    parsed = F.col(field.name)
-    if not isinstance(field.dataType, DecimalType):
-        return parsed
-    value = parsed.try_cast(field.dataType)
-    problem = F.concat(F.lit(f"{field.name} doesn't fit {field.dataType.simpleString()}: "), parsed)
-    return F.when(value.eqNullSafe(parsed), value).otherwise(F.raise_error(problem)).alias(field.name)
+    fields = [wanted.get(name, StructField(f"_ignored_{place}", StringType())) for place, name in enumerate(header)]
+    return StructType([StructField(field.name, StringType()) if _is_decimal(field) else field for field in fields])
+
+
+def _is_decimal(field: StructField) -> bool:
+    return isinstance(field.dataType, DecimalType)
+
+
+def _typed(field: StructField) -> Column:
+    """Decimals are read as text, as Spark's reader would turn 1.239 into 1.24 without a word.
+
+    Fractions of a cent are rejected, but floating-point residue such as 5.55E-17 is accepted.
+    """
+    text = F.col(field.name)
+    if not _is_decimal(field):
+        return text
+    wanted = field.dataType
+    value = text.try_cast(wanted)
+    finer = text.try_cast(DecimalType(wanted.precision + _GUARD_DIGITS, wanted.scale + _GUARD_DIGITS))
+    is_lossless = (F.length(text) - F.instr(text, ".") <= min(wanted.scale, 2)) | (value == finer)
+    failure = F.raise_error(F.concat(F.lit(f"{field.name} doesn't fit {wanted.simpleString()}: "), text))
+    return F.when(text.isNotNull(), F.coalesce(F.when(is_lossless, value), failure)).alias(field.name)

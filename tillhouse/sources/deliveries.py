@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import stack
+from tillhouse.operators.sizing import spread_if_small
 from tillhouse.session import cached
 from tillhouse.sources.csv_files import BYTE_ORDER_MARK
 from tillhouse.sources.files import child
@@ -20,9 +21,9 @@ from tillhouse.sources.schemas import MONEY, SALES_LINE
 from tillhouse.sources.tables import write_table
 
 # What a whole field must look like. An empty amount is null.
-INTEGER_PATTERN = r"\A-?[0-9]{1,18}\z"
-MONEY_PATTERN = r"\A(-?[0-9]{1,16}(\.[0-9]{1,2})?)?\z"
-NUMBER_PATTERN = r"\A-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+INTEGER_PATTERN = r"-?[0-9]{1,18}"
+MONEY_PATTERN = r"(?:-?[0-9]{1,16}(?:\.[0-9]{1,2})?)?"
+NUMBER_PATTERN = r"-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 
 # From the narrowest to the widest: a column has the widest type that one of its values needs.
 INFERRED_TYPES = ("empty", "integer", "number", "text")
@@ -30,7 +31,8 @@ INFERRED_TYPES = ("empty", "integer", "number", "text")
 # Where a line came from, in the order that decides which of two lines is the newer.
 ORIGIN = ("delivered_at", "file_id", "line_no")
 
-_COMMA_AND_FIELD = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
+# A comma and the field after it; group 2 is the field without its enclosing quotes.
+_COMMA_AND_FIELD = r',(")?((?<=")(?:[^"]++|"")*+(?=")|(?<=,)[^,]*+)\1?(?=,|\z)'
 
 
 class IngestedLines(NamedTuple):
@@ -67,7 +69,7 @@ def judge_lines(deliveries: DataFrame) -> DataFrame:
     wanted = F.lit(SALES_LINE.names)
     names = F.col("names")
     files = (
-        _with_lines(deliveries)
+        _with_header(deliveries)
         .withColumn("names", F.transform("header", lambda name: F.lower(name)))
         .withColumns(
             {
@@ -81,10 +83,15 @@ def judge_lines(deliveries: DataFrame) -> DataFrame:
     texts = {
         name: F.get("fields", F.col("places")[number] - 1) for number, name in enumerate(SALES_LINE.names)
     }
-    problem = F.when(~F.col("header_fits"), "header").when(F.size("fields") != F.col("width"), "field count")
-    for field in SALES_LINE:
-        pattern = MONEY_PATTERN if field.dataType == MONEY else INTEGER_PATTERN
-        problem = problem.when(~texts[field.name].rlike(pattern), f"value of {field.name}")
+    patterns = {field.name: MONEY_PATTERN if field.dataType == MONEY else INTEGER_PATTERN for field in SALES_LINE}
+    # One match over all values clears a good line; only a bad one is searched for its first fault.
+    values_fit = _is_wholly(F.concat_ws("\n", *texts.values()), r"\n".join(patterns.values()))
+    faults = [F.when(~_is_wholly(texts[name], pattern), f"value of {name}") for name, pattern in patterns.items()]
+    problem = (
+        F.when(~F.col("header_fits"), "header")
+        .when(F.size("fields") != F.col("width"), "field count")
+        .when(~values_fit, F.coalesce(*faults))
+    )
     is_valid = F.col("problem").isNull()
     return lines.withColumn("problem", problem).select(
         *ORIGIN,
@@ -118,12 +125,12 @@ def infer_file_schemas(deliveries: DataFrame) -> DataFrame:
 
     Only lines with as many fields as the header are examined.
     """
-    files = _with_lines(deliveries).where(F.col("lines")[0] != "")
+    files = _with_header(deliveries)
     columns = files.select("file_id", F.posexplode("header").alias("place", "column_name"))
     text = F.col("text")
     needed_type = (
-        F.when(text.rlike(INTEGER_PATTERN), INFERRED_TYPES.index("integer"))
-        .when(text.rlike(NUMBER_PATTERN), INFERRED_TYPES.index("number"))
+        F.when(_is_wholly(text, INTEGER_PATTERN), INFERRED_TYPES.index("integer"))
+        .when(_is_wholly(text, NUMBER_PATTERN), INFERRED_TYPES.index("number"))
         .otherwise(INFERRED_TYPES.index("text"))
     )
     fitting_fields = F.when(F.size("fields") == F.col("width"), F.col("fields"))
@@ -147,30 +154,31 @@ def infer_file_schemas(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def _with_lines(deliveries: DataFrame) -> DataFrame:
-    text = F.regexp_replace("body", rf"\A{BYTE_ORDER_MARK}", "")
-    return deliveries.withColumn("lines", F.split(text, r"\r?\n")).withColumn(
-        "header", _fields(F.col("lines")[0])
-    )
+def _with_header(deliveries: DataFrame) -> DataFrame:
+    """Add `header`, the names in each file's first line; it has none if that line is empty."""
+    first_line = F.regexp_extract("body", rf"\A{BYTE_ORDER_MARK}?+([^\n]*?)(?:\r?\n|\z)", 1)
+    names = F.transform(_fields(F.col("first_line")), lambda name: F.replace(name, F.lit('""'), F.lit('"')))
+    header = F.when(F.col("first_line") != "", names).otherwise(F.array())
+    return deliveries.withColumn("first_line", first_line).withColumn("header", header)
 
 
 def _data_lines(files: DataFrame, *carried: str) -> DataFrame:
     """The non-empty lines after each header, split into `fields`; `width` is the header's size."""
+    lines = F.split(F.replace("body", F.lit("\r\n"), F.lit("\n")), "\n")
     return (
-        files.select("file_id", *carried, "lines", F.size("header").alias("width"))
-        .select("file_id", *carried, "width", F.posexplode_outer("lines").alias("offset", "raw_line"))
+        files.withColumn("width", F.size("header"))
+        .transform(spread_if_small, "file_id")
+        .select("file_id", *carried, "width", F.posexplode(lines).alias("offset", "raw_line"))
         .where((F.col("offset") > 0) & (F.col("raw_line") != ""))
         .withColumns({"line_no": (F.col("offset") + 1).cast("long"), "fields": _fields(F.col("raw_line"))})
     )
 
 
 def _fields(line: Column) -> Column:
-    """The unquoted fields of a line. Most lines have no quotes and need only a split."""
+    """The fields of a line without enclosing quotes. Most lines have none and need only a split."""
+    unquoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_COMMA_AND_FIELD), 2)
+    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))
 
-    def unquoted(field: Column) -> Column:
-        inner = field.substr(F.lit(2), F.length(field) - 2)
-        is_quoted = field.startswith('"') & field.endswith('"') & (field != '"')
-        return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
-    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_COMMA_AND_FIELD))
-    return F.when(line.contains('"'), F.transform(with_quotes, unquoted)).otherwise(F.split(line, ","))
+def _is_wholly(text: Column, pattern: str) -> Column:
+    return text.rlike(rf"\A{pattern}\z")

@@ -33,6 +33,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def move_files(spark: SparkSession, folder: str, target: str) -> None:
+    """Move what is still in `folder` into `target`, on the same file system, without replacing anything."""
+    for name in list_names(spark, folder):
+        file_system, location = hadoop_path(spark, child(folder, name))
+        if not file_system.rename(location, hadoop_path(spark, child(target, name))[1]):
+            raise OSError(f"couldn't move {name} from {folder} to {target}")
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """Total length of the files at or below `path`."""
     file_system, location = hadoop_path(spark, path)

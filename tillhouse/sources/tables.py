@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillhouse.sources.files import child, read_marker, write_marker
+from tillhouse.sources.files import child, list_names, read_marker, write_marker
 
 COMPRESSION = "zstd"
 
@@ -65,6 +65,17 @@ def read_table(spark: SparkSession, path: str, with_partition: bool = False) ->
     return rows if with_partition else rows.drop(PARTITION)
 
 
+def partition_path(path: str, number: int) -> str:
+    """The subfolder of a table that holds one partition."""
+    return child(path, f"{PARTITION}={number}")
+
+
+def partitions_in(spark: SparkSession, path: str) -> set[int]:
+    """The partitions that have a subfolder in `path`."""
+    prefix = f"{PARTITION}="
+    return {int(name.removeprefix(prefix)) for name in list_names(spark, path) if name.startswith(prefix)}
+
+
 def is_finished(spark: SparkSession, path: str) -> bool:
     """Whether `read_table` would succeed."""
     manifest = read_manifest(spark, path)

@@ -1,9 +1,9 @@
 """Upserts into a partitioned Parquet table, rewriting only the partitions that change.
 
-Spark can't overwrite files that the same job reads, and it doesn't replace several partitions in one
-step. So the new content of the touched partitions is first staged inside the table's folder, and
-only then copied over them. The copy can be repeated, and the next call finishes one that was
-stopped. A table has one writer at a time.
+Spark doesn't replace several partitions in one step, so a stop in the middle of overwriting them from
+themselves would lose rows. The changed rows, and the rows that stay beside them, are therefore staged
+inside the table's folder first. Publishing them can be repeated, and the next call finishes an upsert
+that was stopped. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -17,14 +17,23 @@ from pyspark.sql.types import StructType
 
 from tillhouse.operators.frames import collect_bounded, stack
 from tillhouse.operators.joins import lookup
-from tillhouse.session import cached
-from tillhouse.sources.files import child, exists, list_names, read_marker, write_marker
+from tillhouse.sources.files import child, list_names, move_files, read_marker, write_marker
 from tillhouse.sources.scratch import OwnFolder
-from tillhouse.sources.tables import COMPRESSION, PARTITION, read_manifest, read_table, write_manifest
+from tillhouse.sources.tables import (
+    COMPRESSION,
+    PARTITION,
+    partition_path,
+    partitions_in,
+    read_manifest,
+    read_table,
+    write_manifest,
+)
 
 _STAGING = "_staging"
-_STATE = "state.json"
-_ROWS = "rows"
+_CHANGED, _STAYING = "changed", "staying"
+
+# Markers of the steps that an upsert has finished.
+_STAGED, _OVERWRITTEN = "staged.json", "overwritten.json"
 
 
 @dataclass(frozen=True, eq=False)
@@ -45,57 +54,67 @@ class KeyedTable:
 
     def exists(self) -> bool:
         """Whether anything has been stored, once a stopped upsert is finished."""
-        self._finish_stopped_upsert()
+        self._publish_staged()
         return read_manifest(self.spark, self.path) is not None
 
     def read(self) -> DataFrame:
         """The stored rows, once a stopped upsert is finished."""
-        self._finish_stopped_upsert()
+        self._publish_staged()
         return read_table(self.spark, self.path)
 
     def upsert(self, changes: DataFrame) -> None:
         """Let each row of `changes`, one per key, replace all stored rows with its key."""
         stored = read_table(self.spark, self.path, with_partition=True) if self.exists() else None
-        with cached(changes.withColumn(PARTITION, self.partition.cast("long"))) as incoming:
-            touched, content = partitions_of(incoming), incoming
-            if stored is not None:
-                if not touched:
-                    return
-                changed_keys = incoming.select(*self.keys)
-                if self.rows_move:
-                    touched |= partitions_of(lookup(stored, changed_keys, self.keys, "left_semi"))
-                neighbours = stored.where(F.col(PARTITION).isin(touched))
-                content = stack([lookup(neighbours, changed_keys, self.keys, "left_anti"), incoming])
-                content = content.select(*dict.fromkeys(stored.columns + incoming.columns))
-            staging = OwnFolder(self.spark, child(self.path, _STAGING), "upsert")
-            content.hint("rebalance", PARTITION).write.partitionBy(PARTITION).parquet(child(staging.path, _ROWS))
-        state = {"pending": True, "partitions": sorted(touched), "schema": content.schema.jsonValue()}
-        write_marker(self.spark, child(staging.path, _STATE), state)
-        self._publish(staging.path, state)
+        if stored is not None and PARTITION not in stored.columns:
+            raise ValueError(f"{self.path} must be written with a partition to take upserts")
+        staging = OwnFolder(self.spark, child(self.path, _STAGING), "upsert")
+        self._stage(changes, stored, staging.path)
+        self._publish(staging.path)
         staging.remove()
 
-    def _finish_stopped_upsert(self) -> None:
+    def _stage(self, changes: DataFrame, stored: DataFrame | None, staging: str) -> None:
+        stored_types = {} if stored is None else {field.name: field.dataType for field in stored.schema}
+        conforming = {name: F.col(name).cast(stored_types[name]) for name in changes.columns if name in stored_types}
+        changed = changes.withColumns({**conforming, PARTITION: self.partition.cast("long")})
+        _write_partitions(changed.hint("rebalance", PARTITION), child(staging, _CHANGED))
+        touched, schema = partitions_in(self.spark, child(staging, _CHANGED)), changed.schema
+
+        if stored is not None:
+            schema = stack([stored, changed]).schema
+            changed_keys = self.spark.read.schema(schema).parquet(child(staging, _CHANGED)).select(*self.keys)
+            if self.rows_move:
+                losing_rows = lookup(stored, changed_keys, self.keys, "left_semi").select(PARTITION).distinct()
+                touched |= {row[0] for row in collect_bounded(losing_rows, "partitions")}
+            if existing := touched & partitions_in(self.spark, self.path):
+                neighbours = stored.where(F.col(PARTITION).isin(existing))
+                _write_partitions(lookup(neighbours, changed_keys, self.keys, "left_anti"), child(staging, _STAYING))
+        write_marker(self.spark, child(staging, _STAGED), {"partitions": sorted(touched), "schema": schema.jsonValue()})
+
+    def _publish_staged(self) -> None:
         for name in list_names(self.spark, child(self.path, _STAGING)):
-            staging = child(self.path, _STAGING, name)
-            state = read_marker(self.spark, child(staging, _STATE))
-            if state and state["pending"]:
-                self._publish(staging, state)
-
-    def _publish(self, staging: str, state: dict) -> None:
-        schema = StructType.fromJson(state["schema"])
-        staged = self.spark.read.schema(schema).parquet(child(staging, _ROWS))
-        write_manifest(self.spark, self.path, schema, changing=True)
-        staged.write.option("partitionOverwriteMode", "dynamic").parquet(
-            self.path, mode="overwrite", partitionBy=PARTITION, compression=COMPRESSION
-        )
-        # A dynamic overwrite skips a partition whose rows have all moved elsewhere.
-        for name in (f"{PARTITION}={number}" for number in state["partitions"]):
-            if not exists(self.spark, child(staging, _ROWS, name)):
-                staged.drop(PARTITION).limit(0).write.parquet(child(self.path, name), mode="overwrite")
+            self._publish(child(self.path, _STAGING, name))
+
+    def _publish(self, staging: str) -> None:
+        """Overwrite the touched partitions with the changed rows, then move the staying rows' files back."""
+        staged = read_marker(self.spark, child(staging, _STAGED))
+        if not staged:
+            return
+        schema, touched = StructType.fromJson(staged["schema"]), set(staged["partitions"])
+        if not read_marker(self.spark, child(staging, _OVERWRITTEN)):
+            write_manifest(self.spark, self.path, schema, changing=True)
+            changed = self.spark.read.schema(schema).parquet(child(staging, _CHANGED))
+            _write_partitions(changed, self.path)
+            for number in touched - partitions_in(self.spark, child(staging, _CHANGED)):
+                changed.drop(PARTITION).limit(0).write.parquet(partition_path(self.path, number), mode="overwrite")
+            write_marker(self.spark, child(staging, _OVERWRITTEN), {"done": True})
+        for number in touched:
+            move_files(self.spark, partition_path(child(staging, _STAYING), number), partition_path(self.path, number))
         write_manifest(self.spark, self.path, schema)
-        write_marker(self.spark, child(staging, _STATE), {"pending": False})
+        write_marker(self.spark, child(staging, _STAGED), {})
+        self.spark.catalog.refreshByPath(self.path)
 
 
-def partitions_of(rows: DataFrame) -> set[int]:
-    """The values of the partition column in `rows`; as literals they let a scan skip the others."""
-    return {row[0] for row in collect_bounded(rows.select(PARTITION).distinct(), "partitions")}
+def _write_partitions(rows: DataFrame, path: str) -> None:
+    """Replace the partitions of `path` that `rows` has."""
+    writer = rows.write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path, mode="overwrite", partitionBy=PARTITION, compression=COMPRESSION)

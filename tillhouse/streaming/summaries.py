@@ -8,8 +8,9 @@ store.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -94,7 +95,14 @@ def maintain_causal_weekly(
 
 
 def _first_sightings(rows: DataFrame, group: Sequence[str], identifier: str) -> DataFrame:
-    return rows.select(*group, identifier).dropDuplicates()
+    """A stream's `dropDuplicates` shuffles every row, so each task first drops its own repeats."""
+
+    def without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    ids = rows.select(*group, identifier)
+    return ids.mapInArrow(without_repeats, ids.schema).dropDuplicates()
 
 
 def _start_upserts(
