@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, physical_plan, rows_of, session_config
-from tillhouse.operators import aggregation, itemsets
-from tillhouse.operators.aggregation import attach_totals, complete_panel, hierarchy_rollup, side_by_side
+from tillhouse.operators import aggregation, hierarchy, itemsets
+from tillhouse.operators.aggregation import attach_totals, complete_panel, side_by_side
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.frames import collect_bounded, literal_rows
 from tillhouse.operators.joins import attach_counts, drop_members, keep_members, lookup, membership_flag
@@ -94,17 +94,19 @@ def test_panel_has_every_pair_once(spark, monkeypatch, events_per_pass):
     assert_same_rows(panel.collect(), expected)
 
 
-def test_hierarchy_rollup_equals_rollup_with_count_distinct(spark):
-    rng = random.Random(1)
-    records = [
-        (rng.choice("ab"), rng.choice("abc"), rng.randrange(4), rng.randrange(30), rng.randrange(5), rng.choice([1, None]))
-        for _ in range(300)
-    ]
-    rows = literal_rows(spark, records, "top string, middle string, leaf long, x long, y long, value long")
-    levels = ["top", "middle", "leaf"]
-    found = hierarchy_rollup(rows, levels, {"total": F.col("value")}, {"xs": "x", "ys": "y"})
-    expected = rows.rollup(*levels).agg(F.sum("value"), F.count_distinct("x"), F.count_distinct("y"))
-    assert rows_of(found.drop("level")) == rows_of(expected)
+@pytest.mark.parametrize("max_paths", [50_000, 3])
+def test_hierarchy_rollup_equals_rollup_with_count_distinct(spark, monkeypatch, max_paths):
+    monkeypatch.setattr(hierarchy, "MAX_NUMBERED_PATHS", max_paths)
+    rng, levels = random.Random(1), ["top", "middle", "leaf"]
+    paths = [(key, rng.choice("ab"), rng.choice("abc"), rng.randrange(4)) for key in range(40)]
+    records = [(rng.randrange(5, 45), rng.randrange(30), rng.choice([1, 2, None]), rng.choice([1, None])) for _ in range(300)]
+    members = literal_rows(spark, paths, "key long, top string, middle string, leaf long")
+    facts = literal_rows(spark, records, "key long, x long, y long, value long")
+
+    found = hierarchy.hierarchy_rollup(facts, members, "key", levels, {"total": F.col("value")}, {"xs": "x", "ys": "y"})
+
+    expected = facts.join(members, "key").rollup(*levels).agg(F.sum("value"), F.count_distinct("x"), F.count_distinct("y"))
+    assert_same_rows(found.collect(), [(3 - row[:3].count(None), *row) for row in expected.collect()])
 
 
 def test_aggregates_line_up_on_null_keys_and_without_keys(spark):

@@ -17,7 +17,8 @@ from tillhouse.functions.calendar import in_observed_year
 from tillhouse.functions.numeric import fraction_order, growth_rate, safe_divide, sum_or_zero, sum_where
 from tillhouse.model.aggregates import with_product
 from tillhouse.model.layout import CATEGORY_LEVELS
-from tillhouse.operators.aggregation import attach_totals, hierarchy_rollup, side_by_side
+from tillhouse.operators.aggregation import attach_totals, side_by_side
+from tillhouse.operators.hierarchy import hierarchy_rollup
 from tillhouse.operators.joins import membership_flag
 from tillhouse.operators.ranking import position, top_k
 from tillhouse.operators.temporal import running_total
@@ -32,9 +33,10 @@ def category_rollup(
     Labels below a row's `level` are '(all)'. `levels` can go on to 'brand' and 'product_id'.
     """
     value = F.col("sales_value")
-    labels = [name for name in levels if name != "product_id"]
     return hierarchy_rollup(
-        with_product(sales, products.where("has_real_category"), *labels),
+        sales,
+        products.where("has_real_category"),
+        "product_id",
         levels,
         sums={
             "total_sales": value,
@@ -43,7 +45,7 @@ def category_rollup(
             "total_units": F.col("quantity"),
         },
         distinct={"total_baskets": "basket_id", "active_households": "household_key"},
-    ).fillna(ALL, labels)
+    ).fillna(ALL)
 
 
 def commodity_trend_matrix(cohort_yoy: DataFrame, within: Sequence[str] = ()) -> DataFrame:

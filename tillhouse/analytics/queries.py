@@ -49,7 +49,7 @@ def yoy_trajectory(spark: SparkSession, data_dir: str) -> DataFrame:
 def calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, baskets and households at every level of the calendar."""
     model = open_model(spark, data_dir)
-    return as_report(sales.calendar_rollup(model.fact_transactions, model.settings))
+    return as_report(sales.calendar_rollup(model.fact_transactions, model.dim_date))
 
 
 def basket_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

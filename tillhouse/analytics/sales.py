@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.calendar import calendar_periods, cycle_day, in_observed_year, is_observed, period_index
+from tillhouse.functions.calendar import cycle_day, in_observed_year, period_index
 from tillhouse.functions.numeric import or_zero, ratio_if_positive, safe_divide, sum_or_zero
 from tillhouse.model.layout import CALENDAR_LEVELS
-from tillhouse.operators.aggregation import hierarchy_rollup, side_by_side
+from tillhouse.operators.aggregation import side_by_side, sums_with_distinct_count
+from tillhouse.operators.hierarchy import hierarchy_rollup
 from tillhouse.settings import DEFAULTS, WEEK_DAYS, Settings
 
 # Each additive figure, and the column of the sales fact that it sums.
@@ -87,36 +88,28 @@ def yoy_trajectory(sales: DataFrame, dates: DataFrame, settings: Settings = DEFA
     return weeks.withColumn("growth", F.when(F.col("days_y1") == F.col("days_y2"), growth))
 
 
-def calendar_rollup(sales: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def calendar_rollup(sales: DataFrame, dates: DataFrame) -> DataFrame:
     """Sales, units, baskets and households from the whole period down to the day.
 
     Periods don't nest, so a week or month can appear under two parents, each with its own days.
     Columns below a row's `level` are 0.
     """
-    trips = (
-        sales.where(is_observed("day", settings))
-        .groupBy("basket_id", "household_key", F.col("day").alias("day_idx"))
-        .agg(F.sum("sales_value").alias("sales"), F.sum("quantity").alias("units"))
-        .withColumns(calendar_periods("day_idx", settings))
-    )
     return hierarchy_rollup(
-        trips,
+        sales.withColumnRenamed("day", "day_idx").drop("week_no"),
+        dates,
+        "day_idx",
         CALENDAR_LEVELS,
-        sums={"total_sales": F.col("sales"), "total_units": F.col("units")},
+        sums={"total_sales": F.col("sales_value"), "total_units": F.col("quantity")},
         distinct={"total_baskets": "basket_id", "active_households": "household_key"},
     ).fillna(0, CALENDAR_LEVELS)
 
 
 def basket_rollup(sales: DataFrame) -> DataFrame:
     """One row per shopping trip. A basket booked on two days, or in two stores, gives two."""
-    return sales.groupBy("basket_id", "household_key", "day", "store_id").agg(
-        F.count("*").alias("line_count"),
-        F.count_distinct("product_id").alias("product_count"),
-        F.sum("quantity").alias("units"),
-        sum_or_zero("sales_value").alias("sales"),
-        sum_or_zero("total_disc").alias("total_disc"),
-        sum_or_zero("gross_sales").alias("gross_sales"),
-    )
+    trip = ("basket_id", "household_key", "day", "store_id")
+    sums = {"units": "quantity", "sales": "sales_value", "total_disc": "total_disc", "gross_sales": "gross_sales"}
+    trips = sums_with_distinct_count(sales, trip, {"line_count": F.lit(1), **sums}, "product_id", "product_count")
+    return trips.select(*trip, "line_count", "product_count", *sums)
 
 
 def sales_by_hour(sales: DataFrame) -> DataFrame:

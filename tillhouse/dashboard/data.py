@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.marketing import observed_campaigns
@@ -124,28 +124,36 @@ class DashboardData:
     def promotion_sales(self) -> DataFrame:
         """Sold `product_weeks` and their `sales` per slicer state, real category and promotion state.
 
-        Which product-weeks have a sale depends on the slicers, so they are formed under each state.
+        A product-week counts once in each state under which it has a sale. Marking its first row
+        overall, per year and per trend lets that be added up without copying it to every state.
         """
-        category = ("department", "commodity_desc")
-        promotion = ("on_display_any_store", "in_mailer_any_store", "display_share", "mailer_share")
-        trends = self.model.household_spend.select("household_key", "hh_trend")
-        real = self.model.dim_product.where("has_real_category").select("product_id", *category)
-        # A product has few of these rows. Keeping them together spares their copies a shuffle.
-        described = (
-            lookup(self._lines, trends, ["household_key"])
-            .groupBy(*PRODUCT_WEEK, "year_label", "hh_trend")
+        labels = ("department", "commodity_desc", "on_display_any_store", "in_mailer_any_store", "display_share")
+        chosen = ("year_label", "hh_trend")
+
+        def is_first(*within: str) -> Column:
+            return F.row_number().over(Window.partitionBy(*PRODUCT_WEEK, *within).orderBy(*chosen)) == 1
+
+        firsts = {"first": is_first(), "first_in_year": is_first("year_label"), "first_in_trend": is_first("hh_trend")}
+        totals = (
+            lookup(self._lines, self.model.household_spend.select("household_key", "hh_trend"), ["household_key"])
+            .groupBy(*PRODUCT_WEEK, *chosen)
             .agg(_sales())
-            .repartition("product_id")
-            .join(real, "product_id")
+            .repartition(*PRODUCT_WEEK)
+            .withColumns(firsts)
             .join(self.model.fact_causal_weekly, list(PRODUCT_WEEK), "left")
-            .fillna(False, promotion)
-            .fillna(0, promotion)
+            .join(self.model.dim_product.where("has_real_category"), "product_id")
+            .fillna({"on_display_any_store": False, "in_mailer_any_store": False, "display_share": 0})
+            .groupBy(*labels, *chosen, *firsts)
+            .agg(F.count("*").alias("rows"), _sales("sales"))
         )
-        return (
-            self.per_state(described, *PRODUCT_WEEK, *category, *promotion, sales=sum_or_zero("sales"))
-            .groupBy(*STATE, *category, *promotion)
-            .agg(F.count("*").alias("product_weeks"), _sales("sales"))
+        any_year, any_trend = (F.col(slicer) == NO_SELECTION for slicer in STATE)
+        is_counted = (
+            F.when(any_year & any_trend, F.col("first"))
+            .when(any_trend, F.col("first_in_year"))
+            .when(any_year, F.col("first_in_trend"))
+            .otherwise(True)
         )
+        return self.per_state(totals, *labels, product_weeks=sum_or_zero("rows", is_counted), sales=sum_or_zero("sales"))
 
     @cached_property
     def _lines(self) -> DataFrame:

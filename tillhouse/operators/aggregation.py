@@ -1,4 +1,4 @@
-"""Roll-ups, totals and the alignment of aggregates, all without cross joins."""
+"""Totals, panels and the alignment of aggregates, all without cross joins."""
 
 from __future__ import annotations
 
@@ -9,10 +9,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.codes import ALL
-from tillhouse.functions.numeric import safe_divide, sum_or_zero, sum_where
+from tillhouse.functions.numeric import safe_divide, sum_or_zero
 from tillhouse.operators.frames import stack
 
 EVENTS_PER_PASS = 256
+ID_RANGE_BITS = 20
+
+
+def sums_with_distinct_count(
+    rows: DataFrame, keys: Sequence[str], sums: Mapping[str, Column | str], counted: str, count_name: str
+) -> DataFrame:
+    """Per group: `sums`, 0 without values, and the exact number of distinct integers in `counted`.
+
+    Where nearly every row has an id of its own, `count_distinct` shuffles all rows. Here each task
+    reduces a group to one row per range of ids, with the set of those it saw, which pays off when a
+    group's rows lie together. A range bounds the set's size, and a hot group is spread over ranges.
+    """
+    per_range = rows.groupBy(*keys, F.shiftright(counted, ID_RANGE_BITS)).agg(
+        F.size(F.collect_set(counted)).alias(count_name), *[F.sum(value).alias(name) for name, value in sums.items()]
+    )
+    return per_range.groupBy(*keys).agg(*[sum_or_zero(name).alias(name) for name in (*sums, count_name)])
 
 
 def side_by_side(frames: Sequence[DataFrame], keys: Sequence[str] = ()) -> DataFrame:
@@ -62,56 +78,6 @@ def label_splits(rows: DataFrame, labels: Sequence[str]) -> DataFrame:
     return rows.select(sum(bits).alias("split_by"), "*").fillna(ALL, list(labels))
 
 
-def hierarchy_rollup(
-    rows: DataFrame, levels: Sequence[str], sums: Mapping[str, Column], distinct: Mapping[str, str]
-) -> DataFrame:
-    """Sums and exact distinct counts for every leading piece of the path `levels`.
-
-    `rollup` with `count_distinct` copies each row once per level and per count before it shuffles.
-    Here each id's distinct paths are sorted instead: an id is new to exactly those levels below the
-    piece that a path shares with the one before it. That makes distinct counts additive, so only
-    one row per path is rolled up. An id has at most as many rows in its sort as the hierarchy has
-    paths, however many input rows it holds.
-
-    Args:
-        levels: Columns from the top of the hierarchy down; none may be null.
-        sums: Result name to the expression that is summed.
-        distinct: Result name to the id column that is counted; at least one, all of one type.
-
-    Returns:
-        `level` (0 for the grand total), `levels` (null beyond it), `sums` and `distinct`.
-    """
-    per_id = (
-        rows.select(
-            *levels,
-            *[value.alias(name) for name, value in sums.items()],
-            F.posexplode(F.array(*distinct.values())).alias("_kind", "_id"),
-        )
-        .groupBy("_id", "_kind", *levels)
-        .agg(*[sum_where(name, F.col("_kind") == 0).alias(name) for name in sums])
-    )
-    in_path_order = Window.partitionBy("_id", "_kind").orderBy(*levels)
-    differs = [F.lag(name).over(in_path_order) != F.col(name) for name in levels]
-    new_from = F.coalesce(*[F.when(test, depth) for depth, test in enumerate(differs, 1)], F.lit(0))
-    per_path = (
-        per_id.withColumn("_new_from", new_from)
-        .groupBy(*levels, "_kind", "_new_from")
-        .agg(F.count("_id").alias("_ids"), *[F.sum(name).alias(name) for name in sums])
-        .withColumn("level", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(len(levels)))))
-    )
-    level = F.col("level")
-    is_new = level >= F.col("_new_from")
-    return per_path.groupBy(
-        level, *[F.when(level >= depth, F.col(name)).alias(name) for depth, name in enumerate(levels, 1)]
-    ).agg(
-        *[F.sum(name).alias(name) for name in sums],
-        *[
-            sum_or_zero("_ids", is_new & (F.col("_kind") == kind)).alias(name)
-            for kind, name in enumerate(distinct)
-        ],
-    )
-
-
 def complete_panel(entities: DataFrame, events: DataFrame, cells: DataFrame) -> DataFrame:
     """One row per entity and event, with the values of `cells` where it has the pair, else null.
 
