@@ -17,6 +17,7 @@ from tillhouse.sources.raw import RawFolder
 def spark(tmp_path_factory) -> SparkSession:
     config = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }

@@ -44,7 +44,7 @@ def odd_tables() -> dict[str, list]:
         for coupon in [rng.choice([row for row in coupons if row[1] == sale["product_id"]] or coupons)]
     ]
     mailings = [
-        (rng.choice(["TypeA", "TypeB", None, "x"]), rng.choice(_HOUSEHOLDS[:25] + [900]), rng.choice([*range(1, 10), 77]))
+        tuple(map(rng.choice, (["TypeA", "TypeB", None, "x"], _HOUSEHOLDS[:25] + [900], [*range(1, 10), 77])))
         for _ in range(90)
     ]
     promotions = [
@@ -117,7 +117,8 @@ def _products(rng: random.Random) -> list[tuple]:
         ["LOOSE", "BAGS", "two\nlines", "back\\slash", "No SubCommodity", None],
         ["1 KG", "\t2 L\N{NO-BREAK SPACE}", " ", "\N{EM SPACE}a b ", None],
     ]
-    plain = [(key, 1, "PANTRY", "National", name, "LOOSE", "1 KG") for key, name in ((1, "TEA"), (2, "RICE"), (98, "OATS"))]
+    staples = {1: "TEA", 2: "RICE", 98: "OATS"}
+    plain = [(key, 1, "PANTRY", "National", name, "LOOSE", "1 KG") for key, name in staples.items()]
     return plain + [(key, *map(rng.choice, labels)) for key in _PRODUCTS[2:]]
 
 
@@ -140,7 +141,8 @@ def _files(sales: list[dict]) -> list[tuple]:
         HEADER,
         " ",
     ]
-    backwards = [",".join(reversed(row.split(","))) for row in (HEADER.lower(), text(sales[0], day=700, sales_value=""))]
+    moved = text(sales[0], day=700, sales_value="")
+    backwards = [",".join(reversed(row.split(","))) for row in (HEADER.lower(), moved)]
     quoted = [",".join(f'"{field}"' for field in row.split(",")) for row in (HEADER, text(fresh, retail_disc=""))]
     bodies = [
         "\n".join([HEADER, text(sales[0], quantity=7), "", text(fresh), text(fresh, quantity=-4), *faults]) + "\n",

@@ -38,7 +38,8 @@ def documents(spark, odd_dir):
 def assert_stored_as_defined(spark, model_dir, data_dir, names):
     for name in names:
         stored = as_report(read_table(spark, f"{model_dir}/{name}"))
-        assert_matches_sql(with_start_order(stored) if name == "dim_campaign" else stored, data_dir, sql_definition(name))
+        shown = with_start_order(stored) if name == "dim_campaign" else stored
+        assert_matches_sql(shown, data_dir, sql_definition(name))
 
 
 def data_files(folder, names):
@@ -83,7 +84,8 @@ def test_analytic_build_replaces_its_tables_and_leaves_the_core(spark, odd_dir,
     controls = dict(rows_of(report, "table_name", "control_total"))
     amounts = dict(zip(AGGREGATE_TABLES, ("sales_y1 + sales_y2", "sales_y1 + sales_y2", "post_spend", "sales")))
     for name, amount in amounts.items():
-        assert controls[name] == pytest.approx(sql_rows(odd_dir, f"-- uses: {name}\nSELECT sum({amount}) FROM {name}")[0][0])
+        [(expected,)] = sql_rows(odd_dir, f"-- uses: {name}\nSELECT sum({amount}) FROM {name}")
+        assert controls[name] == pytest.approx(expected)
     assert [controls[name] for name in CATALOG_BUILDERS] == [None] * 5
 
 
@@ -128,7 +130,7 @@ def test_a_model_keeps_its_settings_and_ignores_aggregates_of_an_earlier_build(s
     model = open_model(spark, str(model_copy))
     assert model.settings == settings
     assert model.dim_date.count() == 400
-    assert rows_of(model.table("agg_household_campaign_lift").where("campaign = 10"), "has_complete_post_window")[0] == (False,)
+    assert not model.table("agg_household_campaign_lift").where("campaign = 10").first().has_complete_post_window
 
 
 @pytest.mark.parametrize(

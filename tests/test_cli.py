@@ -24,7 +24,8 @@ def test_a_model_is_built_checked_and_updated(spark, run, odd_dir, tmp_path):
     assert "dim_household" in run("build-core", odd_dir, model, "--set", "last_day=730")
     assert "catalog_measures" in run("build-analytics", model, document)
     assert "|730 " in run("sql", model, "SELECT count(*) FROM dim_date")
-    assert rows_of(read_table(spark, str(model / "catalog_measures")), "model_name", "category") == [("shop", "Discount")]
+    measures = read_table(spark, str(model / "catalog_measures"))
+    assert rows_of(measures, "model_name", "category") == [("shop", "Discount")]
 
     run("validate", model, "--raw", odd_dir, "--set", "last_day=730")
     assert "inserted_lines" in run("merge", f"{odd_dir}/transaction_files.parquet", model, tmp_path / "ingest")
@@ -42,6 +43,16 @@ def test_measures_are_sliced_and_saved(spark, run, odd_dir, tmp_path):
     )
 
 
+def test_an_unknown_csv_source_is_profiled(spark, run, tmp_path):
+    (tmp_path / "new.csv").write_text("id,unit.price,since\n1,1.125,2020-01-01\n1,,2020-01-02\n")
+    run("--save", tmp_path / "profile", "profile", tmp_path / "new.csv")
+    assert rows_of(spark.read.parquet(str(tmp_path / "profile"))) == [
+        ("id", 2, 0, 1, 1, 1),
+        ("since", 2, 0, 2, None, None),
+        ("unit.price", 2, 1, 1, 1.125, 1.125),
+    ]
+
+
 def test_a_report_with_a_failed_check_sets_the_exit_status(run, odd_dir):
     assert "Growing" in run("report", odd_dir, "trend_cohort_profile")
     run("report", odd_dir, "check_value_ranges", status=1)

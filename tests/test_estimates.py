@@ -77,7 +77,7 @@ def test_a_set_in_exactly_one_percent_of_baskets_is_frequent(spark, tmp_path):
     baskets = [(1, 2)] * 11 + [(3, 4)] * 10 + [(5,)] * 1079
     folder = write_raw_folder(
         tmp_path,
-        transaction_data=[line(basket_id=number, product_id=item) for number, items in enumerate(baskets) for item in items],
+        transaction_data=[line(basket_id=key, product_id=item) for key, items in enumerate(baskets) for item in items],
         product=[{"product_id": item, "commodity_desc": f"C{item}"} for item in range(1, 6)],
     )
     assert_same_rows(queries.frequent_commodity_sets(spark, folder).collect(), [("C1 | C2", 2, 11, 0.01, 100.0)])
@@ -100,7 +100,7 @@ def test_bootstrap_agrees_with_drawing_households_with_replacement(spark):
     estimate, *resampled = sums[:, 0] / sums[:, 1] - sums[:, 2] / sums[:, 3]
 
     found = queries.diff_in_diff_bootstrap(spark, data_dir).first()
-    assert found[:3] == pytest.approx((size, estimate, 1000))
+    assert found[:3] == pytest.approx((size, estimate, 1500))
     assert found.std_error == pytest.approx(np.std(resampled), rel=0.1)
     assert found[4:] == pytest.approx((estimate - 1.96 * found.std_error, estimate + 1.96 * found.std_error))
 
@@ -111,6 +111,18 @@ def test_bootstrap_does_not_depend_on_partitioning(spark, odd_dir):
         assert queries.diff_in_diff_bootstrap(spark, odd_dir).first() == usual
 
 
+def test_bootstrap_keeps_enough_resamples_with_one_household_per_arm(spark, tmp_path):
+    folder = write_raw_folder(
+        tmp_path,
+        transaction_data=[line(household_key=1, day=12, sales_value=5), line(household_key=2, day=12, sales_value=2)],
+        campaign_desc=[(1, "TypeA", 10, 20)],
+        campaign_table=[(None, 1, 1)],
+    )
+    found = queries.diff_in_diff_bootstrap(spark, folder).first()
+    assert (found.estimate, found.std_error) == (3, 0)
+    assert 500 <= found.resamples < 700
+
+
 def test_bootstrap_without_recipients_has_no_estimate(spark, tmp_path):
     folder = write_raw_folder(tmp_path, transaction_data=[line()], campaign_desc=[(1, "TypeA", 10, 20)])
     assert queries.diff_in_diff_bootstrap(spark, folder).first() == (1, None, 0, None, None, None)

@@ -104,7 +104,8 @@ def test_first_matching_keyword_rule_wins(spark):
 
 
 def test_unknown_labels_sort_last(spark):
-    assert evaluate(spark, text.label_order("s", ["low", "high"]), ["high", "low", "?", None], "s string") == [2, 1, 3, 3]
+    place = text.label_order("s", ["low", "high"])
+    assert evaluate(spark, place, ["high", "low", "?", None], "s string") == [2, 1, 3, 3]
 
 
 def test_an_id_comes_back_from_its_block_and_bit(spark):

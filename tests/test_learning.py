@@ -37,7 +37,8 @@ def test_spend_model_equals_ridge_on_the_full_design(spark, data_dir):
     )
     outcome, *answers = zip(*rows)
     blocks = [indicators(column) for column in answers]
-    terms = [("intercept", "(all)")] + [(name, level) for name, block in zip(DEMOGRAPHICS, blocks) for level in block[0]]
+    terms = [("intercept", "(all)")]
+    terms += [(name, level) for name, block in zip(DEMOGRAPHICS, blocks) for level in block[0]]
     design = np.column_stack([np.ones(len(rows)), *[block[1] for block in blocks]])
     shrinkage = math.sqrt(0.01 * len(rows)) * np.eye(len(terms))[1:]
     fitted = np.linalg.lstsq(np.vstack([design, shrinkage]), [*outcome, *[0] * len(shrinkage)])[0]
@@ -57,7 +58,8 @@ def test_adjusted_promotion_effect_equals_least_squares_with_all_levels(spark, o
             FROM sold_product_weeks JOIN dim_product USING (product_id) WHERE sales > 0 AND has_real_category""",
         )
     )
-    fitted = np.linalg.lstsq(np.column_stack([display, mailer, indicators(products)[1], indicators(weeks)[1]]), outcome)[0]
+    design = np.column_stack([display, mailer, indicators(products)[1], indicators(weeks)[1]])
+    fitted = np.linalg.lstsq(design, outcome)[0]
     expected = [
         ("display", len(outcome), sum(display), math.exp(fitted[0])),
         ("mailer", len(outcome), sum(mailer), math.exp(fitted[1])),
@@ -194,5 +196,7 @@ def test_rare_mixes_get_segments_of_their_own(spark, tmp_path, distinct_mixes):
     usual = [line(household_key=key, sales_value=key) for key in range(1, 301)]
     rare = [line(household_key=key, product_id=2, sales_value=0.01) for key in range(1, distinct_mixes)]
     products = [{"product_id": 1, "department": "A"}, {"product_id": 2, "department": "B"}]
-    found = queries.household_category_segments(spark, write_raw_folder(tmp_path, transaction_data=usual + rare, product=products))
-    assert found.agg(F.count_distinct("segment"), F.max("squared_distance")).first() == pytest.approx((distinct_mixes, 0))
+    folder = write_raw_folder(tmp_path, transaction_data=usual + rare, product=products)
+    found = queries.household_category_segments(spark, folder).collect()
+    assert {row.segment for row in found} == set(range(1, distinct_mixes + 1))
+    assert max(row.squared_distance for row in found) == pytest.approx(0)

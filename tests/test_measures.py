@@ -14,8 +14,8 @@ def sliced(spark, tmp_path_factory):
     raw = write_raw_folder(
         tmp_path_factory.mktemp("raw"),
         transaction_data=[
-            line(household_key=household, product_id=product, day=day, sales_value=value, basket_id=household * 1000 + day)
-            for household, product, day, value in purchases
+            line(household_key=key, product_id=product, day=day, sales_value=value, basket_id=key * 1000 + day)
+            for key, product, day, value in purchases
         ],
         product=[{"product_id": 1, "department": "TEA"}, {"product_id": 2, "department": "SOAP"}],
         causal_data=[(1, 1, week, "A", "0") for week in (1, 53, 60, 200)],

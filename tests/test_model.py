@@ -3,10 +3,12 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import line, raw_table, rows_of
 from tillhouse import DerivedModel, Settings, open_model
 from tillhouse.analytics import categories, lift
+from tillhouse.model.dimensions import dim_coupon
 from tillhouse.model.layout import CATEGORY_LEVELS
 from tillhouse.settings import DEFAULTS
 from tillhouse.sources.schemas import SOURCE_SCHEMAS
@@ -55,6 +57,12 @@ def test_a_coupon_takes_its_issuing_campaign_first(model_of):
     assert rows_of(model.dim_coupon) == [(7, 4, 1, 1, True), (8, 3, 0, 2, True)]
 
 
+def test_a_sequence_column_decides_a_coupons_first_campaign(spark):
+    coupons = raw_table(spark, "coupon", [(7, 1, 9), (7, 2, 4)]).withColumn("place", F.col("product_id"))
+    redemptions = raw_table(spark, "coupon_redempt", [(1, 5, 7, 2)]).withColumn("place", F.lit(0))
+    assert rows_of(dim_coupon(coupons, redemptions, first_by="place"), "campaign") == [(9,)]
+
+
 def test_discounts_of_either_sign_add_to_gross_sales(model_of):
     sale = line(sales_value=10, retail_disc=-0.6, coupon_disc=0.25, coupon_match_disc=-0.15, trans_time=5)
     model = model_of(transaction_data=[sale, line(coupon_disc=None)])
@@ -111,12 +119,15 @@ def test_only_sold_weeks_get_promotion_sales(model_of):
 
 def test_difference_in_differences_counts_households_without_spend(model_of):
     changes = {1: 10, 2: 20, 3: 0, 4: 0, 5: 15}
+    sales = [line(household_key=key, day=100 if rise else 1, sales_value=rise) for key, rise in changes.items()]
     model = model_of(
-        transaction_data=[line(household_key=key, day=100 if rise else 1, sales_value=rise) for key, rise in changes.items()],
+        transaction_data=sales,
         campaign_desc=[(7, "TypeA", 100, 110)],
         campaign_table=[(None, 1, 7), (None, 2, 7), (None, 2, 7), (None, 99, 7)],
     )
-    result = lift.diff_in_diff(model.fact_transactions, model.household_spend, model.dim_campaign, model.fact_campaign_received)
+    result = lift.diff_in_diff(
+        model.fact_transactions, model.household_spend, model.dim_campaign, model.fact_campaign_received
+    )
     assert rows_of(result) == [(2, 3, 0, 15, 15, 0, 5, 5, 10)]
 
 
@@ -132,5 +143,7 @@ def test_category_rollup_can_go_down_to_the_product(spark, odd_dir):
 
 def test_tables_are_available_to_spark_sql(spark, odd_dir):
     open_model(spark, odd_dir).register_views()
-    totals = spark.sql("SELECT sum(sales) FROM agg_promo_sales_weekly UNION SELECT sum(sales_value) FROM fact_transactions")
+    totals = spark.sql(
+        "SELECT sum(sales) FROM agg_promo_sales_weekly UNION SELECT sum(sales_value) FROM fact_transactions"
+    )
     assert totals.count() == 1

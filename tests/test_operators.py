@@ -99,13 +99,14 @@ def test_hierarchy_rollup_equals_rollup_with_count_distinct(spark, monkeypatch,
     monkeypatch.setattr(hierarchy, "MAX_NUMBERED_PATHS", max_paths)
     rng, levels = random.Random(1), ["top", "middle", "leaf"]
     paths = [(key, rng.choice("ab"), rng.choice("abc"), rng.randrange(4)) for key in range(40)]
-    records = [(rng.randrange(5, 45), rng.randrange(30), rng.choice([1, 2, None]), rng.choice([1, None])) for _ in range(300)]
+    records = [tuple(map(rng.choice, (range(5, 45), range(30), [1, 2, None], [1, None]))) for _ in range(300)]
     members = literal_rows(spark, paths, "key long, top string, middle string, leaf long")
     facts = literal_rows(spark, records, "key long, x long, y long, value long")
 
     found = hierarchy.hierarchy_rollup(facts, members, "key", levels, {"total": F.col("value")}, {"xs": "x", "ys": "y"})
 
-    expected = facts.join(members, "key").rollup(*levels).agg(F.sum("value"), F.count_distinct("x"), F.count_distinct("y"))
+    joined = facts.join(members, "key")
+    expected = joined.rollup(*levels).agg(F.sum("value"), F.count_distinct("x"), F.count_distinct("y"))
     assert_same_rows(found.collect(), [(3 - row[:3].count(None), *row) for row in expected.collect()])
 
 

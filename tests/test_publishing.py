@@ -75,7 +75,8 @@ def test_findings_hold_the_defined_figures(odd_dir, findings, section, topic, de
 def test_findings_read_back_as_rows(spark, findings):
     document = json.loads(findings.read_text(encoding="utf-8"))
     rows = read_findings(spark, str(findings))
-    assert rows.count() == sum(len(entry) for topics in document.values() for entries in topics.values() for entry in entries)
+    entries = [entry for topics in document.values() for listed in topics.values() for entry in listed]
+    assert rows.count() == sum(map(len, entries))
     households = document["headline"]["totals"][0]["active_households"]
     assert rows_of(rows.where("topic = 'totals' AND field = 'active_households'"), "value") == [(str(households),)]
 

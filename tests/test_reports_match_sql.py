@@ -1,6 +1,10 @@
-"""Every report that has an SQL definition returns exactly what the definition does."""
+"""Every report that has an SQL definition returns exactly what the definition does.
+
+On tables this small a report mostly waits for Spark to plan it, so the comparisons run side by side.
+"""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -10,15 +14,33 @@ from tillhouse.reports import available_reports
 
 REPORTS = {name: report for name, report in available_reports().items() if name in definition_files()}
 
+# What each case's plans must not contain. The odd tables are treated as too large to broadcast.
+UNWANTED_STEPS = {
+    "sample": r"BroadcastNestedLoopJoin|CartesianProduct|EvalPython",
+    "odd": r"Broadcast|CartesianProduct|EvalPython",
+    "empty": r"BroadcastNestedLoopJoin|CartesianProduct|EvalPython",
+}
 
-@pytest.mark.parametrize("name", REPORTS)
-def test_on_sample_tables(spark, name):
-    data_dir = sample_dir("sf0.01")
-    assert_matches_sql(REPORTS[name](spark, data_dir), data_dir, sql_definition(name))
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, odd_dir, empty_dir):
+    without_broadcasts = spark.newSession()
+    without_broadcasts.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    cases = {"sample": (spark, sample_dir("sf0.01")), "odd": (without_broadcasts, odd_dir), "empty": (spark, empty_dir)}
+
+    def compare(name, case):
+        session, data_dir = cases[case]
+        result = REPORTS[name](session, data_dir)
+        assert not re.findall(UNWANTED_STEPS[case], physical_plan(result))
+        assert_matches_sql(result, data_dir, sql_definition(name))
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(6)
+    yield {item.name: pool.submit(compare, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("case", UNWANTED_STEPS)
 @pytest.mark.parametrize("name", REPORTS)
-def test_on_odd_tables_without_broadcasts_cross_joins_or_python(spark, no_broadcast, odd_dir, name):
-    result = REPORTS[name](spark, odd_dir)
-    assert not re.findall(r"Broadcast\w+|CartesianProduct|\w*EvalPython", physical_plan(result))
-    assert_matches_sql(result, odd_dir, sql_definition(name))
+def test_report_matches_its_definition(request, comparisons, name, case):
+    comparisons[request.node.name].result()

@@ -47,9 +47,9 @@ def test_each_csv_file_binds_by_its_own_header(spark, tmp_path, monkeypatch, ope
     ]
 
 
-@pytest.mark.parametrize("header", ["product_id,store_id,week_no,display", "product_id,store_id,week_no,display,mailer,Mailer"])
-def test_a_missing_or_repeated_column_fails_at_once(spark, tmp_path, header):
-    (tmp_path / "a.csv").write_text(header + "\n")
+@pytest.mark.parametrize("codes", ["display", "display,mailer,Mailer"])
+def test_a_missing_or_repeated_column_fails_at_once(spark, tmp_path, codes):
+    (tmp_path / "a.csv").write_text(f"product_id,store_id,week_no,{codes}\n")
     with pytest.raises(HeaderError, match="mailer"):
         read_csv(spark, str(tmp_path), PROMOTIONS)
 
@@ -64,7 +64,8 @@ def test_a_value_that_does_not_fit_fails_the_read(spark, tmp_path, middle):
 
 def test_floating_point_residue_in_an_amount_is_accepted(spark, tmp_path):
     (tmp_path / "a.csv").write_text(f"{HEADER}\n1,1,1,1,1,0.30000000000000004,1,5.551115E-17,1200,1,,0\n")
-    assert rows_of(read_csv(spark, str(tmp_path), SALES_LINE), "sales_value", "retail_disc", "coupon_disc") == [(0.3, 0, None)]
+    lines = read_csv(spark, str(tmp_path), SALES_LINE)
+    assert rows_of(lines, "sales_value", "retail_disc", "coupon_disc") == [(0.3, 0, None)]
 
 
 def test_types_of_an_unknown_csv_source_are_inferred(spark, tmp_path):
@@ -108,7 +109,8 @@ def test_documents_are_read_from_json_files(spark, tmp_path):
     for name in ("north", "south"):
         (tmp_path / f"{name}.json").write_text(json.dumps({"name": name}, indent=2))
     (tmp_path / "notes.txt").write_text("not a model")
-    assert rows_of(parse_documents(read_document_folder(spark, str(tmp_path))), "model.name") == [("north",), ("south",)]
+    parsed = parse_documents(read_document_folder(spark, str(tmp_path)))
+    assert rows_of(parsed, "model.name") == [("north",), ("south",)]
 
 
 def test_a_table_is_zstd_and_replaces_all_earlier_partitions(spark, tmp_path):
@@ -119,6 +121,13 @@ def test_a_table_is_zstd_and_replaces_all_earlier_partitions(spark, tmp_path):
     assert codecs == {"ZSTD"}
 
 
+def test_a_folder_that_is_no_table_is_never_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        write_table(spark.range(1), str(tmp_path))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_an_empty_partitioned_table_keeps_its_schema(spark, tmp_path):
     write_table(spark.range(0), str(tmp_path), F.col("id"))
     assert read_table(spark, str(tmp_path)).dtypes == [("id", "bigint")]
@@ -159,7 +168,7 @@ def test_an_upsert_rewrites_only_touched_partitions(spark, tmp_path):
         pytest.param("write_manifest", 1, True, id="before the overwrite"),
         pytest.param("_write_partitions", 3, True, id="during the overwrite"),
         pytest.param("move_files", 1, False, id="before the move"),
-        pytest.param("move_files", 2, True, id="during the move"),
+        pytest.param("move_files", 1, True, id="during the move"),
         pytest.param("write_marker", 3, False, id="after the move"),
     ],
 )

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.codes import ALL, DEMOGRAPHICS, INCOME_BRACKETS, TRENDS
+from tillhouse.codes import DEMOGRAPHICS, INCOME_BRACKETS, TRENDS
 from tillhouse.functions.numeric import or_zero, safe_divide, sum_where
 from tillhouse.functions.text import label_order
 from tillhouse.model.aggregates import with_department

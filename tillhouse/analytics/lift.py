@@ -95,14 +95,15 @@ def diff_in_diff_bootstrap(
     campaigns: DataFrame,
     received: DataFrame,
     settings: Settings = DEFAULTS,
-    resamples: int = 1000,
+    resamples: int = 1500,
     seed: int = 0,
 ) -> DataFrame:
     """One row: the estimate with a standard error and 95% range from resampling whole households.
 
     It is a Poisson bootstrap: a hash of household and resample says how often the household is
     drawn. So all resamples are summed in one pass, only their totals are shuffled, and every run and
-    every retried task draws alike. Resamples that lack an arm are discarded.
+    every retried task draws alike. Resamples that lack an arm are discarded; of the default number,
+    about 600 are left even if each arm is a single household.
     """
 
     def drawn_mean(arm: str) -> Column:

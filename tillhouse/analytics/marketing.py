@@ -17,7 +17,7 @@ from tillhouse.model.campaign_windows import campaign_windows, daily_spend, days
 from tillhouse.model.dimensions import with_start_order
 from tillhouse.operators.aggregation import side_by_side, with_total_row
 from tillhouse.operators.frames import stack
-from tillhouse.operators.joins import lookup, membership_flag
+from tillhouse.operators.joins import drop_members, lookup, membership_flag
 from tillhouse.operators.temporal import asof_lookup
 from tillhouse.settings import DEFAULTS, WEEK_DAYS, Settings
 
@@ -27,6 +27,11 @@ def observed_campaigns(campaigns: DataFrame) -> DataFrame:
     return campaigns.where(~F.col("extends_past_observation"))
 
 
+def unexposed_households(households: DataFrame, campaigns: DataFrame, received: DataFrame) -> DataFrame:
+    """The rows of `households` that were sent none of `campaigns`: the pool for a clean control group."""
+    return drop_members(households, lookup(received, campaigns, ["campaign"], "left_semi"), ["household_key"])
+
+
 def marketing_lift(
     exposed_sales: Column | str, reached: Column | str, unexposed_sales: Column | str, unreached: Column | str
 ) -> Column:

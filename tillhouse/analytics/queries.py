@@ -246,6 +246,13 @@ def exposure_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return marketing.exposure_comparison(open_model(spark, data_dir).dim_household)
 
 
+def unexposed_households(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shopping households that were sent no observed campaign."""
+    model = open_model(spark, data_dir)
+    campaigns = marketing.observed_campaigns(model.dim_campaign)
+    return as_report(marketing.unexposed_households(model.dim_household, campaigns, model.fact_campaign_received))
+
+
 def campaign_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The campaign portfolio and its reach by type."""
     return as_report(marketing.campaign_type_summary(*_marketing_tables(open_model(spark, data_dir))))

@@ -5,7 +5,8 @@ SELECT campaign,
        coalesce(lines, 0) AS eligible_lines, coalesce(sales, 0)::DOUBLE AS eligible_sales,
        coalesce(of_recipients, 0)::DOUBLE AS recipient_sales
 FROM campaign_desc AS c
-LEFT JOIN (SELECT campaign, count(*) AS lines, sum(sales_value) AS sales, sum(sales_value) FILTER (sent) AS of_recipients
+LEFT JOIN (SELECT campaign, count(*) AS lines, sum(sales_value) AS sales,
+                  sum(sales_value) FILTER (sent) AS of_recipients
            FROM transaction_data
            JOIN (SELECT DISTINCT product_id, campaign FROM coupon) USING (product_id)
            JOIN campaign_desc USING (campaign)

@@ -12,7 +12,8 @@ figures AS (
            (SELECT sum(sales_value)::DOUBLE FROM transaction_data
             WHERE household_key IN (SELECT household_key FROM sent WHERE scope = campaign_scope)) AS exposed_sales,
            (SELECT sum(sales_value)::DOUBLE FROM transaction_data
-            WHERE household_key NOT IN (SELECT household_key FROM sent WHERE scope = campaign_scope)) AS unexposed_sales,
+            WHERE household_key NOT IN (SELECT household_key FROM sent WHERE scope = campaign_scope))
+               AS unexposed_sales,
            (SELECT count(*) FROM redeemed WHERE scope = campaign_scope) AS coupons_redeemed,
            (SELECT count(DISTINCT household_key) FROM redeemed WHERE scope = campaign_scope) AS households_redeeming
     FROM (VALUES ('all'), ('observed')) AS choices(campaign_scope))

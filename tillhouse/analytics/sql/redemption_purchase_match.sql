@@ -1,5 +1,6 @@
 SELECT r.*,
-       EXISTS (SELECT 1 FROM campaign_table WHERE household_key = r.household_key AND campaign = r.campaign) AS was_sent,
+       EXISTS (SELECT 1 FROM campaign_table
+               WHERE household_key = r.household_key AND campaign = r.campaign) AS was_sent,
        EXISTS (SELECT 1 FROM campaign_desc
                WHERE campaign = r.campaign AND r.day BETWEEN start_day AND end_day) AS in_campaign_window,
        coalesce(lines, 0) AS matched_lines, coalesce(discount, 0)::DOUBLE AS matched_discount

@@ -17,10 +17,12 @@ from tillhouse.plans import build
 from tillhouse.plans.findings import publish_findings, read_load_targets
 from tillhouse.plans.incremental import PromoSalesRefresh
 from tillhouse.plans.merge import merge_deliveries, summarize_merge
+from tillhouse.quality.profile import profile_columns
 from tillhouse.quality.targets import targets_from_raw, validate_model
 from tillhouse.reports import available_reports
 from tillhouse.session import start_session
 from tillhouse.settings import DEFAULTS, Settings
+from tillhouse.sources.csv_files import read_csv_inferred
 from tillhouse.sources.deliveries import ingest_deliveries, read_delivery_folder
 from tillhouse.sources.documents import read_document_folder
 from tillhouse.sources.files import child
@@ -38,6 +40,7 @@ _PATH_HELP = {
     "data": "folder of raw tables or of a stored model",
     "documents": "JSON model document, folder of them, or their .parquet table",
     "files": "folder of delivered sales CSV files, or their .parquet table",
+    "csv": "CSV file with a header, or a folder of them",
     "output": "where the job writes",
     "landing": "folder in which new files appear",
     "checkpoint": "folder in which the stream keeps its progress",
@@ -89,6 +92,11 @@ def _validate(spark: SparkSession, args: Namespace) -> DataFrame:
     return validate_model(spark, args.model, targets)
 
 
+def _profile(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Profile the columns of a CSV source whose layout isn't known yet."""
+    return profile_columns({args.csv: read_csv_inferred(spark, args.csv)}).drop("table_name")
+
+
 def _dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write the tables behind the five dashboard pages."""
     return publish_dashboard(open_model(spark, args.data), args.output)
@@ -108,7 +116,8 @@ def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
 def _merge(spark: SparkSession, args: Namespace) -> DataFrame:
     """Upsert delivered sales files into a model's sales fact."""
     _, settings = finished_build(spark, args.model)
-    merged = merge_deliveries(_deliveries(spark, args.files), child(args.model, "fact_transactions"), args.output, settings)
+    sales_path = child(args.model, "fact_transactions")
+    merged = merge_deliveries(_deliveries(spark, args.files), sales_path, args.output, settings)
     if args.raw:
         build.refresh_from_sales(spark, args.raw, args.model)
     return summarize_merge(merged).orderBy("day")
@@ -131,13 +140,15 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     elif args.job == "campaign-windows":
         if not args.data:
             raise SystemExit("campaign-windows needs --data for the campaigns and their mailings")
-        model, lines = open_model(spark, args.data), read_feed(spark, args.landing, "transaction_data", args.files_per_batch)
+        model = open_model(spark, args.data, _settings(args))
+        lines = read_feed(spark, args.landing, "transaction_data", args.files_per_batch)
         query = maintain_campaign_window_spend(
             lines, model.dim_campaign, model.fact_campaign_received, *sink, model.settings, args.interval
         )
     else:
         table, maintain = _SUMMARY_STREAMS[args.job]
-        query = maintain(read_feed(spark, args.landing, table, args.files_per_batch), *sink, _settings(args), args.interval)
+        rows = read_feed(spark, args.landing, table, args.files_per_batch)
+        query = maintain(rows, *sink, _settings(args), args.interval)
     query.awaitTermination()
 
 
@@ -208,8 +219,11 @@ def _parser() -> argparse.ArgumentParser:
     targets.add_argument("--raw", help=_PATH_HELP["raw"])
     targets.add_argument("--findings", help="a findings document")
 
+    command("profile", _profile, "csv")
+
     command("dashboard", _dashboard, "data", "output")
-    command("findings", _findings, "data", "output").add_argument("--raw", help="also list this folder's promotion codes")
+    findings = command("findings", _findings, "data", "output")
+    findings.add_argument("--raw", help="also list this folder's promotion codes")
 
     command("ingest", _ingest, "files", "output")
     merge = command("merge", _merge, "files", "model", "output")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.analytics.marketing import observed_campaigns
 from tillhouse.codes import NO_SELECTION, TRENDS, UNKNOWN
 from tillhouse.functions.calendar import is_observed, period_index, year_label
-from tillhouse.functions.numeric import sum_or_zero, sum_where
+from tillhouse.functions.numeric import safe_divide, sum_or_zero, sum_where
 from tillhouse.model.aggregates import with_product
 from tillhouse.model.facts import PRODUCT_WEEK
 from tillhouse.model.tables import Model
@@ -63,6 +63,12 @@ class DashboardData:
         totals = rows.groupBy(*sorted({"hh_trend", *by})).agg(*[total.alias(name) for name, total in years.items()])
         return self.per_state(totals, *by, **{name: F.sum(name) for name in years})
 
+    def spend_per_household(self, rows: DataFrame, *by: str) -> DataFrame:
+        """Households, sales and their ratio per slicer state and `by`, from rows of `household_years`."""
+        households, sales = F.count_distinct("household_key"), F.sum("sales")
+        mean = safe_divide(sales, households)
+        return self.per_state(rows, *by, active_households=households, total_sales=sales, spend_per_household=mean)
+
     def cards(self, *figures: DataFrame) -> DataFrame:
         """Line up `per_state` figures in one row for every state; a missing count is 0."""
         every_state = self.under_slicers(self.model.spark.range(1, numPartitions=1)).select(*STATE)
@@ -113,12 +119,16 @@ class DashboardData:
             .agg(_sales("sales"))
         )
 
+    @cached_property
+    def trips(self) -> DataFrame:
+        """`sales` per basket, household and `year_label`."""
+        return self._lines.groupBy("basket_id", "household_key", "year_label").agg(_sales())
+
     @cached_property
     def surveyed_baskets(self) -> DataFrame:
         """`sales` per basket, year, trend and composition of the surveyed households."""
-        trips = self._lines.groupBy("basket_id", "household_key", "year_label").agg(_sales())
         surveyed = self._households.where("has_demographics").select("household_key", "hh_trend", "hh_comp_desc")
-        return lookup(trips, surveyed, ["household_key"]).drop("household_key")
+        return lookup(self.trips, surveyed, ["household_key"]).drop("household_key")
 
     @cached_property
     def promotion_sales(self) -> DataFrame:
@@ -153,7 +163,8 @@ class DashboardData:
             .when(any_year, F.col("first_in_trend"))
             .otherwise(True)
         )
-        return self.per_state(totals, *labels, product_weeks=sum_or_zero("rows", is_counted), sales=sum_or_zero("sales"))
+        product_weeks = sum_or_zero("rows", is_counted)
+        return self.per_state(totals, *labels, product_weeks=product_weeks, sales=sum_or_zero("sales"))
 
     @cached_property
     def _lines(self) -> DataFrame:

@@ -51,9 +51,7 @@ def _category_sales(data: DashboardData) -> DataFrame:
 
 
 def _household_spend(data: DashboardData, *by: str) -> DataFrame:
-    surveyed = data.household_years.where("has_demographics")
-    totals = data.per_state(surveyed, *by, active_households=F.count_distinct("household_key"), total_sales=F.sum("sales"))
-    return totals.withColumn("spend_per_household", safe_divide("total_sales", "active_households"))
+    return data.spend_per_household(data.household_years.where("has_demographics"), *by)
 
 
 def _basket_value(data: DashboardData, *by: str) -> DataFrame:

@@ -14,6 +14,7 @@ from tillhouse.codes import UNKNOWN
 from tillhouse.dashboard.data import STATE, DashboardData
 from tillhouse.functions.calendar import year_label
 from tillhouse.functions.numeric import safe_divide, sum_where
+from tillhouse.functions.text import label_order
 from tillhouse.operators.aggregation import side_by_side
 from tillhouse.operators.joins import lookup
 
@@ -39,13 +40,13 @@ def marketing_impact_kpis(data: DashboardData) -> DataFrame:
 
 def spend_by_exposure(data: DashboardData) -> DataFrame:
     """Spend per household for those that were ever sent a campaign and for the others."""
-    return _spend_per_household(data, data.household_years, "received_any_campaign")
+    return data.spend_per_household(data.household_years, "received_any_campaign")
 
 
 def exposed_sales_by_campaign_type(data: DashboardData) -> DataFrame:
     """Sales of the households that each campaign type reached; a household counts once per type."""
     reached = data.observed_mailings.fillna({"campaign_type": UNKNOWN}).select("household_key", "campaign_type")
-    return _spend_per_household(data, data.household_years.join(reached.distinct(), "household_key"), "campaign_type")
+    return data.spend_per_household(data.household_years.join(reached.distinct(), "household_key"), "campaign_type")
 
 
 def weekly_exposed_sales(data: DashboardData) -> DataFrame:
@@ -55,30 +56,23 @@ def weekly_exposed_sales(data: DashboardData) -> DataFrame:
 
 def engagement_funnel(data: DashboardData) -> DataFrame:
     """All households, those sent a campaign and those that redeemed a coupon, each counted on its own."""
-    stages = [
-        F.struct(F.lit(number).cast("long").alias("stage_no"), F.lit(stage).alias("stage"), F.col(count).alias("households"))
-        for number, (stage, count) in enumerate(_FUNNEL.items(), 1)
-    ]
-    return data.cards(_contacts(data)).select(*STATE, F.inline(F.array(*stages)))
+    counts = [F.col(count).alias(stage) for stage, count in _FUNNEL.items()]
+    stages = data.cards(_contacts(data)).unpivot(list(STATE), counts, "stage", "households")
+    return stages.select(*STATE, label_order("stage", list(_FUNNEL)).alias("stage_no"), "stage", "households")
 
 
 def campaign_scorecard(data: DashboardData) -> DataFrame:
     """Each campaign's type, start and duration with its redemptions and its recipients' sales."""
-    campaigns = observed_campaigns(data.model.dim_campaign).select("campaign", "campaign_type", "start_day", "duration_days")
+    campaigns = observed_campaigns(data.model.dim_campaign)
     recipients = data.household_years.join(data.observed_mailings, "household_key")
     figures = [
-        data.under_slicers(campaigns),
+        data.under_slicers(campaigns.select("campaign", "campaign_type", "start_day", "duration_days")),
         data.per_state(_redemptions(data), "campaign", coupons_redeemed=F.count("*")),
         data.per_state(recipients, "campaign", exposed_sales=F.sum("sales")),
     ]
     return side_by_side(figures, [*STATE, "campaign"]).fillna(0, "coupons_redeemed")
 
 
-def _spend_per_household(data: DashboardData, rows: DataFrame, by: str) -> DataFrame:
-    totals = data.per_state(rows, by, active_households=F.count_distinct("household_key"), total_sales=F.sum("sales"))
-    return totals.withColumn("spend_per_household", safe_divide("total_sales", "active_households"))
-
-
 def _contacts(data: DashboardData) -> DataFrame:
     cohorts = data.model.dim_household.groupBy("hh_trend").agg(
         F.count("*").alias("households"),

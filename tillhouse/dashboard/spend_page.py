@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.analytics.households import top_households_by_delta
 from tillhouse.dashboard.data import STATE, DashboardData
-from tillhouse.functions.calendar import year_label
 from tillhouse.functions.numeric import growth_rate, safe_divide, sum_where
 from tillhouse.operators.joins import lookup
 
@@ -16,12 +15,7 @@ _COUNTED_TRENDS = {"hh_growing": "Growing", "hh_declining": "Declining", "hh_fla
 
 def sales_measures(data: DashboardData) -> DataFrame:
     """All measures of this page. Yearly sales ignore the year slicer, and trend counts ignore both."""
-    model = data.model
-    trips = (
-        model.fact_transactions.groupBy("basket_id", "household_key", year_label("day", model.settings).alias("year_label"))
-        .agg(F.sum("sales_value").alias("sales"))
-        .transform(lookup, model.household_spend.select("household_key", "hh_trend"), ["household_key"])
-    )
+    trips = lookup(data.trips, data.model.household_spend.select("household_key", "hh_trend"), ["household_key"])
     sales = data.per_state(
         trips,
         total_sales=F.sum("sales"),
@@ -82,9 +76,8 @@ def _trend_counts(data: DashboardData) -> DataFrame:
 def _with_both_years(cards: DataFrame) -> DataFrame:
     """Copy each year's `total_sales` to all states with the same trend."""
     same_trend = Window.partitionBy("trend_slicer")
-    years = {
-        f"sales_y{year}": sum_where("total_sales", F.col("year_slicer") == f"Y{year}").over(same_trend) for year in (1, 2)
-    }
+    is_year = {f"sales_y{year}": F.col("year_slicer") == f"Y{year}" for year in (1, 2)}
+    years = {name: sum_where("total_sales", chosen).over(same_trend) for name, chosen in is_year.items()}
     return cards.withColumns(years).withColumn("yoy_growth", growth_rate("sales_y1", "sales_y2"))
 
 

@@ -29,10 +29,9 @@ def contains_ignore_case(text: Column | str, phrase: str) -> Column:
 
 
 def keyword_category(text: Column | str, rules: Mapping[str, Sequence[str]], default: str) -> Column:
-    """The first category in `rules` with a keyword in the lower-cased `text`, else `default`."""
-    lowered = F.lower(text)
+    """The first category in `rules` with a keyword in `text`, in any case, else `default`."""
     matches = [
-        F.when(lowered.rlike("|".join(map(re.escape, keywords))), category)
+        F.when(as_column(text).rlike("(?i)" + "|".join(map(re.escape, keywords))), category)
         for category, keywords in rules.items()
     ]
     return F.coalesce(*matches, F.lit(default))

@@ -80,7 +80,8 @@ def promo_effect_adjusted(promo_sales: DataFrame, products: DataFrame) -> DataFr
         )
     )
     with cached(sold):
-        per_week = sold.groupBy("week_no").agg(F.count("*").alias("sold"), *[F.sum(k).alias(k) for k in _PROMOTION_FLAGS])
+        promoted = [F.sum(kind).alias(kind) for kind in _PROMOTION_FLAGS]
+        per_week = sold.groupBy("week_no").agg(F.count("*").alias("sold"), *promoted)
         weeks = collect_bounded(per_week, "weeks", MAX_TERMS)
         cross_products = _centred_cross_products(sold, np.sort([week.week_no for week in weeks]))
 

@@ -74,7 +74,7 @@ _ALL = (
         (totals.yearly_sales,),
         lambda: growth_rate("sales_y1", "sales_y2"),
     ),
-    _value("dynamic_trend", "The trend label of the selected sales; group by household for theirs.", totals.yearly_sales),
+    _value("dynamic_trend", "The trend label of the selected sales, such as a household's.", totals.yearly_sales),
     _value("growth_among_growing", "Growth among households that grow within the selection.", totals.cohort_growth),
     _value("growth_among_declining", "Growth among households that decline within it.", totals.cohort_growth),
     _value("growth_among_flat", "Growth among households that hold steady within it.", totals.cohort_growth),

@@ -58,9 +58,10 @@ def slice_measures(
 
 def campaign_measures_by_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign's reach, exposed and unexposed sales and sales around its start, per trend cohort."""
-    measures = ("households_receiving_campaign", "exposed_sales", "unexposed_sales", "sales_pre", "sales_post", "pre_post_lift")
+    reach = ("households_receiving_campaign", "exposed_sales", "unexposed_sales")
+    around_start = ("sales_pre", "sales_post", "pre_post_lift")
     filters = {"extends_past_observation": False, "hh_trend": ("Growing", "Declining", "Flat")}
-    return slice_measures(spark, data_dir, measures, ("campaign", "hh_trend"), filters)
+    return slice_measures(spark, data_dir, (*reach, *around_start), ("campaign", "hh_trend"), filters)
 
 
 def department_discounts_and_growth(spark: SparkSession, data_dir: str) -> DataFrame:

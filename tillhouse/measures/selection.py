@@ -79,7 +79,8 @@ class Selection:
             groups, is_filtered = self.groups(link.parent_table), bool(self._reaching(link.parent_table, self.filters))
             if link.child_table != fact or not (groups or is_filtered):
                 continue
-            parents = self.members(link.parent_table).select(F.col(link.parent_column).alias(link.child_column), *groups)
+            parent_key = F.col(link.parent_column).alias(link.child_column)
+            parents = self.members(link.parent_table).select(parent_key, *groups)
             if link.parent_column != DIMENSION_KEYS[link.parent_table]:
                 parents = parents.distinct()
             how = "left" if not is_filtered else "inner" if groups else "left_semi"

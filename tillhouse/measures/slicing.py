@@ -65,5 +65,5 @@ def _repeat_beside(rows: DataFrame, coarser: DataFrame, grain: Sequence[str]) ->
     """Add figures that are split by only some of the groups. In a struct key, null matches null."""
     if not grain:
         return attach_totals(rows, coarser)
-    key = F.struct(*grain)
-    return lookup(rows.withColumn("_key", key), coarser.withColumn("_key", key).drop(*grain), ["_key"], "left").drop("_key")
+    rows, coarser = (frame.withColumn("_key", F.struct(*grain)) for frame in (rows, coarser))
+    return lookup(rows, coarser.drop(*grain), ["_key"], "left").drop("_key")

@@ -54,7 +54,8 @@ def contact_counts(selection: Selection) -> DataFrame:
 
 def mailings(selection: Selection) -> DataFrame:
     """Distinct recipients of the selected campaigns."""
-    return selection.aggregate("fact_campaign_received", households_receiving_campaign=F.count_distinct("household_key"))
+    recipients = F.count_distinct("household_key")
+    return selection.aggregate("fact_campaign_received", households_receiving_campaign=recipients)
 
 
 def redemptions(selection: Selection) -> DataFrame:
@@ -88,12 +89,9 @@ def exposure(selection: Selection) -> DataFrame:
         .distinct()
     )
     if not campaign_groups:
-        was_sent = F.col("sent").isNotNull()
-        return (
-            lookup(spend, recipients, ["household_key"], "left")
-            .groupBy(sales_groups)
-            .agg(sum_where("spend", was_sent).alias("exposed_sales"), sum_where("spend", ~was_sent).alias("unexposed_sales"))
-        )
+        sides = {"exposed_sales": F.col("sent").isNotNull(), "unexposed_sales": F.col("sent").isNull()}
+        marked = lookup(spend, recipients, ["household_key"], "left")
+        return marked.groupBy(sales_groups).agg(*[sum_where("spend", side).alias(name) for name, side in sides.items()])
 
     exposed = (
         lookup(spend, recipients, ["household_key"])

@@ -97,20 +97,25 @@ def dim_store(sales: DataFrame, promotions: DataFrame) -> DataFrame:
     return sales.select("store_id").union(promotions.select("store_id")).distinct()
 
 
-def dim_coupon(coupons: DataFrame, redemptions: DataFrame) -> DataFrame:
+def dim_coupon(coupons: DataFrame, redemptions: DataFrame, first_by: str = "campaign") -> DataFrame:
     """Every issued or redeemed coupon with its number of eligible products and of redemptions.
 
-    `campaign` is the smallest that issued the coupon, or else the smallest it was redeemed under.
-    A coupon can belong to several; the bridge has them all.
+    `campaign` is the first that issued the coupon, or else the first it was redeemed under. Tables
+    have no row order, so first means smallest, unless `first_by` names a sequence column of both.
+    A coupon can belong to several campaigns; the bridge has them all.
     """
+
+    def first(campaign: str) -> Column:
+        return F.min_by(campaign, F.when(F.col(campaign).isNotNull(), F.col(first_by)))
+
     events = stack(
         [
-            coupons.select("coupon_upc", "product_id", F.col("campaign").alias("issued_under")),
-            redemptions.select("coupon_upc", F.col("campaign").alias("redeemed_under")),
+            coupons.select("coupon_upc", "product_id", first_by, F.col("campaign").alias("issued_under")),
+            redemptions.select("coupon_upc", first_by, F.col("campaign").alias("redeemed_under")),
         ]
     )
     return events.groupBy("coupon_upc").agg(
-        F.coalesce(F.min("issued_under"), F.min("redeemed_under")).alias("campaign"),
+        F.coalesce(first("issued_under"), first("redeemed_under")).alias("campaign"),
         F.count_distinct("product_id").alias("eligible_product_count"),
         F.count("redeemed_under").alias("redemption_count"),
         (F.count("redeemed_under") > 0).alias("was_redeemed"),

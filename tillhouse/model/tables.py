@@ -158,11 +158,11 @@ class StoredModel(Model):
         return super().table(name)
 
 
-def open_model(spark: SparkSession, folder: str) -> Model:
-    """The stored model in `folder`, or else the model derived from the raw tables in it."""
+def open_model(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> Model:
+    """The stored model in `folder`, or else the model derived from its raw tables under `settings`."""
     if exists(spark, child(folder, BUILD_MARKER)):
         return StoredModel(spark, folder)
-    return DerivedModel(spark, RawFolder(spark, folder))
+    return DerivedModel(spark, RawFolder(spark, folder), settings)
 
 
 def finished_build(spark: SparkSession, folder: str) -> tuple[str, Settings]:

@@ -2,7 +2,7 @@
 
 A merged row keeps its origin in extra columns, which are null in the rows of the build. That is how
 a later merge knows that a line is older than the stored one, so files can be applied again or in any
-order. Tables derived from the sales fact aren't touched.
+order. Tables derived from the sales fact aren't touched; `refresh_from_sales` rewrites them.
 """
 
 from __future__ import annotations
@@ -22,7 +22,9 @@ from tillhouse.sources.upsert import KeyedTable
 LINE_KEY = ["basket_id", "product_id"]
 
 
-def merge_deliveries(deliveries: DataFrame, sales_path: str, ingest_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def merge_deliveries(
+    deliveries: DataFrame, sales_path: str, ingest_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Let the newest valid line of each basket and product replace its stored rows, or add it.
 
     Args:

@@ -27,7 +27,7 @@ def value_counts(tables: Mapping[str, DataFrame], columns: Sequence[TableColumn]
         numbers_by_scan.setdefault((table, _slot_for(tables[table].schema[column].dataType)), []).append(number)
 
     def scan(table: str, slot: str, numbers: list[int]) -> DataFrame:
-        values = [F.col(columns[number][1]) for number in numbers]
+        values = [F.col(f"`{columns[number][1]}`") for number in numbers]
         listed = F.array(*[value.cast("string") if slot == "text" else value for value in values])
         return (
             tables[table]

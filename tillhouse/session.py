@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-CONCURRENT_JOBS = 8
+CONCURRENT_JOBS = 10
 
 SESSION_CONFIG = {
     "spark.ui.enabled": "false",

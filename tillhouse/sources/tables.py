@@ -19,6 +19,7 @@ COMPRESSION = "zstd"
 PARTITION = "part"
 
 _MANIFEST = "_table.json"
+_LEFT_BY_A_STOPPED_WRITE = ("_", ".", "part-", f"{PARTITION}=")
 
 
 class IncompleteTableError(FileNotFoundError):
@@ -34,7 +35,7 @@ class TableSummary(NamedTuple):
 
 
 def write_table(rows: DataFrame, path: str, partition: Column | None = None, build_id: str | None = None) -> DataFrame:
-    """Store `rows`, replacing an earlier table, and return the stored table.
+    """Store `rows`, replacing an earlier table but no other folder, and return the stored table.
 
     Args:
         partition: A whole number with few distinct values that decides each row's subfolder.
@@ -44,6 +45,8 @@ def write_table(rows: DataFrame, path: str, partition: Column | None = None, bui
     laid_out = rows if partition is None else rows.withColumn(PARTITION, partition.cast("long"))
     if read_manifest(spark, path):
         write_manifest(spark, path, laid_out.schema, changing=True)
+    elif not all(name.startswith(_LEFT_BY_A_STOPPED_WRITE) for name in list_names(spark, path)):
+        raise FileExistsError(f"{path} holds something other than a table, and won't be replaced")
     laid_out.write.option("partitionOverwriteMode", "static").parquet(
         path,
         mode="overwrite",

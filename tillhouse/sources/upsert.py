@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.operators.frames import collect_bounded, stack
 from tillhouse.operators.joins import lookup
+from tillhouse.session import run_concurrently
 from tillhouse.sources.files import child, list_names, move_files, read_marker, write_marker
 from tillhouse.sources.scratch import OwnFolder
 from tillhouse.sources.tables import (
@@ -107,8 +108,11 @@ class KeyedTable:
             for number in touched - partitions_in(self.spark, child(staging, _CHANGED)):
                 changed.drop(PARTITION).limit(0).write.parquet(partition_path(self.path, number), mode="overwrite")
             write_marker(self.spark, child(staging, _OVERWRITTEN), {"done": True})
-        for number in touched:
+
+        def move_back(number: int) -> None:
             move_files(self.spark, partition_path(child(staging, _STAYING), number), partition_path(self.path, number))
+
+        run_concurrently(self.spark, move_back, partitions_in(self.spark, child(staging, _STAYING)))
         write_manifest(self.spark, self.path, schema)
         write_marker(self.spark, child(staging, _STAGED), {})
         self.spark.catalog.refreshByPath(self.path)

@@ -21,7 +21,9 @@ QUARANTINE = "quarantined_lines"
 FILE_LOG = "loaded_files"
 
 
-def load_deliveries(deliveries: DataFrame, folder: str, checkpoint_dir: str, interval: str | None = None) -> StreamingQuery:
+def load_deliveries(
+    deliveries: DataFrame, folder: str, checkpoint_dir: str, interval: str | None = None
+) -> StreamingQuery:
     """Append valid lines to the sales fact in `folder`, quarantine the others, and log each file.
 
     A batch that is replayed overwrites its own subfolders. Files are never merged: the same body
