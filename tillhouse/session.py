@@ -15,29 +15,31 @@ Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 10
 
-SESSION_CONFIG = {
+_STARTUP_CONFIG = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Recording the Python call site of every column slows down building wide plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+_SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.autoBroadcastJoinThreshold": "64m",
     # Split a skewed join even where the aggregate after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording the Python call site of every column slows down building wide plans.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def start_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or create a session; without `master`, the one given to `spark-submit` applies."""
-    builder = SparkSession.builder.appName("tillhouse").config(map={**SESSION_CONFIG, **(config or {})})
-    if master:
-        builder = builder.master(master)
-    return builder.getOrCreate()
+    """Get or create a session. The master and SQL settings given to `spark-submit` stay in force."""
+    builder = SparkSession.builder.appName("tillhouse").config(map={**_STARTUP_CONFIG, **(config or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in _SQL_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
-def run_concurrently(
-    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
+def run_concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Call `job` for each item from its own thread, so that small jobs fill idle executors.
 
     After a failure no further job starts; running ones end before the error is raised.
