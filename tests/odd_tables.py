@@ -32,9 +32,9 @@ _CAMPAIGNS = [
 ]
 
 
-def odd_tables() -> dict[str, list]:
+def odd_tables(seed: int = 7) -> dict[str, list]:
     """Rows for every raw table, with hot keys, nulls, repeats, refunds and values at every boundary."""
-    rng = random.Random(7)
+    rng = random.Random(seed)
     sales = _sales(rng)
     coupons = [(_BIG + rng.randint(1, 25), rng.choice([*_PRODUCTS, 99]), rng.randint(1, 9)) for _ in range(45)]
     coupons += [(5, product, 3) for product in (1, 2, 3, 4, 5, 6)] + [(6, 500, 77), (7, 501, 4)]

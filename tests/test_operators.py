@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, physical_plan, rows_of, session_config
-from tillhouse.operators import aggregation, hierarchy, itemsets
+from tillhouse.operators import aggregation, hierarchy, itemsets, sizing
 from tillhouse.operators.aggregation import attach_totals, complete_panel, side_by_side
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.frames import collect_bounded, literal_rows
@@ -18,6 +18,7 @@ from tillhouse.operators.percentiles import exact_percentiles
 from tillhouse.operators.ranking import top_k
 from tillhouse.operators.statistics import sum_over_batches
 from tillhouse.operators.temporal import asof_lookup, join_day_windows
+from tillhouse.sources.scratch import materialize
 
 
 def skewed_facts(spark):
@@ -44,10 +45,18 @@ def test_salted_lookup_spreads_a_hot_key_over_tasks(spark, no_broadcast):
     assert max(sizes) < 9000 / 6
 
 
-def test_lookup_broadcasts_only_within_the_threshold(spark):
-    facts = skewed_facts(spark)
-    assert "BroadcastHashJoin" in physical_plan(lookup(facts, spark.range(10).toDF("key"), ["key"], "left"))
-    assert "Broadcast" not in physical_plan(lookup(facts, spark.range(10**9).toDF("key"), ["key"], "left"))
+def test_lookup_broadcasts_by_measured_size(spark, tmp_path, monkeypatch):
+    def is_broadcast(dimension):
+        return "Broadcast" in physical_plan(lookup(skewed_facts(spark), dimension, ["key"], "left"))
+
+    monkeypatch.setattr(sizing, "UNMEASURED_BYTES", 1000)
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", 10**6)
+    many = spark.range(5 * 10**6).toDF("key")
+    compressible = spark.range(2000).select(F.col("id").alias("key"), F.lit("x" * 1000).alias("label"))
+    assert is_broadcast(spark.range(10).toDF("key"))
+    assert is_broadcast(many.groupBy((F.col("key") % 10).alias("key")).count())
+    assert not is_broadcast(many)
+    assert not is_broadcast(materialize(compressible, str(tmp_path)))
 
 
 def test_membership_never_adds_rows(spark):

@@ -15,6 +15,7 @@ from tillhouse.operators.aggregation import side_by_side, with_total_row
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.frames import stack
 from tillhouse.operators.joins import keep_members, lookup, membership_flag
+from tillhouse.sources.scratch import materialize, new_folder
 
 _MAILING = ["household_key", "campaign"]
 _VISIT = ["household_key", "day"]
@@ -103,10 +104,12 @@ def _matched_lines(redemptions: DataFrame, sales: DataFrame, bridge: DataFrame)
     without one has a large part of each day's lines. So each use walks its shorter list and probes
     the longer one by an equi-join.
     """
+    folder = new_folder(sales.sparkSession, "redemption-match")
     discounted = (
         sales.where(F.col("coupon_disc") != 0)
         .groupBy(*_VISIT, "product_id")
         .agg(F.count("*").alias("lines"), F.sum("coupon_disc").alias("discount"))
+        .transform(materialize, folder)
     )
     covered = bridge.select("coupon_upc", "product_id").distinct()
     uses = (
@@ -114,6 +117,7 @@ def _matched_lines(redemptions: DataFrame, sales: DataFrame, bridge: DataFrame)
         .distinct()
         .transform(lookup, discounted.groupBy(_VISIT).agg(F.count("*").alias("bought")), _VISIT)
         .transform(lookup, covered.groupBy("coupon_upc").agg(F.count("*").alias("covers")), ["coupon_upc"])
+        .transform(materialize, folder)
     )
     visit_is_shorter = F.col("bought") <= F.col("covers")
     through_visit = (

@@ -20,8 +20,8 @@ _SALT = "_salt"
 def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `facts` to `dimension` without sending all rows of a hot key to one task.
 
-    A dimension within the session's broadcast threshold is broadcast. Beyond it, one extra pass
-    over the fact's keys finds the hot ones, and only those are salted.
+    A dimension that `fits_broadcast` is broadcast. Otherwise one extra pass over the fact's keys
+    finds the hot ones, and only those are salted.
 
     Args:
         how: 'inner', 'left', 'left_semi' or 'left_anti'.
@@ -46,7 +46,7 @@ def _salted_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], ho
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     return (
         facts.withColumn(_SALT, salt)
-        .join(dimension.withColumn(_SALT, every_salt), [*keys, _SALT], how)
+        .join(dimension.withColumn(_SALT, every_salt).hint("merge"), [*keys, _SALT], how)
         .drop(_SALT)
     )
 

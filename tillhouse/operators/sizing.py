@@ -1,20 +1,42 @@
-"""Decisions that depend on how large a frame is, from Spark's own estimate, which costs no job."""
+"""Decisions that depend on how large a frame is."""
 
 from __future__ import annotations
 
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType
+
+# Spark applies its broadcast threshold to compressed files. Measured rows may be this much larger,
+# up to a limit.
+_COMPRESSION = 16
+MAX_BROADCAST_BYTES = 256 * 2**20
+
+# What comes from files of at most this size is not worth a job to measure.
+UNMEASURED_BYTES = 4 * 2**20
 
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """The size of the files behind `rows`, scaled to its columns. Filters and groups don't lower it."""
+    """Spark's estimate, which costs no job: the size of the files behind `rows`, scaled to its columns."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether `rows` is within the session's broadcast threshold."""
-    return estimated_bytes(rows) <= _bytes_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
+    """Whether `rows` is small enough to send to every executor, under the session's threshold.
+
+    The estimate is far too low for well-compressed files and far too high for aggregates, so all but
+    the smallest frames are measured.
+    """
+    threshold = _bytes_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
+    if threshold <= 0:
+        return False
+    if estimated_bytes(rows) <= min(threshold, UNMEASURED_BYTES):
+        return True
+    texts = [F.col(field.name) for field in rows.schema if not isinstance(field.dataType, (NumericType, BooleanType))]
+    width = 8 * (len(rows.columns) + 1) + F.octet_length(F.concat_ws("", *[text.cast("string") for text in texts]))
+    [measured] = rows.agg(F.sum(width)).first()
+    return (measured or 0) <= min(threshold * _COMPRESSION, MAX_BROADCAST_BYTES)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -18,11 +18,12 @@ from tillhouse.model.aggregates import agg_promo_sales_weekly
 from tillhouse.model.facts import PRODUCT_WEEK
 from tillhouse.model.layout import week_partition
 from tillhouse.operators.frames import literal_rows, stack
-from tillhouse.operators.joins import keep_members
+from tillhouse.operators.joins import lookup
 from tillhouse.session import run_concurrently
 from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.sources.files import child, list_names
 from tillhouse.sources.schemas import SOURCE_SCHEMAS
+from tillhouse.sources.scratch import materialize, temporary_folder
 from tillhouse.sources.tables import PARTITION, is_finished, partitions_in, write_table
 from tillhouse.sources.upsert import KeyedTable
 
@@ -61,14 +62,18 @@ class PromoSalesRefresh:
         def store_summary(source: str) -> DataFrame:
             return write_table(_SUMMARIZE[source](arrived[source]), paths[source], week_partition(self.settings))
 
-        touched = stack(run_concurrently(self.spark, store_summary, arrived))
+        summaries = run_concurrently(self.spark, store_summary, arrived)
         periods = {period for path in paths.values() for period in partitions_in(self.spark, path)}
-        baskets, blocks = (
-            keep_members(self._summaries(source).where(F.col(PARTITION).isin(periods)), touched, PRODUCT_WEEK)
-            for source in (_SALES, _PROMOTIONS)
-        )
-        promotion_weeks = facts.weekly_from_store_blocks(facts.merge_store_blocks(blocks))
-        self._table.upsert(agg_promo_sales_weekly(baskets, promotion_weeks))
+        with temporary_folder(self.spark, "touched-weeks") as folder:
+            self._recompute(materialize(stack(summaries).select(*PRODUCT_WEEK).distinct(), folder), periods)
+
+    def _recompute(self, product_weeks: DataFrame, periods: set[int]) -> None:
+        def summaries_of(source: str) -> DataFrame:
+            in_periods = self._summaries(source).where(F.col(PARTITION).isin(periods))
+            return lookup(in_periods, product_weeks, PRODUCT_WEEK, "left_semi")
+
+        promotion_weeks = facts.weekly_from_store_blocks(facts.merge_store_blocks(summaries_of(_PROMOTIONS)))
+        self._table.upsert(agg_promo_sales_weekly(summaries_of(_SALES), promotion_weeks))
 
     @property
     def _table(self) -> KeyedTable:

@@ -23,7 +23,6 @@ _STARTUP_CONFIG = {
 }
 _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.autoBroadcastJoinThreshold": "64m",
     # Split a skewed join even where the aggregate after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
