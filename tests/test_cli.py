@@ -32,6 +32,15 @@ def test_a_model_is_built_checked_and_updated(spark, run, odd_dir, tmp_path):
     run("validate", model, "--raw", odd_dir, "--set", "last_day=730", status=1)
 
 
+def test_without_documents_the_catalog_describes_the_model_itself(spark, run, odd_dir, tmp_path):
+    run("rebuild", odd_dir, tmp_path)
+    sizes = {"catalog_tables": 15, "catalog_relationships": 14, "catalog_hierarchies": 8, "catalog_measures": 35}
+    assert {name: read_table(spark, str(tmp_path / name)).count() for name in sizes} == sizes
+    described = read_table(spark, str(tmp_path / "catalog_columns")).where("table_name = 'dim_household'")
+    stored = read_table(spark, str(tmp_path / "dim_household"))
+    assert rows_of(described, "column_name", "data_type") == sorted(stored.dtypes)
+
+
 def test_measures_are_sliced_and_saved(spark, run, odd_dir, tmp_path):
     saved = tmp_path / "result"
     filters = ["--where", "year_idx=1", "--where", "product_id=1", "--where", "product_id=2"]

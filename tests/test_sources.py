@@ -15,6 +15,7 @@ from tillhouse.sources import csv_files, upsert
 from tillhouse.sources.csv_files import HeaderError, read_csv, read_csv_inferred, write_csv
 from tillhouse.sources.deliveries import ingest_deliveries, read_delivery_folder
 from tillhouse.sources.documents import parse_documents, read_document_folder, report_unreadable
+from tillhouse.sources.files import read_marker, write_marker
 from tillhouse.sources.raw import RawFolder
 from tillhouse.sources.schemas import SALES_LINE, SOURCE_SCHEMAS
 from tillhouse.sources.scratch import new_folder, shared_folder, temporary_folder
@@ -106,9 +107,12 @@ def test_unreadable_documents_are_reported(spark, odd_dir, tmp_path, caplog):
 
 
 def test_documents_are_read_from_json_files(spark, tmp_path):
-    for name in ("north", "south"):
-        (tmp_path / f"{name}.json").write_text(json.dumps({"name": name}, indent=2))
     (tmp_path / "notes.txt").write_text("not a model")
+    with pytest.raises(FileNotFoundError):
+        read_document_folder(spark, str(tmp_path))
+
+    for name, encoding in {"north": "utf-8", "south": "utf-8-sig"}.items():
+        (tmp_path / f"{name}.json").write_text(json.dumps({"name": name}, indent=2), encoding)
     parsed = parse_documents(read_document_folder(spark, str(tmp_path)))
     assert rows_of(parsed, "model.name") == [("north",), ("south",)]
 
@@ -141,6 +145,14 @@ def test_a_table_whose_write_failed_cannot_be_read(spark, tmp_path):
         read_table(spark, str(tmp_path))
 
 
+def test_a_marker_that_was_cut_short_counts_as_missing(spark, tmp_path):
+    marker = tmp_path / "marker.json"
+    write_marker(spark, str(marker), {"step": 1})
+    assert read_marker(spark, str(marker)) == {"step": 1}
+    marker.write_text(marker.read_text()[:5])
+    assert read_marker(spark, str(marker)) is None
+
+
 def keyed_rows(spark, *rows):
     return literal_rows(spark, rows, "key long, day long")
 

@@ -14,6 +14,7 @@ from tillhouse.dashboard.publish import publish_dashboard
 from tillhouse.measures import MEASURES, slice_measures
 from tillhouse.model.tables import finished_build, open_model
 from tillhouse.plans import build
+from tillhouse.plans.description import describe_model
 from tillhouse.plans.findings import publish_findings, read_load_targets
 from tillhouse.plans.incremental import PromoSalesRefresh
 from tillhouse.plans.merge import merge_deliveries, summarize_merge
@@ -38,7 +39,7 @@ _PATH_HELP = {
     "raw": "folder with one <name>.csv or <name>.parquet per raw table",
     "model": "folder of the stored model",
     "data": "folder of raw tables or of a stored model",
-    "documents": "JSON model document, folder of them, or their .parquet table",
+    "documents": "JSON model document, folder of them, or their .parquet table; by default the model's own",
     "files": "folder of delivered sales CSV files, or their .parquet table",
     "csv": "CSV file with a header, or a folder of them",
     "output": "where the job writes",
@@ -75,12 +76,13 @@ def _build_core(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _build_analytics(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write the four aggregates and five catalog tables beside the core tables."""
-    return build.build_analytic_tables(spark, args.model, _documents(spark, args.documents))
+    return build.build_analytic_tables(spark, args.model, _documents(spark, args.documents, args.model))
 
 
 def _rebuild(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run both builds, resuming one that was stopped."""
-    return build.rebuild_model(spark, args.raw, args.model, _documents(spark, args.documents), _settings(args))
+    documents = _documents(spark, args.documents, args.raw)
+    return build.rebuild_model(spark, args.raw, args.model, documents, _settings(args))
 
 
 def _validate(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -172,7 +174,9 @@ def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     return spark.sql(args.query)
 
 
-def _documents(spark: SparkSession, path: str) -> DataFrame:
+def _documents(spark: SparkSession, path: str | None, data_dir: str) -> DataFrame:
+    if path is None:
+        return describe_model(open_model(spark, data_dir))
     is_table = path.rstrip("/").endswith(".parquet")
     return read_raw_table(spark, path, "model_documents") if is_table else read_document_folder(spark, path)
 
@@ -206,7 +210,7 @@ def _parser() -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
         for path in paths:
-            added.add_argument(path, help=_PATH_HELP[path])
+            added.add_argument(path, nargs="?" if path == "documents" else None, help=_PATH_HELP[path])
         if has_settings:
             added.add_argument("--set", help=f"change one of: {', '.join(DEFAULTS.as_text())}", **pairs)
         return added

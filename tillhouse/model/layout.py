@@ -30,6 +30,7 @@ AGGREGATE_TABLES = (
 # Drill-down paths, from the top.
 CALENDAR_LEVELS = ("year_idx", "quarter_idx", "month_idx", "week_no", "day_idx")
 CATEGORY_LEVELS = ("department", "commodity_desc", "sub_commodity_desc")
+HIERARCHIES = {"dim_date": {"calendar": CALENDAR_LEVELS}, "dim_product": {"category": CATEGORY_LEVELS}}
 
 
 class Relationship(NamedTuple):

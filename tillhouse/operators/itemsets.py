@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.bitsets import BLOCK_SIZE, id_bit, id_block
 from tillhouse.operators.statistics import sum_over_batches
-from tillhouse.session import cached
+from tillhouse.sources.scratch import materialize, temporary_folder
 
 Itemset = tuple[int, ...]
 
@@ -41,7 +41,8 @@ def frequent_itemsets(
         F.bit_or(F.when(id_block("item") == block, id_bit("item")).otherwise(0)).alias(f"mask_{block}")
         for block in range(item_count // BLOCK_SIZE + 1)
     ]
-    with cached(purchases.groupBy("basket").agg(*masks).drop("basket")) as baskets:
+    with temporary_folder(purchases.sparkSession, "basket-masks") as folder:
+        baskets = materialize(purchases.groupBy("basket").agg(*masks).drop("basket"), folder)
         total = baskets.count()
         needed = max(1, min_baskets, math.ceil(Fraction(str(min_support)) * total))
         frequent: dict[Itemset, int] = {(): total}

@@ -50,10 +50,10 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
 
 
 def spread_if_small(rows: DataFrame, key: str) -> DataFrame:
-    """`spread` a scan that is too small for Spark to split among all cores; leave a larger one alone."""
-    spark = rows.sparkSession
-    smallest_split = _bytes_setting(spark, "spark.sql.files.openCostInBytes")
-    return spread(rows, key) if estimated_bytes(rows) < smallest_split * spark.sparkContext.defaultParallelism else rows
+    """Give every core a share of a scan that is too small for Spark to split so; leave a larger one alone."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    smallest_split = _bytes_setting(rows.sparkSession, "spark.sql.files.openCostInBytes")
+    return rows.repartition(cores, key) if estimated_bytes(rows) < smallest_split * cores else rows
 
 
 def _bytes_setting(spark: SparkSession, name: str) -> int:

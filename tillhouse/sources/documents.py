@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.sources.csv_files import BYTE_ORDER_MARK
 from tillhouse.sources.tables import write_table
 
 logger = logging.getLogger(__name__)
@@ -38,9 +39,11 @@ _STRICT_JSON = {
 
 def read_document_folder(spark: SparkSession, path: str) -> DataFrame:
     """One row per JSON file at `path`; its `doc_id` is a hash of the file's path."""
-    return spark.read.text(path, wholetext=True, pathGlobFilter="*.json").select(
-        F.xxhash64("_metadata.file_path").alias("doc_id"), F.col("value").alias("body")
-    )
+    files = spark.read.text(path, wholetext=True, pathGlobFilter="*.json")
+    if not files.inputFiles():
+        raise FileNotFoundError(f"{path} has no .json file; Spark skips names that start with '_' or '.'")
+    body = F.regexp_replace("value", rf"\A{BYTE_ORDER_MARK}", "")
+    return files.select(F.xxhash64("_metadata.file_path").alias("doc_id"), body.alias("body"))
 
 
 def parse_documents(documents: DataFrame) -> DataFrame:
