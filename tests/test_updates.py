@@ -46,13 +46,18 @@ def test_a_stopped_merge_can_be_rerun(odd_dir, raw, merge, monkeypatch, step):
     assert_fully_merged(merge(raw["transaction_files"]), odd_dir)
 
 
-def test_derived_tables_follow_a_merge_once_refreshed(spark, odd_dir, raw, merge, model_copy):
+def test_derived_tables_follow_a_merge_once_refreshed(spark, odd_dir, raw, merge, model_copy, caplog):
     merged = merge(raw["transaction_files"]).select(SALES_LINE.names)
+    open_model(spark, str(model_copy))
+    assert "not refreshed" in caplog.text
+    caplog.clear()
+
     report = refresh_from_sales(spark, odd_dir, str(model_copy))
     expected = DerivedModel(spark, {**raw, "transaction_data": merged})
     assert report.count() == 6
     for (name,) in rows_of(report, "table_name"):
         assert_same_frames(open_model(spark, str(model_copy)).table(name), expected.table(name))
+    assert "not refreshed" not in caplog.text
 
 
 def test_loads_in_any_order_give_the_table_of_all_rows(spark, odd_dir, raw, tmp_path):

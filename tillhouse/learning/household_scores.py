@@ -29,6 +29,9 @@ QUALITY_REPORT = "held_out_quality.json"
 
 _QUARTERS = (1, 2, 3, 4)
 
+# Expects a feature to move the log odds by about 0.3, which keeps rare answers from being overfitted.
+_PENALTY = 10.0
+
 
 class HeldOutQuality(NamedTuple):
     """How the scores do on held-out households; `roc_area` is None unless both labels occur."""
@@ -129,7 +132,7 @@ def _score(
         ),
         folder,
     )
-    coefficients = fit_logistic(examples.where(~F.col("held_out")), len(features))
+    coefficients = fit_logistic(examples.where(~F.col("held_out")), len(features), _PENALTY)
     scored = examples.withColumn("score", probability("features", coefficients)).drop("features")
 
     quality = _quality_of(scored.where("held_out"))

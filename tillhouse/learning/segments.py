@@ -18,6 +18,9 @@ from tillhouse.sources.files import child
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import write_table
 
+# k-means stops once no centre moves by more than a tenth of a percentage point.
+_SETTLED = 1e-3
+
 # A squared distance below this is floating-point noise between equal mixes.
 _SAME_MIX = 1e-24
 
@@ -97,7 +100,7 @@ def _best_centres(mixes: DataFrame, segments: int, starts: int) -> list[np.ndarr
     points = mixes.select(array_to_vector("mix").alias("features"))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, maxIter=100).fit(points)
+        return KMeans(k=segments, seed=seed, maxIter=100, tol=_SETTLED).fit(points)
 
     models = run_concurrently(mixes.sparkSession, fit, range(starts))
     return min(models, key=lambda model: model.summary.trainingCost).clusterCenters()
@@ -115,7 +118,7 @@ def _assign(mixes: DataFrame, centres: list[np.ndarray]) -> tuple[DataFrame, lis
         .agg(F.count("*").alias("members"), F.avg("share").alias("mean"))
     )
     found: dict[int, _Segment] = {}
-    for row in sorted(shares.collect()):
+    for row in sorted(collect_bounded(shares, "pairs of segment and department")):
         found.setdefault(row.centre, _Segment(row.members, np.zeros_like(centres[0]))).mean[row.place] = row.mean
 
     means = F.array(*[F.lit(segment.mean) for segment in found.values()]).cast("array<array<double>>")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from tillhouse.sources.files import child, exists, read_marker
 from tillhouse.sources.raw import RawFolder, RawTables
 from tillhouse.sources.tables import IncompleteTableError, read_table, written_by
 
+logger = logging.getLogger(__name__)
+
 # The file in a model folder that records the latest build and how far it got.
 BUILD_MARKER = "_build.json"
 
@@ -160,9 +163,12 @@ class StoredModel(Model):
 
 def open_model(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> Model:
     """The stored model in `folder`, or else the model derived from its raw tables under `settings`."""
-    if exists(spark, child(folder, BUILD_MARKER)):
-        return StoredModel(spark, folder)
-    return DerivedModel(spark, RawFolder(spark, folder), settings)
+    if not exists(spark, child(folder, BUILD_MARKER)):
+        return DerivedModel(spark, RawFolder(spark, folder), settings)
+    model = StoredModel(spark, folder)
+    if written_by(spark, child(folder, "fact_transactions")) != model.build_id:
+        logger.warning("lines were merged into the sales of %s; the tables derived from them are not refreshed", folder)
+    return model
 
 
 def finished_build(spark: SparkSession, folder: str) -> tuple[str, Settings]:

@@ -46,6 +46,7 @@ def exact_percentiles(rows: DataFrame, column: str, fractions: Sequence[float])
 
 
 def _values_at_ranks(values: DataFrame, buckets: list[_Bucket], ranks: set[int]) -> dict[int, Any]:
+    """Split each bucket that holds a wanted rank, all in one pass, until it holds a single value."""
     value = F.col("value")
     searches = {rank: _locate(buckets, rank) for rank in ranks}
     while spans := {bucket for bucket, _ in searches.values() if bucket.low < bucket.high}:
@@ -65,6 +66,7 @@ def _values_at_ranks(values: DataFrame, buckets: list[_Bucket], ranks: set[int])
 
 
 def _count_buckets(values: DataFrame, *bucket: Column) -> list[_Bucket]:
+    """The occupied buckets in ascending order. Their number is fixed by the bucketing, not by the rows."""
     counts = values.groupBy(*bucket).agg(F.min("value"), F.max("value"), F.count("*"))
     return sorted(_Bucket(*row[len(bucket) :]) for row in counts.collect())
 

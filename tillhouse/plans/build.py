@@ -7,6 +7,7 @@ import uuid
 from collections import ChainMap
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,12 +24,10 @@ from tillhouse.sources.documents import parse_documents, report_unreadable
 from tillhouse.sources.files import child, read_marker, size_in_bytes, write_marker
 from tillhouse.sources.raw import RawFolder, RawTables
 from tillhouse.sources.schemas import SOURCE_SCHEMAS
-from tillhouse.sources.tables import TableSummary, read_table, write_table, written_by
+from tillhouse.sources.tables import assign_to_build, read_table, write_table, written_by
 
 logger = logging.getLogger(__name__)
 
-OnTable = Callable[[TableSummary], None]
-
 # Where a build lists the model documents that it couldn't read.
 UNREADABLE_DOCUMENTS = "rejected/model_documents"
 
@@ -43,9 +42,21 @@ _SALES_DIMENSIONS = ("dim_household", "dim_store")
 _REPORT_SCHEMA = "table_name string, row_count long, size_bytes long, control_total double"
 
 
+class TableSummary(NamedTuple):
+    """What a table holds, measured after it was written. Only aggregates have a `control_total`."""
+
+    table_name: str
+    row_count: int
+    size_bytes: int
+    control_total: float | None
+
+
+OnTable = Callable[[TableSummary], None]
+
+
 def log_table(table: TableSummary) -> None:
     """Report a finished table in the log."""
-    logger.info("%s: %d rows, %d bytes", *table)
+    logger.info("%s: %d rows, %d bytes", table.table_name, table.row_count, table.size_bytes)
 
 
 def build_core_model(
@@ -109,6 +120,7 @@ def refresh_from_sales(spark: SparkSession, raw_dir: str, model_dir: str, on_tab
     raw = RawFolder(spark, raw_dir)
     tables = build.write_sales_dimensions(raw, raw["causal_data"])
     tables += build.write_all(AGGREGATE_TABLES, StoredModel(spark, model_dir).derive_aggregate)
+    assign_to_build(spark, child(model_dir, "fact_transactions"), build.build_id)
     return literal_rows(spark, tables, _REPORT_SCHEMA)
 
 
@@ -123,7 +135,7 @@ class _Build:
     on_table: OnTable
     inputs: str | None = None
 
-    def write_core(self, raw: RawTables) -> list[tuple]:
+    def write_core(self, raw: RawTables) -> list[TableSummary]:
         """The two large sources are parsed once; the dimensions that need them use what is stored."""
         self.record(core_finished=False)
         with cached(facts.store_blocks(raw["causal_data"])) as store_blocks:
@@ -135,14 +147,16 @@ class _Build:
         self.record(core_finished=True)
         return tables
 
-    def write_sales_dimensions(self, raw: RawTables, other_stores: DataFrame) -> list[tuple]:
+    def write_sales_dimensions(self, raw: RawTables, other_stores: DataFrame) -> list[TableSummary]:
+        """Write the household and store dimensions from the stored sales fact."""
         stored = {
             "transaction_data": read_table(self.spark, child(self.folder, "fact_transactions")),
             "causal_data": other_stores,
         }
         return self.write_all(_SALES_DIMENSIONS, DerivedModel(self.spark, ChainMap(stored, raw), self.settings).table)
 
-    def write_analytics(self, model: StoredModel, documents: DataFrame) -> list[tuple]:
+    def write_analytics(self, model: StoredModel, documents: DataFrame) -> list[TableSummary]:
+        """The documents are parsed once for all five catalogs."""
         with cached(parse_documents(documents)) as parsed:
 
             def derive(name: str) -> DataFrame:
@@ -153,6 +167,7 @@ class _Build:
         return tables
 
     def record(self, core_finished: bool, finished: bool = False) -> None:
+        """Note the build's progress for readers of the model and for a later restart."""
         progress = {
             "build_id": self.build_id,
             "settings": self.settings.as_text(),
@@ -161,8 +176,10 @@ class _Build:
         }
         write_marker(self.spark, child(self.folder, BUILD_MARKER), progress)
 
-    def write_all(self, names: Iterable[str], derive: Callable[[str], DataFrame]) -> list[tuple]:
-        def write(name: str) -> tuple:
+    def write_all(self, names: Iterable[str], derive: Callable[[str], DataFrame]) -> list[TableSummary]:
+        """Write independent tables side by side, except those that a resumed build has already finished."""
+
+        def write(name: str) -> TableSummary:
             path = child(self.folder, name)
             if self.inputs and written_by(self.spark, path) == self.build_id:
                 stored = read_table(self.spark, path)
@@ -171,9 +188,9 @@ class _Build:
                 stored = write_table(derive(name), path, partition, self.build_id)
             control = sum_or_zero(F.expr(_CONTROL_AMOUNTS[name])) if name in _CONTROL_AMOUNTS else F.lit(None)
             row_count, control_total = stored.agg(F.count("*"), control.cast("double")).first()
-            summary = TableSummary(name, row_count, size_in_bytes(self.spark, path))
+            summary = TableSummary(name, row_count, size_in_bytes(self.spark, path), control_total)
             self.on_table(summary)
-            return (*summary, control_total)
+            return summary
 
         return run_concurrently(self.spark, write, names)
 

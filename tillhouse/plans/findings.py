@@ -76,10 +76,9 @@ def _topics(model: Model) -> Topics:
     campaigns, received, surveyed = model.dim_campaign, model.fact_campaign_received, model.surveyed_households
     core = {name: model.table(name) for name in CORE_TABLES}
 
-    def leading_commodities(rank: str, cohort: str) -> DataFrame:
+    def leading_commodities() -> DataFrame:
         ranked = categories.category_winners_and_losers(model.table("agg_commodity_cohort_yoy"), k=LISTED_COMMODITIES)
-        figures = [f"{cohort}_{figure}" for figure in ("y1", "y2", "delta")]
-        return ranked.where(F.col(rank) <= LISTED_COMMODITIES).select(rank, "commodity_desc", *figures, "diverges")
+        return ranked.where(F.least("winner_rank", "loser_rank") <= LISTED_COMMODITIES)
 
     return {
         "load_targets": {"checks": lambda: targets_from_tables(core), "ranges": lambda: check_value_ranges(sales)},
@@ -101,8 +100,7 @@ def _topics(model: Model) -> Topics:
         "categories": {
             "top_departments": lambda: categories.department_concentration(sales, products),
             "top_commodities": lambda: categories.top_commodities(sales, products),
-            "winners": lambda: leading_commodities("winner_rank", "growing"),
-            "losers": lambda: leading_commodities("loser_rank", "declining"),
+            "winners_and_losers": leading_commodities,
             "catalog": lambda: categories.product_catalog_profile(products, sales),
         },
         "promotions": {

@@ -6,8 +6,6 @@ write was stopped, and its schema lets an empty table be read.
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -26,14 +24,6 @@ class IncompleteTableError(FileNotFoundError):
     """A stored table is missing, or a write to it was stopped."""
 
 
-class TableSummary(NamedTuple):
-    """What a table holds, measured after it was written."""
-
-    table_name: str
-    row_count: int
-    size_bytes: int
-
-
 def write_table(rows: DataFrame, path: str, partition: Column | None = None, build_id: str | None = None) -> DataFrame:
     """Store `rows`, replacing an earlier table but no other folder, and return the stored table.
 
@@ -90,11 +80,16 @@ def written_by(spark: SparkSession, path: str) -> str | None:
     return (read_manifest(spark, path) or {}).get("build_id")
 
 
+def assign_to_build(spark: SparkSession, path: str, build_id: str) -> None:
+    """Record that a changed table is in step with the other tables of a build again."""
+    write_manifest(spark, path, read_table(spark, path, with_partition=True).schema, build_id=build_id)
+
+
 def read_manifest(spark: SparkSession, path: str) -> dict | None:
     """A stored table's schema and notes; None if nothing has been stored."""
     return read_marker(spark, child(path, _MANIFEST))
 
 
-def write_manifest(spark: SparkSession, path: str, schema: StructType, **notes: str | bool) -> None:
+def write_manifest(spark: SparkSession, path: str, schema: StructType, **notes: str | bool | None) -> None:
     """Describe the table in `path`."""
     write_marker(spark, child(path, _MANIFEST), {"schema": schema.jsonValue(), **notes})

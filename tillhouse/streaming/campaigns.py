@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.functions.numeric import sum_or_zero
 from tillhouse.model.campaign_windows import campaign_windows, daily_spend, days_around_start
 from tillhouse.operators.frames import stack
-from tillhouse.operators.joins import membership_flag
+from tillhouse.operators.joins import keep_members, membership_flag
 from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.sources.upsert import KeyedTable
 from tillhouse.streaming.feeds import start_sink
@@ -39,7 +39,9 @@ def maintain_campaign_window_spend(
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         table = KeyedTable(batch.sparkSession, table_path, _GROUP, F.lit(0))
         spent = days_around_start(daily_spend(batch), windows)
-        addends = [membership_flag(spent, received, ["household_key", "campaign"], "exposed"), groups]
+        # Narrowing the mailings to the batch's households first spares a small batch from shuffling them all.
+        mailings = keep_members(received, batch, ["household_key"])
+        addends = [membership_flag(spent, mailings, ["household_key", "campaign"], "exposed"), groups]
         if table.exists():
             stored = table.read()
             if not stored.where(F.col("last_batch") >= batch_id).isEmpty():
