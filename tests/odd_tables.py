@@ -127,6 +127,7 @@ def _files(sales: list[dict]) -> list[tuple]:
         return ",".join("" if value is None else str(value) for value in {**sale, **changes}.values())
 
     fresh = line(basket_id=5, day=300)
+    # Deliberately corrupted lines, made up for the tests.
     faults = [
         text(fresh, quantity="two"),
         text(fresh, quantity=""),
@@ -182,6 +183,7 @@ def _documents() -> list[tuple]:
         "measures": [{"name": name} for name in ("YoY Lift", "HH Flat", "Mailer Trend", "DISCOUNT", "Redeemed", None)],
     }
     whole = json.dumps(full)
+    # Sound and deliberately corrupted documents, made up for the tests.
     bodies = [
         whole,
         whole,

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.odd_tables import odd_tables
+from tests.odd_tables import HEADER, odd_tables
 from tests.support import Stop, assert_matches_sql, assert_same_frames, rows_of, sql_rows, write_raw_folder
 from tillhouse import Settings, StoredModel, open_model
 from tillhouse.analytics import queries as analytics
@@ -13,7 +13,7 @@ from tillhouse.model.dimensions import with_start_order
 from tillhouse.model.layout import AGGREGATE_TABLES, CORE_TABLES
 from tillhouse.operators.frames import as_report
 from tillhouse.plans.build import UNREADABLE_DOCUMENTS, build_analytic_tables, build_core_model, rebuild_model
-from tillhouse.sources.csv_files import HeaderError, write_csv
+from tillhouse.sources.csv_files import write_csv
 from tillhouse.sources.raw import RawFolder
 from tillhouse.sources.schemas import SOURCE_SCHEMAS
 from tillhouse.sources.tables import IncompleteTableError, read_table
@@ -64,11 +64,21 @@ def test_core_model_is_built_from_csv_files(spark, odd_dir, csv_dir, tmp_path):
     assert dict(read_table(spark, str(tmp_path / "dim_household")).dtypes)["spend_y1"].startswith("decimal")
 
 
-def test_a_bad_header_fails_before_the_earlier_model_is_touched(spark, csv_dir, model_copy, tmp_path):
-    raw = shutil.copytree(csv_dir, tmp_path / "raw")
-    (raw / "coupon.csv" / "extra.csv").write_text("coupon_upc,campaign\n1,2\n")
+# Deliberately corrupted files, made up for the test.
+@pytest.mark.parametrize(
+    ("source", "text", "message"),
+    [
+        ("coupon", "coupon_upc,campaign\n1,2\n", "product_id"),
+        ("causal_data", "product_id,store_id,week_no,display,mailer\n1,2,three,0,0\n", "MALFORMED"),
+        ("transaction_data", f"{HEADER}\n1,1,1,1,1,free,1,0,1200,1,0,0\n", "doesn't fit"),
+    ],
+    ids=["missing column", "bad week", "bad amount"],
+)
+def test_bad_input_fails_before_the_earlier_model_is_touched(spark, csv_dir, model_copy, source, text, message):
+    raw = shutil.copytree(csv_dir, model_copy.parent / "raw")
+    (raw / f"{source}.csv" / "extra.csv").write_text(text)
     before = data_files(model_copy, CORE_TABLES)
-    with pytest.raises(HeaderError, match="product_id"):
+    with pytest.raises(Exception, match=message):
         build_core_model(spark, str(raw), str(model_copy))
     assert data_files(model_copy, CORE_TABLES) == before
     assert StoredModel(spark, str(model_copy)).dim_date.count() == 711

@@ -1,4 +1,6 @@
+import csv
 import gzip
+import io
 import json
 import logging
 from pathlib import Path
@@ -6,14 +8,16 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.odd_tables import HEADER
-from tests.support import Stop, assert_same_frames, rows_of, stop_at_call
+from tests.support import Stop, assert_same_frames, raw_table, rows_of, stop_at_call
 from tillhouse.operators.frames import literal_rows
 from tillhouse.sources import csv_files, upsert
 from tillhouse.sources.csv_files import HeaderError, read_csv, read_csv_inferred, write_csv
-from tillhouse.sources.deliveries import ingest_deliveries, read_delivery_folder
+from tillhouse.sources.deliveries import infer_file_schemas, ingest_deliveries, read_delivery_folder
 from tillhouse.sources.documents import parse_documents, read_document_folder, report_unreadable
 from tillhouse.sources.files import read_marker, write_marker
 from tillhouse.sources.raw import RawFolder
@@ -98,6 +102,33 @@ def test_bad_lines_are_quarantined_with_their_place_and_text(spark, tmp_path):
     ]
 
 
+FIELDS = st.text(alphabet='a1", \\\'é\N{LINE SEPARATOR}', max_size=6)
+CSV_TABLES = st.integers(2, 5).flatmap(lambda width: st.lists(st.tuples(*[FIELDS] * width), min_size=1, max_size=4))
+DIALECTS = st.fixed_dictionaries(
+    {"quoting": st.sampled_from([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]), "lineterminator": st.sampled_from(["\n", "\r\n"])}
+)
+
+
+@settings(max_examples=8, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
+@given(files=st.lists(st.tuples(CSV_TABLES, DIALECTS), min_size=30, max_size=40))
+def test_delivered_fields_split_as_they_were_written(spark, files):
+    deliveries, expected = [], []
+    for file_id, (rows, dialect) in enumerate(files):
+        body = io.StringIO()
+        csv.writer(body, **dialect).writerows(rows)
+        deliveries.append({"file_id": file_id, "body": body.getvalue()})
+        for number, (name, *values) in enumerate(zip(*rows), 1):
+            expected.append((file_id, number, name, sum(map(bool, values))))
+    columns = infer_file_schemas(raw_table(spark, "transaction_files", deliveries))
+    assert rows_of(columns.drop("inferred_type")) == expected
+
+
+def test_a_very_long_quoted_field_is_split_whole(spark):
+    note = 'x"",' * 200_000
+    files = raw_table(spark, "transaction_files", [{"file_id": 1, "body": f'"{note}",n\n"{note}",7'}])
+    assert rows_of(infer_file_schemas(files)) == [(1, 1, note.replace('""', '"'), "text", 1), (1, 2, "n", "integer", 1)]
+
+
 def test_unreadable_documents_are_reported(spark, odd_dir, tmp_path, caplog):
     parsed = parse_documents(RawFolder(spark, odd_dir)["model_documents"])
     with caplog.at_level(logging.WARNING):

@@ -64,7 +64,8 @@ def build_core_model(
 ) -> DataFrame:
     """Write the eleven core tables from the eight CSV or Parquet sources in `raw_dir`.
 
-    Earlier tables in `model_dir` are replaced. A missing source or column fails before any is.
+    Earlier tables in `model_dir` are replaced. A missing source or column, or a value that doesn't fit
+    its type, fails the build before any is.
 
     Returns:
         `table_name`, `row_count` and `size_bytes` of each stored table.
@@ -135,10 +136,11 @@ class _Build:
     on_table: OnTable
     inputs: str | None = None
 
-    def write_core(self, raw: RawTables) -> list[TableSummary]:
-        """The two large sources are parsed once; the dimensions that need them use what is stored."""
-        self.record(core_finished=False)
+    def write_core(self, raw: RawFolder) -> list[TableSummary]:
+        """The promotion feed is parsed once, and the dimensions that need the sales use what is stored."""
         with cached(facts.store_blocks(raw["causal_data"])) as store_blocks:
+            self._protect_earlier_model(raw, store_blocks)
+            self.record(core_finished=False)
             model = DerivedModel(self.spark, raw, self.settings)
             model.fact_causal_weekly = facts.weekly_from_store_blocks(store_blocks)
             largest_first = dict.fromkeys(FACT_TABLES + CORE_TABLES)
@@ -194,6 +196,17 @@ class _Build:
 
         return run_concurrently(self.spark, write, names)
 
+    def _protect_earlier_model(self, raw: RawFolder, store_blocks: DataFrame) -> None:
+        """Parse the CSV sources to their end before a working model is given up for them."""
+        if not (read_marker(self.spark, child(self.folder, BUILD_MARKER)) or {}).get("core_finished"):
+            return
+
+        def parse(name: str) -> None:
+            rows = store_blocks if name == "causal_data" else raw[name]
+            rows.write.format("noop").mode("append").save()
+
+        run_concurrently(self.spark, parse, [name for name in SOURCE_SCHEMAS if raw.path(name).endswith(".csv")])
+
 
 def _open_sources(spark: SparkSession, raw_dir: str) -> RawFolder:
     """Open all eight sources now, which checks that they exist and that their headers fit."""

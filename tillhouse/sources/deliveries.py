@@ -66,23 +66,16 @@ def judge_lines(deliveries: DataFrame) -> DataFrame:
 
     `problem` is null for a valid line. The header binds the columns by name, in any order and case.
     """
-    wanted = F.lit(SALES_LINE.names)
-    names = F.col("names")
+    wanted, names = F.lit(SALES_LINE.names), F.col("names")
+    named = F.filter(names, lambda name: F.array_contains(wanted, name))
     files = (
         _with_header(deliveries)
-        .withColumn("names", F.transform("header", lambda name: F.lower(name)))
-        .withColumns(
-            {
-                "places": F.transform(wanted, lambda name: F.array_position(names, name).cast("int")),
-                "header_fits": F.sort_array(F.filter(names, lambda name: F.array_contains(wanted, name)))
-                == F.sort_array(wanted),
-            }
-        )
+        .withColumn("names", F.transform("header", F.lower))
+        .withColumn("places", F.transform(wanted, lambda name: F.array_position(names, name).cast("int")))
+        .withColumn("header_fits", F.sort_array(named) == F.sort_array(wanted))
     )
     lines = _data_lines(files, "delivered_at", "places", "header_fits")
-    texts = {
-        name: F.get("fields", F.col("places")[number] - 1) for number, name in enumerate(SALES_LINE.names)
-    }
+    texts = {name: F.get("fields", F.col("places")[number] - 1) for number, name in enumerate(SALES_LINE.names)}
     patterns = {field.name: MONEY_PATTERN if field.dataType == MONEY else INTEGER_PATTERN for field in SALES_LINE}
     # One match over all values clears a good line; only a bad one is searched for its first fault.
     values_fit = _is_wholly(F.concat_ws("\n", *texts.values()), r"\n".join(patterns.values()))
