@@ -1,10 +1,13 @@
 import json
+import re
 import shutil
+from pathlib import Path
 
 import pytest
 
 from tests.support import rows_of, sql_rows
 from tillhouse.cli import main
+from tillhouse.reports import available_reports
 from tillhouse.sources.tables import read_table
 
 
@@ -79,3 +82,8 @@ def test_loads_and_streams_take_raw_files(spark, run, odd_dir, tmp_path):
 
     for table in ("promo/agg_promo_sales_weekly", "weekly", "windows"):
         assert not read_table(spark, str(tmp_path / table)).isEmpty()
+
+
+def test_every_report_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "reports.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^\| `(\w+)`", listing, re.MULTILINE)) == set(available_reports())

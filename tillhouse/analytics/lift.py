@@ -2,8 +2,7 @@
 
 The unit is a pair of a shopping household and a campaign whose second window is fully observed. A
 pair is exposed if the household was sent that campaign; every other pair is a control, even if the
-household got an overlapping one. Many pairs have neither spend nor a mailing, so the estimates sum
-those that do and only count the rest.
+household got an overlapping one. Only the matched estimate needs a row for every pair.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.codes import UNKNOWN
-from tillhouse.functions.numeric import cents, or_zero, safe_divide, sum_or_zero
+from tillhouse.functions.numeric import cents, or_zero, safe_divide, sum_or_zero, sum_where
 from tillhouse.functions.text import or_label
 from tillhouse.model.campaign_windows import campaign_windows, daily_spend, household_window_cells
 from tillhouse.operators.aggregation import attach_totals, complete_panel, side_by_side
@@ -28,7 +27,8 @@ from tillhouse.operators.temporal import join_day_windows
 from tillhouse.settings import DEFAULTS, Settings
 
 _ARMS = ("exposed", "control")
-_TOTALS = tuple(f"{arm}_{total}" for arm in _ARMS for total in ("pairs", "before", "after"))
+_FIGURES = ("pairs", "before", "after")
+_TOTALS = tuple(f"{arm}_{figure}" for arm in _ARMS for figure in _FIGURES)
 _Z_95 = 1.96
 
 # A Poisson(1) count exceeds this less often than once in 10**13 draws.
@@ -172,34 +172,37 @@ def _complete_windows(campaigns: DataFrame, settings: Settings) -> DataFrame:
     return campaign_windows(campaigns, settings).where("has_complete_post_window")
 
 
-def _cells(sales: DataFrame, windows: DataFrame, received: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _cells(sales: DataFrame, windows: DataFrame, received: DataFrame) -> DataFrame:
     """The pairs with a line or a mailing, each with its `change` in spend."""
-    cells = household_window_cells(sales, windows, lookup(received, windows.select(*keys), ["campaign"]), keys)
+    cells = household_window_cells(sales, windows, lookup(received, windows, ["campaign"], "left_semi"))
     return cells.withColumn("change", or_zero("post_spend") - or_zero("pre_spend"))
 
 
 def _totals_per_window(
     sales: DataFrame, households: DataFrame, windows: DataFrame, received: DataFrame, keys: Sequence[str]
 ) -> DataFrame:
-    """`windows` with each arm's number of pairs and its total spend before and after."""
-    exposed = F.col("exposed")
-    sent_to_shoppers = received.join(households.select("household_key"), "household_key")
-    spend = (
-        _cells(sales, windows, sent_to_shoppers, keys)
-        .groupBy(*keys)
-        .agg(
-            F.count_if(exposed).alias("exposed_pairs"),
-            sum_or_zero("pre_spend", exposed).alias("exposed_before"),
-            sum_or_zero("post_spend", exposed).alias("exposed_after"),
-            sum_or_zero("pre_spend", ~exposed).alias("control_before"),
-            sum_or_zero("post_spend", ~exposed).alias("control_after"),
-        )
-    )
+    """`windows` with each arm's number of pairs and its total spend before and after.
+
+    Only recipients are followed one by one. The controls' figures are the chain's less theirs.
+    """
+    is_before = F.col("day") < F.col("start_day")
+
+    def spend_around_start(days: DataFrame, whose: str) -> DataFrame:
+        before, after = sum_where("spend", is_before), sum_where("spend", ~is_before)
+        return days.groupBy(*keys).agg(before.alias(f"{whose}_before"), after.alias(f"{whose}_after"))
+
+    mailings = lookup(received, windows, ["campaign"])
+    in_window = F.col("day").between(F.col("from_day"), F.col("to_day"))
+    figures = [
+        mailings.join(households, "household_key").groupBy(*keys).agg(F.count("*").alias("exposed_pairs")),
+        spend_around_start(mailings.join(daily_spend(sales), "household_key").where(in_window), "exposed"),
+        spend_around_start(join_day_windows(daily_spend(sales, keys=()), windows), "all"),
+    ]
     return (
-        windows.join(spend, list(keys), "left")
+        windows.join(side_by_side(figures, keys), list(keys), "left")
         .fillna(0)
-        .transform(attach_totals, households.agg(F.count("*").alias("shoppers")))
-        .withColumn("control_pairs", F.col("shoppers") - F.col("exposed_pairs"))
+        .transform(attach_totals, households.agg(F.count("*").alias("all_pairs")))
+        .withColumns({f"control_{name}": F.col(f"all_{name}") - F.col(f"exposed_{name}") for name in _FIGURES})
     )
 
 
@@ -211,7 +214,7 @@ def _changes_per_household(
     # Whole cents add up exactly as doubles, in any order and much faster than decimals.
     change = cents("change").cast("double")
     changes = (
-        _cells(sales, windows, received, ["campaign"])
+        _cells(sales, windows, received)
         .groupBy("household_key")
         .agg(
             F.count_if(exposed).alias("exposed_pairs"),
@@ -242,7 +245,7 @@ def _pairs_with_earlier_spend(
     )
     pair = ["household_key", "campaign"]
     credited = join_day_windows(daily_spend(sales), stretches).groupBy(pair).agg(F.sum("spend").alias("credited"))
-    changes = _cells(sales, windows, received, ["campaign"]).select(*pair, "exposed", "change")
+    changes = _cells(sales, windows, received).select(*pair, "exposed", "change")
     panel = complete_panel(
         entities=households.select("household_key"),
         events=windows.select("campaign", "from_day"),

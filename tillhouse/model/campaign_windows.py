@@ -47,21 +47,15 @@ def days_around_start(daily: DataFrame, windows: DataFrame) -> DataFrame:
     )
 
 
-def household_window_cells(
-    sales: DataFrame, windows: DataFrame, received: DataFrame, keys: Sequence[str] = ("campaign",)
-) -> DataFrame:
-    """`pre_spend`, `post_spend` and `exposed` of each household and window with a line or a mailing.
+def household_window_cells(sales: DataFrame, windows: DataFrame, received: DataFrame) -> DataFrame:
+    """`pre_spend`, `post_spend` and `exposed` of each household and campaign with a line or a mailing.
 
     All other pairs are unexposed and spent nothing, so sums over the full panel need only these.
-
-    Args:
-        keys: The columns that identify a window; `received` has them too.
     """
-    values = ("pre_spend", "post_spend")
-    spent = days_around_start(daily_spend(sales), windows.select(*keys, "start_day", "from_day", "to_day"))
-    sent = received.select("household_key", *keys, F.lit(True).alias("sent"))
+    pair, values = ("household_key", "campaign"), ("pre_spend", "post_spend")
+    spent = days_around_start(daily_spend(sales), windows).select(*pair, *values)
     return (
-        stack([spent.select("household_key", *keys, *values), sent])
-        .groupBy("household_key", *keys)
+        stack([spent, received.select(*pair, F.lit(True).alias("sent"))])
+        .groupBy(*pair)
         .agg((F.count("sent") > 0).alias("exposed"), *[F.sum(name).alias(name) for name in values])
     )
