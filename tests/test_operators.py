@@ -191,17 +191,18 @@ def test_components_equal_flooding(spark, edges):
     assert rows_of(found) == sorted((node, root) for node, root in least.items() if node != root)
 
 
-@pytest.mark.parametrize("candidates_per_pass", [200_000, 60])
-def test_frequent_itemsets_equal_counting_every_subset(spark, monkeypatch, candidates_per_pass):
-    monkeypatch.setattr(itemsets, "CANDIDATES_PER_PASS", candidates_per_pass)
+@pytest.mark.parametrize("counters_per_pass", [2_000_000, 10_000])
+def test_frequent_itemsets_equal_counting_every_subset(spark, monkeypatch, counters_per_pass):
+    monkeypatch.setattr(itemsets, "COUNTERS_PER_PASS", counters_per_pass)
     rng, items = random.Random(5), [0, 1, 7, 63, 64, 65, 127, 128, 129]
     baskets = [rng.choices(items, k=rng.randint(1, 12)) for _ in range(200)]
     subsets = Counter(
-        subset for basket in baskets for size in range(10) for subset in combinations(sorted(set(basket)), size)
+        subset for basket in baskets for size in range(1, 10) for subset in combinations(sorted(set(basket)), size)
     )
     purchases = [(number, item) for number, basket in enumerate(baskets) for item in basket]
-    found = itemsets.frequent_itemsets(literal_rows(spark, purchases, "basket long, item long"), 130, 0.07)
-    assert found == {subset: count for subset, count in subsets.items() if count >= 14}
+    sets = itemsets.frequent_itemsets(literal_rows(spark, purchases, "basket long, item long"), 130, 0.07)
+    found = {tuple(items): (count, support) for items, count, support in sets.collect()}
+    assert found == {subset: (count, count / 200) for subset, count in subsets.items() if count >= 14}
     assert max(map(len, found)) >= 5
 
 

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import math
-from fractions import Fraction
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.model.aggregates import with_product
-from tillhouse.operators.frames import collect_bounded, literal_rows
+from tillhouse.operators.aggregation import attach_totals
+from tillhouse.operators.frames import collect_bounded
 from tillhouse.operators.itemsets import frequent_itemsets
 
 
@@ -22,25 +20,18 @@ def frequent_commodity_sets(
     """
     real = products.where("has_real_category")
     names = sorted(row[0] for row in collect_bounded(real.select("commodity_desc").distinct(), "commodities"))
-    number = F.array_position(F.lit(names).cast("array<string>"), F.col("commodity_desc")) - 1
-    purchases = with_product(sales, real.withColumn("item", number), "item")
-    counts = frequent_itemsets(
-        purchases.select(F.col("basket_id").alias("basket"), "item"), len(names), min_support, min_baskets
+    labels = F.lit(names).cast("array<string>")
+    numbered = real.withColumn("item", F.array_position(labels, F.col("commodity_desc")) - 1)
+    purchases = with_product(sales, numbered, "item").select(F.col("basket_id").alias("basket"), "item")
+    sets = frequent_itemsets(purchases, len(names), min_support, min_baskets)
+
+    single = F.struct(F.col("items")[0], "support")
+    singles = sets.where(F.size("items") == 1).agg(F.map_from_entries(F.collect_list(single)).alias("support_of"))
+    if_independent = F.aggregate("items", F.lit(1.0), lambda product, item: product * F.col("support_of")[item])
+    return attach_totals(sets.where(F.size("items") >= 2), singles).select(
+        F.array_join(F.transform("items", lambda item: F.get(labels, item)), " | ").alias("commodities"),
+        F.size("items").cast("long").alias("set_size"),
+        "baskets",
+        "support",
+        (F.col("support") / if_independent).alias("lift"),
     )
-
-    def support(*items: int) -> Fraction:
-        return Fraction(counts[items], counts[()])
-
-    rows = [
-        (
-            " | ".join(names[item] for item in items),
-            len(items),
-            baskets,
-            float(support(*items)),
-            float(support(*items) / math.prod(map(support, items))),
-        )
-        for items, baskets in counts.items()
-        if len(items) >= 2
-    ]
-    schema = "commodities string, set_size long, baskets long, support double, lift double"
-    return literal_rows(sales.sparkSession, rows, schema)

@@ -1,8 +1,8 @@
 """Exact frequent itemsets by count distribution (Agrawal and Shafer, 1996).
 
-Each pass sends the candidate sets of one size to the tasks, which count them in their own baskets;
-only the counts are shuffled. Unlike a parallel FP-tree, no task ever holds all baskets that contain
-one item. The candidates depend on the item list and the support, not on the number of baskets.
+Sets grow by one item per step. The tasks count each frequent set's extensions in their own baskets,
+and only the counts are shuffled. Unlike with a parallel FP-tree, no task ever holds all baskets that
+contain one item.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from fractions import Fraction
-from itertools import combinations, groupby, islice
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -18,64 +18,68 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.bitsets import BLOCK_SIZE, id_bit, id_block
-from tillhouse.operators.statistics import sum_over_batches
-from tillhouse.sources.scratch import materialize, temporary_folder
+from tillhouse.functions.numeric import floor_divide
+from tillhouse.operators.frames import literal_rows, stack
+from tillhouse.operators.statistics import sums_by_cell
+from tillhouse.sources.scratch import materialize, new_folder, temporary_folder
 
-Itemset = tuple[int, ...]
+# The most counters that a task keeps. A step with more extensions takes several passes.
+COUNTERS_PER_PASS = 2_000_000
 
-CANDIDATES_PER_PASS = 200_000
 
-
-def frequent_itemsets(
-    purchases: DataFrame, item_count: int, min_support: float, min_baskets: int = 1
-) -> dict[Itemset, int]:
-    """How many baskets hold each set that reaches both minimums.
+def frequent_itemsets(purchases: DataFrame, item_count: int, min_support: float, min_baskets: int = 1) -> DataFrame:
+    """Every set that reaches both minimums: its ascending `items`, its `baskets` and its `support`.
 
     Args:
         purchases: Rows of `basket` and `item`, a number below `item_count`. Repeats don't matter.
-
-    Returns:
-        Counts by ascending item numbers. The empty set gives the number of baskets.
     """
+    spark = purchases.sparkSession
     masks = [
         F.bit_or(F.when(id_block("item") == block, id_bit("item")).otherwise(0)).alias(f"mask_{block}")
         for block in range(item_count // BLOCK_SIZE + 1)
     ]
-    with temporary_folder(purchases.sparkSession, "basket-masks") as folder:
+    sets_per_pass = max(1, COUNTERS_PER_PASS // (item_count + 1))
+    results, found = new_folder(spark, "itemsets"), []
+    with temporary_folder(spark, "basket-masks") as folder:
         baskets = materialize(purchases.groupBy("basket").agg(*masks).drop("basket"), folder)
         total = baskets.count()
-        needed = max(1, min_baskets, math.ceil(Fraction(str(min_support)) * total))
-        frequent: dict[Itemset, int] = {(): total}
-        candidates: Iterator[Itemset] = ((item,) for item in range(item_count))
-        while True:
-            level: dict[Itemset, int] = {}
-            while some := list(islice(candidates, CANDIDATES_PER_PASS)):
-                level |= _count_candidates(baskets, some, needed)
-            if not level:
-                return frequent
-            frequent |= level
-            candidates = _extensions(level)
+        is_frequent = F.col("baskets") >= max(min_baskets, math.ceil(Fraction(str(min_support)) * total))
 
-
-def _extensions(level: dict[Itemset, int]) -> Iterator[Itemset]:
-    """The sets with one more item all of whose subsets are in `level`."""
-    for prefix, siblings in groupby(sorted(level), key=lambda items: items[:-1]):
-        for ending in combinations([items[-1] for items in siblings], 2):
-            candidate = prefix + ending
-            if all(subset in level for subset in combinations(candidate, len(candidate) - 1)):
-                yield candidate
+        parents: Iterator[list[int]] = iter([[]])
+        while True:
+            step = []
+            while some := list(islice(parents, sets_per_pass)):
+                step.append(materialize(_extensions(baskets, some, item_count).where(is_frequent), results))
+            if not step:
+                return stack(found).withColumn("support", F.col("baskets") / total)
+            found += step
+            parents = (row[0] for row in stack(step).select("items").toLocalIterator())
 
 
-def _count_candidates(baskets: DataFrame, candidates: list[Itemset], needed: int) -> dict[Itemset, int]:
-    members = np.array(candidates, dtype=np.int32)
-    chunks = np.array_split(members, members.size // 8192 + 1)
+def _extensions(baskets: DataFrame, parents: list[list[int]], item_count: int) -> DataFrame:
+    """Each of `parents` with each greater item added, and the number of `baskets` that hold the set."""
+    shape = (len(parents), max(1, item_count))
 
     def count(batch: pa.RecordBatch) -> np.ndarray:
+        # Turn each basket's bits per item into each item's bits per basket.
         masks = np.column_stack([column.to_numpy() for column in batch.columns]).astype("<i8")
-        held = np.unpackbits(masks.view(np.uint8), axis=1, bitorder="little")
-        baskets_of_item = np.packbits(held.T, axis=1)
-        shared = (np.bitwise_and.reduce(baskets_of_item[chunk], axis=1) for chunk in chunks)
-        return np.concatenate([np.bitwise_count(bits).sum(axis=1) for bits in shared])
-
-    counts = sum_over_batches(baskets, count, (len(candidates),))
-    return {items: int(found) for items, found in zip(candidates, counts) if found >= needed}
+        held = np.unpackbits(masks.view(np.uint8), axis=1, count=shape[1], bitorder="little")
+        whole_words = np.pad(held, [(0, -len(held) % 64), (0, 0)])
+        holders = np.ascontiguousarray(np.packbits(whole_words, axis=0).T).view(np.uint64)
+
+        counts = np.zeros(shape)
+        for number, items in enumerate(parents):
+            greater, hold_all = max(items, default=-1) + 1, np.bitwise_and.reduce(holders[items])
+            counts[number, greater:] = np.bitwise_count(holders[greater:] & hold_all).sum(axis=1)
+        return counts
+
+    listed = literal_rows(baskets.sparkSession, enumerate(parents), "parent long, items array<int>")
+    return (
+        sums_by_cell(baskets, count, shape)
+        .withColumn("parent", floor_divide(F.col("cell"), shape[1]))
+        .join(listed, "parent")
+        .select(
+            F.array_append("items", (F.col("cell") % shape[1]).cast("int")).alias("items"),
+            F.col("total").cast("long").alias("baskets"),
+        )
+    )

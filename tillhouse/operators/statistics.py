@@ -9,17 +9,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+Statistic = Callable[[pa.RecordBatch], np.ndarray]
+
 MAX_BATCH_ROWS = 8192
 
 
-def sum_over_batches(
-    rows: DataFrame, statistic: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...], exact: bool = False
-) -> np.ndarray:
-    """Add up `statistic` over batches of at most `MAX_BATCH_ROWS` rows.
+def sum_over_batches(rows: DataFrame, statistic: Statistic, shape: tuple[int, ...], exact: bool = False) -> np.ndarray:
+    """The result of `sums_by_cell` as an array of `shape`."""
+    result = np.zeros(shape)
+    for cell, total in sums_by_cell(rows, statistic, shape, exact).collect():
+        result.flat[cell] = total
+    return result
+
 
-    Each task adds its own batches and Spark adds the tasks' totals, so what is shuffled and
-    collected has the size of `shape`, whatever the number of rows. Pass a nested function: it is
-    shipped by value, and executors then don't need this package.
+def sums_by_cell(rows: DataFrame, statistic: Statistic, shape: tuple[int, ...], exact: bool = False) -> DataFrame:
+    """Add up `statistic` over batches of at most `MAX_BATCH_ROWS` rows, as a `total` per flat `cell`.
+
+    Each task adds its own batches and Spark adds the tasks' totals, so a task shuffles at most the
+    size of `shape`, whatever its number of rows; cells that stay 0 are left out. Pass a nested
+    function: it is shipped by value, and executors then don't need this package.
 
     Args:
         exact: The statistic is made of whole numbers, which are added without any error. The total
@@ -36,8 +44,5 @@ def sum_over_batches(
         cells = np.flatnonzero(total)
         yield pa.record_batch({"cell": cells, "value": pa.array(total[cells].tolist(), arrow_type)})
 
-    totals = rows.mapInArrow(add_up, f"cell long, value {sql_type}").groupBy("cell").agg(F.sum("value").cast("double"))
-    result = np.zeros(shape)
-    for cell, value in totals.collect():
-        result.flat[cell] = value
-    return result
+    per_task = rows.mapInArrow(add_up, f"cell long, value {sql_type}")
+    return per_task.groupBy("cell").agg(F.sum("value").cast("double").alias("total"))
