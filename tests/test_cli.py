@@ -15,7 +15,7 @@ from tillhouse.sources.tables import read_table
 def run(spark, capsys):
     def call(*arguments, status=0):
         assert main([str(argument) for argument in arguments]) == status
-        return capsys.readouterr().out
+        return "".join(capsys.readouterr())
 
     return call
 
@@ -70,6 +70,12 @@ def test_a_report_with_a_failed_check_sets_the_exit_status(run, odd_dir):
     run("report", odd_dir, "check_value_ranges", status=1)
 
 
+def test_unusable_input_is_explained_in_one_line(run, odd_dir, tmp_path):
+    assert "no finished build" in run("merge", odd_dir, tmp_path, tmp_path / "ingest", status=2)
+    assert "unknown settings" in run("build-core", odd_dir, tmp_path, "--set", "colour=red", status=2)
+    assert "no dimension has" in run("measure", odd_dir, "total_sales", "--by", "colour", status=2)
+
+
 def test_loads_and_streams_take_raw_files(spark, run, odd_dir, tmp_path):
     sales, landing = f"{odd_dir}/transaction_data.parquet", tmp_path / "landing"
     landing.mkdir()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import logging
+import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.dashboard.publish import publish_dashboard
 from tillhouse.measures import MEASURES, slice_measures
-from tillhouse.model.tables import finished_build, open_model
+from tillhouse.model.tables import Model, finished_build, open_model
 from tillhouse.plans import build
 from tillhouse.plans.description import describe_model
 from tillhouse.plans.findings import publish_findings, read_load_targets
@@ -21,7 +22,7 @@ from tillhouse.plans.merge import merge_deliveries, summarize_merge
 from tillhouse.quality.profile import profile_columns
 from tillhouse.quality.targets import targets_from_raw, validate_model
 from tillhouse.reports import available_reports
-from tillhouse.session import start_session
+from tillhouse.session import cached, start_session
 from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.sources.csv_files import read_csv_inferred
 from tillhouse.sources.deliveries import ingest_deliveries, read_delivery_folder
@@ -54,19 +55,30 @@ _SUMMARY_STREAMS = {
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if its result has a check that didn't pass."""
+    """Run one command. The exit status is 1 if a check didn't pass, and 2 if the input can't be used."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     spark = start_session(args.master, dict(args.conf))
-    result = args.run(spark, args)
-    if result is None:
-        return 0
+    try:
+        result = args.run(spark, args)
+    except (FileNotFoundError, FileExistsError, ValueError) as error:
+        print(f"tillhouse: {error}", file=sys.stderr)
+        return 2
+    return 0 if result is None or _present(result, args) else 1
+
+
+def _present(result: DataFrame, args: Namespace) -> bool:
+    """Save and print a result, and tell whether all checks in it passed."""
     if args.save:
         result.write.parquet(args.save)
-        result = spark.read.parquet(args.save)
-    result.show(args.show, truncate=False)
-    return int("passed" in result.columns and not result.where(~F.col("passed")).isEmpty())
+        result = result.sparkSession.read.parquet(args.save)
+    if "passed" not in result.columns:
+        result.show(args.show, truncate=False)
+        return True
+    with cached(result):
+        result.orderBy("passed").show(args.show, truncate=False)
+        return result.where(~F.col("passed")).isEmpty()
 
 
 def _build_core(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -101,13 +113,13 @@ def _profile(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write the tables behind the five dashboard pages."""
-    return publish_dashboard(open_model(spark, args.data), args.output)
+    return publish_dashboard(_model(spark, args), args.output)
 
 
 def _findings(spark: SparkSession, args: Namespace) -> None:
     """Write the findings document as JSON."""
     promotion_feed = RawFolder(spark, args.raw)["causal_data"] if args.raw else None
-    publish_findings(open_model(spark, args.data), args.output, promotion_feed)
+    publish_findings(_model(spark, args), args.output, promotion_feed)
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -142,7 +154,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     elif args.job == "campaign-windows":
         if not args.data:
             raise SystemExit("campaign-windows needs --data for the campaigns and their mailings")
-        model = open_model(spark, args.data, _settings(args))
+        model = _model(spark, args)
         lines = read_feed(spark, args.landing, "transaction_data", args.files_per_batch)
         query = maintain_campaign_window_spend(
             lines, model.dim_campaign, model.fact_campaign_received, *sink, model.settings, args.interval
@@ -160,7 +172,7 @@ def _measure(spark: SparkSession, args: Namespace) -> DataFrame:
         column: F.col(column).cast("string").isin([value for name, value in args.where if name == column])
         for column, _ in args.where
     }
-    return slice_measures(open_model(spark, args.data), args.measures, args.by, filters)
+    return slice_measures(_model(spark, args), args.measures, args.by, filters)
 
 
 def _report(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -170,7 +182,7 @@ def _report(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a Spark SQL query over the model's tables."""
-    open_model(spark, args.data).register_views()
+    _model(spark, args).register_views()
     return spark.sql(args.query)
 
 
@@ -186,6 +198,10 @@ def _deliveries(spark: SparkSession, path: str) -> DataFrame:
     return read_raw_table(spark, path, "transaction_files") if is_table else read_delivery_folder(spark, path)
 
 
+def _model(spark: SparkSession, args: Namespace) -> Model:
+    return open_model(spark, args.data, _settings(args))
+
+
 def _settings(args: Namespace) -> Settings:
     return Settings.from_text(dict(args.set))
 
@@ -212,7 +228,8 @@ def _parser() -> argparse.ArgumentParser:
         for path in paths:
             added.add_argument(path, nargs="?" if path == "documents" else None, help=_PATH_HELP[path])
         if has_settings:
-            added.add_argument("--set", help=f"change one of: {', '.join(DEFAULTS.as_text())}", **pairs)
+            names = ", ".join(DEFAULTS.as_text())
+            added.add_argument("--set", help=f"change one of {names}; a stored model keeps its own", **pairs)
         return added
 
     command("build-core", _build_core, "raw", "model", has_settings=True)
@@ -225,8 +242,8 @@ def _parser() -> argparse.ArgumentParser:
 
     command("profile", _profile, "csv")
 
-    command("dashboard", _dashboard, "data", "output")
-    findings = command("findings", _findings, "data", "output")
+    command("dashboard", _dashboard, "data", "output", has_settings=True)
+    findings = command("findings", _findings, "data", "output", has_settings=True)
     findings.add_argument("--raw", help="also list this folder's promotion codes")
 
     command("ingest", _ingest, "files", "output")
@@ -244,12 +261,12 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--interval", help="keep running, for example every '5 minutes'")
     stream.add_argument("--files-per-batch", type=int)
 
-    measure = command("measure", _measure, "data")
+    measure = command("measure", _measure, "data", has_settings=True)
     measure.add_argument("measures", nargs="+", choices=MEASURES, metavar="measure", help=", ".join(MEASURES))
     measure.add_argument("--by", nargs="+", default=[], metavar="COLUMN")
     measure.add_argument("--where", help="a value of a dimension column; repeat it to allow several", **pairs)
 
     reports = available_reports()
     command("report", _report, "data").add_argument("name", choices=reports, metavar="name", help=", ".join(reports))
-    command("sql", _sql, "data").add_argument("query")
+    command("sql", _sql, "data", has_settings=True).add_argument("query")
     return parser

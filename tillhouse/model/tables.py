@@ -13,7 +13,7 @@ from tillhouse.model.layout import AGGREGATE_TABLES, CORE_TABLES
 from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.sources.files import child, exists, read_marker
 from tillhouse.sources.raw import RawFolder, RawTables
-from tillhouse.sources.tables import IncompleteTableError, read_table, written_by
+from tillhouse.sources.tables import IncompleteTableError, is_finished, read_table, written_by
 
 logger = logging.getLogger(__name__)
 
@@ -148,10 +148,23 @@ class StoredModel(Model):
         self.folder = folder
         self.build_id, settings = finished_build(spark, folder)
         super().__init__(spark, settings)
-        for name in CORE_TABLES:
-            setattr(self, name, read_table(spark, child(folder, name)))
-        self.household_spend = self.dim_household.select("household_key", *dimensions.SPEND_COLUMNS)
-        self.surveyed_households = _surveyed(self.dim_household)
+        if unfinished := [name for name in CORE_TABLES if not is_finished(spark, child(folder, name))]:
+            raise IncompleteTableError(f"these tables of {folder} are missing or half written: {', '.join(unfinished)}")
+
+    def __getattr__(self, name: str) -> DataFrame:
+        """Open a core table when it is first used, as listing a large table's files takes a while."""
+        if name not in CORE_TABLES:
+            raise AttributeError(name)
+        setattr(self, name, read_table(self.spark, child(self.folder, name)))
+        return getattr(self, name)
+
+    @cached_property
+    def household_spend(self) -> DataFrame:
+        return self.dim_household.select("household_key", *dimensions.SPEND_COLUMNS)
+
+    @cached_property
+    def surveyed_households(self) -> DataFrame:
+        return _surveyed(self.dim_household)
 
     def table(self, name: str) -> DataFrame:
         """As for any model, but an aggregate is read if it was stored from these very core tables."""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, fields
 from datetime import date
 from decimal import Decimal
 
@@ -51,6 +51,8 @@ class Settings:
     @classmethod
     def from_text(cls, values: Mapping[str, str]) -> Settings:
         """Read back `as_text`; a setting that is left out keeps its default."""
+        if unknown := set(values) - {field.name for field in fields(cls)}:
+            raise ValueError(f"unknown settings {sorted(unknown)}")
         parsers = {"anchor_date": date.fromisoformat, "trend_threshold": Decimal}
         return cls(**{name: parsers.get(name, int)(text) for name, text in values.items()})
 
