@@ -10,6 +10,7 @@ from tillhouse.dashboard.publish import publish_dashboard
 from tillhouse.definitions import sql_definition
 from tillhouse.measures import slice_measures
 from tillhouse.operators.frames import as_report, literal_rows
+from tillhouse.plans import queries as jobs
 from tillhouse.plans.findings import publish_findings, read_findings, read_load_targets
 from tillhouse.quality.targets import TARGET_SCHEMA, validate_model
 from tillhouse.sources.raw import RawFolder
@@ -81,6 +82,18 @@ def test_findings_read_back_as_rows(spark, findings):
     assert rows_of(rows.where("topic = 'totals' AND field = 'active_households'"), "value") == [(str(households),)]
 
 
+@pytest.mark.parametrize(
+    ("job", "column", "distinct_values"),
+    [
+        (jobs.build_analytic_tables, "table_name", 9),
+        (jobs.publish_dashboard_tables, "table_name", 27),
+        (jobs.publish_findings_report, "section", 8),
+    ],
+)
+def test_jobs_run_to_their_end_on_empty_tables(spark, empty_dir, job, column, distinct_values):
+    assert job(spark, empty_dir).select(column).distinct().count() == distinct_values
+
+
 def failed_checks(spark, model_dir, targets):
     checks = validate_model(spark, str(model_dir), targets).collect()
     assert len(checks) == targets.count()

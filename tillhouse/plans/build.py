@@ -4,18 +4,18 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections import ChainMap
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numeric import sum_or_zero
-from tillhouse.model import facts
+from tillhouse.model import dimensions, facts
 from tillhouse.model.catalog import CATALOG_BUILDERS
-from tillhouse.model.layout import AGGREGATE_TABLES, CORE_TABLES, FACT_TABLES, day_partition
+from tillhouse.model.layout import AGGREGATE_TABLES, day_partition
 from tillhouse.model.tables import BUILD_MARKER, DerivedModel, StoredModel, finished_build
 from tillhouse.operators.frames import literal_rows
 from tillhouse.session import cached, run_concurrently
@@ -38,9 +38,19 @@ _CONTROL_AMOUNTS = {
     "agg_household_campaign_lift": "post_spend",
     "agg_promo_sales_weekly": "sales",
 }
-_SALES_DIMENSIONS = ("dim_household", "dim_store")
 _REPORT_SCHEMA = "table_name string, row_count long, size_bytes long, control_total double"
 
+# The core tables that need neither the sales nor the promotion feed.
+_SMALL_TABLES = (
+    "dim_date",
+    "dim_product",
+    "dim_campaign",
+    "dim_coupon",
+    "fact_coupon_redemption",
+    "fact_campaign_received",
+    "bridge_coupon_product",
+)
+
 
 class TableSummary(NamedTuple):
     """What a table holds, measured after it was written. Only aggregates have a `control_total`."""
@@ -119,7 +129,7 @@ def refresh_from_sales(spark: SparkSession, raw_dir: str, model_dir: str, on_tab
     """
     build = _Build(spark, model_dir, *finished_build(spark, model_dir), on_table)
     raw = RawFolder(spark, raw_dir)
-    tables = build.write_sales_dimensions(raw, raw["causal_data"])
+    tables = [build.write_households(raw), build.write_stores(raw["causal_data"])]
     tables += build.write_all(AGGREGATE_TABLES, StoredModel(spark, model_dir).derive_aggregate)
     assign_to_build(spark, child(model_dir, "fact_transactions"), build.build_id)
     return literal_rows(spark, tables, _REPORT_SCHEMA)
@@ -142,20 +152,24 @@ class _Build:
             self._protect_earlier_model(raw, store_blocks)
             self.record(core_finished=False)
             model = DerivedModel(self.spark, raw, self.settings)
-            model.fact_causal_weekly = facts.weekly_from_store_blocks(store_blocks)
-            largest_first = dict.fromkeys(FACT_TABLES + CORE_TABLES)
-            tables = self.write_all([name for name in largest_first if name not in _SALES_DIMENSIONS], model.table)
-            tables += self.write_sales_dimensions(raw, facts.stores_in_blocks(store_blocks))
+            independent_parts = [
+                lambda: [self.write("fact_transactions", model.fact_transactions), self.write_households(raw)],
+                lambda: [self.write("fact_causal_weekly", facts.weekly_from_store_blocks(store_blocks))],
+                lambda: self.write_all(_SMALL_TABLES, model.table),
+            ]
+            parts = run_concurrently(self.spark, lambda write_part: write_part(), independent_parts)
+            stores = self.write_stores(facts.stores_in_blocks(store_blocks))
         self.record(core_finished=True)
-        return tables
+        return [*chain.from_iterable(parts), stores]
 
-    def write_sales_dimensions(self, raw: RawTables, other_stores: DataFrame) -> list[TableSummary]:
-        """Write the household and store dimensions from the stored sales fact."""
-        stored = {
-            "transaction_data": read_table(self.spark, child(self.folder, "fact_transactions")),
-            "causal_data": other_stores,
-        }
-        return self.write_all(_SALES_DIMENSIONS, DerivedModel(self.spark, ChainMap(stored, raw), self.settings).table)
+    def write_households(self, raw: RawTables) -> TableSummary:
+        """Write the household dimension from the stored sales."""
+        others = [raw[name] for name in ("hh_demographic", "campaign_table", "coupon_redempt")]
+        return self.write("dim_household", dimensions.dim_household(self._stored_sales(), *others, self.settings))
+
+    def write_stores(self, promotions: DataFrame) -> TableSummary:
+        """Write the store dimension from the stored sales."""
+        return self.write("dim_store", dimensions.dim_store(self._stored_sales(), promotions))
 
     def write_analytics(self, model: StoredModel, documents: DataFrame) -> list[TableSummary]:
         """The documents are parsed once for all five catalogs."""
@@ -179,22 +193,25 @@ class _Build:
         write_marker(self.spark, child(self.folder, BUILD_MARKER), progress)
 
     def write_all(self, names: Iterable[str], derive: Callable[[str], DataFrame]) -> list[TableSummary]:
-        """Write independent tables side by side, except those that a resumed build has already finished."""
-
-        def write(name: str) -> TableSummary:
-            path = child(self.folder, name)
-            if self.inputs and written_by(self.spark, path) == self.build_id:
-                stored = read_table(self.spark, path)
-            else:
-                partition = day_partition(self.settings) if name == "fact_transactions" else None
-                stored = write_table(derive(name), path, partition, self.build_id)
-            control = sum_or_zero(F.expr(_CONTROL_AMOUNTS[name])) if name in _CONTROL_AMOUNTS else F.lit(None)
-            row_count, control_total = stored.agg(F.count("*"), control.cast("double")).first()
-            summary = TableSummary(name, row_count, size_in_bytes(self.spark, path), control_total)
-            self.on_table(summary)
-            return summary
-
-        return run_concurrently(self.spark, write, names)
+        """Plan and write independent tables side by side."""
+        return run_concurrently(self.spark, lambda name: self.write(name, derive(name)), names)
+
+    def write(self, name: str, rows: DataFrame) -> TableSummary:
+        """Store and measure one table, unless a resumed build has already stored it."""
+        path = child(self.folder, name)
+        if self.inputs and written_by(self.spark, path) == self.build_id:
+            stored = read_table(self.spark, path)
+        else:
+            partition = day_partition(self.settings) if name == "fact_transactions" else None
+            stored = write_table(rows, path, partition, self.build_id)
+        control = sum_or_zero(F.expr(_CONTROL_AMOUNTS[name])) if name in _CONTROL_AMOUNTS else F.lit(None)
+        row_count, control_total = stored.agg(F.count("*"), control.cast("double")).first()
+        summary = TableSummary(name, row_count, size_in_bytes(self.spark, path), control_total)
+        self.on_table(summary)
+        return summary
+
+    def _stored_sales(self) -> DataFrame:
+        return read_table(self.spark, child(self.folder, "fact_transactions"))
 
     def _protect_earlier_model(self, raw: RawFolder, store_blocks: DataFrame) -> None:
         """Parse the CSV sources to their end before a working model is given up for them."""
