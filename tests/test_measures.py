@@ -96,6 +96,10 @@ def test_own_measures_can_be_added(sliced):
     assert sliced([largest, "total_sales"], ["department"]) == [("SOAP", 60, 60), ("TEA", 100, 290), (None, 10, 10)]
 
 
+def test_an_own_measure_does_not_mix_with_a_total_of_the_same_name(sliced):
+    assert sliced([sales_measure("total_units", F.min("quantity")), "total_sales"]) == [(1, 360)]
+
+
 def test_all_measures_can_be_asked_for_together(sliced):
     rows = sliced(list(MEASURES), ["campaign_type", "hh_trend"])
     assert len(rows) == 9 and all(len(row) == 2 + len(MEASURES) for row in rows)

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.odd_tables import HEADER, odd_tables
-from tests.support import arrow_table, assert_same_frames, assert_same_rows, rows_of, sql_rows, stop_at_call
+from tests.support import arrow_table, assert_same_frames, assert_same_rows, line, rows_of, sql_rows, stop_at_call
 from tillhouse import open_model
 from tillhouse.model.facts import fact_transactions
 from tillhouse.sources.deliveries import judge_lines, split_by_verdict
@@ -94,3 +94,21 @@ def test_csv_files_are_picked_up_as_they_land(spark, tmp_path):
         feed = feeds.read_delivery_feed(spark, str(landing))
         deliveries.load_deliveries(feed, output, str(tmp_path / "checkpoint")).awaitTermination()
     assert rows_of(deliveries.summarize_loaded_files(spark, output).drop("file_id")) == [(1, 1, 6.5, 7.5)] * 2
+
+
+def test_a_running_stream_takes_late_lines_and_stays_tied_to_its_checkpoint(spark, tmp_path):
+    landing, table, checkpoint = (str(tmp_path / name) for name in ("landing", "table", "checkpoint"))
+    (tmp_path / "landing").mkdir()
+    lines = feeds.read_feed(spark, landing, "transaction_data")
+    query = summaries.maintain_weekly_sales(lines, table, checkpoint, interval="100 milliseconds")
+    for number, day in enumerate([1, 700, 2]):
+        pq.write_table(arrow_table("transaction_data", [line(day=day)]), tmp_path / "upload")
+        (tmp_path / "upload").rename(f"{landing}/{number}.parquet")
+        query.processAllAvailable()
+    query.stop()
+    assert rows_of(read_table(spark, table)) == [(1, 2, 2, 1, 1), (100, 1, 1, 1, 1)]
+
+    with pytest.raises(FileExistsError):
+        summaries.maintain_weekly_sales(lines, table, str(tmp_path / "other checkpoint"))
+    with pytest.raises(FileNotFoundError):
+        summaries.maintain_weekly_sales(lines, str(tmp_path / "other table"), checkpoint)

@@ -27,7 +27,12 @@ class Measure(NamedTuple):
 
 def sales_measure(name: str, aggregate: Column, description: str = "") -> Measure:
     """A measure of one's own: any aggregate over the columns of the sales fact."""
-    return _value(name, description, lambda selection: selection.aggregate(totals.SALES, **{name: aggregate}))
+    column = f"own_{name}"
+
+    def total(selection: Selection) -> DataFrame:
+        return selection.aggregate(totals.SALES, **{column: aggregate})
+
+    return Measure(name, description, (total,), lambda: F.col(column))
 
 
 def _value(name: str, description: str, total: Total) -> Measure:

@@ -30,8 +30,7 @@ def maintain_campaign_window_spend(
     """Keep recipients' and controls' lines and spend before and from each campaign's start current.
 
     The figures are plain sums, so the stored table is the only state: each batch adds to it. Its
-    column `last_batch` keeps a batch that is replayed from being added twice, which ties the table
-    to this checkpoint.
+    column `last_batch` keeps a batch that is replayed from being added twice.
     """
     windows = campaign_windows(campaigns, settings)
     groups = campaigns.select("campaign", F.explode(F.lit([True, False])).alias("exposed"))
@@ -50,4 +49,5 @@ def maintain_campaign_window_spend(
         totals = stack(addends).groupBy(_GROUP).agg(*[sum_or_zero(name).alias(name) for name in _TOTALS])
         table.upsert(totals.withColumn("last_batch", F.lit(batch_id).cast("long")))
 
-    return start_sink(lines.select("household_key", "day", "sales_value"), add_batch, checkpoint_dir, interval)
+    needed = lines.select("household_key", "day", "sales_value")
+    return start_sink(needed, add_batch, table_path, checkpoint_dir, interval)

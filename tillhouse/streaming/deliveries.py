@@ -42,7 +42,7 @@ def load_deliveries(
                 path = child(folder, name, f"batch_id={batch_id}")
                 rows.write.parquet(path, mode="overwrite", compression=COMPRESSION)
 
-    return start_sink(deliveries, append, checkpoint_dir, interval)
+    return start_sink(deliveries, append, folder, checkpoint_dir, interval)
 
 
 def summarize_loaded_files(spark: SparkSession, folder: str) -> DataFrame:

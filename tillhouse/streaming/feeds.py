@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tillhouse.sources.deliveries import as_deliveries
+from tillhouse.sources.files import child, list_names
 from tillhouse.sources.schemas import RAW_SCHEMAS
 
+WriteBatch = Callable[[DataFrame, int], None]
+
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
@@ -25,9 +28,19 @@ def read_delivery_feed(spark: SparkSession, landing_dir: str, files_per_batch: i
 
 
 def start_sink(
-    changes: DataFrame, write_batch: Callable[[DataFrame, int], None], checkpoint_dir: str, interval: str | None
+    changes: DataFrame, write_batch: WriteBatch, output: str, checkpoint_dir: str, interval: str | None
 ) -> StreamingQuery:
-    """Pass each batch's new or changed rows to `write_batch`, which may get a batch twice."""
+    """Pass each batch's new or changed rows to `write_batch`, which may get a batch twice.
+
+    It refuses to start if only one of `output` and the checkpoint is left of an earlier run, as the
+    stored figures would then silently become wrong.
+    """
+    spark = changes.sparkSession
+    has_output = bool(list_names(spark, output))
+    if has_output and not list_names(spark, child(checkpoint_dir, "offsets")):
+        raise FileExistsError(f"{output} was not written under the checkpoint {checkpoint_dir}")
+    if not has_output and list_names(spark, child(checkpoint_dir, "commits")):
+        raise FileNotFoundError(f"{output} lacks what was written under the checkpoint {checkpoint_dir}")
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         changes.writeStream.outputMode("update")

@@ -118,4 +118,4 @@ def _start_upserts(
     def upsert(changes: DataFrame, _batch_id: int) -> None:
         KeyedTable(changes.sparkSession, table_path, keys, partition).upsert(changes)
 
-    return start_sink(totals, upsert, checkpoint_dir, interval)
+    return start_sink(totals, upsert, table_path, checkpoint_dir, interval)
