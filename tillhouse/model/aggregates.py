@@ -44,9 +44,32 @@ def agg_dept_yoy_by_cohort(
     sales: DataFrame, households: DataFrame, products: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Sales of both years per department and household trend, placeholder categories included."""
-    return _cohort_yoy(sales, households, products, ["department"], settings).select(
-        "department", "hh_trend", "sales_y1", "sales_y2", "sales_delta", "sales_delta_pct"
-    )
+    return _per_department(_cohort_yoy(sales, households, products, ["department"], settings))
+
+
+def category_cohort_years(
+    sales: DataFrame, households: DataFrame, products: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """A small table from which `split_cohort_years` takes both cohort aggregates, for one pass over the sales."""
+    return _cohort_yoy(sales, households, products, ["commodity_desc", "department", "has_real_category"], settings)
+
+
+def split_cohort_years(cohort_years: DataFrame) -> dict[str, DataFrame]:
+    """The two cohort aggregates by name, from `category_cohort_years`."""
+    return {
+        "agg_commodity_cohort_yoy": cohort_years.where("has_real_category").drop("has_real_category"),
+        "agg_dept_yoy_by_cohort": _per_department(cohort_years),
+    }
+
+
+def _per_department(cohort_years: DataFrame) -> DataFrame:
+    years = [F.sum(name).alias(name) for name in ("sales_y1", "sales_y2")]
+    return _with_change(cohort_years.groupBy("department", "hh_trend").agg(*years))
+
+
+def _with_change(years: DataFrame) -> DataFrame:
+    delta = F.col("sales_y2") - F.col("sales_y1")
+    return years.withColumns({"sales_delta": delta, "sales_delta_pct": ratio_if_positive(delta, "sales_y1")})
 
 
 def _cohort_yoy(
@@ -63,15 +86,13 @@ def _cohort_yoy(
             *[sum_where("quantity", in_year[year]).alias(f"units_y{year}") for year in YEARS],
         )
     )
-    delta = F.col("sales_y2") - F.col("sales_y1")
-    return (
+    return _with_change(
         per_household.join(households.select("household_key", "hh_trend"), "household_key")
         .groupBy(*category, "hh_trend")
         .agg(
             *[F.count_if(f"bought_y{year}").alias(f"households_y{year}") for year in YEARS],
             *[sum_or_zero(name).alias(name) for name in ("sales_y1", "sales_y2", "units_y1", "units_y2")],
         )
-        .withColumns({"sales_delta": delta, "sales_delta_pct": ratio_if_positive(delta, "sales_y1")})
     )
 
 

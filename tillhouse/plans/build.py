@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numeric import sum_or_zero
-from tillhouse.model import dimensions, facts
+from tillhouse.model import aggregates, dimensions, facts
 from tillhouse.model.catalog import CATALOG_BUILDERS
 from tillhouse.model.layout import AGGREGATE_TABLES, day_partition
 from tillhouse.model.tables import BUILD_MARKER, DerivedModel, StoredModel, finished_build
@@ -130,7 +130,7 @@ def refresh_from_sales(spark: SparkSession, raw_dir: str, model_dir: str, on_tab
     build = _Build(spark, model_dir, *finished_build(spark, model_dir), on_table)
     raw = RawFolder(spark, raw_dir)
     tables = [build.write_households(raw), build.write_stores(raw["causal_data"])]
-    tables += build.write_all(AGGREGATE_TABLES, StoredModel(spark, model_dir).derive_aggregate)
+    tables += build.write_aggregates(StoredModel(spark, model_dir))
     assign_to_build(spark, child(model_dir, "fact_transactions"), build.build_id)
     return literal_rows(spark, tables, _REPORT_SCHEMA)
 
@@ -152,15 +152,14 @@ class _Build:
             self._protect_earlier_model(raw, store_blocks)
             self.record(core_finished=False)
             model = DerivedModel(self.spark, raw, self.settings)
-            independent_parts = [
+            tables = self._write_parts(
                 lambda: [self.write("fact_transactions", model.fact_transactions), self.write_households(raw)],
                 lambda: [self.write("fact_causal_weekly", facts.weekly_from_store_blocks(store_blocks))],
                 lambda: self.write_all(_SMALL_TABLES, model.table),
-            ]
-            parts = run_concurrently(self.spark, lambda write_part: write_part(), independent_parts)
-            stores = self.write_stores(facts.stores_in_blocks(store_blocks))
+            )
+            tables.append(self.write_stores(facts.stores_in_blocks(store_blocks)))
         self.record(core_finished=True)
-        return [*chain.from_iterable(parts), stores]
+        return tables
 
     def write_households(self, raw: RawTables) -> TableSummary:
         """Write the household dimension from the stored sales."""
@@ -172,15 +171,21 @@ class _Build:
         return self.write("dim_store", dimensions.dim_store(self._stored_sales(), promotions))
 
     def write_analytics(self, model: StoredModel, documents: DataFrame) -> list[TableSummary]:
-        """The documents are parsed once for all five catalogs."""
-        with cached(parse_documents(documents)) as parsed:
+        """Write the aggregates and the catalogs."""
+        return self._write_parts(lambda: self.write_aggregates(model), lambda: self.write_catalogs(documents))
 
-            def derive(name: str) -> DataFrame:
-                return CATALOG_BUILDERS[name](parsed) if name in CATALOG_BUILDERS else model.derive_aggregate(name)
+    def write_aggregates(self, model: StoredModel) -> list[TableSummary]:
+        """The two cohort aggregates share one pass over the sales."""
+        inputs = (model.fact_transactions, model.household_spend, model.dim_product, self.settings)
+        with cached(aggregates.category_cohort_years(*inputs)) as cohort_years:
+            shared = aggregates.split_cohort_years(cohort_years)
+            return self.write_all(AGGREGATE_TABLES, lambda name: shared.get(name) or model.derive_aggregate(name))
 
-            tables = self.write_all([*AGGREGATE_TABLES, *CATALOG_BUILDERS], derive)
+    def write_catalogs(self, documents: DataFrame) -> list[TableSummary]:
+        """The documents are parsed once for all five catalogs."""
+        with cached(parse_documents(documents)) as parsed:
             report_unreadable(parsed, child(self.folder, UNREADABLE_DOCUMENTS))
-        return tables
+            return self.write_all(CATALOG_BUILDERS, lambda name: CATALOG_BUILDERS[name](parsed))
 
     def record(self, core_finished: bool, finished: bool = False) -> None:
         """Note the build's progress for readers of the model and for a later restart."""
@@ -210,6 +215,9 @@ class _Build:
         self.on_table(summary)
         return summary
 
+    def _write_parts(self, *parts: Callable[[], list[TableSummary]]) -> list[TableSummary]:
+        return list(chain.from_iterable(run_concurrently(self.spark, lambda write_part: write_part(), parts)))
+
     def _stored_sales(self) -> DataFrame:
         return read_table(self.spark, child(self.folder, "fact_transactions"))
 
