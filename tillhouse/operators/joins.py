@@ -3,46 +3,53 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from tillhouse.functions.numeric import or_zero
-from tillhouse.operators.sizing import fits_broadcast, shuffle_partitions
+from tillhouse.operators.sizing import estimated_bytes, fits_broadcast, shuffle_partitions
 
 # A key is hot from this share of the rows, so a table has at most 500 hot keys.
 HOT_KEY_SHARE = 0.002
 MAX_SALTS = 4096
 
+# A hot key's rows are told apart by this many other columns, so that a scan can still skip the rest.
+SALT_COLUMNS = 3
+
 _SALT = "_salt"
 
+# Hot keys decide only how rows are spread, never which rows match, so an outdated entry does no harm.
+_known_hot_keys: WeakKeyDictionary[SparkSession, dict[tuple[int, int], list[int]]] = WeakKeyDictionary()
+
 
-def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner", source: DataFrame | None = None
+) -> DataFrame:
     """Join `facts` to `dimension` without sending all rows of a hot key to one task.
 
-    A dimension that `fits_broadcast` is broadcast. Otherwise one extra pass over the fact's keys
-    finds the hot ones, and only those are salted.
+    A dimension that `fits_broadcast` is broadcast. Otherwise the hot keys, which a session finds once
+    per table and key, are salted with a hash of the fact's first other columns. Later filters still reach
+    the scan, and it doesn't matter how `facts` is partitioned.
 
     Args:
         how: 'inner', 'left', 'left_semi' or 'left_anti'.
+        source: The table that `facts` got its keys from, if that is cheaper to search for hot ones.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup can't be a {how!r} join")
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(keys), how)
-    return _salted_join(facts, dimension, keys, how)
 
-
-def _salted_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     salts = min(shuffle_partitions(facts.sparkSession), MAX_SALTS)
     # Both sides must hash a key alike, also where one stores it in a narrower type.
     shared_types = facts.select(*keys).union(dimension.select(*keys)).schema
     key_hash = F.xxhash64(*[F.col(field.name).cast(field.dataType) for field in shared_types])
-    hot_hashes = facts.select(key_hash.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
-    is_hot = key_hash.isin(hot_hashes)
+    is_hot = key_hash.isin(_hot_values((source or facts).select(key_hash.alias("key"))))
 
-    # The partition number spreads even identical rows, and a retried task assigns it again.
-    salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
+    salt = F.when(is_hot, F.pmod(_row_hash(facts, keys), F.lit(salts))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     return (
         facts.withColumn(_SALT, salt)
@@ -51,6 +58,20 @@ def _salted_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], ho
     )
 
 
+def _hot_values(key_hashes: DataFrame) -> list[int]:
+    known = _known_hot_keys.setdefault(key_hashes.sparkSession, {})
+    table = key_hashes.semanticHash(), estimated_bytes(key_hashes)
+    if table not in known:
+        known[table] = key_hashes.freqItems(["key"], HOT_KEY_SHARE).first()[0]
+    return known[table]
+
+
+def _row_hash(facts: DataFrame, keys: Sequence[str]) -> Column:
+    """Rows that have nothing but their key can be told apart only by where they lie."""
+    others = [field.name for field in facts.schema if field.name not in keys and isinstance(field.dataType, AtomicType)]
+    return F.hash(*[F.col(f"`{name}`") for name in others[:SALT_COLUMNS]]) if others else F.spark_partition_id()
+
+
 def keep_members(facts: DataFrame, members: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of `facts` whose key occurs in `members`, however often."""
     return lookup(facts, members.select(*keys).distinct(), keys, "left_semi")
