@@ -38,6 +38,8 @@ _LINE_DEFAULTS = {
 
 def sample_dir(name: str) -> str:
     """A folder of sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
@@ -119,6 +121,18 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def count_passes(rows: DataFrame) -> tuple[DataFrame, Callable[[], float]]:
+    """A stand-in for `rows`, and a function that tells how many times over it has been read since."""
+    read, total = rows.sparkSession.sparkContext.accumulator(0), rows.count()
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(counted, rows.schema), lambda: read.value / total
+
+
 @contextmanager
 def session_config(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change session settings inside the block."""

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, physical_plan, rows_of, session_config
+from tests.support import assert_same_rows, count_passes, physical_plan, rows_of, session_config
 from tillhouse.operators import aggregation, hierarchy, itemsets, sizing
 from tillhouse.operators.aggregation import attach_totals, complete_panel, side_by_side
 from tillhouse.operators.components import connected_components
@@ -45,6 +45,21 @@ def test_salted_lookup_spreads_a_hot_key_over_tasks(spark, no_broadcast):
     assert max(sizes) < 9000 / 6
 
 
+def test_a_hot_key_is_split_even_if_the_facts_are_hashed_on_it(spark, no_broadcast):
+    facts = spark.range(9000).withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
+    with session_config(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}):
+        joined = lookup(facts.repartition("key"), spark.range(1000).toDF("key"), ["key"], "left")
+        assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 9000 / 6
+
+
+def test_hot_keys_are_found_once_per_table_and_key(spark, no_broadcast):
+    facts, passes = count_passes(skewed_facts(spark))
+    joined = lookup(facts, spark.range(10).toDF("key"), ["key"])
+    lookup(facts, spark.range(20).toDF("key"), ["key"], "left")
+    lookup(joined, spark.range(30).toDF("key"), ["key"], source=facts)
+    assert passes() == 1
+
+
 def test_lookup_broadcasts_by_measured_size(spark, tmp_path, monkeypatch):
     def is_broadcast(dimension):
         return "Broadcast" in physical_plan(lookup(skewed_facts(spark), dimension, ["key"], "left"))
@@ -103,9 +118,7 @@ def test_panel_has_every_pair_once(spark, monkeypatch, events_per_pass):
     assert_same_rows(panel.collect(), expected)
 
 
-@pytest.mark.parametrize("max_paths", [50_000, 3])
-def test_hierarchy_rollup_equals_rollup_with_count_distinct(spark, monkeypatch, max_paths):
-    monkeypatch.setattr(hierarchy, "MAX_NUMBERED_PATHS", max_paths)
+def test_hierarchy_rollup_equals_rollup_with_count_distinct(spark):
     rng, levels = random.Random(1), ["top", "middle", "leaf"]
     paths = [(key, rng.choice("ab"), rng.choice("abc"), rng.randrange(4)) for key in range(40)]
     records = [tuple(map(rng.choice, (range(5, 45), range(30), [1, 2, None], [1, None]))) for _ in range(300)]
@@ -191,16 +204,16 @@ def test_components_equal_flooding(spark, edges):
     assert rows_of(found) == sorted((node, root) for node, root in least.items() if node != root)
 
 
-@pytest.mark.parametrize("counters_per_pass", [2_000_000, 10_000])
-def test_frequent_itemsets_equal_counting_every_subset(spark, monkeypatch, counters_per_pass):
-    monkeypatch.setattr(itemsets, "COUNTERS_PER_PASS", counters_per_pass)
+@pytest.mark.parametrize("candidates_per_task", [200_000, 20])
+def test_frequent_itemsets_equal_counting_every_subset(spark, monkeypatch, candidates_per_task):
+    monkeypatch.setattr(itemsets, "CANDIDATES_PER_TASK", candidates_per_task)
     rng, items = random.Random(5), [0, 1, 7, 63, 64, 65, 127, 128, 129]
     baskets = [rng.choices(items, k=rng.randint(1, 12)) for _ in range(200)]
     subsets = Counter(
         subset for basket in baskets for size in range(1, 10) for subset in combinations(sorted(set(basket)), size)
     )
     purchases = [(number, item) for number, basket in enumerate(baskets) for item in basket]
-    sets = itemsets.frequent_itemsets(literal_rows(spark, purchases, "basket long, item long"), 130, 0.07)
+    sets = itemsets.frequent_itemsets(literal_rows(spark, purchases, "basket long, item long"), 0.07)
     found = {tuple(items): (count, support) for items, count, support in sets.collect()}
     assert found == {subset: (count, count / 200) for subset, count in subsets.items() if count >= 14}
     assert max(map(len, found)) >= 5

@@ -23,7 +23,7 @@ def frequent_commodity_sets(
     labels = F.lit(names).cast("array<string>")
     numbered = real.withColumn("item", F.array_position(labels, F.col("commodity_desc")) - 1)
     purchases = with_product(sales, numbered, "item").select(F.col("basket_id").alias("basket"), "item")
-    sets = frequent_itemsets(purchases, len(names), min_support, min_baskets)
+    sets = frequent_itemsets(purchases, min_support, min_baskets)
 
     single = F.struct(F.col("items")[0], "support")
     singles = sets.where(F.size("items") == 1).agg(F.map_from_entries(F.collect_list(single)).alias("support_of"))

@@ -1,25 +1,22 @@
 """Sums and exact distinct counts at every level of a hierarchy.
 
-`rollup` with `count_distinct` copies each fact row once per level and per count before it shuffles.
-For a hierarchy of bounded size there is a much cheaper way. Its paths are numbered in sorted order,
-and each id is reduced to the sorted numbers of its paths. An id is then new to exactly those levels
-that a path doesn't share with the one before it, which makes distinct counts additive.
+`rollup` with `count_distinct` copies each fact row once per level and per count before it shuffles. Here
+the facts are reduced to distinct pairs of an id and a member, and each id's paths are put in order. An id
+is new to exactly those levels that a path doesn't share with the one before it, which makes distinct
+counts additive. However many facts an id has, it then has at most one row per member.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numeric import sum_or_zero
-from tillhouse.operators.frames import literal_rows, stack
+from tillhouse.operators.frames import stack
 from tillhouse.operators.joins import lookup
 
-# The most paths, and so the longest list of one id. A larger hierarchy takes the plain `rollup`.
-MAX_NUMBERED_PATHS = 50_000
-
 
 def hierarchy_rollup(
     facts: DataFrame,
@@ -41,28 +38,13 @@ def hierarchy_rollup(
     """
     totals = [F.sum(value).alias(name) for name, value in sums.items()]
     members = members.select(*dict.fromkeys([key, *levels]))
-    listed = members.select(*levels).distinct().take(MAX_NUMBERED_PATHS + 1)
-    if len(listed) > MAX_NUMBERED_PATHS:
-        counts = [F.count_distinct(column).alias(name) for name, column in distinct.items()]
-        level = (len(levels) - F.bit_count(F.grouping_id())).cast("long").alias("level")
-        rolled_up = lookup(facts, members, [key]).rollup(*levels).agg(level, *totals, *counts)
-        return rolled_up.select("level", *levels, *sums, *distinct)
-
-    path_schema = f"{members.select(*levels).schema.toDDL()}, _path int, _starts array<int>"
-    paths = literal_rows(facts.sparkSession, _numbered(listed), path_schema)
-    # Grouping shows Spark that this join adds no rows, so its size estimate stays usable.
-    numbers = lookup(members, paths.groupBy(*levels).agg(F.min("_path").alias("_path")), levels).select(key, "_path")
-    per_path = stack(
-        [
-            facts.groupBy(key).agg(*totals).join(numbers, key).drop(key),
-            _first_visits(lookup(facts, numbers, [key]), paths, len(levels), list(distinct.values())),
-        ]
-    )
+    ids = F.posexplode(F.array(*distinct.values())).alias("_kind", "_id")
+    visits = lookup(facts.select(key, ids).distinct(), members, [key], source=facts)
+    per_path = stack([facts.groupBy(key).agg(*totals).join(members, key), _first_visits(visits, levels)])
 
     level = F.col("level")
     return (
-        lookup(per_path, paths, ["_path"])
-        .withColumn("level", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(len(levels)))))
+        per_path.withColumn("level", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(len(levels)))))
         .groupBy(level, *[F.when(level >= depth, F.col(name)).alias(name) for depth, name in enumerate(levels, 1)])
         .agg(
             *[F.sum(name).alias(name) for name in sums],
@@ -74,25 +56,13 @@ def hierarchy_rollup(
     )
 
 
-def _numbered(paths: list[Row]) -> list[tuple]:
-    """Each path with its number and, per level above its own, the number of the first path in that branch."""
-    first_with: dict[tuple, int] = {}
-    return [
-        (*path, number, [first_with.setdefault(path[:depth], number) for depth in range(len(path))])
-        for number, path in enumerate(sorted(paths))
-    ]
-
-
-def _first_visits(facts: DataFrame, paths: DataFrame, depth: int, ids: list[str]) -> DataFrame:
+def _first_visits(visits: DataFrame, levels: Sequence[str]) -> DataFrame:
     """Per path and `_kind` of id: how many `_ids` are new there from level `_new_from` downwards."""
-    shared_levels = sum((F.col("_previous") >= F.col("_starts")[level]).cast("int") for level in range(depth))
+    previous = F.lag(F.struct(*levels)).over(Window.partitionBy("_id", "_kind").orderBy(*levels))
+    differences = [F.when(F.col("_previous")[name] != F.col(name), depth) for depth, name in enumerate(levels, 1)]
+    new_from = F.coalesce(F.when(F.col("_previous").isNull(), 0), *differences)
     return (
-        facts.select("_path", F.posexplode(F.array(*ids)).alias("_kind", "_id"))
-        .groupBy("_id", "_kind")
-        .agg(F.sort_array(F.collect_set("_path")).alias("_visited"))
-        .select("_id", "_kind", "_visited", F.posexplode("_visited").alias("_place", "_path"))
-        .select("_id", "_kind", "_path", F.get("_visited", F.col("_place") - 1).alias("_previous"))
-        .transform(lookup, paths, ["_path"])
-        .groupBy("_path", "_kind", F.coalesce(shared_levels, F.lit(0)).alias("_new_from"))
+        visits.withColumn("_previous", previous)
+        .groupBy(*levels, "_kind", new_from.alias("_new_from"))
         .agg(F.count("_id").alias("_ids"))
     )

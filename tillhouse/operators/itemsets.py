@@ -1,85 +1,94 @@
 """Exact frequent itemsets by count distribution (Agrawal and Shafer, 1996).
 
-Sets grow by one item per step. The tasks count each frequent set's extensions in their own baskets,
-and only the counts are shuffled. Unlike with a parallel FP-tree, no task ever holds all baskets that
-contain one item.
+Sets grow by one item per step. Candidates come from a self-join of the frequent sets and stay in Spark.
+Each chunk of baskets counts them in bitmaps of its frequent items, and the counts are added up. Unlike with
+a parallel FP-tree, no task ever holds all baskets that contain one item.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from fractions import Fraction
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.bitsets import BLOCK_SIZE, id_bit, id_block
-from tillhouse.functions.numeric import floor_divide
-from tillhouse.operators.frames import literal_rows, stack
-from tillhouse.operators.statistics import sums_by_cell
+from tillhouse.operators.frames import stack
+from tillhouse.operators.joins import lookup
 from tillhouse.sources.scratch import materialize, new_folder, temporary_folder
 
-# The most counters that a task keeps. A step with more extensions takes several passes.
-COUNTERS_PER_PASS = 2_000_000
+# The most baskets and candidates, about, that a task holds at a time.
+BASKETS_PER_CHUNK = 250_000
+CANDIDATES_PER_TASK = 200_000
 
 
-def frequent_itemsets(purchases: DataFrame, item_count: int, min_support: float, min_baskets: int = 1) -> DataFrame:
+def frequent_itemsets(purchases: DataFrame, min_support: float, min_baskets: int = 1) -> DataFrame:
     """Every set that reaches both minimums: its ascending `items`, its `baskets` and its `support`.
 
     Args:
-        purchases: Rows of `basket` and `item`, a number below `item_count`. Repeats don't matter.
+        purchases: Rows of `basket` and a 32-bit `item`. Repeats don't matter.
     """
     spark = purchases.sparkSession
-    masks = [
-        F.bit_or(F.when(id_block("item") == block, id_bit("item")).otherwise(0)).alias(f"mask_{block}")
-        for block in range(item_count // BLOCK_SIZE + 1)
-    ]
-    sets_per_pass = max(1, COUNTERS_PER_PASS // (item_count + 1))
-    results, found = new_folder(spark, "itemsets"), []
-    with temporary_folder(spark, "basket-masks") as folder:
-        baskets = materialize(purchases.groupBy("basket").agg(*masks).drop("basket"), folder)
+    results = new_folder(spark, "itemsets")
+    with temporary_folder(spark, "baskets") as folder:
+        baskets = purchases.groupBy("basket").agg(F.collect_set(F.col("item").cast("int")).alias("items"))
+        baskets = materialize(baskets, folder)
         total = baskets.count()
-        is_frequent = F.col("baskets") >= max(min_baskets, math.ceil(Fraction(str(min_support)) * total))
-
-        parents: Iterator[list[int]] = iter([[]])
-        while True:
-            step = []
-            while some := list(islice(parents, sets_per_pass)):
-                step.append(materialize(_extensions(baskets, some, item_count).where(is_frequent), results))
-            if not step:
-                return stack(found).withColumn("support", F.col("baskets") / total)
-            found += step
-            parents = (row[0] for row in stack(step).select("items").toLocalIterator())
-
-
-def _extensions(baskets: DataFrame, parents: list[list[int]], item_count: int) -> DataFrame:
-    """Each of `parents` with each greater item added, and the number of `baskets` that hold the set."""
-    shape = (len(parents), max(1, item_count))
-
-    def count(batch: pa.RecordBatch) -> np.ndarray:
-        # Turn each basket's bits per item into each item's bits per basket.
-        masks = np.column_stack([column.to_numpy() for column in batch.columns]).astype("<i8")
-        held = np.unpackbits(masks.view(np.uint8), axis=1, count=shape[1], bitorder="little")
-        whole_words = np.pad(held, [(0, -len(held) % 64), (0, 0)])
-        holders = np.ascontiguousarray(np.packbits(whole_words, axis=0).T).view(np.uint64)
-
-        counts = np.zeros(shape)
-        for number, items in enumerate(parents):
-            greater, hold_all = max(items, default=-1) + 1, np.bitwise_and.reduce(holders[items])
-            counts[number, greater:] = np.bitwise_count(holders[greater:] & hold_all).sum(axis=1)
-        return counts
-
-    listed = literal_rows(baskets.sparkSession, enumerate(parents), "parent long, items array<int>")
-    return (
-        sums_by_cell(baskets, count, shape)
-        .withColumn("parent", floor_divide(F.col("cell"), shape[1]))
-        .join(listed, "parent")
-        .select(
-            F.array_append("items", (F.col("cell") % shape[1]).cast("int")).alias("items"),
-            F.col("total").cast("long").alias("baskets"),
-        )
-    )
+        chunks = max(spark.sparkContext.defaultParallelism, math.ceil(total / BASKETS_PER_CHUNK))
+        is_frequent = F.col("baskets") >= max(1, min_baskets, math.ceil(Fraction(str(min_support)) * total))
+
+        singles = baskets.select(F.explode("items").alias("item")).groupBy("item").agg(F.count("*").alias("baskets"))
+        found = [materialize(singles.where(is_frequent).select(F.array("item").alias("items"), "baskets"), results)]
+        frequent_items = found[0].select(F.col("items")[0].alias("item"))
+        bitmaps = materialize(lookup(_bitmaps(baskets, chunks), frequent_items, ["item"], "left_semi"), folder)
+        while count := (candidates := materialize(_candidates(found[-1]), folder)).count():
+            counted = _counted(candidates, bitmaps, chunks, math.ceil(count / CANDIDATES_PER_TASK))
+            found.append(materialize(counted.where(is_frequent), results))
+    return stack(found).withColumn("support", F.col("baskets") / total)
+
+
+def _candidates(frequent: DataFrame) -> DataFrame:
+    """The unions of two frequent sets that differ only in their last item."""
+    split = frequent.select(F.slice("items", 1, F.size("items") - 1), F.element_at("items", -1))
+    pairs = split.toDF("start", "low").join(split.toDF("start", "high"), "start").where("low < high")
+    return pairs.select(F.concat("start", F.array("low", "high")).alias("items"))
+
+
+def _bitmaps(baskets: DataFrame, chunks: int) -> DataFrame:
+    """Per `chunk` and `item`: its `holders`, one bit for each basket of the chunk."""
+
+    def of_chunk(rows: pa.Table) -> pa.Table:
+        lists = rows["items"].combine_chunks()
+        items, numbers = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+        holders = lists.value_parent_indices().to_numpy().astype(np.uint64)
+        bits = np.zeros((len(items), len(lists) // 64 + 1), np.uint64)
+        np.bitwise_or.at(bits, (numbers, holders // 64), np.uint64(1) << holders % 64)
+        chunk, holders = pa.repeat(rows["chunk"][0], len(items)), pa.array(map(np.ndarray.tobytes, bits), pa.binary())
+        return pa.table({"chunk": chunk, "item": items, "holders": holders})
+
+    chunked = baskets.select(F.pmod(F.hash("basket"), F.lit(chunks)).alias("chunk"), "items")
+    return chunked.groupBy("chunk").applyInArrow(of_chunk, "chunk int, item int, holders binary")
+
+
+def _counted(candidates: DataFrame, bitmaps: DataFrame, chunks: int, lots: int) -> DataFrame:
+    """The number of `baskets` that hold each candidate. A task counts one lot of them in one chunk."""
+
+    def count(sets: pa.Table, holders: pa.Table) -> pa.Table:
+        bitmap_of = {row["item"]: np.frombuffer(row["holders"], np.uint64) for row in holders.to_pylist()}
+
+        def holding(items: list[int]) -> int:
+            if not bitmap_of.keys() >= set(items):
+                return 0
+            return np.bitwise_count(np.bitwise_and.reduce([bitmap_of[item] for item in items])).sum()
+
+        counts = np.fromiter(map(holding, sets["items"].to_pylist()), np.int64)
+        return pa.table({"items": sets["items"], "baskets": counts})
+
+    lot = F.pmod(F.hash("items"), F.lit(lots)).alias("lot")
+    dealt = candidates.select(F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))).alias("chunk"), lot, "items")
+    copied = bitmaps.withColumn("lot", F.explode(F.sequence(F.lit(0), F.lit(lots - 1))))
+    tasks = dealt.groupBy("chunk", "lot").cogroup(copied.groupBy("chunk", "lot"))
+    counts = tasks.applyInArrow(count, "items array<int>, baskets long")
+    return counts.groupBy("items").agg(F.sum("baskets").alias("baskets"))
