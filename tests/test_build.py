@@ -1,10 +1,20 @@
 import shutil
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.odd_tables import HEADER, odd_tables
-from tests.support import Stop, assert_matches_sql, assert_same_frames, rows_of, sql_rows, write_raw_folder
+from tests.support import (
+    Stop,
+    arrow_table,
+    assert_matches_sql,
+    assert_same_frames,
+    line,
+    rows_of,
+    sql_rows,
+    write_raw_folder,
+)
 from tillhouse import Settings, StoredModel, open_model
 from tillhouse.analytics import queries as analytics
 from tillhouse.definitions import sql_definition
@@ -71,8 +81,11 @@ def test_core_model_is_built_from_csv_files(spark, odd_dir, csv_dir, tmp_path):
         ("coupon", "coupon_upc,campaign\n1,2\n", "product_id"),
         ("causal_data", "product_id,store_id,week_no,display,mailer\n1,2,three,0,0\n", "MALFORMED"),
         ("transaction_data", f"{HEADER}\n1,1,1,1,1,free,1,0,1200,1,0,0\n", "doesn't fit"),
+        ("campaign_table", "description,household_key,campaign\nTypeA,7\n", "MALFORMED"),
+        ("campaign_table", "description,household_key,campaign\nTypeA,7,1,9\n", "MALFORMED"),
+        ("causal_data", "product_id,store_id,week_no,display,mailer\n1,,3,0,0\n", "store_id must not be null"),
     ],
-    ids=["missing column", "bad week", "bad amount"],
+    ids=["missing column", "bad week", "bad amount", "short line", "long line", "null key"],
 )
 def test_bad_input_fails_before_the_earlier_model_is_touched(spark, csv_dir, model_copy, source, text, message):
     raw = shutil.copytree(csv_dir, model_copy.parent / "raw")
@@ -84,6 +97,23 @@ def test_bad_input_fails_before_the_earlier_model_is_touched(spark, csv_dir, mod
     assert StoredModel(spark, str(model_copy)).dim_date.count() == 711
 
 
+@pytest.mark.parametrize(
+    ("lines", "message"),
+    [
+        (arrow_table("transaction_data", [line()]).drop("sales_value"), "lacks these columns: sales_value"),
+        (arrow_table("transaction_data", [line(basket_id=None)]), "basket_id must not be null"),
+    ],
+    ids=["missing column", "null key"],
+)
+def test_bad_parquet_fails_before_the_earlier_model_is_touched(spark, odd_dir, model_copy, lines, message):
+    raw = shutil.copytree(odd_dir, model_copy.parent / "raw")
+    pq.write_table(lines, raw / "transaction_data.parquet")
+    before = data_files(model_copy, CORE_TABLES)
+    with pytest.raises(Exception, match=message):
+        build_core_model(spark, str(raw), str(model_copy))
+    assert data_files(model_copy, CORE_TABLES) == before
+
+
 def test_analytic_build_replaces_its_tables_and_leaves_the_core(spark, odd_dir, model_copy, documents):
     core = data_files(model_copy, CORE_TABLES)
     report = build_analytic_tables(spark, str(model_copy), documents)

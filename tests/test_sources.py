@@ -13,9 +13,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.odd_tables import HEADER
-from tests.support import Stop, assert_same_frames, raw_table, rows_of, stop_at_call
+from tests.support import Stop, arrow_table, assert_same_frames, raw_table, rows_of, session_config, stop_at_call
 from tillhouse.operators.frames import literal_rows
-from tillhouse.sources import csv_files, upsert
+from tillhouse.sources import csv_files, parquet_files, upsert
 from tillhouse.sources.csv_files import HeaderError, read_csv, read_csv_inferred, write_csv
 from tillhouse.sources.deliveries import infer_file_schemas, ingest_deliveries, read_delivery_folder
 from tillhouse.sources.documents import parse_documents, read_document_folder, report_unreadable
@@ -251,3 +251,47 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_quoted_line_ends_survive_and_other_files_stay_splittable(spark, tmp_path):
+    # Made up for the test: the second line of the quoted text looks like a row of its own.
+    header = "description,household_key,campaign\n"
+    (tmp_path / "quoted 100%.csv").write_text(f'{header}"Type\nA,8,9\nB",1,2\n')
+    (tmp_path / "plain.csv").write_text(header + '"TypeA",3,4\n' * 1000)
+    with session_config(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        mailings = read_csv(spark, str(tmp_path), SOURCE_SCHEMAS["campaign_table"])
+        assert rows_of(mailings) == [("Type\nA,8,9\nB", 1, 2), *[("TypeA", 3, 4)] * 1000]
+        assert mailings.select(F.spark_partition_id()).distinct().count() > 5
+
+
+@pytest.mark.parametrize("opened_directly", [64, 1])
+def test_one_parquet_file_without_a_column_is_found_among_others(spark, tmp_path, monkeypatch, opened_directly):
+    monkeypatch.setattr(parquet_files, "MAX_FILES_OPENED_DIRECTLY", opened_directly)
+    rows = arrow_table("causal_data", [(1, 1, 1, None, "0")])
+    for name in "abd":
+        pq.write_table(rows, tmp_path / f"{name}.parquet")
+    parquet_files.check_every_file(parquet_files.read_parquet(spark, str(tmp_path), PROMOTIONS))
+    pq.write_table(rows.drop("display"), tmp_path / "c.parquet")
+    with pytest.raises(parquet_files.MissingColumnError, match="c.parquet lacks these columns: display"):
+        parquet_files.check_every_file(parquet_files.read_parquet(spark, str(tmp_path), PROMOTIONS))
+
+
+def test_appended_changes_rewrite_nothing_until_they_are_compacted(spark, tmp_path, monkeypatch):
+    def changed(*rows):
+        return literal_rows(spark, rows, "id long, value long")
+
+    monkeypatch.setattr(upsert, "MAX_LOG_ENTRIES", 3)
+    table = KeyedTable(spark, str(tmp_path), ["id"], F.col("id") % 4)
+    table.append(spark.range(20_000).withColumn("value", F.xxhash64("id")))
+    files = sorted(tmp_path.glob("part=*/*.parquet"))
+    table.append(changed((1, 10), (-4, 40)))
+    table.append(changed((1, 11), (2, 20)))
+    assert sorted(tmp_path.glob("part=*/*.parquet")) == files
+    assert rows_of(table.read().where("value BETWEEN 0 AND 99")) == [(-4, 40), (1, 11), (2, 20)]
+
+    table.append(changed((2, 21)))
+    plain = spark.read.parquet(str(tmp_path)).drop("part")
+    assert rows_of(plain.where("value BETWEEN 0 AND 99")) == [(-4, 40), (1, 11), (2, 21)]
+    table.append(changed((1, 12)))
+    assert rows_of(table.read().where("value BETWEEN 0 AND 99")) == [(-4, 40), (1, 12), (2, 21)]
+    assert table.read().count() == 20_001

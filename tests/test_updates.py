@@ -1,13 +1,15 @@
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import Stop, assert_matches_sql, assert_same_frames, rows_of, stop_at_call
+from tests.support import Stop, assert_matches_sql, assert_same_frames, line, raw_table, rows_of, sql_rows, stop_at_call
 from tillhouse import DerivedModel, open_model
 from tillhouse.definitions import sql_definition
+from tillhouse.model.tables import StaleModelError
 from tillhouse.operators.frames import as_report
-from tillhouse.plans.build import refresh_from_sales
 from tillhouse.plans.incremental import PromoSalesRefresh
-from tillhouse.plans.merge import merge_deliveries, summarize_merge
+from tillhouse.plans.merge import merge_and_refresh, merge_deliveries, summarize_merge
 from tillhouse.sources import tables, upsert
 from tillhouse.sources.raw import RawFolder
 from tillhouse.sources.schemas import SALES_LINE
@@ -46,18 +48,51 @@ def test_a_stopped_merge_can_be_rerun(odd_dir, raw, merge, monkeypatch, step):
     assert_fully_merged(merge(raw["transaction_files"]), odd_dir)
 
 
-def test_derived_tables_follow_a_merge_once_refreshed(spark, odd_dir, raw, merge, model_copy, caplog):
-    merged = merge(raw["transaction_files"]).select(SALES_LINE.names)
-    open_model(spark, str(model_copy))
-    assert "not refreshed" in caplog.text
-    caplog.clear()
-
-    report = refresh_from_sales(spark, odd_dir, str(model_copy))
-    expected = DerivedModel(spark, {**raw, "transaction_data": merged})
-    assert report.count() == 6
-    for (name,) in rows_of(report, "table_name"):
-        assert_same_frames(open_model(spark, str(model_copy)).table(name), expected.table(name))
-    assert "not refreshed" not in caplog.text
+def test_a_merge_stopped_between_ledger_and_fact_is_completed_by_the_next(odd_dir, raw, merge, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(upsert.KeyedTable, "upsert", stop_at_call(2, upsert.KeyedTable.upsert))
+        merge(raw["transaction_files"])
+    assert_fully_merged(merge(raw["transaction_files"].limit(0)), odd_dir)
+
+
+def test_a_merged_model_is_refused_until_it_equals_a_full_build(spark, odd_dir, raw, merge, model_copy, tmp_path):
+    files = raw["transaction_files"]
+    merge(files.where("file_id < 30"))
+    with pytest.raises(StaleModelError):
+        open_model(spark, str(model_copy))
+
+    report = merge_and_refresh(files, str(model_copy), odd_dir, str(tmp_path / "ingest"))
+    model = open_model(spark, str(model_copy))
+    expected = DerivedModel(spark, {**raw, "transaction_data": model.fact_transactions.select(SALES_LINE.names)})
+    totals = {row[0]: row[1:] for row in rows_of(report.groupBy("table_name").sum("row_count", "control_total"))}
+    assert len(totals) == 7
+    for name, (row_count, _) in totals.items():
+        assert_same_frames(read_table(spark, str(model_copy / name)), expected.table(name))
+        assert row_count == model.table(name).count()
+    merged = "-- uses: merge_delivered_lines\nSELECT sum(line_count), sum(sales) FROM merge_delivered_lines"
+    assert totals["fact_transactions"] == pytest.approx(sql_rows(odd_dir, merged)[0])
+
+
+def test_correcting_one_basket_leaves_the_rest_of_its_period_alone(spark, raw, merge, model_copy):
+    def files():
+        return set(model_copy.glob("fact_transactions/part=*/*.parquet"))
+
+    alone = raw["transaction_data"].groupBy("basket_id", "product_id").agg(F.min("day"), F.count("*").alias("lines"))
+    basket, product, day, _ = alone.where("lines = 1").orderBy("basket_id", "product_id").first()
+    corrected = line(basket_id=basket, product_id=product, day=day, sales_value=987)
+    body = f"{','.join(corrected)}\n{','.join(map(str, corrected.values()))}"
+    before = files()
+    merged = merge(raw_table(spark, "transaction_files", [(1, datetime(2022, 1, 1), body)]))
+    assert merged.where("sales_value = 987").count() == 1
+    assert len({file.parent for file in before - files()}) == 1
+    assert len({file.parent for file in before}) > 20
+
+
+def test_a_corrected_load_leaves_no_stale_row(spark, tmp_path):
+    table = PromoSalesRefresh(spark, str(tmp_path))
+    for product, week in ((1, 1), (2, 60)):
+        table.apply_load("a", raw_table(spark, "transaction_data", [line(product_id=product, week_no=week)]))
+    assert rows_of(table.read(), "product_id", "week_no", "sales") == [(2, 60, 1)]
 
 
 def test_loads_in_any_order_give_the_table_of_all_rows(spark, odd_dir, raw, tmp_path):

@@ -60,9 +60,19 @@ RELATIONSHIPS = (
 )
 
 
-def day_partition(settings: Settings = DEFAULTS) -> Column:
-    """The partition of a row with a `day`. Stray days share one partition at either end."""
-    return _partition_of(F.col("day"), settings)
+def sales_partition(settings: Settings = DEFAULTS) -> Column:
+    """The partition of a sales line: its basket's bucket within its day's period.
+
+    Stray days share one period at either end.
+    """
+    bucket = F.pmod(F.hash("basket_id"), F.lit(settings.basket_buckets))
+    return _partition_of(F.col("day"), settings) * settings.basket_buckets + bucket
+
+
+def sales_partition_range(first_day: int, last_day: int, settings: Settings = DEFAULTS) -> tuple[Column, Column]:
+    """The first and last partition that can hold sales of these days."""
+    first, last = (_partition_of(F.lit(day), settings) * settings.basket_buckets for day in (first_day, last_day))
+    return first, last + (settings.basket_buckets - 1)
 
 
 def week_partition(settings: Settings = DEFAULTS) -> Column:

@@ -2,25 +2,27 @@
 
 from __future__ import annotations
 
-import logging
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.codes import DEMOGRAPHICS
 from tillhouse.model import aggregates, dimensions, facts
-from tillhouse.model.layout import AGGREGATE_TABLES, CORE_TABLES
+from tillhouse.model.layout import AGGREGATE_TABLES, CORE_TABLES, sales_partition_range
 from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.sources.files import child, exists, read_marker
 from tillhouse.sources.raw import RawFolder, RawTables
-from tillhouse.sources.tables import IncompleteTableError, is_finished, read_table, written_by
-
-logger = logging.getLogger(__name__)
+from tillhouse.sources.tables import PARTITION, IncompleteTableError, is_finished, read_table, written_by
 
 # The file in a model folder that records the latest build and how far it got.
 BUILD_MARKER = "_build.json"
 
 
+class StaleModelError(IncompleteTableError):
+    """Lines were merged into the stored sales, and the tables derived from them haven't followed."""
+
+
 class Model:
     """The eleven core tables and what follows from them, as lazy DataFrames.
 
@@ -55,6 +57,10 @@ class Model:
             return self.derive_aggregate(name)
         raise KeyError(f"the model has no table {name!r}")
 
+    def sales_between(self, first_day: int, last_day: int) -> DataFrame:
+        """The sales of these days, both included, read without touching more of the table than needed."""
+        return self.fact_transactions.where(F.col("day").between(first_day, last_day))
+
     def register_views(self) -> None:
         """Make every table available to `spark.sql` under its name."""
         for name in CORE_TABLES + AGGREGATE_TABLES:
@@ -141,15 +147,18 @@ class StoredModel(Model):
     """The model that a build has written into `folder`, under the settings of that build.
 
     Opening it fails if a core table is missing, or if the latest build was stopped and so may have
-    left old and new tables side by side.
+    left old and new tables side by side. It also fails between a merge and its refresh, unless the
+    caller is `refreshing` it.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, refreshing: bool = False) -> None:
         self.folder = folder
         self.build_id, settings = finished_build(spark, folder)
         super().__init__(spark, settings)
         if unfinished := [name for name in CORE_TABLES if not is_finished(spark, child(folder, name))]:
             raise IncompleteTableError(f"these tables of {folder} are missing or half written: {', '.join(unfinished)}")
+        if not refreshing and written_by(spark, child(folder, "fact_transactions")) != self.build_id:
+            raise StaleModelError(f"lines were merged into the sales of {folder}, and it is not refreshed yet")
 
     def __getattr__(self, name: str) -> DataFrame:
         """Open a core table when it is first used, as listing a large table's files takes a while."""
@@ -166,6 +175,12 @@ class StoredModel(Model):
     def surveyed_households(self) -> DataFrame:
         return _surveyed(self.dim_household)
 
+    def sales_between(self, first_day: int, last_day: int) -> DataFrame:
+        """As for any model, but the folders of other periods aren't opened."""
+        sales = read_table(self.spark, child(self.folder, "fact_transactions"), with_partition=True)
+        in_periods = F.col(PARTITION).between(*sales_partition_range(first_day, last_day, self.settings))
+        return sales.where(in_periods & F.col("day").between(first_day, last_day)).drop(PARTITION)
+
     def table(self, name: str) -> DataFrame:
         """As for any model, but an aggregate is read if it was stored from these very core tables."""
         path = child(self.folder, name)
@@ -178,10 +193,7 @@ def open_model(spark: SparkSession, folder: str, settings: Settings = DEFAULTS)
     """The stored model in `folder`, or else the model derived from its raw tables under `settings`."""
     if not exists(spark, child(folder, BUILD_MARKER)):
         return DerivedModel(spark, RawFolder(spark, folder), settings)
-    model = StoredModel(spark, folder)
-    if written_by(spark, child(folder, "fact_transactions")) != model.build_id:
-        logger.warning("lines were merged into the sales of %s; the tables derived from them are not refreshed", folder)
-    return model
+    return StoredModel(spark, folder)
 
 
 def finished_build(spark: SparkSession, folder: str) -> tuple[str, Settings]:
@@ -189,7 +201,8 @@ def finished_build(spark: SparkSession, folder: str) -> tuple[str, Settings]:
     build = read_marker(spark, child(folder, BUILD_MARKER))
     if build is None or not build["core_finished"]:
         raise IncompleteTableError(f"{folder} holds no finished build of the core model")
-    return build["build_id"], Settings.from_text(build["settings"])
+    # A build that doesn't record its buckets stored each period in one folder.
+    return build["build_id"], Settings.from_text({"basket_buckets": "1", **build["settings"]})
 
 
 def _surveyed(households: DataFrame) -> DataFrame:

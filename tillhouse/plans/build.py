@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import chain
 from typing import NamedTuple
@@ -15,15 +16,17 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numeric import sum_or_zero
 from tillhouse.model import aggregates, dimensions, facts
 from tillhouse.model.catalog import CATALOG_BUILDERS
-from tillhouse.model.layout import AGGREGATE_TABLES, day_partition
+from tillhouse.model.layout import AGGREGATE_TABLES, sales_partition
 from tillhouse.model.tables import BUILD_MARKER, DerivedModel, StoredModel, finished_build
 from tillhouse.operators.frames import literal_rows
 from tillhouse.session import cached, run_concurrently
 from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.sources.documents import parse_documents, report_unreadable
 from tillhouse.sources.files import child, read_marker, size_in_bytes, write_marker
-from tillhouse.sources.raw import RawFolder, RawTables
+from tillhouse.sources.parquet_files import check_every_file
+from tillhouse.sources.raw import RawFolder, RawTables, refuse_null_keys
 from tillhouse.sources.schemas import SOURCE_SCHEMAS
+from tillhouse.sources.scratch import materialize, temporary_folder
 from tillhouse.sources.tables import assign_to_build, read_table, write_table, written_by
 
 logger = logging.getLogger(__name__)
@@ -32,7 +35,7 @@ logger = logging.getLogger(__name__)
 UNREADABLE_DOCUMENTS = "rejected/model_documents"
 
 # The amount whose sum over a stored aggregate lets a reader reconcile it with the sales.
-_CONTROL_AMOUNTS = {
+CONTROL_AMOUNTS = {
     "agg_commodity_cohort_yoy": "sales_y1 + sales_y2",
     "agg_dept_yoy_by_cohort": "sales_y1 + sales_y2",
     "agg_household_campaign_lift": "post_spend",
@@ -74,8 +77,8 @@ def build_core_model(
 ) -> DataFrame:
     """Write the eleven core tables from the eight CSV or Parquet sources in `raw_dir`.
 
-    Earlier tables in `model_dir` are replaced. A missing source or column, or a value that doesn't fit
-    its type, fails the build before any is.
+    Earlier tables in `model_dir` are replaced. A missing source or column, a CSV line with too few
+    or too many fields, a value that doesn't fit its type or a null key fails the build before any is.
 
     Returns:
         `table_name`, `row_count` and `size_bytes` of each stored table.
@@ -98,6 +101,13 @@ def build_analytic_tables(
     return literal_rows(spark, build.write_analytics(model, documents), _REPORT_SCHEMA)
 
 
+def build_aggregates(spark: SparkSession, model_dir: str, on_table: OnTable = log_table) -> DataFrame:
+    """Like `build_analytic_tables`, without the catalogs."""
+    model = StoredModel(spark, model_dir)
+    build = _Build(spark, model_dir, model.build_id, model.settings, on_table)
+    return literal_rows(spark, build.write_aggregates(model), _REPORT_SCHEMA)
+
+
 def rebuild_model(
     spark: SparkSession,
     raw_dir: str,
@@ -130,7 +140,7 @@ def refresh_from_sales(spark: SparkSession, raw_dir: str, model_dir: str, on_tab
     build = _Build(spark, model_dir, *finished_build(spark, model_dir), on_table)
     raw = RawFolder(spark, raw_dir)
     tables = [build.write_households(raw), build.write_stores(raw["causal_data"])]
-    tables += build.write_aggregates(StoredModel(spark, model_dir))
+    tables += build.write_aggregates(StoredModel(spark, model_dir, refreshing=True))
     assign_to_build(spark, child(model_dir, "fact_transactions"), build.build_id)
     return literal_rows(spark, tables, _REPORT_SCHEMA)
 
@@ -146,10 +156,13 @@ class _Build:
     on_table: OnTable
     inputs: str | None = None
 
-    def write_core(self, raw: RawFolder) -> list[TableSummary]:
-        """The promotion feed is parsed once, and the dimensions that need the sales use what is stored."""
-        with cached(facts.store_blocks(raw["causal_data"])) as store_blocks:
-            self._protect_earlier_model(raw, store_blocks)
+    def write_core(self, sources: RawTables) -> list[TableSummary]:
+        """The two large sources are parsed once, and the dimensions that need the sales use what is stored."""
+        checked = {name: refuse_null_keys(sources[name], name) for name in SOURCE_SCHEMAS}
+        with (
+            cached(facts.store_blocks(checked["causal_data"])) as store_blocks,
+            self._read_to_the_end(checked, store_blocks) as raw,
+        ):
             self.record(core_finished=False)
             model = DerivedModel(self.spark, raw, self.settings)
             tables = self._write_parts(
@@ -207,9 +220,9 @@ class _Build:
         if self.inputs and written_by(self.spark, path) == self.build_id:
             stored = read_table(self.spark, path)
         else:
-            partition = day_partition(self.settings) if name == "fact_transactions" else None
+            partition = sales_partition(self.settings) if name == "fact_transactions" else None
             stored = write_table(rows, path, partition, self.build_id)
-        control = sum_or_zero(F.expr(_CONTROL_AMOUNTS[name])) if name in _CONTROL_AMOUNTS else F.lit(None)
+        control = sum_or_zero(F.expr(CONTROL_AMOUNTS[name])) if name in CONTROL_AMOUNTS else F.lit(None)
         row_count, control_total = stored.agg(F.count("*"), control.cast("double")).first()
         summary = TableSummary(name, row_count, size_in_bytes(self.spark, path), control_total)
         self.on_table(summary)
@@ -221,22 +234,33 @@ class _Build:
     def _stored_sales(self) -> DataFrame:
         return read_table(self.spark, child(self.folder, "fact_transactions"))
 
-    def _protect_earlier_model(self, raw: RawFolder, store_blocks: DataFrame) -> None:
-        """Parse the CSV sources to their end before a working model is given up for them."""
+    @contextmanager
+    def _read_to_the_end(self, raw: RawTables, store_blocks: DataFrame) -> Iterator[RawTables]:
+        """Before a working model is given up, read all sources, and keep what was read for the build."""
         if not (read_marker(self.spark, child(self.folder, BUILD_MARKER)) or {}).get("core_finished"):
+            yield raw
             return
+        with temporary_folder(self.spark, "checked-sources") as folder:
 
-        def parse(name: str) -> None:
-            rows = store_blocks if name == "causal_data" else raw[name]
-            rows.write.format("noop").mode("append").save()
+            def read(name: str) -> DataFrame:
+                if name != "causal_data":
+                    return materialize(raw[name], folder)
+                store_blocks.count()
+                return raw[name]
 
-        run_concurrently(self.spark, parse, [name for name in SOURCE_SCHEMAS if raw.path(name).endswith(".csv")])
+            yield dict(zip(raw, run_concurrently(self.spark, read, raw)))
 
 
 def _open_sources(spark: SparkSession, raw_dir: str) -> RawFolder:
-    """Open all eight sources now, which checks that they exist and that their headers fit."""
+    """Open all eight sources now, which checks that they exist and that no file lacks a column."""
     raw = RawFolder(spark, raw_dir)
-    run_concurrently(spark, raw.get, SOURCE_SCHEMAS)
+
+    def open_source(name: str) -> None:
+        rows = raw[name]
+        if raw.path(name).endswith(".parquet"):
+            check_every_file(rows)
+
+    run_concurrently(spark, open_source, SOURCE_SCHEMAS)
     return raw
 
 

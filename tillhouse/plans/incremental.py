@@ -2,7 +2,7 @@
 
 Distinct baskets and stores can't be added across loads. So each load is kept as a summary that can
 be combined with the others, and the product-weeks that it touches are recomputed from those. A load
-replaces its own summary, which makes it safe to apply again, also after a stop.
+replaces its own summary, which makes it safe to apply again, with corrections or after a stop.
 """
 
 from __future__ import annotations
@@ -17,14 +17,13 @@ from tillhouse.model import facts
 from tillhouse.model.aggregates import agg_promo_sales_weekly
 from tillhouse.model.facts import PRODUCT_WEEK
 from tillhouse.model.layout import week_partition
-from tillhouse.operators.frames import literal_rows, stack
+from tillhouse.operators.frames import collect_bounded, literal_rows, stack
 from tillhouse.operators.joins import lookup
 from tillhouse.session import run_concurrently
 from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.sources.files import child, list_names
 from tillhouse.sources.schemas import SOURCE_SCHEMAS
-from tillhouse.sources.scratch import materialize, temporary_folder
-from tillhouse.sources.tables import PARTITION, is_finished, partitions_in, write_table
+from tillhouse.sources.tables import PARTITION, is_finished, read_table, write_table
 from tillhouse.sources.upsert import KeyedTable
 
 _SALES, _PROMOTIONS = "transaction_data", "causal_data"
@@ -62,18 +61,27 @@ class PromoSalesRefresh:
         def store_summary(source: str) -> DataFrame:
             return write_table(_SUMMARIZE[source](arrived[source]), paths[source], week_partition(self.settings))
 
-        summaries = run_concurrently(self.spark, store_summary, arrived)
-        periods = {period for path in paths.values() for period in partitions_in(self.spark, path)}
-        with temporary_folder(self.spark, "touched-weeks") as folder:
-            self._recompute(materialize(stack(summaries).select(*PRODUCT_WEEK).distinct(), folder), periods)
+        # What a load has ever touched is noted before its summary is replaced, so a stop can't forget it.
+        touched_path = child(self.folder, "loads", "touched", load_id)
+
+        def note_touched(summaries: list[DataFrame]) -> None:
+            stack(summaries).select(*PRODUCT_WEEK).distinct().write.parquet(touched_path, mode="append")
+
+        if earlier := [read_table(self.spark, path) for path in paths.values() if is_finished(self.spark, path)]:
+            note_touched(earlier)
+        note_touched(run_concurrently(self.spark, store_summary, arrived))
+        self._recompute(self.spark.read.parquet(touched_path))
+
+    def _recompute(self, product_weeks: DataFrame) -> None:
+        touched_periods = product_weeks.select(week_partition(self.settings)).distinct()
+        periods = [period for (period,) in collect_bounded(touched_periods, "periods")]
 
-    def _recompute(self, product_weeks: DataFrame, periods: set[int]) -> None:
         def summaries_of(source: str) -> DataFrame:
             in_periods = self._summaries(source).where(F.col(PARTITION).isin(periods))
             return lookup(in_periods, product_weeks, PRODUCT_WEEK, "left_semi")
 
         promotion_weeks = facts.weekly_from_store_blocks(facts.merge_store_blocks(summaries_of(_PROMOTIONS)))
-        self._table.upsert(agg_promo_sales_weekly(summaries_of(_SALES), promotion_weeks))
+        self._table.upsert(agg_promo_sales_weekly(summaries_of(_SALES), promotion_weeks), dropped_keys=product_weeks)
 
     @property
     def _table(self) -> KeyedTable:

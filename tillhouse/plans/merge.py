@@ -1,8 +1,9 @@
 """Upsert corrected and newly delivered lines into the stored sales fact instead of rebuilding it.
 
-A merged row keeps its origin in extra columns, which are null in the rows of the build. That is how
-a later merge knows that a line is older than the stored one, so files can be applied again or in any
-order. Tables derived from the sales fact aren't touched; `refresh_from_sales` rewrites them.
+A ledger inside the fact's folder keeps the newest delivered line of each basket and product, with its
+origin. That is how a later merge knows that a line is older than the stored one, so files can be applied
+again or in any order while the fact keeps its own columns. Lines enter the ledger first and the fact
+after, so the next merge completes one that was stopped. A rebuild replaces the folder, ledger and all.
 """
 
 from __future__ import annotations
@@ -10,17 +11,50 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.codes import ALL
 from tillhouse.functions.numeric import sum_or_zero
 from tillhouse.model.facts import fact_transactions
-from tillhouse.model.layout import day_partition
+from tillhouse.model.layout import sales_partition
+from tillhouse.model.tables import StoredModel, finished_build
 from tillhouse.operators.frames import stack
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, membership_flag
+from tillhouse.plans.build import CONTROL_AMOUNTS, refresh_from_sales
 from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.sources.deliveries import ORIGIN, ingest_deliveries
+from tillhouse.sources.files import child, read_marker, write_marker
+from tillhouse.sources.schemas import SALES_LINE
 from tillhouse.sources.upsert import KeyedTable
 
 LINE_KEY = ["basket_id", "product_id"]
 
+_LEDGER, _APPLIED = "_merges/lines", "_merges/applied.json"
+_REFRESHED_AMOUNTS = {"fact_transactions": "sales_value", "dim_household": "spend_total", "dim_store": None}
+
+
+def merge_and_refresh(deliveries: DataFrame, model_dir: str, raw_dir: str, ingest_dir: str) -> DataFrame:
+    """Merge `deliveries` into a stored model and bring the tables derived from its sales up to date.
+
+    They then equal a full build from the merged lines. Until they do the model can't be opened, and a
+    stopped call can be repeated. See `merge_deliveries` and `refresh_from_sales` for the folders.
+
+    Returns:
+        `row_count` and `control_total` per `table_name` and `hh_trend` of the seven tables as stored.
+    """
+    spark = deliveries.sparkSession
+    merge_deliveries(deliveries, child(model_dir, "fact_transactions"), ingest_dir, finished_build(spark, model_dir)[1])
+    refresh_from_sales(spark, raw_dir, model_dir)
+    model = StoredModel(spark, model_dir)
+
+    def summary(name: str, amount: str | None) -> DataFrame:
+        rows = model.table(name)
+        trend = F.col("hh_trend") if "hh_trend" in rows.columns else F.lit(ALL)
+        total = sum_or_zero(F.expr(amount)) if amount else F.lit(None)
+        return rows.groupBy(F.lit(name).alias("table_name"), trend.alias("hh_trend")).agg(
+            F.count("*").alias("row_count"), total.cast("double").alias("control_total")
+        )
+
+    return stack(summary(*table) for table in (_REFRESHED_AMOUNTS | CONTROL_AMOUNTS).items())
+
 
 def merge_deliveries(
     deliveries: DataFrame, sales_path: str, ingest_dir: str, settings: Settings = DEFAULTS
@@ -32,30 +66,38 @@ def merge_deliveries(
         ingest_dir: Receives this delivery's accepted and quarantined lines.
 
     Returns:
-        The stored table. `merge_action` says whether a line was 'inserted' or 'replacing' when its
-        basket and product were first delivered.
+        The stored rows and `merge_action`, which says whether a line was 'inserted' or 'replacing' when
+        its basket and product were first delivered.
     """
-    table = KeyedTable(deliveries.sparkSession, sales_path, LINE_KEY, day_partition(settings), rows_move=True)
-    stored = table.read()
-    lines = ingest_deliveries(deliveries, ingest_dir).accepted
+    spark = deliveries.sparkSession
+    table, ledger = (
+        KeyedTable(spark, path, LINE_KEY, sales_partition(settings), rows_move=True)
+        for path in (sales_path, child(sales_path, _LEDGER))
+    )
+    stored, lines = table.read(), ingest_deliveries(deliveries, ingest_dir).accepted
+    no_entries = lines.withColumns({"merge_action": F.lit(""), "merge_number": F.lit(0)}).limit(0)
+    entries = ledger.read() if ledger.exists() else no_entries
+    number = (entries.agg(F.max("merge_number")).first()[0] or 0) + 1
+    ledger.upsert(_newer_lines(lines, entries, stored).withColumn("merge_number", F.lit(number)))
 
+    applied = (read_marker(spark, child(sales_path, _APPLIED)) or {}).get("merge_number", 0)
+    table.upsert(fact_transactions(ledger.read().where(F.col("merge_number") > applied).select(SALES_LINE.names)))
+    write_marker(spark, child(sales_path, _APPLIED), {"merge_number": number})
+    return table.read().join(ledger.read().select(*LINE_KEY, "merge_action"), LINE_KEY, "left")
+
+
+def _newer_lines(lines: DataFrame, entries: DataFrame, stored: DataFrame) -> DataFrame:
+    """The newest of `lines` per key, with its `merge_action`, unless the ledger's entry is as new."""
     origin = F.struct(*ORIGIN)
     newest = lines.groupBy(LINE_KEY).agg(F.max_by(F.struct(*lines.columns), origin).alias("line")).select("line.*")
-    merge_columns = lines.select(*ORIGIN, F.lit("").alias("merge_action")).limit(0)
-    current = (
-        lookup(stack([stored, merge_columns]), newest.select(LINE_KEY), LINE_KEY, "left_semi")
-        .groupBy(LINE_KEY)
-        .agg(F.max(origin).alias("stored_origin"), F.max("merge_action").alias("stored_action"))
-    )
-    is_new = F.col("stored_origin").isNull()
-    changes = (
-        newest.join(current, LINE_KEY, "left")
-        .where(is_new | (origin > F.col("stored_origin")))
-        .withColumn("merge_action", F.coalesce("stored_action", F.when(is_new, "inserted").otherwise("replacing")))
-        .drop("stored_origin", "stored_action")
+    in_fact = lookup(stored, lines.select(LINE_KEY), LINE_KEY, "left_semi")
+    action = F.coalesce("merge_action", F.when(F.col("in_fact"), "replacing").otherwise("inserted"))
+    return (
+        membership_flag(newest, in_fact, LINE_KEY, "in_fact")
+        .join(entries.select(*LINE_KEY, origin.alias("entered"), "merge_action"), LINE_KEY, "left")
+        .where(F.col("entered").isNull() | (origin > F.col("entered")))
+        .select(*lines.columns, action.alias("merge_action"))
     )
-    table.upsert(fact_transactions(changes))
-    return stack([table.read(), merge_columns])
 
 
 def summarize_merge(merged: DataFrame) -> DataFrame:

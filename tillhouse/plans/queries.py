@@ -8,12 +8,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.dashboard.publish import publish_dashboard
-from tillhouse.model.layout import day_partition
+from tillhouse.model.layout import sales_partition
 from tillhouse.model.tables import StoredModel, open_model
 from tillhouse.operators.frames import as_report
 from tillhouse.plans import build
 from tillhouse.plans.findings import publish_findings, read_findings
-from tillhouse.plans.merge import merge_deliveries, summarize_merge
+from tillhouse.plans.merge import merge_and_refresh, merge_deliveries, summarize_merge
 from tillhouse.quality.targets import targets_from_raw, validate_model
 from tillhouse.sources.files import child
 from tillhouse.sources.raw import RawFolder
@@ -49,11 +49,18 @@ def merge_delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the sales fact, upsert the delivered files into it, and summarise it per day."""
     folder = new_folder(spark, "merge")
     sales_path = child(folder, "fact_transactions")
-    write_table(open_model(spark, data_dir).fact_transactions, sales_path, day_partition())
+    write_table(open_model(spark, data_dir).fact_transactions, sales_path, sales_partition())
     merged = merge_deliveries(RawFolder(spark, data_dir)["transaction_files"], sales_path, child(folder, "ingest"))
     return as_report(summarize_merge(merged))
 
 
+def refresh_after_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the whole model, merge the delivered files into it, refresh it, and summarise what changed tables hold."""
+    raw, model_dir = RawFolder(spark, data_dir), _build_core(spark, data_dir)
+    build.build_aggregates(spark, model_dir)
+    return merge_and_refresh(raw["transaction_files"], model_dir, data_dir, new_folder(spark, "ingest"))
+
+
 def _build_core(spark: SparkSession, data_dir: str) -> str:
     model_dir = new_folder(spark, "model")
     build.build_core_model(spark, data_dir, model_dir)

@@ -28,6 +28,8 @@ class Settings:
         post_days: Length of the window that opens on the day a campaign starts.
         partition_days: Days per folder of the tables that are stored by time. An upsert rewrites
             whole folders, so choose 7 or 1 for a large chain.
+        basket_buckets: Folders that the stored sales of such a period are dealt into, by basket. A
+            corrected basket rewrites only its own.
     """
 
     last_day: int = 711
@@ -37,10 +39,13 @@ class Settings:
     pre_days: int = 28
     post_days: int = 28
     partition_days: int = QUARTER_DAYS
+    basket_buckets: int = 4
 
     def __post_init__(self) -> None:
         if min(self.last_day, self.year_days, self.pre_days, self.post_days, self.partition_days) < 1:
             raise ValueError("day counts must be at least 1")
+        if self.basket_buckets < 1:
+            raise ValueError("basket_buckets must be at least 1")
         if self.trend_threshold < 0:
             raise ValueError("trend_threshold must not be negative")
 

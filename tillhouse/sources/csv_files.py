@@ -30,6 +30,8 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# A parser that skips unused columns doesn't count a line's fields.
+_STRICT = {"mode": "FAILFAST", "columnPruning": False}
 _GUARD_DIGITS = 4
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
@@ -38,23 +40,24 @@ class HeaderError(ValueError):
     """A file's header lacks a required column or names one twice."""
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, multiline: bool = False) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read the columns of `schema` from a CSV file or a folder of them.
 
     Names match in any order and case, other columns are ignored, and an empty field is null. A
-    missing column fails at once; a value that doesn't fit its type fails the job that reads it.
+    missing column fails at once. A line with too few or too many fields, or a value that doesn't fit
+    its type, fails the job that reads it.
 
-    Args:
-        multiline: Allow line ends inside quoted text. Such files can't be split between tasks.
+    Quoted text may hold line ends. A file with such text can't be split between tasks, so a quick pass
+    over the unparsed lines finds those files, and all others stay splittable.
     """
-    layouts = _files_by_header(spark, path)
+    layouts = _files_by_layout(spark, path)
     if not layouts:
         raise HeaderError(f"{path} has no file with a header")
     scans = []
-    for header, files in layouts.items():
-        reader = spark.read.schema(_schema_in_file_order(header, schema, files[0])).options(**_DIALECT)
+    for (header, multiline), files in layouts.items():
+        reader = spark.read.schema(_schema_in_file_order(header, schema, files[0])).options(**_DIALECT, **_STRICT)
         literal_paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", file) for file in files]
-        scan = reader.csv(path if len(layouts) == 1 else literal_paths, mode="FAILFAST", multiLine=multiline)
+        scan = reader.csv(path if len(layouts) == 1 else literal_paths, multiLine=multiline)
         scans.append(scan.select(*[_typed(field) for field in schema]))
     return stack(scans)
 
@@ -69,8 +72,12 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**_DIALECT).csv(path)
 
 
-def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+def _files_by_layout(spark: SparkSession, path: str) -> dict[tuple[tuple[str, ...], bool], list[str]]:
+    """The files by their header, and by whether a line of theirs ends inside quotes."""
     lines = spark.read.text(path)
+    ends_in_quotes = F.col("value").contains('"') & (F.regexp_count("value", F.lit('"')) % 2 == 1)
+    open_lines = lines.where(ends_in_quotes).select("_metadata.file_name")
+    multiline_names = {unquote(name) for (name,) in open_lines.distinct().collect()}
     uris = lines.inputFiles()
     if len(uris) <= MAX_FILES_OPENED_DIRECTLY:
         headers = [(uri, line) for uri in uris if (line := first_line(spark, unquote(uri))) is not None]
@@ -85,7 +92,8 @@ def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], li
     layouts = defaultdict(list)
     for uri, line in sorted(headers):
         names = next(csv.reader([line.removeprefix(BYTE_ORDER_MARK)]))
-        layouts[tuple(name.lower() for name in names)].append(unquote(uri))
+        file = unquote(uri)
+        layouts[tuple(name.lower() for name in names), file.rpartition("/")[2] in multiline_names].append(file)
     return layouts
 
 

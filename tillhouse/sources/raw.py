@@ -5,22 +5,26 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.sources.csv_files import read_csv
 from tillhouse.sources.files import child, exists
-from tillhouse.sources.schemas import RAW_SCHEMAS
+from tillhouse.sources.parquet_files import read_parquet
+from tillhouse.sources.schemas import RAW_SCHEMAS, REQUIRED_COLUMNS
 
 RawTables = Mapping[str, DataFrame]
 
-# Tables whose text is typed by people and may hold line ends. The large feeds stay splittable.
-_FREE_TEXT_TABLES = ("product", "hh_demographic", "campaign_desc", "transaction_files", "model_documents")
-
 
 def read_raw_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Rows of the raw table `name` from a file or folder: CSV if `path` ends in '.csv', else Parquet."""
-    if path.rstrip("/").endswith(".csv"):
-        return read_csv(spark, path, RAW_SCHEMAS[name], multiline=name in _FREE_TEXT_TABLES)
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(path)
+    read = read_csv if path.rstrip("/").endswith(".csv") else read_parquet
+    return read(spark, path, RAW_SCHEMAS[name])
+
+
+def refuse_null_keys(rows: DataFrame, name: str) -> DataFrame:
+    """The raw table `name`, made to fail the job that reads a null in one of its required columns."""
+    failures = {column: F.lit(f"{name}.{column} must not be null") for column in REQUIRED_COLUMNS[name]}
+    return rows.withColumns({column: F.coalesce(column, F.raise_error(text)) for column, text in failures.items()})
 
 
 class RawFolder(Mapping[str, DataFrame]):

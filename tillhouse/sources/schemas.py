@@ -63,4 +63,16 @@ RAW_SCHEMAS = {
     "model_documents": _columns(doc_id=INTEGER, body=TEXT),
 }
 
+# The columns without which a row means nothing.
+REQUIRED_COLUMNS = {
+    "transaction_data": tuple(field.name for field in SOURCE_SCHEMAS["transaction_data"] if field.dataType == INTEGER),
+    "causal_data": ("product_id", "store_id", "week_no"),
+    "product": ("product_id",),
+    "hh_demographic": ("household_key",),
+    "campaign_desc": ("campaign", "start_day", "end_day"),
+    "campaign_table": ("household_key", "campaign"),
+    "coupon": ("coupon_upc", "product_id", "campaign"),
+    "coupon_redempt": ("household_key", "day", "coupon_upc", "campaign"),
+}
+
 SALES_LINE = SOURCE_SCHEMAS["transaction_data"]

@@ -1,12 +1,14 @@
 """Stored tables: plain folders of zstd Parquet that any tool can read.
 
 A small manifest is written into the folder after the data. It tells a finished table from one whose
-write was stopped, and its schema lets an empty table be read.
+write was stopped, and its schema lets an empty table be read. It also lists the changes that
+`KeyedTable.append` has logged beside a table; other tools see those once they are compacted.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.sources.files import child, list_names, read_marker, write_marker
@@ -55,9 +57,25 @@ def read_table(spark: SparkSession, path: str, with_partition: bool = False) ->
     if manifest.get("changing"):
         raise IncompleteTableError(f"{path} is being changed; if that job was stopped, run it again")
     rows = spark.read.schema(StructType.fromJson(manifest["schema"])).parquet(path)
+    if manifest.get("logged"):
+        changes = logged_changes(spark, path, manifest)
+        rows = changes.unionByName(rows.join(changes, manifest["keys"], "left_anti"))
     return rows if with_partition else rows.drop(PARTITION)
 
 
+def log_path(path: str, entry: int) -> str:
+    """The subfolder of a table that holds one entry of its change log."""
+    return child(path, "_log", str(entry))
+
+
+def logged_changes(spark: SparkSession, path: str, manifest: dict) -> DataFrame:
+    """The latest logged row of each key."""
+    schema = StructType.fromJson(manifest["schema"])
+    logged = spark.read.schema(schema).parquet(*[log_path(path, entry) for entry in range(manifest["logged"])])
+    entry = F.element_at(F.split("_metadata.file_path", "/"), -2).cast("int")
+    return logged.groupBy(manifest["keys"]).agg(F.max_by(F.struct(*schema.names), entry).alias("row")).select("row.*")
+
+
 def partition_path(path: str, number: int) -> str:
     """The subfolder of a table that holds one partition."""
     return child(path, f"{PARTITION}={number}")
@@ -90,6 +108,6 @@ def read_manifest(spark: SparkSession, path: str) -> dict | None:
     return read_marker(spark, child(path, _MANIFEST))
 
 
-def write_manifest(spark: SparkSession, path: str, schema: StructType, **notes: str | bool | None) -> None:
+def write_manifest(spark: SparkSession, path: str, schema: StructType, **notes: object) -> None:
     """Describe the table in `path`."""
     write_marker(spark, child(path, _MANIFEST), {"schema": schema.jsonValue(), **notes})

@@ -18,11 +18,13 @@ from pyspark.sql.types import StructType
 from tillhouse.operators.frames import collect_bounded, stack
 from tillhouse.operators.joins import lookup
 from tillhouse.session import run_concurrently
-from tillhouse.sources.files import child, list_names, move_files, read_marker, write_marker
+from tillhouse.sources.files import child, list_names, move_files, read_marker, size_in_bytes, write_marker
 from tillhouse.sources.scratch import OwnFolder
 from tillhouse.sources.tables import (
     COMPRESSION,
     PARTITION,
+    log_path,
+    logged_changes,
     partition_path,
     partitions_in,
     read_manifest,
@@ -30,6 +32,9 @@ from tillhouse.sources.tables import (
     write_manifest,
 )
 
+# A change log is compacted once it has this many entries, or this share of its table's bytes.
+MAX_LOG_ENTRIES, MAX_LOG_SHARE = 32, 0.25
+
 _STAGING = "_staging"
 _CHANGED, _STAYING = "changed", "staying"
 
@@ -63,17 +68,44 @@ class KeyedTable:
         self._publish_staged()
         return read_table(self.spark, self.path)
 
-    def upsert(self, changes: DataFrame) -> None:
-        """Let each row of `changes`, one per key, replace all stored rows with its key."""
+    def append(self, changes: DataFrame) -> None:
+        """Like `upsert`, for changes that are scattered over all partitions and have the table's columns.
+
+        They go to a log that readers lay over the table, and are compacted into it only now and then.
+        """
+        if not self.exists():
+            return self.upsert(changes)
+        manifest = read_manifest(self.spark, self.path)
+        schema, entries = StructType.fromJson(manifest["schema"]), manifest.get("logged", 0) + 1
+        logged = changes.withColumn(PARTITION, self.partition)
+        logged = logged.select(*[F.col(field.name).cast(field.dataType) for field in schema])
+        logged.write.parquet(log_path(self.path, entries - 1), mode="overwrite", compression=COMPRESSION)
+        write_manifest(self.spark, self.path, schema, logged=entries, keys=list(self.keys))
+
+        log_bytes = sum(size_in_bytes(self.spark, log_path(self.path, entry)) for entry in range(entries))
+        folders = [partition_path(self.path, number) for number in partitions_in(self.spark, self.path)]
+        table_bytes = sum(size_in_bytes(self.spark, folder) for folder in folders)
+        if entries >= MAX_LOG_ENTRIES or log_bytes >= MAX_LOG_SHARE * table_bytes:
+            self.upsert(self.read().limit(0))
+
+    def upsert(self, changes: DataFrame, dropped_keys: DataFrame | None = None) -> None:
+        """Let each row of `changes`, one per key, replace all stored rows with its key, and compact the log.
+
+        Args:
+            dropped_keys: Keys whose stored rows go even if `changes` has no row for them.
+        """
         stored = read_table(self.spark, self.path, with_partition=True) if self.exists() else None
         if stored is not None and PARTITION not in stored.columns:
             raise ValueError(f"{self.path} must be written with a partition to take upserts")
+        if (manifest := read_manifest(self.spark, self.path) or {}).get("logged"):
+            logged = logged_changes(self.spark, self.path, manifest).drop(PARTITION)
+            changes = stack([changes, logged.join(changes, list(self.keys), "left_anti")])
         staging = OwnFolder(self.spark, child(self.path, _STAGING), "upsert")
-        self._stage(changes, stored, staging.path)
+        self._stage(changes, dropped_keys, stored, staging.path)
         self._publish(staging.path)
         staging.remove()
 
-    def _stage(self, changes: DataFrame, stored: DataFrame | None, staging: str) -> None:
+    def _stage(self, changes: DataFrame, dropped: DataFrame | None, stored: DataFrame | None, staging: str) -> None:
         stored_types = {} if stored is None else {field.name: field.dataType for field in stored.schema}
         conforming = {name: F.col(name).cast(stored_types[name]) for name in changes.columns if name in stored_types}
         changed = changes.withColumns({**conforming, PARTITION: self.partition.cast("long")})
@@ -83,9 +115,11 @@ class KeyedTable:
         if stored is not None:
             schema = stack([stored, changed]).schema
             changed_keys = self.spark.read.schema(schema).parquet(child(staging, _CHANGED)).select(*self.keys)
-            if self.rows_move:
-                losing_rows = lookup(stored, changed_keys, self.keys, "left_semi").select(PARTITION).distinct()
-                touched |= {row[0] for row in collect_bounded(losing_rows, "partitions")}
+            if dropped is not None:
+                changed_keys = changed_keys.union(dropped.select(*self.keys))
+            if self.rows_move or dropped is not None:
+                lost = lookup(stored, changed_keys, self.keys, "left_semi") if self.rows_move else dropped
+                touched |= {row[0] for row in collect_bounded(lost.select(self.partition).distinct(), "partitions")}
             if existing := touched & partitions_in(self.spark, self.path):
                 neighbours = stored.where(F.col(PARTITION).isin(existing))
                 _write_partitions(lookup(neighbours, changed_keys, self.keys, "left_anti"), child(staging, _STAYING))

@@ -1,30 +1,38 @@
 """Running aggregates with exact distinct counts, upserted into a stored table after each batch.
 
-Streams can't use `count_distinct`. Instead a row is let through the first time that its id is seen
-in its group, and those rows are counted. State is then spread by group and id, so a hot group is
-never held as one growing set. It grows with the distinct ids; on a cluster, choose the RocksDB state
-store.
+Streams can't use `count_distinct`. Baskets and households are let through the first time that they are
+seen in their group, and those rows are counted. Stores, of which a product-week has many, are kept as
+bit masks. Either way state is spread by group and id, so a hot group is never held as one growing set.
+It grows with the distinct ids; on a cluster, choose the RocksDB state store.
+
+Changed rows carry totals, not increments, so writing a batch twice does no harm.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.calendar import is_observed, period_index
 from tillhouse.functions.trend import classify_trend
 from tillhouse.model.dimensions import spend_and_tenure
-from tillhouse.model.facts import PRODUCT_WEEK, is_promoted, promotion_state
+from tillhouse.model.facts import PRODUCT_WEEK, store_blocks, weekly_from_store_blocks
 from tillhouse.model.layout import week_partition
-from tillhouse.operators.frames import stack
+from tillhouse.operators.frames import collect_bounded, stack
+from tillhouse.operators.joins import keep_members
 from tillhouse.settings import DEFAULTS, WEEK_DAYS, Settings
+from tillhouse.sources.files import child
+from tillhouse.sources.scratch import materialize, temporary_folder
+from tillhouse.sources.tables import PARTITION, read_table
 from tillhouse.sources.upsert import KeyedTable
 from tillhouse.streaming.feeds import start_sink
 
+# A household's lines of one week are thinned out in this many places before they meet in one.
+_HOUSEHOLD_SALTS = 256
+
 
 def maintain_weekly_sales(
     lines: DataFrame, table_path: str, checkpoint_dir: str, settings: Settings = DEFAULTS, interval: str | None = None
@@ -32,11 +40,12 @@ def maintain_weekly_sales(
     """Keep lines, sales, baskets and active households per calendar week current."""
     week = ["week_no"]
     observed = lines.where(is_observed("day", settings)).withColumn("week_no", period_index("day", WEEK_DAYS))
+    salted = observed.withColumn("salt", F.pmod(F.hash("basket_id"), F.lit(_HOUSEHOLD_SALTS)))
     events = stack(
         [
             observed.select(*week, "day", "sales_value"),
             _first_sightings(observed, week, "basket_id"),
-            _first_sightings(observed, week, "household_key"),
+            _first_sightings(_first_sightings(salted, [*week, "salt"], "household_key"), week, "household_key"),
         ]
     )
     weeks = events.groupBy(week).agg(
@@ -45,7 +54,11 @@ def maintain_weekly_sales(
         F.count("basket_id").alias("total_baskets"),
         F.count("household_key").alias("active_households"),
     )
-    return _start_upserts(weeks, week, F.lit(0), table_path, checkpoint_dir, interval)
+
+    def upsert(changes: DataFrame, _batch_id: int) -> None:
+        KeyedTable(changes.sparkSession, table_path, week, F.lit(0)).upsert(changes)
+
+    return start_sink(weeks, upsert, table_path, checkpoint_dir, interval)
 
 
 def maintain_household_trend(
@@ -58,7 +71,8 @@ def maintain_household_trend(
 ) -> StreamingQuery:
     """Keep each household's yearly spend, trend, baskets and tenure current.
 
-    A batch rewrites the `buckets` of the households that it touches; their number must not change.
+    A batch only logs the households that it changes. Now and then the log is compacted into the table's
+    `buckets`, whose number must not change.
     """
     key = ["household_key"]
     households = (
@@ -69,7 +83,11 @@ def maintain_household_trend(
         .select(*key, "spend_y1", "spend_y2", "hh_trend", "basket_count", "first_day", "last_day")
     )
     bucket = F.pmod(F.hash(*key), F.lit(buckets))
-    return _start_upserts(households, key, bucket, table_path, checkpoint_dir, interval)
+
+    def append(changes: DataFrame, _batch_id: int) -> None:
+        KeyedTable(changes.sparkSession, table_path, key, bucket).append(changes)
+
+    return start_sink(households, append, table_path, checkpoint_dir, interval)
 
 
 def maintain_causal_weekly(
@@ -79,43 +97,25 @@ def maintain_causal_weekly(
     settings: Settings = DEFAULTS,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep `fact_causal_weekly` current. A key that is sent again adds a row and replaces none."""
-    flags = promotions.select(*PRODUCT_WEEK, *[is_promoted(kind).alias(kind) for kind in ("display", "mailer")])
-    counts = (
-        stack([flags, _first_sightings(promotions, PRODUCT_WEEK, "store_id")])
-        .groupBy(*PRODUCT_WEEK)
-        .agg(
-            F.count_if("display").alias("stores_on_display"),
-            F.count_if("mailer").alias("stores_in_mailer"),
-            F.count("store_id").alias("total_stores"),
-        )
-    )
-    weeks = promotion_state(counts)
-    return _start_upserts(weeks, PRODUCT_WEEK, week_partition(settings), table_path, checkpoint_dir, interval)
+    """Keep `fact_causal_weekly` current. A key that is sent again adds a row and replaces none.
 
+    The state is one mask per block of 64 stores. Changed blocks are stored beside the table, and the
+    product-weeks that they belong to are rolled up from there.
+    """
+    partition, blocks_path = week_partition(settings), child(table_path, "_stream", "store_blocks")
 
-def _first_sightings(rows: DataFrame, group: Sequence[str], identifier: str) -> DataFrame:
-    """A stream's `dropDuplicates` shuffles every row, so each task first drops its own repeats."""
-
-    def without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+    def upsert(changes: DataFrame, _batch_id: int) -> None:
+        spark = changes.sparkSession
+        with temporary_folder(spark, "changed-blocks") as folder:
+            changes = materialize(changes, folder)
+            KeyedTable(spark, blocks_path, [*PRODUCT_WEEK, "store_block"], partition).upsert(changes)
+            periods = [period for (period,) in collect_bounded(changes.select(partition).distinct(), "periods")]
+            blocks = read_table(spark, blocks_path, with_partition=True).where(F.col(PARTITION).isin(periods))
+            weeks = weekly_from_store_blocks(keep_members(blocks, changes, PRODUCT_WEEK))
+            KeyedTable(spark, table_path, PRODUCT_WEEK, partition).upsert(weeks)
 
-    ids = rows.select(*group, identifier)
-    return ids.mapInArrow(without_repeats, ids.schema).dropDuplicates()
+    return start_sink(store_blocks(promotions), upsert, table_path, checkpoint_dir, interval)
 
 
-def _start_upserts(
-    totals: DataFrame,
-    keys: Sequence[str],
-    partition: Column,
-    table_path: str,
-    checkpoint_dir: str,
-    interval: str | None,
-) -> StreamingQuery:
-    """Changed rows carry totals, not increments, so writing a batch twice does no harm."""
-
-    def upsert(changes: DataFrame, _batch_id: int) -> None:
-        KeyedTable(changes.sparkSession, table_path, keys, partition).upsert(changes)
-
-    return start_sink(totals, upsert, table_path, checkpoint_dir, interval)
+def _first_sightings(rows: DataFrame, group: Sequence[str], identifier: str) -> DataFrame:
+    return rows.select(*group, identifier).dropDuplicates()
