@@ -57,11 +57,14 @@ def slice_measures(
 
 
 def campaign_measures_by_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each campaign's reach, exposed and unexposed sales and sales around its start, per trend cohort."""
+    """Each campaign's reach, exposed and unexposed sales and sales around its start, per trend cohort.
+
+    Recipients that never bought anything have no trend, and are counted in a row whose `hh_trend` is null.
+    Mailings of campaigns that aren't listed are counted together, under a null `campaign`.
+    """
     reach = ("households_receiving_campaign", "exposed_sales", "unexposed_sales")
     around_start = ("sales_pre", "sales_post", "pre_post_lift")
-    filters = {"extends_past_observation": False, "hh_trend": ("Growing", "Declining", "Flat")}
-    return slice_measures(spark, data_dir, (*reach, *around_start), ("campaign", "hh_trend"), filters)
+    return slice_measures(spark, data_dir, (*reach, *around_start), ("campaign", "hh_trend"), {})
 
 
 def department_discounts_and_growth(spark: SparkSession, data_dir: str) -> DataFrame:

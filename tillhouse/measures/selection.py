@@ -3,19 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.analytics.sales import SALES_SUMS
 from tillhouse.model.layout import DIMENSION_KEYS, RELATIONSHIPS
-from tillhouse.model.tables import Model
+from tillhouse.model.tables import DerivedModel, Model
 from tillhouse.operators.joins import lookup
+from tillhouse.sources.scratch import materialize
+
+SALES = "fact_transactions"
 
 # Two columns of `dim_coupon` share their names with columns of other dimensions.
 _COUPON_NAMES = {"campaign": "coupon_campaign", "redemption_count": "coupon_redemption_count"}
 
+# Unless a model is stored, each use of these tables would read the sales or the promotion feed again.
+_FROM_LARGE_SOURCES = ("dim_household", "dim_store", "fact_causal_weekly")
+
 
 def group_name(column: str) -> str:
     """What a grouping column is called beside a fact, which may have a column of the same name."""
@@ -29,12 +36,21 @@ def dimensions_of(table: str) -> set[str]:
 
 @dataclass(frozen=True, eq=False)
 class Selection:
-    """Group by the columns `by`, keeping the dimension rows that pass `filters`."""
+    """Group by the columns `by`, keeping the dimension rows that pass `filters`.
+
+    Attributes:
+        folder: Where what several totals need is kept, so that it is computed once; see `sharing`.
+        shared: What has been kept there, by table name. Narrower selections use the same.
+        widest: The selection that the shared summary of the sales is made for.
+    """
 
     model: Model
     by: tuple[str, ...]
     filters: Mapping[str, Any]
     dimension_of: Mapping[str, str]
+    folder: str | None = None
+    shared: dict[str, DataFrame] = field(default_factory=dict)
+    widest: Selection | None = None
 
     @classmethod
     def of(cls, model: Model, by: Sequence[str], filters: Mapping[str, Any]) -> Selection:
@@ -42,7 +58,7 @@ class Selection:
         wanted, found = {*by, *filters}, {}
         for dimension in DIMENSION_KEYS:
             if wanted - set(found):
-                found |= dict.fromkeys(wanted.intersection(_dimension(model, dimension).columns), dimension)
+                found |= dict.fromkeys(wanted.intersection(_renamed(model.table(dimension), dimension).columns), dimension)
         if unknown := wanted - set(found):
             raise ValueError(f"no dimension has the columns {sorted(unknown)}")
         return cls(model, tuple(by), dict(filters), found)
@@ -56,13 +72,22 @@ class Selection:
             filters={name: choice for name, choice in self.filters.items() if name not in dropped},
         )
 
+    def sharing(self, folder: str, widest: Selection | None) -> Selection:
+        """The same selection, computing derived tables once and reading the sales from a summary for `widest`.
+
+        `widest` may differ from this selection only in having fewer date filters.
+        """
+        shared: dict[str, DataFrame] = {}
+        widest = widest and replace(widest, folder=folder, shared=shared)
+        return replace(self, folder=folder, shared=shared, widest=widest)
+
     def groups(self, table: str) -> list[str]:
         """The grouping columns that reach `table`, under their `group_name`."""
         return [group_name(name) for name in self._reaching(table, self.by)]
 
     def members(self, dimension: str) -> DataFrame:
         """The rows of `dimension` that pass its filters, with its `groups`."""
-        rows = _dimension(self.model, dimension)
+        rows = _renamed(self._table(dimension), dimension)
         for name in self._reaching(dimension, self.filters):
             rows = rows.where(_passes(name, self.filters[name]))
         return rows.withColumns({group_name(name): F.col(name) for name in self._reaching(dimension, self.by)})
@@ -74,30 +99,66 @@ class Selection:
         group unless that dimension is filtered. A weekly row counts once in each group that has a
         day of its week.
         """
-        rows = self.model.table(fact)
+        if fact == SALES:
+            return self._joined(self._sales_of_selected_days(), fact, dimensions_of(fact), self.model.table(fact))
+        return self._joined(self._table(fact), fact, dimensions_of(fact), self._table(fact))
+
+    def trips(self) -> DataFrame:
+        """Like `rows` of the sales, but lines of one basket, household, day and group may be added up."""
+        if self.widest is None:
+            return self.rows(SALES)
+        if SALES not in self.shared:
+            self.shared[SALES] = materialize(self.widest._trip_summary(), self.folder)
+        return self._joined(self.shared[SALES], SALES, {"dim_date"}, self.shared[SALES])
+
+    def aggregate(self, table: str, **aggregates: Column) -> DataFrame:
+        """Named aggregates over the selected rows of a fact or dimension, per group that reaches it."""
+        rows = self.members(table) if table in DIMENSION_KEYS else self.rows(table)
+        return rows.groupBy(self.groups(table)).agg(*[value.alias(name) for name, value in aggregates.items()])
+
+    def aggregate_trips(self, **aggregates: Column) -> DataFrame:
+        """Like `aggregate` of the sales, for sums of amounts and counts of distinct baskets and households."""
+        return self.trips().groupBy(self.groups(SALES)).agg(*[value.alias(name) for name, value in aggregates.items()])
+
+    def _trip_summary(self) -> DataFrame:
+        others = dimensions_of(SALES) - {"dim_date"}
+        lines = self._joined(self._sales_of_selected_days(), SALES, others, self.model.table(SALES))
+        trip = [*self.without(dimensions=["dim_date"]).groups(SALES), "household_key", "basket_id", "day"]
+        return lines.groupBy(trip).agg(*[F.sum(name).alias(name) for name in SALES_SUMS.values()])
+
+    def _sales_of_selected_days(self) -> DataFrame:
+        """Date filters become a range of days at the scan; the join with the calendar then applies them exactly."""
+        if not self._reaching("dim_date", self.filters):
+            return self.model.table(SALES)
+        first_day, last_day = self.members("dim_date").agg(F.min("day_idx"), F.max("day_idx")).first()
+        return self.model.sales_between(first_day or 1, last_day or 0)
+
+    def _joined(self, rows: DataFrame, fact: str, dimensions: set[str], source: DataFrame) -> DataFrame:
         for link in RELATIONSHIPS:
             groups, is_filtered = self.groups(link.parent_table), bool(self._reaching(link.parent_table, self.filters))
-            if link.child_table != fact or not (groups or is_filtered):
+            if link.child_table != fact or link.parent_table not in dimensions or not (groups or is_filtered):
                 continue
             parent_key = F.col(link.parent_column).alias(link.child_column)
             parents = self.members(link.parent_table).select(parent_key, *groups)
             if link.parent_column != DIMENSION_KEYS[link.parent_table]:
                 parents = parents.distinct()
             how = "left" if not is_filtered else "inner" if groups else "left_semi"
-            rows = lookup(rows, parents, [link.child_column], how)
+            rows = lookup(rows, parents, [link.child_column], how, source)
         return rows
 
-    def aggregate(self, table: str, **aggregates: Column) -> DataFrame:
-        """Named aggregates over the selected rows of a fact or dimension, per group that reaches it."""
-        rows = self.members(table) if table in DIMENSION_KEYS else self.rows(table)
-        return rows.groupBy(self.groups(table)).agg(*[value.alias(name) for name, value in aggregates.items()])
+    def _table(self, name: str) -> DataFrame:
+        if self.folder is None or name not in _FROM_LARGE_SOURCES or not isinstance(self.model, DerivedModel):
+            return self.model.table(name)
+        if name not in self.shared:
+            self.shared[name] = materialize(self.model.table(name), self.folder)
+        return self.shared[name]
 
     def _reaching(self, table: str, columns: Iterable[str]) -> list[str]:
         return [name for name in columns if self.dimension_of[name] in dimensions_of(table)]
 
 
-def _dimension(model: Model, name: str) -> DataFrame:
-    return model.table(name).withColumnsRenamed(_COUPON_NAMES) if name == "dim_coupon" else model.table(name)
+def _renamed(rows: DataFrame, dimension: str) -> DataFrame:
+    return rows.withColumnsRenamed(_COUPON_NAMES) if dimension == "dim_coupon" else rows
 
 
 def _passes(column: str, choice: Any) -> Column:

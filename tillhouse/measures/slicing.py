@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.measures.library import MEASURES, Measure
 from tillhouse.measures.selection import Selection, group_name
+from tillhouse.measures.totals import widest_selection
 from tillhouse.model.layout import DIMENSION_KEYS, FACT_TABLES
 from tillhouse.model.tables import Model
 from tillhouse.operators.aggregation import attach_totals, side_by_side
-from tillhouse.operators.joins import lookup
+from tillhouse.sources.scratch import new_folder
 
 
 def slice_measures(
@@ -39,9 +40,11 @@ def slice_measures(
     chosen = [MEASURES[measure] if isinstance(measure, str) else measure for measure in measures]
     selection = Selection.of(model, by, filters or {})
     groups = tuple(map(group_name, by))
+    wanted = dict.fromkeys(total for measure in chosen for total in measure.totals)
+    selection = selection.sharing(new_folder(model.spark, "measures"), widest_selection(selection, wanted))
 
     totals_by_grain = defaultdict(list)
-    for total in dict.fromkeys(total for measure in chosen for total in measure.totals):
+    for total in wanted:
         figures = total(selection)
         totals_by_grain[tuple(name for name in groups if name in figures.columns)].append(figures)
 
@@ -66,4 +69,4 @@ def _repeat_beside(rows: DataFrame, coarser: DataFrame, grain: Sequence[str]) ->
     if not grain:
         return attach_totals(rows, coarser)
     rows, coarser = (frame.withColumn("_key", F.struct(*grain)) for frame in (rows, coarser))
-    return lookup(rows, coarser.drop(*grain), ["_key"], "left").drop("_key")
+    return rows.join(coarser.drop(*grain), "_key", "left").drop("_key")

@@ -1,4 +1,4 @@
-"""The sums and counts that measures are made of. Each function is one pass over one table.
+"""The sums and counts that measures are made of. Each function is one pass over a table or its summary.
 
 A total that fixes a column itself, as year 1 sales fix the year, ignores filters and groups on that
 column and keeps all others.
@@ -6,6 +6,8 @@ column and keeps all others.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,19 +15,16 @@ from tillhouse.analytics.sales import SALES_SUMS
 from tillhouse.functions.calendar import in_observed_year, is_observed
 from tillhouse.functions.numeric import growth_rate, or_zero, sum_where
 from tillhouse.functions.trend import dynamic_trend
-from tillhouse.measures.selection import Selection
+from tillhouse.measures.selection import SALES, Selection
 from tillhouse.model.campaign_windows import campaign_windows, daily_spend, days_around_start
 from tillhouse.operators.aggregation import complete_panel
-from tillhouse.operators.joins import lookup
 
-SALES = "fact_transactions"
 MOVING_TRENDS = ("Growing", "Declining", "Flat")
 
 
 def sales(selection: Selection) -> DataFrame:
     """Sums and distinct counts over the sales lines."""
-    return selection.aggregate(
-        SALES,
+    return selection.aggregate_trips(
         **{name: F.sum(column) for name, column in SALES_SUMS.items()},
         total_baskets=F.count_distinct("basket_id"),
         active_households=F.count_distinct("household_key"),
@@ -34,7 +33,7 @@ def sales(selection: Selection) -> DataFrame:
 
 def yearly_sales(selection: Selection) -> DataFrame:
     """Sales of each year and the trend between them, whichever `year_idx` is selected."""
-    years = selection.without(["year_idx"]).aggregate(SALES, **_yearly_sums(selection))
+    years = selection.without(["year_idx"]).aggregate_trips(**_yearly_sums(selection))
     return years.withColumn("dynamic_trend", dynamic_trend("sales_y1", "sales_y2", selection.model.settings))
 
 
@@ -81,7 +80,7 @@ def exposure(selection: Selection) -> DataFrame:
     part, which avoids pairing every household with every group.
     """
     sales_groups, campaign_groups = selection.groups(SALES), selection.groups("dim_campaign")
-    spend = selection.rows(SALES).groupBy(*sales_groups, "household_key").agg(F.sum("sales_value").alias("spend"))
+    spend = selection.trips().groupBy(*sales_groups, "household_key").agg(F.sum("sales_value").alias("spend"))
     recipients = (
         selection.without(dimensions=["dim_household"])
         .rows("fact_campaign_received")
@@ -90,11 +89,11 @@ def exposure(selection: Selection) -> DataFrame:
     )
     if not campaign_groups:
         sides = {"exposed_sales": F.col("sent").isNotNull(), "unexposed_sales": F.col("sent").isNull()}
-        marked = lookup(spend, recipients, ["household_key"], "left")
+        marked = spend.join(recipients, "household_key", "left")
         return marked.groupBy(sales_groups).agg(*[sum_where("spend", side).alias(name) for name, side in sides.items()])
 
     exposed = (
-        lookup(spend, recipients, ["household_key"])
+        spend.join(recipients, "household_key")
         .groupBy(*sales_groups, *campaign_groups)
         .agg(F.sum("spend").alias("exposed_sales"), F.count("spend").alias("exposed_spenders"))
     )
@@ -115,7 +114,7 @@ def sales_around_start(selection: Selection) -> DataFrame:
     starts = selection.aggregate("dim_campaign", start_day=F.min("start_day"), last_start=F.max("start_day"))
     windows = campaign_windows(starts.where(F.col("start_day") == F.col("last_start")), settings)
     any_date = selection.without(dimensions=["dim_date"])
-    daily = daily_spend(any_date.rows(SALES).where(is_observed("day", settings)), any_date.groups(SALES))
+    daily = daily_spend(any_date.trips().where(is_observed("day", settings)), any_date.groups(SALES))
     return (
         days_around_start(daily, windows)
         .groupBy(*any_date.groups(SALES), *campaign_groups)
@@ -128,7 +127,7 @@ def cohort_growth(selection: Selection) -> DataFrame:
     both_years = selection.without(["year_idx"])
     groups = both_years.groups(SALES)
     households = (
-        both_years.rows(SALES)
+        both_years.trips()
         .groupBy(*groups, "household_key")
         .agg(*[total.alias(name) for name, total in _yearly_sums(selection).items()])
         .withColumn("trend", dynamic_trend("sales_y1", "sales_y2", selection.model.settings))
@@ -141,6 +140,16 @@ def cohort_growth(selection: Selection) -> DataFrame:
     return households.groupBy(groups).agg(*map(growth_among, MOVING_TRENDS))
 
 
+def widest_selection(selection: Selection, wanted: Collection[Callable]) -> Selection | None:
+    """The selection whose sales serve all the `wanted` totals; None if they read the sales only once."""
+    readers = {sales, yearly_sales, exposure, sales_around_start, cohort_growth}.intersection(wanted)
+    if len(readers) < 2 and exposure not in readers:
+        return None
+    if sales_around_start in readers:
+        return selection.without(dimensions=["dim_date"])
+    return selection.without(["year_idx"] if readers & {yearly_sales, cohort_growth} else [])
+
+
 def _yearly_sums(selection: Selection) -> dict[str, Column]:
     settings = selection.model.settings
     return {f"sales_y{year}": sum_where("sales_value", in_observed_year("day", year, settings)) for year in (1, 2)}
