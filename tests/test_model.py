@@ -125,9 +125,7 @@ def test_difference_in_differences_counts_households_without_spend(model_of):
         campaign_desc=[(7, "TypeA", 100, 110)],
         campaign_table=[(None, 1, 7), (None, 2, 7), (None, 2, 7), (None, 99, 7)],
     )
-    result = lift.diff_in_diff(
-        model.fact_transactions, model.household_spend, model.dim_campaign, model.fact_campaign_received
-    )
+    result = lift.diff_in_diff(model.fact_transactions, model.dim_campaign, model.fact_campaign_received)
     assert rows_of(result) == [(2, 3, 0, 15, 15, 0, 5, 5, 10)]
 
 

@@ -4,8 +4,14 @@ import re
 
 import pytest
 
-from tests.support import physical_plan, session_config
+from tests.support import count_passes, physical_plan, session_config
+from tillhouse import DerivedModel, open_model
+from tillhouse.analytics.lift import campaign_run_lift, diff_in_diff
+from tillhouse.analytics.promotions import promotion_footprint
+from tillhouse.measures import MEASURES, slice_measures
+from tillhouse.operators.joins import lookup
 from tillhouse.reports import available_reports
+from tillhouse.sources.raw import RawFolder
 
 
 @pytest.fixture
@@ -35,7 +41,9 @@ def test_household_trends_read_three_columns_once(plan_of):
     assert "ReadSchema: struct<household_key:bigint,day:bigint,sales_value:decimal(18,2)>" in plan
 
 
-@pytest.mark.parametrize("name", ["dim_household", "agg_promo_sales_weekly", "marketing_kpis", "check_value_ranges"])
+@pytest.mark.parametrize(
+    "name", ["dim_household", "agg_promo_sales_weekly", "marketing_kpis", "check_value_ranges", "headline_kpis"]
+)
 def test_sales_are_scanned_once(plan_of, name):
     assert len(sales_scans(plan_of(name))) == 1
 
@@ -51,5 +59,40 @@ def test_the_household_campaign_panel_is_never_shuffled(plan_of):
     assert plan.index("Generate inline") < plan.index("Exchange")
 
 
+def test_a_later_filter_passes_a_salted_join_and_unused_amounts_stay_unread(spark, odd_dir, no_broadcast):
+    model = open_model(spark, odd_dir)
+    joined = lookup(model.fact_transactions, model.dim_product, ["product_id"])
+    with session_config(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        [scan] = sales_scans(physical_plan(joined.where("day = 5").select("department")))
+    assert "EqualTo(day,5)" in scan and "sales_value" not in scan
+
+
+def test_a_year_filter_prunes_the_stored_sales(spark, built_dir):
+    sliced = slice_measures(open_model(spark, built_dir), ["total_sales"], ["department"], {"year_idx": 2})
+    assert re.search(r"PartitionFilters: \[[^]]*part#\d+L >= 20[^]]*part#\d+L <= 35", physical_plan(sliced))
+
+
+@pytest.mark.parametrize("by", [("department", "year_idx"), ("campaign", "hh_trend")])
+def test_all_measures_together_read_the_sales_three_times_at_most(spark, odd_dir, no_broadcast, by):
+    raw = RawFolder(spark, odd_dir)
+    sales, passes = count_passes(raw["transaction_data"])
+    slice_measures(DerivedModel(spark, {**raw, "transaction_data": sales}), MEASURES, by, {"year_idx": 2}).collect()
+    assert passes() <= 3
+
+
+@pytest.mark.parametrize("estimate", [diff_in_diff, campaign_run_lift])
+def test_lift_estimates_read_the_sales_once(spark, odd_dir, no_broadcast, estimate):
+    model = open_model(spark, odd_dir)
+    sales, passes = count_passes(model.fact_transactions)
+    estimate(sales, model.dim_campaign, model.fact_campaign_received).collect()
+    assert passes() == 1
+
+
+def test_the_promotion_footprint_reads_the_feed_once(spark, odd_dir):
+    feed, passes = count_passes(RawFolder(spark, odd_dir)["causal_data"])
+    promotion_footprint(feed).collect()
+    assert passes() == 1
+
+
 def test_a_document_is_parsed_once(plan_of):
     assert plan_of("catalog_hierarchies").count("from_json") == 1

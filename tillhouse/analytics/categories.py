@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.households import household_category_trend
@@ -30,7 +30,7 @@ def category_rollup(
 ) -> DataFrame:
     """Sales, units, baskets and buyers of real categories at every level of the product hierarchy.
 
-    Labels below a row's `level` are '(all)'. `levels` can go on to 'brand' and 'product_id'.
+    Labels below a row's `level` are '(all)'. `levels` can be any text columns of `products`.
     """
     value = F.col("sales_value")
     return hierarchy_rollup(
@@ -48,6 +48,12 @@ def category_rollup(
     ).fillna(ALL)
 
 
+def product_drilldown(sales: DataFrame, products: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """`category_rollup`, carried on through the brand to the single product."""
+    labelled = products.withColumn("product", F.col("product_id").cast("string"))
+    return category_rollup(sales, labelled, settings, (*CATEGORY_LEVELS, "brand", "product"))
+
+
 def commodity_trend_matrix(cohort_yoy: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Each commodity's growth, with one column per household trend.
 
@@ -120,6 +126,33 @@ def dynamic_cohort_category_growth(sales: DataFrame, products: DataFrame, settin
     )
 
 
+def dynamic_cohort_rankings(cohort_growth: DataFrame, k: int = 20) -> DataFrame:
+    """Three lists of `k` commodities from `dynamic_cohort_category_growth`, named in `ranking`.
+
+    'fastest_growth' is among the households that grow in a commodity, and 'fastest_decline' and
+    'largest_loss' among those that decline in it. `commodity_sales`, of all households in both years,
+    tells a niche from a staple.
+    """
+    year1, delta, trend = F.col("sales_y1"), F.col("sales_delta"), F.col("trend")
+    entrants = {
+        "fastest_growth": (trend == "Growing") & (year1 != 0),
+        "fastest_decline": (trend == "Declining") & (year1 != 0),
+        "largest_loss": trend == "Declining",
+    }
+    entered = F.array_compact(F.array(*[F.when(enters, name) for name, enters in entrants.items()]))
+    entries = cohort_growth.withColumns(
+        {
+            "sales_delta": F.col("sales_y2") - year1,
+            "commodity_sales": F.sum(year1 + F.col("sales_y2")).over(Window.partitionBy("commodity_desc")),
+        }
+    ).withColumn("ranking", F.explode(entered))
+    ranking = F.col("ranking")
+    by_rate = fraction_order(F.when(ranking == "fastest_growth", -delta).otherwise(delta), year1)
+    order = [F.when(ranking == "largest_loss", delta), F.when(ranking != "largest_loss", by_rate), "commodity_desc"]
+    figures = ["households", "sales_y1", "sales_y2", "sales_delta", "growth", "commodity_sales"]
+    return top_k(entries.select("ranking", "commodity_desc", *figures), order, k, ["ranking"])
+
+
 def department_concentration(sales: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
     """The `k` largest departments with their share of all sales, those of unlisted products too."""
     departments = (

@@ -25,6 +25,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.sizing import spread
 from tillhouse.operators.temporal import join_day_windows
 from tillhouse.settings import DEFAULTS, Settings
+from tillhouse.sources.scratch import materialize, new_folder
 
 _ARMS = ("exposed", "control")
 _FIGURES = ("pairs", "before", "after")
@@ -36,7 +37,7 @@ _MAX_DRAWS = 15
 
 
 def diff_in_diff(
-    sales: DataFrame, households: DataFrame, campaigns: DataFrame, received: DataFrame, settings: Settings = DEFAULTS
+    sales: DataFrame, campaigns: DataFrame, received: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """One row: mean spend before and after for both arms, and the difference of their changes."""
 
@@ -48,7 +49,7 @@ def diff_in_diff(
         ]
 
     windows = _complete_windows(campaigns, settings)
-    totals = _totals_per_window(sales, households, windows, received, ["campaign"])
+    totals = _totals_per_window(sales, windows, received, ["campaign"])
     return totals.agg(*[sum_or_zero(name).alias(name) for name in _TOTALS]).select(
         "exposed_pairs", "control_pairs", *means("exposed"), *means("control"), _difference().alias("diff_in_diff")
     )
@@ -56,7 +57,6 @@ def diff_in_diff(
 
 def diff_in_diff_by_group(
     sales: DataFrame,
-    households: DataFrame,
     campaigns: DataFrame,
     received: DataFrame,
     settings: Settings = DEFAULTS,
@@ -72,7 +72,7 @@ def diff_in_diff_by_group(
     names = [F.col("campaign").cast("string").alias("campaign"), or_label("campaign_type", UNKNOWN).alias("type")]
     group = ["window_days", "group_kind", "group_name"]
     return (
-        _totals_per_window(sales, households, windows, received, ["campaign", "window_days"])
+        _totals_per_window(sales, windows, received, ["campaign", "window_days"])
         .unpivot(["window_days", *_TOTALS], names, "group_kind", "group_name")
         .groupBy(group)
         .agg(F.count("*").alias("campaigns"), *[F.sum(name).alias(name) for name in _TOTALS])
@@ -89,6 +89,55 @@ def diff_in_diff_by_group(
     )
 
 
+def campaign_run_lift(
+    sales: DataFrame, campaigns: DataFrame, received: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Both arms' spend per household and day before, during and after each campaign that ends within the data.
+
+    `daily_lift` is how much more the recipients' daily spend has changed since 'before' than the controls'.
+    Phases are cut to the observed days, and a figure that has no days or no households is null.
+    """
+    start, end = F.col("start_day"), F.col("end_day")
+    spans = {
+        "before": (start - settings.pre_days, start - 1),
+        "during": (start, end),
+        "after": (end + 1, end + settings.post_days),
+    }
+    phases = [
+        F.struct(
+            F.lit(phase).alias("phase"),
+            F.greatest(first, F.lit(1)).alias("from_day"),
+            F.least(last, F.lit(settings.last_day)).alias("to_day"),
+        )
+        for phase, (first, last) in spans.items()
+    ]
+    windows = (
+        campaigns.where(end <= settings.last_day)
+        .select("campaign", "campaign_type", "start_day", F.inline(F.array(*phases)))
+        .withColumn("days", F.greatest(F.col("to_day") - F.col("from_day") + 1, F.lit(0)))
+    )
+
+    def spent(arm: str) -> Column:
+        return F.col(f"{arm}_before") + F.col(f"{arm}_after")
+
+    def daily(arm: str) -> Column:
+        return safe_divide(spent(arm), F.col(f"{arm}_pairs") * F.col("days"))
+
+    def change(arm: str) -> Column:
+        return daily(arm) - F.max(F.when(F.col("phase") == "before", daily(arm))).over(Window.partitionBy("campaign"))
+
+    return _totals_per_window(sales, windows, received, ["campaign", "phase"]).select(
+        "campaign",
+        "phase",
+        "campaign_type",
+        "days",
+        *[F.col(f"{arm}_pairs").alias(f"{arm}_households") for arm in _ARMS],
+        *[spent(arm).alias(f"{arm}_sales") for arm in _ARMS],
+        *[daily(arm).alias(f"{arm}_daily") for arm in _ARMS],
+        F.when(F.col("phase") != "before", change("exposed") - change("control")).alias("daily_lift"),
+    )
+
+
 def diff_in_diff_bootstrap(
     sales: DataFrame,
     households: DataFrame,
@@ -178,13 +227,14 @@ def _cells(sales: DataFrame, windows: DataFrame, received: DataFrame) -> DataFra
     return cells.withColumn("change", or_zero("post_spend") - or_zero("pre_spend"))
 
 
-def _totals_per_window(
-    sales: DataFrame, households: DataFrame, windows: DataFrame, received: DataFrame, keys: Sequence[str]
-) -> DataFrame:
+def _totals_per_window(sales: DataFrame, windows: DataFrame, received: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`windows` with each arm's number of pairs and its total spend before and after.
 
-    Only recipients are followed one by one. The controls' figures are the chain's less theirs.
+    The sales are read once, into each household's days. Only recipients are then followed one by one;
+    the controls' figures are the chain's less theirs.
     """
+    daily = materialize(daily_spend(sales).drop("lines"), new_folder(sales.sparkSession, "daily-spend"))
+    households = daily.select("household_key").distinct()
     is_before = F.col("day") < F.col("start_day")
 
     def spend_around_start(days: DataFrame, whose: str) -> DataFrame:
@@ -192,11 +242,10 @@ def _totals_per_window(
         return days.groupBy(*keys).agg(before.alias(f"{whose}_before"), after.alias(f"{whose}_after"))
 
     mailings = lookup(received, windows, ["campaign"])
-    in_window = F.col("day").between(F.col("from_day"), F.col("to_day"))
     figures = [
         mailings.join(households, "household_key").groupBy(*keys).agg(F.count("*").alias("exposed_pairs")),
-        spend_around_start(mailings.join(daily_spend(sales), "household_key").where(in_window), "exposed"),
-        spend_around_start(join_day_windows(daily_spend(sales, keys=()), windows), "all"),
+        spend_around_start(join_day_windows(daily, mailings, ["household_key"]), "exposed"),
+        spend_around_start(join_day_windows(daily.groupBy("day").agg(F.sum("spend").alias("spend")), windows), "all"),
     ]
     return (
         windows.join(side_by_side(figures, keys), list(keys), "left")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.codes import NO_SELECTION
+from tillhouse.functions.bitsets import id_bit, id_block
 from tillhouse.functions.calendar import year_label
 from tillhouse.functions.numeric import exact_mean, safe_divide, sum_or_zero
 from tillhouse.model.aggregates import with_product
@@ -14,6 +15,7 @@ from tillhouse.operators.aggregation import attach_totals, with_total_row
 from tillhouse.operators.frames import label_rows, stack
 from tillhouse.operators.joins import lookup
 from tillhouse.settings import DEFAULTS, Settings
+from tillhouse.sources.scratch import materialize, new_folder
 
 PROMO_KINDS = ("display", "mailer")
 STORE_CELL = ("product_id", "store_id", "week_no")
@@ -103,22 +105,26 @@ def _per_kind(promo_sales: DataFrame, products: DataFrame, label: str, display:
 
 
 def promotion_footprint(promotions: DataFrame) -> DataFrame:
-    """The display and mailer codes in the feed, with the rows, product-weeks and stores of each."""
-
-    def codes_per(*keys: str) -> DataFrame:
-        combinations = promotions.groupBy(*keys, *PROMO_KINDS).agg(F.count("*").alias("rows"))
-        return combinations.unpivot([*keys, "rows"], list(PROMO_KINDS), "promo_kind", "code").fillna({"code": ""})
+    """The display and mailer codes in the feed, with the rows, product-weeks and stores of each.
 
+    The feed is read once, into a summary that holds its stores as bit masks.
+    """
+    summary = promotions.groupBy(*PRODUCT_WEEK, *PROMO_KINDS, id_block("store_id").alias("store_block")).agg(
+        F.count("*").alias("rows"), F.bit_or(id_bit("store_id")).alias("store_mask")
+    )
+    summary = materialize(summary, new_folder(promotions.sparkSession, "promotion-codes"))
     code = ["promo_kind", "code"]
-    weeks = codes_per(*PRODUCT_WEEK).groupBy(code).agg(F.count_distinct(*PRODUCT_WEEK).alias("product_weeks"))
+    codes = summary.unpivot(summary.drop(*PROMO_KINDS).columns, list(PROMO_KINDS), *code).fillna({"code": ""})
+    weeks = codes.groupBy(code).agg(F.count_distinct(*PRODUCT_WEEK).alias("product_weeks"))
     stores = (
-        codes_per("store_id")
+        codes.groupBy(*code, "store_block")
+        .agg(F.sum("rows").alias("rows"), F.bit_count(F.bit_or("store_mask")).alias("stores"))
         .groupBy(code)
-        .agg(F.sum("rows").alias("row_count"), F.count_distinct("store_id").alias("stores"))
+        .agg(F.sum("rows").alias("row_count"), F.sum("stores").alias("stores"))
     )
     return attach_totals(
         weeks.join(stores, code).select(*code, "row_count", "product_weeks", "stores"),
-        promotions.agg(F.count_distinct(*PRODUCT_WEEK).alias("all_product_weeks")),
+        summary.agg(F.count_distinct(*PRODUCT_WEEK).alias("all_product_weeks")),
     )
 
 

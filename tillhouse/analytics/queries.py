@@ -31,7 +31,7 @@ from tillhouse.sources.tables import write_table
 def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chain's headline figures."""
     model = open_model(spark, data_dir)
-    return as_report(sales.headline_kpis(model.fact_transactions, model.household_spend))
+    return as_report(sales.headline_kpis(model.fact_transactions, model.settings))
 
 
 def dim_date_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,6 +98,12 @@ def category_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_report(categories.category_rollup(model.fact_transactions, model.dim_product, model.settings))
 
 
+def product_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales, baskets and buyers from the department through the brand down to the single product."""
+    model = open_model(spark, data_dir)
+    return as_report(categories.product_drilldown(model.fact_transactions, model.dim_product, model.settings))
+
+
 def commodity_trend_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each commodity's growth in each household trend cohort."""
     return categories.commodity_trend_matrix(open_model(spark, data_dir).table("agg_commodity_cohort_yoy"))
@@ -123,6 +129,13 @@ def dynamic_cohort_category_growth(spark: SparkSession, data_dir: str) -> DataFr
     )
 
 
+def dynamic_cohort_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The commodities that grow fastest, shrink fastest and lose most among those who grow or decline in them."""
+    model = open_model(spark, data_dir)
+    growth = categories.dynamic_cohort_category_growth(model.fact_transactions, model.dim_product, model.settings)
+    return as_report(categories.dynamic_cohort_rankings(growth))
+
+
 def department_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten largest departments and their share of all sales."""
     model = open_model(spark, data_dir)
@@ -279,12 +292,20 @@ def spend_to_date_at_campaign_start(spark: SparkSession, data_dir: str) -> DataF
 
 def diff_in_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change in recipients' spend around a campaign's start, less the change among controls."""
-    return lift.diff_in_diff(*_lift_inputs(open_model(spark, data_dir)))
+    model = open_model(spark, data_dir)
+    return lift.diff_in_diff(*_marketing_tables(model), model.settings)
 
 
 def diff_in_diff_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """The difference in differences per campaign and per type, for windows of 14, 28 and 56 days."""
-    return lift.diff_in_diff_by_group(*_lift_inputs(open_model(spark, data_dir)))
+    model = open_model(spark, data_dir)
+    return lift.diff_in_diff_by_group(*_marketing_tables(model), model.settings)
+
+
+def campaign_run_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each campaign's lift in daily household spend over its own run and after its end."""
+    model = open_model(spark, data_dir)
+    return as_report(lift.campaign_run_lift(*_marketing_tables(model), model.settings))
 
 
 def diff_in_diff_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.bitsets import id_bit, id_block
 from tillhouse.functions.calendar import cycle_day, in_observed_year, period_index
-from tillhouse.functions.numeric import or_zero, ratio_if_positive, safe_divide, sum_or_zero
+from tillhouse.functions.numeric import or_zero, ratio_if_positive, safe_divide, sum_or_zero, sum_where
+from tillhouse.functions.trend import classify_trend
+from tillhouse.model.dimensions import spend_and_tenure
 from tillhouse.model.layout import CALENDAR_LEVELS
-from tillhouse.operators.aggregation import side_by_side, sums_with_distinct_count
+from tillhouse.operators.aggregation import sums_with_distinct_count
 from tillhouse.operators.hierarchy import hierarchy_rollup
 from tillhouse.settings import DEFAULTS, WEEK_DAYS, Settings
 
@@ -24,22 +27,26 @@ SALES_SUMS = {
 }
 
 
-def headline_kpis(sales: DataFrame, households: DataFrame) -> DataFrame:
-    """One row: net and gross sales, discounts, baskets, households and trend counts.
+def headline_kpis(sales: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """One row, from one pass: net and gross sales, discounts, baskets, households and trend counts.
 
     `gross_sales` skips lines with a null amount, while `gross_from_totals` adds up each amount on
     its own; a gap between the two shows how much the nulls hide.
     """
-    totals = side_by_side(
-        [
-            sales.agg(*[F.sum(column).alias(name) for name, column in SALES_SUMS.items()]),
-            sales.agg(F.count_distinct("basket_id").alias("total_baskets")),
-            households.agg(
-                F.count("*").alias("active_households"),
-                F.count_if(F.col("hh_trend") == "Growing").alias("hh_growing"),
-                F.count_if(F.col("hh_trend") == "Declining").alias("hh_declining"),
-            ),
-        ]
+    sales = sales.withColumns({"basket_block": id_block("basket_id"), "basket_bit": id_bit("basket_id")})
+    groups = sales.groupingSets([["household_key"], ["basket_block"]], "household_key", "basket_block").agg(
+        (F.grouping("household_key") == 0).alias("is_household"),
+        F.bit_or("basket_bit").alias("basket_mask"),
+        *[F.sum(column).alias(name) for name, column in SALES_SUMS.items()],
+        *spend_and_tenure(settings),
+    )
+    is_household, trend = F.col("is_household"), classify_trend("spend_y1", "spend_y2", settings)
+    totals = groups.agg(
+        *[sum_where(name, is_household).alias(name) for name in SALES_SUMS],
+        sum_or_zero(F.bit_count("basket_mask"), ~is_household).alias("total_baskets"),
+        F.count_if(is_household).alias("active_households"),
+        F.count_if(is_household & (trend == "Growing")).alias("hh_growing"),
+        F.count_if(is_household & (trend == "Declining")).alias("hh_declining"),
     )
     discounts = ("retail_discount", "coupon_discount", "match_discount")
     return totals.select(

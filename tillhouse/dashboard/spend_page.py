@@ -48,8 +48,8 @@ def households_by_trend(data: DashboardData) -> DataFrame:
 
 
 def household_y1_vs_y2(data: DashboardData) -> DataFrame:
-    """Each household's spend in both years."""
-    return data.under_slicers(data.model.household_spend.select("household_key", "spend_y1", "spend_y2", "hh_trend"))
+    """Each household's spend in both years, once. Only the trend slicer affects it, as a filter on `hh_trend`."""
+    return data.model.household_spend.select("household_key", "spend_y1", "spend_y2", "hh_trend")
 
 
 def weekly_sales(data: DashboardData) -> DataFrame:

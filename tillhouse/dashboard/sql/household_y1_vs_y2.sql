@@ -1,2 +1,2 @@
--- uses: sliced_households
-SELECT year_slicer, trend_slicer, household_key, spend_y1, spend_y2, hh_trend FROM sliced_households
+-- uses: household_spend
+SELECT household_key, spend_y1::DOUBLE AS spend_y1, spend_y2::DOUBLE AS spend_y2, hh_trend FROM household_spend

@@ -44,16 +44,17 @@ def asof_lookup(
     )
 
 
-def join_day_windows(rows: DataFrame, windows: DataFrame) -> DataFrame:
+def join_day_windows(rows: DataFrame, windows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Pair each row with every window whose `from_day` to `to_day`, both included, holds its `day`.
 
     A bare range condition would run as a nested loop. Listing each window under the few bins of
     days that it overlaps makes this an equi-join. Windows that end before they start match nothing.
+
+    Args:
+        keys: Columns that must match too. `rows` must then have few rows per key and day.
     """
     bins = F.sequence(period_index("from_day", RANGE_BIN_DAYS), period_index("to_day", RANGE_BIN_DAYS))
     binned = windows.where(F.col("from_day") <= F.col("to_day")).withColumn("_bin", F.explode(bins))
-    return (
-        lookup(rows.withColumn("_bin", period_index("day", RANGE_BIN_DAYS)), binned, ["_bin"])
-        .where(F.col("day").between(F.col("from_day"), F.col("to_day")))
-        .drop("_bin", "from_day", "to_day")
-    )
+    rows = rows.withColumn("_bin", period_index("day", RANGE_BIN_DAYS))
+    pairs = rows.join(binned, [*keys, "_bin"]) if keys else lookup(rows, binned, ["_bin"])
+    return pairs.where(F.col("day").between(F.col("from_day"), F.col("to_day"))).drop("_bin", "from_day", "to_day")

@@ -83,14 +83,14 @@ def _topics(model: Model) -> Topics:
     return {
         "load_targets": {"checks": lambda: targets_from_tables(core), "ranges": lambda: check_value_ranges(sales)},
         "headline": {
-            "totals": lambda: headline_kpis(sales, spend),
+            "totals": lambda: headline_kpis(sales, model.settings),
             "year_over_year": lambda: slice_measures(model, ["sales_y1", "sales_y2", "yoy_growth"]),
         },
         "cohorts": {"trends": lambda: households.trend_cohort_profile(spend)},
         "marketing": {
             "funnel": lambda: marketing.marketing_kpis(sales, campaigns, received, model.fact_coupon_redemption),
             "raw_comparison": lambda: marketing.exposure_comparison(model.dim_household),
-            "diff_in_diff": lambda: lift.diff_in_diff(sales, spend, campaigns, received, model.settings),
+            "diff_in_diff": lambda: lift.diff_in_diff(sales, campaigns, received, model.settings),
             "portfolio": lambda: marketing.campaign_type_summary(sales, campaigns, received),
         },
         "demographics": {

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.model.layout import CORE_TABLES
 from tillhouse.model.tables import open_model
-from tillhouse.quality import checks
+from tillhouse.quality import checks, consistency
 from tillhouse.quality.outliers import cap_outliers
 from tillhouse.quality.profile import profile_columns
 from tillhouse.sources.raw import RawFolder
@@ -40,6 +40,11 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.check_relationships({name: model.table(name) for name in CORE_TABLES})
 
 
+def check_source_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether weeks agree with days, a basket is one trip, and mailings and redemptions fit their campaigns."""
+    return consistency.check_source_consistency(RawFolder(spark, data_dir))
+
+
 def cap_quantity_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sales line with its quantity capped at the 99th percentile."""
     lines = open_model(spark, data_dir).fact_transactions
