@@ -11,7 +11,7 @@ from tests.odd_tables import odd_tables
 from tests.support import assert_same_rows, line, rows_of, sample_dir, session_config, sql_rows, write_raw_folder
 from tillhouse import open_model
 from tillhouse.codes import DEMOGRAPHICS
-from tillhouse.learning import household_scores, queries
+from tillhouse.learning import household_scores, logistic, queries
 from tillhouse.learning.logistic import feature_vector, fit_logistic
 from tillhouse.learning.segments import category_segments
 from tillhouse.operators.frames import literal_rows
@@ -200,3 +200,19 @@ def test_rare_mixes_get_segments_of_their_own(spark, tmp_path, distinct_mixes):
     found = queries.household_category_segments(spark, folder).collect()
     assert {row.segment for row in found} == set(range(1, distinct_mixes + 1))
     assert max(row.squared_distance for row in found) == pytest.approx(0)
+
+
+def test_roc_area_is_exact_on_many_scores(spark):
+    rng = np.random.default_rng(0)
+    labels = rng.random(50_000) < 0.3
+    scores = rng.normal(size=50_000) + labels
+    outranked = np.searchsorted(np.sort(scores[~labels]), scores[labels])
+    held_out = literal_rows(spark, zip(labels.tolist(), scores.tolist()), "label boolean, score double")
+    assert household_scores._quality_of(held_out).roc_area == pytest.approx(outranked.mean() / sum(~labels), abs=1e-10)
+
+
+def test_an_unsettled_fit_is_reported(spark, monkeypatch):
+    monkeypatch.setattr(logistic, "_MAX_PASSES", 1)
+    examples = spark.range(20).select(feature_vector([F.col("id")]).alias("features"), (F.col("id") > 9).alias("label"))
+    with pytest.warns(RuntimeWarning, match="not settled"):
+        fit_logistic(examples, 1)

@@ -145,5 +145,6 @@ def _quality_of(held_out: DataFrame) -> HeldOutQuality:
     outcomes = held_out.select(F.col("label").cast("double"), "score")
     households, positive_share, mean_score = outcomes.agg(F.count("*"), F.avg("label"), F.avg("score")).first()
     has_both_labels = households > 0 and 0 < positive_share < 1
-    roc_area = BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(outcomes) if has_both_labels else None
+    unbinned = BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0)
+    roc_area = unbinned.evaluate(outcomes) if has_both_labels else None
     return HeldOutQuality(households, positive_share, mean_score, roc_area)

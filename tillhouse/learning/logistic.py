@@ -7,6 +7,7 @@ neither row order, partitioning nor a retried task can change a score.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 
 import numpy as np
@@ -30,7 +31,10 @@ _LOG_ODDS_LIMIT = 20.0
 
 
 def feature_vector(features: Sequence[Column]) -> Column:
-    """Pack an intercept and `features`, which should be logs, shares or flags; null counts as 0."""
+    """Pack an intercept and `features`, which should be logs, shares or flags; null counts as 0.
+
+    Values are rounded to 1/256 and clipped at -31 and 31, which a logarithm reaches only beyond 10**13.
+    """
 
     def fixed_point(value: Column) -> Column:
         bounded = F.least(F.greatest(F.coalesce(value, F.lit(0.0)), F.lit(-_FEATURE_LIMIT)), F.lit(_FEATURE_LIMIT))
@@ -40,7 +44,10 @@ def feature_vector(features: Sequence[Column]) -> Column:
 
 
 def fit_logistic(examples: DataFrame, feature_count: int, penalty: float = 1.0) -> np.ndarray:
-    """Coefficients for rows of `features`, made by `feature_vector`, and a boolean `label`."""
+    """Coefficients for rows of `features`, made by `feature_vector`, and a boolean `label`.
+
+    Warns if the coefficients are still moving after the last pass.
+    """
     penalties = np.array([_INTERCEPT_PENALTY] + [penalty] * feature_count)
     coefficients = np.zeros(len(penalties))
     for _ in range(_MAX_PASSES):
@@ -50,6 +57,8 @@ def fit_logistic(examples: DataFrame, feature_count: int, penalty: float = 1.0)
         coefficients = np.rint((coefficients + step) * _COEFFICIENT_SCALE) / _COEFFICIENT_SCALE
         if slope @ step < _CONVERGED_GAIN:
             break
+    else:
+        warnings.warn(f"the logistic fit had not settled after {_MAX_PASSES} passes", RuntimeWarning, stacklevel=2)
     return coefficients
 
 

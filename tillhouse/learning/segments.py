@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +21,7 @@ from tillhouse.sources.tables import write_table
 
 # k-means stops once no centre moves by more than a tenth of a percentage point.
 _SETTLED = 1e-3
+_MAX_ITERATIONS = 100
 
 # A squared distance below this is floating-point noise between equal mixes.
 _SAME_MIX = 1e-24
@@ -100,10 +102,13 @@ def _best_centres(mixes: DataFrame, segments: int, starts: int) -> list[np.ndarr
     points = mixes.select(array_to_vector("mix").alias("features"))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, maxIter=100, tol=_SETTLED).fit(points)
+        return KMeans(k=segments, seed=seed, maxIter=_MAX_ITERATIONS, tol=_SETTLED).fit(points)
 
     models = run_concurrently(mixes.sparkSession, fit, range(starts))
-    return min(models, key=lambda model: model.summary.trainingCost).clusterCenters()
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    if best.summary.numIter >= _MAX_ITERATIONS:
+        warnings.warn(f"the segments had not settled after {_MAX_ITERATIONS} iterations", RuntimeWarning, stacklevel=2)
+    return best.clusterCenters()
 
 
 def _assign(mixes: DataFrame, centres: list[np.ndarray]) -> tuple[DataFrame, list[_Segment]]:
