@@ -30,12 +30,12 @@ SHAPES = {
 CUES = {
     "article": "article post entry story articlebody prose",
     "content": "main content",
-    "header": "header masthead banner topbar",
+    "header": "header masthead topbar",
     "navigation": "nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar toc skip",
     "footer": "footer foot contentinfo copyright colophon legal",
     "sidebar": "aside sidebar side widget complementary related recommended popular trending teaser",
     "notice": "cookie cookies consent gdpr notice alert modal popup dialog overlay paywall disclaimer",
-    "advert": "ad ads advert adverts advertisement advertising adsbygoogle sponsor sponsored promo promotion",
+    "advert": "ad ads advert adverts advertisement advertising adsbygoogle sponsor sponsored promo promotion banner",
     "form": "form search newsletter subscribe signup login",
     "comments": "comment comments reply replies respond discussion",
     "sharing": "share sharing social tags byline meta",
@@ -74,6 +74,11 @@ class Forest:
         """The root of each page."""
         return np.flatnonzero(self.parents == np.arange(len(self.parents)))
 
+    def wrappers(self) -> np.ndarray:
+        """Whether a node is a nameless container around one other. It adds neither depth nor evidence."""
+        has_one_child = np.append(self.ends[1:], -1) == self.ends
+        return has_one_child & (self.shapes == _CONTAINER) & (self.cues == 0)
+
     def below(self, values: np.ndarray) -> np.ndarray:
         """For each node, the sum of `values` over it and its descendants."""
         sums = np.append(0, np.cumsum(values))
@@ -111,7 +116,7 @@ def node_features(forest: Forest) -> np.ndarray:
 
     # The core of a page is the container with the most plain prose in its own paragraphs.
     holder = np.where(forest.shapes[parents] == _CONTAINER, parents, parents[parents])
-    holder = np.where(forest.ends[holder] - holder == 2, parents[holder], holder)
+    holder = np.where(forest.wrappers()[holder], parents[holder], holder)
     held = np.bincount(holder, own_prose * ~set_aside, count)
     core = (held > 0) & (held == np.repeat(np.maximum.reduceat(held, roots), forest.ends[roots] - roots))
 
@@ -123,7 +128,7 @@ def node_features(forest: Forest) -> np.ndarray:
     titles_before = np.cumsum(title) - np.cumsum(title)[page]
 
     features = [forest.shapes == shape for shape in range(len(SHAPES))] + cues
-    features += [boilerplate, set_aside, forest.above(header), forest.above(np.ones(count)), titles_before]
+    features += [boilerplate, set_aside, forest.above(header), forest.above(~forest.wrappers()), titles_before]
     for mark in (article, content, core, title):
         features += [forest.above(mark), forest.below(mark), forest.below(mark)[parents], forest.below(mark)[page]]
     for measure in (chars, link_density, plain_prose / (plain_prose[page] + 1), forest.below(forest.controls)):

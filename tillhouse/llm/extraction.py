@@ -56,7 +56,7 @@ def fit_extractor(labelled: DataFrame, max_pages: int = 1000, max_page_bytes: in
 def main_texts(pages: pa.Array, model: BoostedTrees) -> pa.Array:
     """The main text of each page."""
     forest = parse_pages(pages.to_pylist())
-    kept = decode(forest, model.log_odds(node_features(forest)))
+    kept = decode(forest, model.log_odds(node_features(forest)) * ~forest.wrappers())
     blocks = [text if keep else "" for text, keep in zip(forest.texts, kept.tolist())]
     return pa.array(["\n".join(filter(None, blocks[root : forest.ends[root]])) for root in forest.roots()], pa.string())
 

@@ -33,7 +33,10 @@ class _Page:
         self.random = random
         self.naming = random.choice([0, 0.7, 1, 1, 1])
         self.semantic = random.choice([0, 0.5, 1])
-        self.paragraph_words = random.choice([2, 10, 30, 40, 80] if self.naming == 1 else [30, 40, 80])
+        self.clutter = random.choice([0, 0.5, 1, 1, 1, 1, 1, 1])
+        self.wrapping = random.choice([0, 0, 0, 0, 0.5, 1])
+        is_unambiguous = self.naming == 1 or self.clutter == 0
+        self.paragraph_words = random.choice([2, 10, 30, 40, 80] if is_unambiguous else [30, 40, 80])
         self.main_blocks: list[str] = []
 
     def compose(self) -> tuple[str, str]:
@@ -51,16 +54,17 @@ class _Page:
         return f"<html><body>{body}</body></html>", "\n".join(self.main_blocks)
 
     def article(self) -> str:
-        title = self.main("h1", min(7, self.paragraph_words)) if self.chance(0.85) else ""
+        title = self.main("h1", min(7, self.paragraph_words)) if self.chance(0.5 + 0.35 * self.clutter) else ""
         if title and self.chance(0.2):
             title = self.region("header", title + self.some(0.5, "sharing"))
         tag = "div" if self.chance(0.1) else "p"
-        body = self.main(tag, self.paragraph_words)
-        body += "".join(self.article_part(tag) for _ in range(self.random.choice([0, 1, 2, 4, 8, 16])))
+        parts = [self.main(tag, self.paragraph_words)]
+        parts += [self.article_part(tag) for _ in range(self.random.choice([0, 0, 1, 2, 4, 8, 16]))]
+        body = "".join(f"<div>{part}</div>" if self.chance(self.wrapping) else part for part in parts)
         if self.chance(0.3):
             body = self.region(self.random.choice(["article", "content"]), body)
         whole = title + body + self.some(0.15 * self.naming, "sharing", "footer", "comments", named=True)
-        return self.region("article", whole) if self.chance(0.92) else whole
+        return self.region("article", whole) if self.chance(0.4 + 0.5 * self.clutter) else whole
 
     def article_part(self, paragraph_tag: str) -> str:
         if self.chance(0.7):
@@ -86,7 +90,8 @@ class _Page:
         return f"<{tag}>{before} <a href=x>{link}</a></{tag}>"
 
     def some(self, chance: float, *kinds: str, named: bool = False) -> str:
-        return "".join(self.region(kind, self.boilerplate(kind), named) for kind in kinds if self.chance(chance))
+        present = [kind for kind in kinds if self.chance(chance * self.clutter)]
+        return "".join(self.region(kind, self.boilerplate(kind), named) for kind in present)
 
     def boilerplate(self, kind: str) -> str:
         if kind == "comments":
