@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import packed, text_or_empty
+from tillhouse.llm.tokens import word_count
 from tillhouse.operators.frames import collect_bounded, literal_rows
 from tillhouse.sources.scratch import materialize, temporary_folder
 
@@ -59,9 +60,9 @@ def mix_sources(docs: DataFrame, recipe: Recipe = Recipe(), tokens: Column | Non
     source and text are drawn together.
 
     Args:
-        tokens: Each document's number of tokens, null or negative for none; by default its words.
+        tokens: Each document's size, such as a `token_count`; by default its words. Null or less is 0.
     """
-    tokens = F.regexp_count(text_or_empty(), F.lit(r"\S+")) if tokens is None else tokens
+    tokens = word_count() if tokens is None else tokens
     source = F.col("source").cast("string").alias("source")
     draw = F.xxhash64(F.lit(recipe.seed), "doc_id", text_or_empty()).alias("draw")
     with temporary_folder(docs.sparkSession, "mixing") as folder:
