@@ -27,6 +27,11 @@ THRESHOLD = 0.3
 FEATURE_BITS = 20
 LONGEST_WORD_GRAM, LONGEST_SHAPE_GRAM = 2, 6
 
+# Rarer n-grams would only let the model recognise its training texts. A tiny sample lowers this bar.
+MIN_TEXTS_PER_GRAM = 8
+
+# Punctuation that has a shape of its own; all other symbols share one.
+_PROSE_SIGNS = b".,;:!?\"'()"
 _MAX_PASSES, _TOLERANCE = 200, 0.1
 _CALIBRATION_EVERY = 4
 
@@ -99,7 +104,8 @@ def ngram_indicators(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _shapes(words: Words) -> np.ndarray:
     """A hash of the kinds of a word's first and last character, or one mark if it repeats the word before."""
-    kinds = np.arange(256, dtype=np.uint64)
+    kinds = np.full(256, ord("#"), np.uint64)
+    kinds[list(_PROSE_SIGNS)] = list(_PROSE_SIGNS)
     for first, last in ("az", "AZ", "09"):
         kinds[ord(first) : ord(last) + 1] = ord(first)
     kinds[0x80:] = ord("a")
@@ -110,11 +116,11 @@ def _shapes(words: Words) -> np.ndarray:
 
 
 def log_count_ratios(examples: list[np.ndarray], good: np.ndarray) -> np.ndarray:
-    """The smoothed log ratio of each n-gram's share of the good and of the bad counts; 0 if it is unseen."""
+    """The smoothed log ratio of each n-gram's share of the good and of the bad counts; 0 if it is rare."""
     counts = np.zeros((2, 2**FEATURE_BITS), np.float32)
     for grams, label in zip(examples, good):
         counts[int(label), grams] += 1
-    seen = counts.any(axis=0)
+    seen = counts.sum(axis=0) >= np.clip(min(good.sum(), (~good).sum()) / 4, 1, MIN_TEXTS_PER_GRAM)
     shares = (counts[:, seen] + 1) / (counts[:, seen] + 1).sum(axis=1, keepdims=True)
     ratios = np.zeros(2**FEATURE_BITS, np.float32)
     ratios[seen] = np.log(shares[1] / shares[0])

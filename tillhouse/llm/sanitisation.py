@@ -100,7 +100,7 @@ def _disclosures(texts: DataFrame, policy: DisclosurePolicy, folder: str) -> Dat
         return rows.withColumn("words", _words(F.col("text"))).withColumn("term", F.explode(F.concat("words", stems)))
 
     # Entities that occur in the very same texts have the same statistics, so one stands for all of them.
-    mentions = bearing.withColumn("text_key", text_key()).select("text", "text_key", F.explode("entities").alias("entity"))
+    mentions = bearing.select("text", text_key(), F.explode("entities").alias("entity"))
     entities = (
         mentions.groupBy("entity")
         .agg(F.count("*").alias("with_entity"), F.bit_xor("text_key").alias("texts"))
@@ -114,7 +114,7 @@ def _disclosures(texts: DataFrame, policy: DisclosurePolicy, folder: str) -> Dat
         .agg(F.count("*").alias("with_both"))
         .where(F.col("with_both") >= policy.min_support)
     )
-    pairs = materialize(pairs.drop("entity"), folder)
+    pairs = materialize(pairs.drop("entity").distinct(), folder)
     evidence = texts.where(F.size("entities") == 0).select("text").union(bearing.select("text"))
     terms = _probably_among(with_terms(evidence).select("term"), pairs).groupBy("term").count()
 

@@ -140,7 +140,8 @@ def _train(
         for values, gradient, (mean, square) in zip(parameters, gradients, moments):
             mean += 0.1 * (gradient - mean)
             square += 0.05 * (np.sum(gradient**2) / max(gradient.size, 1) - square)
-            values -= _RATE * (1 - step / _STEPS) * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.95**step)) + 1e-12)
+            direction = (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.95**step)) + 1e-12)
+            values -= _RATE * (1 - step / _STEPS) * direction
     return ToxicityModel(vocabulary, model.vectors * units[:, None], model.output, model.bias)
 
 
