@@ -77,9 +77,10 @@ def test_department_discounts_and_growth(report):
 
 
 def test_lift_over_a_campaigns_own_run(report):
+    fall = 100 / (2 * 28)
     assert_same_rows(
         report("campaign_run_lift", "phase", "days", "exposed_daily", "control_daily", "daily_lift"),
-        [("before", 28, 0.0, 100 / 56, None), ("during", 20, 4.0, 0.0, 4 + 100 / 56), ("after", 28, 0.0, 0.0, 100 / 56)],
+        [("before", 28, 0.0, fall, None), ("during", 20, 4.0, 0.0, 4 + fall), ("after", 28, 0.0, 0.0, fall)],
     )
 
 

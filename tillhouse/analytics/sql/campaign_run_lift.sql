@@ -15,8 +15,9 @@ phases AS (
     LEFT JOIN transaction_data AS t ON day BETWEEN first_day AND last_day
     LEFT JOIN mailings AS m ON m.campaign = s.campaign AND m.household_key = t.household_key
     GROUP BY 1, 2, 3, 4),
-arms AS (SELECT *, (SELECT count(DISTINCT household_key) FROM transaction_data) - exposed_households AS control_households
-         FROM phases),
+arms AS (
+    SELECT *, (SELECT count(DISTINCT household_key) FROM transaction_data) - exposed_households AS control_households
+    FROM phases),
 daily AS (
     SELECT campaign, phase, campaign_type, days, exposed_households, control_households, exposed_sales, control_sales,
            exposed_sales / nullif(exposed_households * days, 0) AS exposed_daily,

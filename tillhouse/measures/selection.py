@@ -58,7 +58,8 @@ class Selection:
         wanted, found = {*by, *filters}, {}
         for dimension in DIMENSION_KEYS:
             if wanted - set(found):
-                found |= dict.fromkeys(wanted.intersection(_renamed(model.table(dimension), dimension).columns), dimension)
+                columns = _renamed(model.table(dimension), dimension).columns
+                found |= dict.fromkeys(wanted.intersection(columns), dimension)
         if unknown := wanted - set(found):
             raise ValueError(f"no dimension has the columns {sorted(unknown)}")
         return cls(model, tuple(by), dict(filters), found)

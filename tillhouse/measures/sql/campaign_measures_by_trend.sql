@@ -1,6 +1,7 @@
 -- uses: household_spend, fact_campaign_received
 WITH lines AS (
-    SELECT *, unnest((SELECT list({'campaign': campaign, 'start_day': start_day}) FROM campaign_desc), recursive := true)
+    SELECT *,
+           unnest((SELECT list({'campaign': campaign, 'start_day': start_day}) FROM campaign_desc), recursive := true)
     FROM transaction_data JOIN household_spend USING (household_key)),
 mailings AS (
     SELECT DISTINCT household_key, listed.campaign, true AS sent
