@@ -23,6 +23,7 @@ _SALT = "_salt"
 
 # Hot keys decide only how rows are spread, never which rows match, so an outdated entry does no harm.
 _known_hot_keys: WeakKeyDictionary[SparkSession, dict[tuple[int, int], list[int]]] = WeakKeyDictionary()
+_MAX_KNOWN_TABLES = 1000
 
 
 def lookup(
@@ -61,9 +62,11 @@ def lookup(
 def _hot_values(key_hashes: DataFrame) -> list[int]:
     known = _known_hot_keys.setdefault(key_hashes.sparkSession, {})
     table = key_hashes.semanticHash(), estimated_bytes(key_hashes)
-    if table not in known:
-        known[table] = key_hashes.freqItems(["key"], HOT_KEY_SHARE).first()[0]
-    return known[table]
+    if (hot := known.get(table)) is None:
+        if len(known) >= _MAX_KNOWN_TABLES:
+            known.clear()
+        hot = known[table] = key_hashes.freqItems(["key"], HOT_KEY_SHARE).first()[0]
+    return hot
 
 
 def _row_hash(facts: DataFrame, keys: Sequence[str]) -> Column:
