@@ -78,10 +78,10 @@ def find_leaks(
     leaks = []
     with temporary_folder(spark, "benchmark-index") as folder:
         items = materialize(_item_words(items).where(F.size("words") >= max(rule.shortest_item, 1)), folder)
-        words, pieces = items.agg(F.sum(F.size("words")), F.sum(_piece_count())).first()
+        words, pieces = _pieces(items).agg(F.sum(F.size("words")), F.count("*")).first()
         if not words:
             return literal_rows(spark, [], _LEAK_SCHEMA)
-        postings = _bm25_postings(items, pieces, words / pieces)
+        postings = _bm25_postings(_pieces(items), pieces, words / pieces)
         passes = -(-words // index_words)
         for number in range(passes):
             own = F.pmod("item", passes) == number
@@ -130,16 +130,20 @@ def _term_lists(texts: pa.Array) -> pa.Array:
     return as_lists(words.owners, words.hashes.view(np.int64), len(texts))
 
 
-def _piece_count() -> Column:
-    return F.ceil(F.size("words") / PIECE_WORDS)
+def _pieces(items: DataFrame) -> DataFrame:
+    """Cover each item with the fewest pieces of full length, evenly overlapping. `piece` is the first word's place."""
+    gaps = F.ceil(F.size("words") / PIECE_WORDS) - 1
+    step = F.coalesce(F.try_divide(F.size("words") - PIECE_WORDS, gaps), F.lit(0))
+    starts = F.transform(F.sequence(F.lit(0), gaps), lambda number: F.round(number * step).cast("int"))
+    placed = items.select("item", "words", F.explode(starts).alias("piece"))
+    return placed.withColumn("words", F.slice("words", F.col("piece") + 1, PIECE_WORDS))
 
 
-def _bm25_postings(items: DataFrame, pieces: int, mean_length: float) -> DataFrame:
+def _bm25_postings(pieces: DataFrame, count: int, mean_length: float) -> DataFrame:
     """`item`, `piece`, `term` and `weight`: the term's share of the piece's BM25 score for itself."""
-    placed = items.select("item", (_piece_count() / F.size("words")).alias("rate"), F.posexplode("words"))
-    counts = placed.groupBy("item", F.floor(F.col("pos") * F.col("rate")).alias("piece"), F.col("col").alias("term"))
-    counts = counts.agg(F.count("*").alias("repeats"))
-    rarity = counts.groupBy("term").agg(F.log1p((pieces - F.count("*") + 0.5) / (F.count("*") + 0.5)).alias("idf"))
+    terms = pieces.select("item", "piece", F.explode("words").alias("term"))
+    counts = terms.groupBy("item", "piece", "term").agg(F.count("*").alias("repeats"))
+    rarity = counts.groupBy("term").agg(F.log1p((count - F.count("*") + 0.5) / (F.count("*") + 0.5)).alias("idf"))
 
     in_piece = Window.partitionBy("item", "piece").orderBy("term")
     in_piece = in_piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -159,8 +163,10 @@ class _LeakFinder:
         item_rows = np.searchsorted(self.items["item"].to_numpy(), postings["item"].to_numpy())
         pieces, entries = np.unique(item_rows << 32 | postings["piece"].to_numpy(), return_inverse=True)
         vocabulary, terms = np.unique(postings["term"].to_numpy(), return_inverse=True)
-        self.item_of_entry, self.vocabulary = pieces >> 32, pd.Index(vocabulary)
-        self.index = InvertedIndex(terms, entries, postings["weight"].to_numpy())
+        weights = postings["weight"].to_numpy()
+        heaviest_first = np.argsort(-pd.Series(weights).groupby(entries).max().to_numpy(), kind="stable")
+        self.item_of_entry, self.vocabulary = pieces[heaviest_first] >> 32, pd.Index(vocabulary)
+        self.index = InvertedIndex(terms, np.argsort(heaviest_first)[entries], weights)
 
     def leaks(self, batch: pa.RecordBatch) -> dict:
         words = split_terms(batch["text"])

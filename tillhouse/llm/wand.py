@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 
 from tillhouse.llm.words import ranges
 
@@ -13,10 +14,11 @@ _SLACK = 1e-9
 
 
 class InvertedIndex:
-    """Posting lists with the highest weight of each list, and of each block of postings.
+    """Posting lists with the highest weight of the rest of each list, and of each block of postings.
 
     Terms and entries are numbered from 0. The lists lie one after another, each sorted by entry and
-    closed by a weightless posting of the entry `self.end`, which no cursor passes.
+    closed by a weightless posting of the entry `self.end`, which no cursor passes. Bounds tighten
+    fastest if the entries with the highest weights come first.
     """
 
     def __init__(self, terms: np.ndarray, entries: np.ndarray, weights: np.ndarray) -> None:
@@ -29,10 +31,11 @@ class InvertedIndex:
         self.list_keys = terms * (self.end + 1)
         self.keys = self.list_keys + self.entries
         self.list_starts = np.searchsorted(terms, np.arange(term_count))
-        self.list_maxima = np.maximum.reduceat(self.weights, self.list_starts)[terms] * (self.entries < self.end)
+        self.list_maxima = pd.Series(self.weights[::-1]).groupby(terms[::-1]).cummax().to_numpy()[::-1].copy()
 
         block_starts = np.flatnonzero((np.arange(len(terms)) - self.list_starts[terms]) % BLOCK_POSTINGS == 0)
         block_lasts = np.append(block_starts[1:], len(terms)) - 1
+        self.blocks = np.repeat(np.arange(len(block_starts)), block_lasts - block_starts + 1)
         self.block_maxima = np.maximum.reduceat(self.weights, block_starts)
         self.block_keys, self.block_entries = self.keys[block_lasts], self.entries[block_lasts]
 
@@ -73,14 +76,23 @@ class InvertedIndex:
         leading = (current <= pivots[:, None]).sum(axis=1)
         rows, firsts = np.repeat(np.arange(count), leading), np.cumsum(leading) - leading
         places = ranges(np.arange(count) * cursors.shape[1], leading)
-        lists = self.list_keys[cursors.ravel()[places]]
+        postings = cursors.ravel()[places]
+        lists = self.list_keys[postings]
 
-        blocks = np.searchsorted(self.block_keys, lists + pivots[rows])
+        blocks = _seek(self.block_keys, self.blocks[postings], lists + pivots[rows])
         promising = np.add.reduceat(self.block_maxima[blocks], firsts) >= threshold - _SLACK
         block_ends = np.minimum.reduceat(self.block_entries[blocks], firsts) + 1
         targets = np.where(promising, pivots, np.minimum(block_ends, current[np.arange(count), leading]))
 
-        moved = np.searchsorted(self.keys, lists + targets[rows])
+        moved = _seek(self.keys, postings, lists + targets[rows])
         on_pivot = self.entries[moved] == pivots[rows]
         cursors.ravel()[places] = moved + on_pivot
         return np.add.reduceat(self.weights[moved] * on_pivot, firsts)
+
+
+def _seek(keys: np.ndarray, places: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """The first place from each of `places` on whose key reaches its target. Most moves are one step at most."""
+    places = places + (keys[places] < targets)
+    behind = np.flatnonzero(keys[places] < targets)
+    places[behind] = np.searchsorted(keys, targets[behind])
+    return places

@@ -65,8 +65,22 @@ def _split(texts: list[bytes], translation: bytes | None) -> Words:
     edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
     starts, ends = edges[::2], edges[1::2]
     offsets = np.searchsorted(starts, text_starts)
-    hashes = span_hashes(np.frombuffer(data, np.uint8), starts, ends)
-    return Words(data, text_starts, offsets, starts, ends, owners_of(offsets), hashes)
+    return Words(data, text_starts, offsets, starts, ends, owners_of(offsets), _word_hashes(data, starts, ends))
+
+
+def _word_hashes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash words eight bytes at a time; most need no more."""
+    windows = np.ndarray(len(data), "<u8", data + bytes(8), strides=1)
+
+    def mixed(places: np.ndarray, limits: np.ndarray) -> np.ndarray:
+        left = (limits - places).view(np.uint64)
+        return scramble((windows[places] << 64 - 8 * np.minimum(left, 8)) + left * np.uint64(_BASE))
+
+    hashes, long = mixed(starts, ends), np.flatnonzero(ends - starts > 8)
+    counts = (ends[long] - starts[long] - 1) // 8
+    owners = np.repeat(long, counts)
+    np.add.at(hashes, owners, mixed(starts[owners] + 8 * ranges(np.ones_like(counts), counts), ends[owners]))
+    return hashes
 
 
 def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
