@@ -25,6 +25,7 @@ from tillhouse.sources.scratch import materialize, temporary_folder
 
 # A prime, so that every multiplier permutes the blocks of a source.
 BLOCKS = 65_521
+_BLOCKS_PER_RUN = 256
 
 # Without a target entropy, this much of the way from the corpus's own entropy to that of equal weights.
 DEFAULT_EVENING = 0.75
@@ -129,12 +130,18 @@ def _source_budgets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
 
 
 def _with_cuts(plan: DataFrame, sizes: DataFrame, seed: int) -> DataFrame:
-    """Add `cut`, the last document of each source's unfinished epoch: first find its block, then look inside."""
-    placed = _join_plan(sizes, plan.where("rest > 0")).select(
-        "source", "rest", _block_place(F.col("full_epochs"), seed).alias("place"), "draw", "tokens"
+    """Add `cut`, the last document of each source's unfinished epoch.
+
+    The search narrows from a run of blocks to a block to a document, so no task sums much of a source.
+    """
+    place = _block_place(F.col("full_epochs"), seed)
+    inside = _join_plan(sizes, plan.where("rest > 0")).select(
+        "source", "rest", F.floor(place / _BLOCKS_PER_RUN).alias("run"), place.alias("place"), "draw", "tokens"
     )
-    last_block = _where_rest_ends(placed, "place").selectExpr("source AS planned", "place AS last_place", "rest")
-    inside = _join_plan(placed.drop("rest"), last_block).where("place = last_place")
+    for level in ("run", "place"):
+        last = _where_rest_ends(inside, level).select("source", level, "rest").collect()
+        last = literal_rows(plan.sparkSession, last, "planned string, last long, rest long")
+        inside = _join_plan(inside.drop("rest"), last).where(F.col(level) == F.col("last")).drop("last")
     last_draw = F.when(2 * F.col("rest") >= F.col("tokens"), F.col("draw")).otherwise(F.try_subtract("draw", F.lit(1)))
     cuts = _where_rest_ends(inside, "place", "draw").select("source", F.struct("place", last_draw.alias("draw")))
     cut_of = {source: cut.asDict() for source, cut in cuts.collect()}
