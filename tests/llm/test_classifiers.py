@@ -68,6 +68,12 @@ def test_the_end_of_a_long_text_counts(insult_model):
     assert insult_model.probabilities(pa.array([clean, clean + " mumpsimus" * 4000])).round().tolist() == [0, 1]
 
 
+def test_bytes_that_are_not_text_separate_words(spark, insult_model):
+    # Deliberately corrupted.
+    text = F.lit(b"mumpsimus\xffmumpsimus\xc3").cast("string")
+    assert drop_toxic_documents(spark.range(1).withColumn("text", text), insult_model).isEmpty()
+
+
 def test_log_count_ratios_by_hand():
     ratios = log_count_ratios([np.array([0, 1]), np.array([0]), np.array([1, 2])], np.array([True, True, False]))
     good, bad = np.array([3, 2, 1]) / 6, np.array([1, 2, 2]) / 5

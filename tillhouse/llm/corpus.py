@@ -21,8 +21,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def text_or_empty(name: str = "text") -> Column:
-    """A text column in which null counts as empty."""
-    return F.coalesce(F.col(name).cast("string"), F.lit(""))
+    """A text column in which null counts as empty, and a byte that isn't UTF-8 as the replacement character."""
+    return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit(""))
 
 
 def texts_of(docs: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import broadcast_if_small, map_texts, packed, text_function, texts_of
+from tillhouse.llm.corpus import broadcast_if_small, map_texts, packed, text_function, text_or_empty, texts_of
 from tillhouse.llm.links import least_ids
 from tillhouse.llm.minhash import Banding, colliding_paragraphs, verified_links
 from tillhouse.llm.words import Words, owners_of, scramble, shingles, span_hashes, split_words
@@ -68,7 +68,7 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
     return (
         packed(docs, "doc_id")
         .join(repeats, "doc_id", "left")
-        .withColumn("cut", cut(F.when(F.col("keys").isNotNull(), F.col("row.text")), F.col("keys")))
+        .withColumn("cut", cut(F.when(F.col("keys").isNotNull(), text_or_empty("row.text")), F.col("keys")))
         .select(
             *[(new_text if name == "text" else F.col("row")[name]).alias(name) for name in others],
             "cut.removed_words",
