@@ -66,6 +66,11 @@ def test_markup_is_read_as_a_browser_would():
     assert blocks(page) == ["a&b 😀c d", "e f", "gh", "i", "j", "k <p>"]
 
 
+@pytest.mark.parametrize("broken", ["<a ", "<!--", "</", "<!x", "<?"])
+def test_markup_that_never_ends_is_dropped_quickly(broken):
+    assert blocks(f"<p>a&#{'9' * 5000};</p>{broken * 50_000}") == ["a\ufffd"]
+
+
 def test_decoding_finds_the_best_choice_without_contradictions():
     forest = parse_pages(["<div><p>a</p><ul><li>b<li>c</ul></div>d"])
     choices = np.array(list(product([False, True], repeat=len(forest.texts))))

@@ -54,6 +54,11 @@ _ENDS = {"li": ("li",), "dt": _DEFINITIONS, "dd": _DEFINITIONS, "td": _CELLS, "t
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# Python's parser fails on unknown marked sections and endless character numbers, and takes quadratic time
+# over tags and comments that never end. An empty comment after the page ends those.
+_ENDLESS_NUMBER = re.compile("&#[0-9]{100,};?")
+_PAGE_END = "<!---->"
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -154,7 +159,8 @@ class _ForestBuilder(HTMLParser):
         # For each open element: its tag, the nearest block's tag and node, and whether it is a link or unseen.
         self.open = [("", "", self._add_node(len(self.nodes), _CONTAINER), False, False)]
         self.open_tags = Counter()
-        self.feed(html.removeprefix("\ufeff").replace("<![", "<!"))
+        html = _ENDLESS_NUMBER.sub("\ufffd", html.removeprefix("\ufeff"))
+        self.feed(html.replace("<![", "<!") + _PAGE_END)
         self.close()
         self._end_run()
         for _, _, node, _, _ in self.open:
@@ -199,7 +205,7 @@ class _ForestBuilder(HTMLParser):
     def handle_data(self, data: str) -> None:
         *_, in_link, unseen = self.open[-1]
         if not unseen:
-            self.run.append(data)
+            self.run.append(data.removesuffix(_PAGE_END))
             self.run_links += len(data.strip()) * in_link
             self.after_break = self.after_break and data.isspace()
 

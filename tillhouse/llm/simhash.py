@@ -21,7 +21,6 @@ from tillhouse.llm.corpus import text_function, text_key, texts_of, without_rows
 from tillhouse.llm.hamming_trie import SUBTREE_SIZE, hamming_links
 from tillhouse.llm.links import least_ids
 from tillhouse.llm.words import utf8
-from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.scratch import materialize, new_folder, temporary_folder
 
