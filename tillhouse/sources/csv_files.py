@@ -47,10 +47,10 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     missing column fails at once. A line with too few or too many fields, or a value that doesn't fit
     its type, fails the job that reads it.
 
-    Quoted text may hold line ends. A file with such text can't be split between tasks, so a quick pass
-    over the unparsed lines finds those files, and all others stay splittable.
+    If `schema` has text, quoted text may hold line ends. A file with such text can't be split between
+    tasks, so a quick pass over the unparsed lines finds those files, and all others stay splittable.
     """
-    layouts = _files_by_layout(spark, path)
+    layouts = _files_by_layout(spark.read.text(path), any(field.dataType == StringType() for field in schema))
     if not layouts:
         raise HeaderError(f"{path} has no file with a header")
     scans = []
@@ -72,15 +72,17 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**_DIALECT).csv(path)
 
 
-def _files_by_layout(spark: SparkSession, path: str) -> dict[tuple[tuple[str, ...], bool], list[str]]:
-    """The files by their header, and by whether a line of theirs ends inside quotes."""
-    lines = spark.read.text(path)
+def _names_of_multiline_files(lines: DataFrame) -> set[str]:
     ends_in_quotes = F.col("value").contains('"') & (F.regexp_count("value", F.lit('"')) % 2 == 1)
-    open_lines = lines.where(ends_in_quotes).select("_metadata.file_name")
-    multiline_names = {unquote(name) for (name,) in open_lines.distinct().collect()}
+    return {unquote(name) for (name,) in lines.where(ends_in_quotes).select("_metadata.file_name").distinct().collect()}
+
+
+def _files_by_layout(lines: DataFrame, has_text: bool) -> dict[tuple[tuple[str, ...], bool], list[str]]:
+    """The files by their header, and by whether a line of theirs ends inside quotes."""
+    multiline_names = _names_of_multiline_files(lines) if has_text else set()
     uris = lines.inputFiles()
     if len(uris) <= MAX_FILES_OPENED_DIRECTLY:
-        headers = [(uri, line) for uri in uris if (line := first_line(spark, unquote(uri))) is not None]
+        headers = [(uri, line) for uri in uris if (line := first_line(lines.sparkSession, unquote(uri))) is not None]
     else:
         headers = (
             lines.where(F.col("_metadata.file_block_start") == 0)
