@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import text_function
+from tillhouse.llm.corpus import map_texts, text_function
 from tillhouse.llm.links import LINK_SCHEMA, spanning_links, unite
 from tillhouse.llm.words import as_lists, count_pairs, ranges, scramble, shingles, split_words
 from tillhouse.operators.joins import lookup
@@ -108,14 +108,14 @@ def verified_links(collisions: DataFrame, texts: DataFrame, banding: Banding, fo
 def _against_pivots(crowds: DataFrame, texts: DataFrame, banding: Banding, folder: str) -> DataFrame:
     """The members that could be similar to any other, and whether they are `linked` to the smallest."""
     to_sets = text_function(partial(_shingle_lists, length=banding.shingle_words), "array<long>")
-    sets = texts.join(crowds, "node", "left_semi").select("node", to_sets(F.col("text")).alias("shingles"))
-    sets = materialize(sets.withColumn("size", F.size("shingles")), folder)
+    texts = materialize(texts.join(crowds, "node", "left_semi"), folder)
+    sets = texts.select("node", to_sets(F.col("text")).alias("shingles")).withColumn("size", F.size("shingles"))
     members = crowds.join(sets, "node")
     pivots = members.groupBy("bucket").agg(F.min(F.struct("size", "node", "shingles")).alias("smallest"))
     unshared = (
-        sets.select("node", F.explode("shingles").alias("shingle"))
+        map_texts(texts, partial(_holders, length=banding.shingle_words), "shingle long, node long, holders long")
         .groupBy("shingle")
-        .agg(F.min("node").alias("node"), F.count("*").alias("holders"))
+        .agg(F.min("node").alias("node"), F.sum("holders").alias("holders"))
         .where("holders = 1")
         .groupBy("node")
         .agg(F.count("*").alias("unshared"))
@@ -162,6 +162,13 @@ def _shingle_lists(texts: pa.Array, length: int) -> pa.Array:
     return as_lists(owners, hashes[numbers].view(np.int64), len(texts))
 
 
+def _holders(batch: pa.RecordBatch, length: int) -> dict:
+    """Each shingle of a batch once, with the number of nodes that have it and one of them."""
+    owners, numbers, hashes = _shingle_sets(batch["text"], length)
+    _, firsts, holders = np.unique(numbers, return_index=True, return_counts=True)
+    return {"shingle": hashes.view(np.int64), "node": batch["node"].take(owners[firsts]), "holders": holders}
+
+
 def _link_tiles(batches: Iterator[pa.RecordBatch], banding: Banding) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         links = [_link_tile(members.values, banding) for members in batch["members"]]
