@@ -89,6 +89,11 @@ def test_overlapping_identifiers_leave_nothing_behind_and_long_runs_are_no_troub
     assert cleaned == ["é [EMAIL] é", texts[1], texts[2], "[EMAIL]"]
 
 
+def test_a_text_of_very_many_identifiers_is_cleaned_to_its_end(spark):
+    text = "".join(f"user{number}@example.org é " for number in range(50_000))
+    assert sanitise(corpus(spark, [text])).select("text").first().text == "[EMAIL] é " * 50_000
+
+
 def test_odd_rows(odd_docs, no_docs):
     assert rows_of(sanitise(odd_docs), "doc_id", "text") == rows_of(odd_docs.select("doc_id", "text").fillna(""))
     assert sanitise(no_docs).isEmpty()

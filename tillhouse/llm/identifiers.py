@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from operator import add
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SPANS = "array<struct<start: int, end: int, value: string>>"
+from tillhouse.llm.arrays import running, with_value
 
 
 @dataclass(frozen=True)
@@ -37,18 +38,16 @@ class Identifier:
 
 def find_spans(text: Column, pattern: str, keep: Callable[[Column], Column]) -> Column:
     """`start`, `end` and `value` of the matches that `keep` accepts; code points from 0, end exclusive."""
-    gaps, hits = F.split(text, pattern), F.regexp_extract_all(text, F.lit(pattern), 0)
-    pieces = F.arrays_zip(gaps.alias("gap"), hits.alias("hit"))
-
-    def step(state: Column, piece: Column) -> Column:
-        start = state["at"] + F.length(piece["gap"])
-        end = start + F.length(piece["hit"])
-        span = F.struct(start.alias("start"), end.alias("end"), piece["hit"].alias("value"))
-        spans = F.when(piece["hit"].isNotNull() & keep(piece["hit"]), F.array_append(state["spans"], span))
-        return F.struct(end.alias("at"), spans.otherwise(state["spans"]).alias("spans"))
-
-    nothing = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
-    return F.aggregate(pieces, nothing, step)["spans"]
+
+    def placed(hits: Column) -> Column:
+        strides = F.zip_with(F.split(text, pattern), hits, lambda gap, hit: F.length(gap) + F.length(hit))
+        return F.zip_with(hits, running(F.slice(strides, 1, F.size(hits)), add), span)
+
+    def span(hit: Column, end: Column) -> Column:
+        return F.struct((end - F.length(hit)).alias("start"), end.alias("end"), hit.alias("value"))
+
+    spans = with_value(F.regexp_extract_all(text, F.lit(pattern), 0), placed)
+    return F.filter(spans, lambda found: keep(found["value"]))
 
 
 def _digits(value: Column) -> Column:

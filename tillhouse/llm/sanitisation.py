@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.llm.arrays import running, with_value
 from tillhouse.llm.corpus import join_findings, text_key, texts_of
 from tillhouse.llm.identifiers import IDENTIFIERS, find_spans
 from tillhouse.operators.frames import literal_rows
@@ -63,8 +64,7 @@ def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) ->
     )
     return (
         join_findings(texts, materialize(to_hide, new_folder(docs.sparkSession, "terms-to-hide")))
-        .withColumn("identifiers", _identifier_spans(F.col("text")))
-        .withColumn("spans", _all_spans(F.col("text"), F.col("identifiers"), F.col("to_hide")))
+        .withColumn("spans", _all_spans(F.col("text"), F.col("to_hide")))
         .select("doc_id", _replaced(F.col("text"), F.col("spans")).alias("text"), "spans")
     )
 
@@ -93,7 +93,9 @@ def _disclosures(texts: DataFrame, policy: DisclosurePolicy, folder: str) -> Dat
     """`term` and `disclosure` of the words and stems that disclose too much of some entity."""
     texts = texts.select("text", _entities(F.col("text"), policy).alias("entities"))
     bearing = materialize(texts.where(F.size("entities") > 0).groupBy("text", "entities").count(), folder)
-    total = texts.count() - (bearing.agg(F.sum(F.col("count") - 1)).first()[0] or 0)
+    surplus_copies = bearing.where("count > 1").select("text", 1 - F.col("count"))
+    evidence = texts.select("text", F.lit(1).alias("weight")).union(surplus_copies)
+    total = evidence.agg(F.sum("weight")).first()[0] or 0
 
     def with_terms(rows: DataFrame) -> DataFrame:
         stems = F.array_distinct(F.transform("words", lambda word: _stem(word, policy)))
@@ -115,11 +117,10 @@ def _disclosures(texts: DataFrame, policy: DisclosurePolicy, folder: str) -> Dat
         .where(F.col("with_both") >= policy.min_support)
     )
     pairs = materialize(pairs.drop("entity").distinct(), folder)
-    evidence = texts.where(F.size("entities") == 0).select("text").union(bearing.select("text"))
-    terms = _probably_among(with_terms(evidence).select("term"), pairs).groupBy("term").count()
+    terms = _probably_among(with_terms(evidence), pairs).groupBy("term").agg(F.sum("weight").alias("with_term"))
 
     information = F.log(total / F.col("with_entity"))
-    mutual_information = F.log(F.col("with_both") / F.col("count")) + information
+    mutual_information = F.log(F.col("with_both") / F.col("with_term")) + information
     return (
         lookup(pairs, materialize(terms, folder), ["term"])
         .groupBy("term")
@@ -172,34 +173,35 @@ def _identifier_spans(text: Column) -> Column:
     return F.concat(*map(of_kind, range(len(IDENTIFIERS))))
 
 
-def _all_spans(text: Column, identifiers: Column, to_hide: Column) -> Column:
+def _all_spans(text: Column, to_hide: Column) -> Column:
     """The identifiers, and the words to hide that aren't part of one, in order."""
 
-    def stands_free(word: Column) -> Column:
-        return ~F.exists(identifiers, lambda other: (other["start"] <= word["start"]) & (word["end"] <= other["end"]))
+    def without_covered_terms(spans: Column) -> Column:
+        def is_listed(span: Column, covered_before: Column) -> Column:
+            return F.when((span["kind"] != TERM_KIND) | (span["end"] > covered_before), span.dropFields("rank"))
 
-    words = F.filter(find_spans(text, _WORD, lambda word: to_hide[F.lower(word)].isNotNull()), stands_free)
+        return F.array_compact(F.zip_with(spans, _covered_before(spans), is_listed))
+
+    words = find_spans(text, _WORD, lambda word: to_hide[F.lower(word)].isNotNull())
     terms = F.transform(words, lambda word: _span(word, len(IDENTIFIERS), TERM_KIND, to_hide[F.lower(word["value"])]))
-    spans = F.sort_array(F.when(to_hide.isNull(), identifiers).otherwise(F.concat(identifiers, terms)))
-    return F.transform(spans, lambda span: span.dropFields("rank"))
+    terms = F.when(to_hide.isNotNull(), terms).otherwise(F.array())
+    return with_value(F.sort_array(F.concat(_identifier_spans(text), terms)), without_covered_terms)
+
+
+def _covered_before(spans: Column) -> Column:
+    """How far the spans before each one reach, and then how far all of them do."""
+    return running(F.array_prepend(spans["end"], 0), F.greatest)
 
 
 def _replaced(text: Column, spans: Column) -> Column:
     """`text` with its spans replaced. It is split into characters once, as `substring` would walk it anew."""
 
     def rewrite(characters: Column) -> Column:
-        def between(start: Column, end: Column) -> Column:
-            return F.array_join(F.slice(characters, start + 1, end - start), "")
-
-        def step(state: Column, span: Column) -> Column:
-            piece = F.concat(between(state["at"], span["start"]), span["replacement"])
-            pieces = F.array_append(state["pieces"], F.when(span["start"] >= state["at"], piece))
-            return F.struct(F.greatest(state["at"], span["end"]).alias("at"), pieces.alias("pieces"))
-
-        def finish(state: Column) -> Column:
-            return F.concat(F.array_join(state["pieces"], ""), between(state["at"], F.size(characters)))
+        def up_to(span: Column, covered: Column) -> Column:
+            end = F.coalesce(span["start"], F.size(characters))
+            gap = F.when(end > covered, F.transform(F.sequence(covered, end - 1), lambda place: characters[place]))
+            return F.when(end >= covered, F.concat_ws("", gap, span["replacement"]))
 
-        nothing = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("pieces"))
-        return F.aggregate(spans, nothing, step, finish)
+        return F.concat_ws("", F.zip_with(spans, _covered_before(spans), up_to))
 
-    return F.when(F.size(spans) == 0, text).otherwise(F.transform(F.array(F.split(text, "")), rewrite)[0])
+    return F.when(F.size(spans) == 0, text).otherwise(with_value(F.split(text, ""), rewrite))
