@@ -5,7 +5,8 @@ import numpy as np
 import pytest
 
 from tests.llm.support import changed, corpus, prose, stored_rows, words
-from tests.support import rows_of
+from tests.support import physical_plan, rows_of
+from tillhouse.llm.corpus import read_table
 from tillhouse.llm.decontamination import K1, B, drop_contaminated, find_leaks, mark_contaminated
 from tillhouse.llm.queries import benchmark_contamination
 from tillhouse.llm.wand import InvertedIndex
@@ -52,6 +53,12 @@ def test_planted_items_are_found_anywhere_and_in_any_number_of_passes(spark):
     found = find_leaks(docs, items)
     assert rows_of(found, "doc_id") == [(number,) for number in range(len(leaks))]
     assert rows_of(find_leaks(docs, items, index_words=100)) == rows_of(found)
+    assert rows_of(drop_contaminated(docs, items, index_words=200), "text") == [(text,) for text in sorted(clean)]
+
+
+def test_dropping_searches_each_text_once_and_shuffles_nothing(spark, samples):
+    plan = physical_plan(drop_contaminated(*(read_table(spark, samples, name) for name in ("documents", "benchmark"))))
+    assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
 
 
 def test_question_and_answer_are_verified_apart(spark):

@@ -11,6 +11,7 @@ Case and punctuation are ignored. The corpus is read where it lies and never shu
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,15 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import (
-    join_findings,
-    map_texts,
-    text_function,
-    text_key,
-    text_or_empty,
-    texts_of,
-    without_rows,
-)
+from tillhouse.llm.corpus import join_findings, text_function, text_key, text_or_empty, texts_of
 from tillhouse.llm.wand import InvertedIndex
 from tillhouse.llm.words import Words, as_lists, count_pairs, ranges, shingles, split_terms
 from tillhouse.operators.frames import literal_rows, stack
@@ -40,7 +33,13 @@ K1, B = 1.2, 0.75
 # Where an item is one text, this share of its words, at its end, stands for the answer.
 ANSWER_SHARE = 0.25
 
-_LEAK_SCHEMA = "doc_id long, text_key long, item_id long, score double, question_overlap double, answer_overlap double"
+# About the most item words in an index that is sent to the tasks. A larger benchmark is searched in several
+# passes over the corpus, with the same result.
+INDEX_WORDS = 1_000_000
+
+_FIGURES = ["question_overlap", "answer_overlap", "score"]
+_LEAK = pa.struct({"item_id": pa.int64(), **dict.fromkeys(_FIGURES, pa.float64())})
+_LEAK_FIELDS = "item_id long, question_overlap double, answer_overlap double, score double"
 
 
 @dataclass(frozen=True)
@@ -63,53 +62,60 @@ class LeakRule:
 
 
 def find_leaks(
-    docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule(), index_words: int = 1_000_000
+    docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule(), index_words: int = INDEX_WORDS
 ) -> DataFrame:
-    """A row per document row and item in it: `doc_id`, `text_key`, `item_id`, `score` and both overlaps.
+    """A row per document row and item in it: `doc_id`, `text_key`, `item_id`, both overlaps and `score`.
 
     Args:
         items: `item_id`, and either `question` and `answer` or one `text`. Repeated items count once,
             null texts are empty, and an item without an id is found like any other.
-        index_words: About the most item words in an index that is sent to the tasks. A larger benchmark
-            is searched in several passes, with the same result.
     """
-    spark = docs.sparkSession
-    texts, kept_folder = texts_of(docs).withColumn("text_key", text_key()), new_folder(spark, "leaks")
-    leaks = []
-    with temporary_folder(spark, "benchmark-index") as folder:
-        items = materialize(_item_words(items).where(F.size("words") >= max(rule.shortest_item, 1)), folder)
-        words, pieces = _pieces(items).agg(F.sum(F.size("words")), F.count("*")).first()
-        if not words:
-            return literal_rows(spark, [], _LEAK_SCHEMA)
-        postings = _bm25_postings(_pieces(items), pieces, words / pieces)
-        passes = -(-words // index_words)
-        for number in range(passes):
-            own = F.pmod("item", passes) == number
-            finder = _LeakFinder(items.where(own).toArrow(), postings.where(own).toArrow(), rule)
-            leaks.append(materialize(map_texts(texts, finder.leaks, _LEAK_SCHEMA), kept_folder))
-    return stack(leaks)
+    texts, folder = texts_of(docs).withColumn("text_key", text_key()), new_folder(docs.sparkSession, "leaks")
+    found = [literal_rows(docs.sparkSession, [], f"doc_id long, text_key long, {_LEAK_FIELDS}")]
+    for leaks in _searches(items, rule, index_words):
+        found.append(materialize(texts.select("doc_id", "text_key", F.inline(leaks)), folder))
+    return stack(found)
 
 
 def mark_contaminated(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """For every row: `doc_id`, `contaminated`, `n_items`, and the item most fully there, with its figures."""
-    figures = ["question_overlap", "answer_overlap", "score"]
     found = (
         find_leaks(docs, items, rule)
         .distinct()
         .groupBy("doc_id", "text_key")
-        .agg(F.count("*").alias("n_items"), F.max(F.struct(*figures, "item_id")).alias("best"))
+        .agg(F.count("*").alias("n_items"), F.max(F.struct(*_FIGURES, "item_id")).alias("best"))
         .select("doc_id", "text_key", "n_items", "best.*")
     )
     return (
         join_findings(docs.select("doc_id", text_key()), found)
-        .select("doc_id", F.col("n_items").isNotNull().alias("contaminated"), "n_items", "item_id", *figures)
-        .fillna(0, ["n_items", *figures])
+        .select("doc_id", F.col("n_items").isNotNull().alias("contaminated"), "n_items", "item_id", *_FIGURES)
+        .fillna(0, ["n_items", *_FIGURES])
     )
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule(), index_words: int = INDEX_WORDS
+) -> DataFrame:
     """The rows that hold no item, with all their columns. Only the text of a row decides."""
-    return without_rows(docs, find_leaks(docs, items, rule))
+    for earlier_passes, leaks in enumerate(_searches(items, rule, index_words)):
+        if earlier_passes:
+            docs = materialize(docs, new_folder(docs.sparkSession, "decontaminated"))
+        docs = docs.where(F.size(leaks) == 0)
+    return docs
+
+
+def _searches(items: DataFrame, rule: LeakRule, index_words: int) -> Iterator[Column]:
+    """For each part of the benchmark, a column that lists the leaks in `text`."""
+    with temporary_folder(items.sparkSession, "benchmark-index") as folder:
+        items = materialize(_item_words(items).where(F.size("words") >= max(rule.shortest_item, 1)), folder)
+        words, pieces = _pieces(items).agg(F.sum(F.size("words")), F.count("*")).first()
+        if not pieces:
+            return
+        postings, passes = _bm25_postings(_pieces(items), pieces, words / pieces), -(-words // index_words)
+        for number in range(passes):
+            own = F.pmod("item", passes) == number
+            finder = _LeakFinder(items.where(own).toArrow(), postings.where(own).toArrow(), rule)
+            yield text_function(finder.leaks, f"array<struct<{_LEAK_FIELDS}>>")(text_or_empty())
 
 
 def _item_words(items: DataFrame) -> DataFrame:
@@ -168,22 +174,13 @@ class _LeakFinder:
         self.item_of_entry, self.vocabulary = pieces[heaviest_first] >> 32, pd.Index(vocabulary)
         self.index = InvertedIndex(terms, np.argsort(heaviest_first)[entries], weights)
 
-    def leaks(self, batch: pa.RecordBatch) -> dict:
-        words = split_terms(batch["text"])
-        verified = []
+    def leaks(self, texts: pa.Array) -> pa.Array:
+        words = split_terms(texts)
+        found = [[] for _ in range(len(texts))]
         for (row, item), score in self._retrieve(words).items():
-            overlaps = self._verify(words.hashes[words.offsets[row] : words.offsets[row + 1]], item)
-            if overlaps:
-                verified.append((row, item, score, *overlaps))
-        rows, items, scores, questions, answers = np.array(verified).reshape(-1, 5).T
-        return {
-            "doc_id": batch["doc_id"].take(rows.astype(np.int64)),
-            "text_key": batch["text_key"].take(rows.astype(np.int64)),
-            "item_id": self.items["item_id"].take(items.astype(np.int64)).combine_chunks(),
-            "score": scores.round(9),
-            "question_overlap": questions,
-            "answer_overlap": answers,
-        }
+            if overlaps := self._verify(words.hashes[words.offsets[row] : words.offsets[row + 1]], item):
+                found[row].append((self.items["item_id"][item].as_py(), *overlaps, round(score, 9)))
+        return pa.array(found, pa.list_(_LEAK))
 
     def _retrieve(self, words: Words) -> dict[tuple[int, int], float]:
         """The best score of each text and item that any passage retrieves."""
