@@ -33,14 +33,18 @@ def headline_kpis(sales: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     `gross_sales` skips lines with a null amount, while `gross_from_totals` adds up each amount on
     its own; a gap between the two shows how much the nulls hide.
     """
-    sales = sales.withColumns({"basket_block": id_block("basket_id"), "basket_bit": id_bit("basket_id")})
-    groups = sales.groupingSets([["household_key"], ["basket_block"]], "household_key", "basket_block").agg(
-        (F.grouping("household_key") == 0).alias("is_household"),
-        F.bit_or("basket_bit").alias("basket_mask"),
-        *[F.sum(column).alias(name) for name, column in SALES_SUMS.items()],
-        *spend_and_tenure(settings),
-    )
+    # Each line goes to its household, with its amounts, and to its block of baskets, without them.
     is_household, trend = F.col("is_household"), classify_trend("spend_y1", "spend_y2", settings)
+    groups = (
+        sales.withColumn("is_household", F.explode(F.lit([True, False])))
+        .withColumns({column: F.when(is_household, F.col(column)) for column in SALES_SUMS.values()})
+        .groupBy(is_household, F.when(is_household, F.col("household_key")).otherwise(id_block("basket_id")))
+        .agg(
+            F.bit_or(id_bit("basket_id")).alias("basket_mask"),
+            *[F.sum(column).alias(name) for name, column in SALES_SUMS.items()],
+            *spend_and_tenure(settings),
+        )
+    )
     totals = groups.agg(
         *[sum_where(name, is_household).alias(name) for name in SALES_SUMS],
         sum_or_zero(F.bit_count("basket_mask"), ~is_household).alias("total_baskets"),
