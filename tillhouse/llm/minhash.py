@@ -43,7 +43,7 @@ class Banding:
     shingle_words: int = 5
     similarity: float = 0.8
     recall: float = 0.995
-    block_size: int = 200
+    block_size: int = 500
 
     def shape(self) -> tuple[int, int]:
         """Bands and hashes per band: the widest bands, which propose the fewest pairs, that reach the recall."""
