@@ -7,7 +7,7 @@ from random import Random
 from pyspark.sql import functions as F
 
 from tests.llm.support import stored_rows
-from tests.support import rows_of
+from tests.support import physical_plan, rows_of
 from tillhouse.llm.chat import audit_examples, expand_replies, read_turns, trained_text
 from tillhouse.llm.corpus import read_table
 from tillhouse.operators.frames import literal_rows
@@ -61,6 +61,11 @@ def test_sample_audit_matches_the_source(spark, samples):
     assert rows_of(audit.drop("formatted_chars")) == expected
 
 
+def test_formatting_and_audit_share_one_shuffle(spark, samples):
+    audit = audit_examples(expand_replies(read_table(spark, samples, "conversations")))
+    assert physical_plan(audit).count("hashpartitioning") == 1
+
+
 def test_odd_rows(spark):
     long = "\\" * 200_000 + "[" * 200_000
     rows = [(None, None, "assistant", long), (None, 0, None, None), *[(None, 1, "user", text) for text in "baa"]]

@@ -34,7 +34,7 @@ def expand_replies(conversations: DataFrame, keep_unanswered: bool = False) -> D
     The loss mask is the range of code points from `loss_start` up to `loss_end`, counted from 0: the
     escaped reply without its markers. `is_whole` marks the example that holds every turn.
 
-    Rows (`conv_id`, `turn`, `role`, `text`) are ordered by turn, nulls last, then by role and text.
+    Rows (`conv_id`, `turn`, `role`, `text`) are ordered by turn, nulls last, then by role and escaped text.
     Repeated rows are repeated turns, a null role or text is empty, and rows without a `conv_id` form
     one conversation. A conversation is formatted once and its examples are streamed from that, so a task
     needs room for the longest example only.
@@ -43,26 +43,26 @@ def expand_replies(conversations: DataFrame, keep_unanswered: bool = False) -> D
         keep_unanswered: Also give a conversation that doesn't end in a reply a whole example, with an
             empty mask, so that no turn is lost.
     """
-    turns = conversations.select("conv_id", "turn", text_or_empty("role").alias("role"), text_or_empty().alias("text"))
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
+    # Only the escaped text is shuffled and sorted. Its markers and its length are added afterwards.
+    role, body = F.col("role"), F.col("body")
+    turns = conversations.select(
+        "conv_id", "turn", text_or_empty("role").alias("role"), escape(text_or_empty()).alias("body")
+    ).repartition("conv_id")
+    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), role, body)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    is_reply, is_whole = F.col("role") == ASSISTANT, F.col("is_whole")
-    placed = (
-        turns.withColumn("body", escape(F.col("text")))
-        .withColumn("piece", _formatted_turn(F.col("role"), F.col("body")))
-        .withColumns(
-            {
-                "n_turns": F.count("*").over(so_far),
-                "end": F.sum(F.length("piece")).over(so_far) + len(START),
-                "is_whole": F.lead("role").over(in_order).isNull(),
-            }
-        )
+    is_reply, is_whole = role == ASSISTANT, F.col("is_whole")
+    placed = turns.withColumns(
+        {
+            "n_turns": F.count("*").over(so_far),
+            "end": F.sum(F.length(body) + F.length(_formatted_turn(role, F.lit("")))).over(so_far) + len(START),
+            "is_whole": F.lead(role).over(in_order).isNull(),
+        }
     )
     loss_end = F.col("end") - F.when(is_reply, len(MARKERS[ASSISTANT][1])).otherwise(0)
-    loss_start = loss_end - F.when(is_reply, F.length("body")).otherwise(0)
+    loss_start = loss_end - F.when(is_reply, F.length(body)).otherwise(0)
     example = F.struct("n_turns", "is_whole", "end", loss_start.alias("loss_start"), loss_end.alias("loss_end"))
     formatted = placed.groupBy("conv_id").agg(
-        F.concat(F.lit(START), _joined_in_order(F.col("piece"))).alias("whole"),
+        F.concat(F.lit(START), _joined_in_order(_formatted_turn(role, body))).alias("whole"),
         F.collect_list(F.when(is_reply | (is_whole & keep_unanswered), example)).alias("examples"),
     )
     return formatted.select("conv_id", "whole", F.inline("examples")).select(
@@ -102,12 +102,12 @@ def audit_examples(examples: DataFrame) -> DataFrame:
 
 def escape(text: Column) -> Column:
     """Break up the markers in `text`, and change nothing else."""
-    return F.regexp_replace(text, rf"[<\[](?=\\*+(?:{_AFTER_BRACKET}))", r"$0\\")
+    return _rewrite_brackets(text, rf"[<\[](?=\\*+(?:{_AFTER_BRACKET}))", r"$0\\")
 
 
 def unescape(text: Column) -> Column:
     """Undo `escape`."""
-    return F.regexp_replace(text, rf"([<\[])\\(?=\\*+(?:{_AFTER_BRACKET}))", "$1")
+    return _rewrite_brackets(text, rf"([<\[])\\(?=\\*+(?:{_AFTER_BRACKET}))", "$1")
 
 
 def trained_text() -> Column:
@@ -121,6 +121,11 @@ def read_turns(example: Column) -> Column:
     return F.transform(F.filter(pieces, lambda piece: piece != ""), _read_turn)
 
 
+def _rewrite_brackets(text: Column, pattern: str, replacement: str) -> Column:
+    """Most texts have no bracket, and a search for bytes spares them the decoding that a pattern needs."""
+    return F.when(text.contains("<") | text.contains("["), F.regexp_replace(text, pattern, replacement)).otherwise(text)
+
+
 def _read_turn(piece: Column) -> Column:
     def after(marker: str) -> Column:
         return F.substr(piece, F.lit(len(marker) + 1))
