@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
 from tests.llm.support import corpus
-from tests.support import physical_plan, rows_of
+from tests.support import physical_plan, rows_of, session_config
 from tillhouse.llm.mixing import Recipe, mix_sources, source_weights
 from tillhouse.llm.queries import source_mixture
 from tillhouse.llm.tokens import token_count
@@ -56,6 +56,23 @@ def test_draw_depends_on_the_seed_but_not_on_partitioning(docs):
     assert drawn(docs, 1) == drawn(docs.repartition(7), 1) != drawn(docs, 2)
 
 
+def test_any_number_of_sources_is_weighted_as_if_each_were_listed(spark):
+    hosts = spark.range(180_000).selectExpr(
+        "id AS doc_id", "repeat('word ', 1 + id % 3) AS text", "if(id < 120000, string(id), NULL) AS source"
+    )
+    sizes = np.append(1 + np.arange(120_000) % 3, 120_000)
+    expected = source_weights(sizes, Recipe())
+    weights = mix_sources(hosts).groupBy(F.col("source").cast("int")).agg(F.max("source_weight").alias("weight"))
+    np.testing.assert_allclose(weights.toArrow().sort_by("source")["weight"].to_numpy(), expected)
+
+
+def test_a_plan_too_large_to_broadcast_gives_the_same_mixture(spark, docs):
+    broadcast = rows_of(mix_sources(docs))
+    with session_config(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        shuffled = mix_sources(docs)
+        assert "Broadcast" not in physical_plan(shuffled) and rows_of(shuffled) == broadcast
+
+
 def test_every_epoch_has_its_own_order(docs):
     mixed = mix_sources(docs.where("source = 'books'"), Recipe(budget=1800)).orderBy("position").collect()
     first, second = ([row.doc_id for row in half] for half in (mixed[:90], mixed[90:]))

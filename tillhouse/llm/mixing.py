@@ -6,7 +6,8 @@ the weights reach a target entropy or some source would be repeated too often.
 
 Each source is then dealt into blocks by a hash of its documents, and every epoch visits the blocks in
 a new permutation until the source's budget is spent. Where that happens is one row per source, so the
-texts are filtered and repeated where they are read and are never shuffled.
+texts are filtered and repeated where they are read. Only with more sources than a broadcast holds, such
+as all hosts of a crawl, do they take one salted shuffle.
 """
 
 from __future__ import annotations
@@ -20,8 +21,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import packed, text_or_empty
 from tillhouse.llm.tokens import word_count
-from tillhouse.operators.frames import collect_bounded, literal_rows
-from tillhouse.sources.scratch import materialize, temporary_folder
+from tillhouse.operators.joins import lookup
+from tillhouse.sources.scratch import materialize, new_folder, temporary_folder
 
 # A prime, so that every multiplier permutes the blocks of a source.
 BLOCKS = 65_521
@@ -30,8 +31,6 @@ _BLOCKS_PER_RUN = 256
 # Without a target entropy, this much of the way from the corpus's own entropy to that of equal weights.
 DEFAULT_EVENING = 0.75
 
-_PLAN_SCHEMA = "planned string, weight double, epochs double, full_epochs long, rest long"
-
 
 @dataclass(frozen=True)
 class Recipe:
@@ -56,7 +55,7 @@ def mix_sources(docs: DataFrame, recipe: Recipe = Recipe(), tokens: Column | Non
     interleaved. Each source meets its budget to within half a document. The three added columns
     replace any of the same name.
 
-    A null `source` is a source of its own, and more than 100,000 sources are an error. Documents
+    A null `source` is a source of its own, and there may be any number of sources. Documents
     without tokens go with their block, but a source without any is left out. Rows with the same id,
     source and text are drawn together.
 
@@ -64,17 +63,20 @@ def mix_sources(docs: DataFrame, recipe: Recipe = Recipe(), tokens: Column | Non
         tokens: Each document's size, such as a `token_count`; by default its words. Null or less is 0.
     """
     tokens = word_count() if tokens is None else tokens
-    source = F.col("source").cast("string").alias("source")
+    # Inside a struct, a null source joins like any other.
+    source = F.struct(F.col("source").cast("string").alias("name")).alias("source")
     draw = F.xxhash64(F.lit(recipe.seed), "doc_id", text_or_empty()).alias("draw")
     with temporary_folder(docs.sparkSession, "mixing") as folder:
         sizes = docs.select(source, draw, F.greatest(tokens.cast("long"), F.lit(0)).alias("tokens"))
         sizes = materialize(sizes, folder)
-        plan = _with_cuts(_source_budgets(sizes, recipe), sizes, recipe.seed)
+        budgets = _source_budgets(sizes, recipe, folder)
+        plan = budgets.join(_cuts(budgets, sizes, recipe.seed, folder), "source", "left")
+        plan = materialize(plan, new_folder(docs.sparkSession, "mixing-plan"))
 
     place = _block_place(F.col("epoch"), recipe.seed)
     before_cut = F.struct(place.alias("place"), "draw") <= F.col("cut")
     return (
-        _join_plan(packed(docs, source, draw), plan)
+        lookup(packed(docs, source, draw), plan, ["source"])
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), "full_epochs")))
         .where((F.col("epoch") < F.col("full_epochs")) | before_cut)
         .select(
@@ -87,24 +89,32 @@ def mix_sources(docs: DataFrame, recipe: Recipe = Recipe(), tokens: Column | Non
 
 
 def source_weights(tokens: np.ndarray, recipe: Recipe) -> np.ndarray:
-    """The weights that `recipe` gives sources with these positive numbers of tokens."""
-    shares = tokens / tokens.sum()
-    passes = 1.0 if recipe.budget is None else recipe.budget / tokens.sum()
+    """The weights that `recipe` gives sources with these positive numbers of tokens, to try a recipe out."""
+    tempered = tokens ** mixing_exponent(tokens, np.ones_like(tokens), recipe)
+    return tempered / tempered.sum()
+
+
+def mixing_exponent(tokens: np.ndarray, sources: np.ndarray, recipe: Recipe) -> float:
+    """The exponent that meets `recipe`, where `sources[i]` sources have `tokens[i]` tokens each."""
+    shares = tokens / (sources @ tokens)
+    passes = 1.0 if recipe.budget is None else recipe.budget / (sources @ tokens)
     if not 0 <= passes <= recipe.max_epochs:
         raise ValueError(f"the budget takes {passes:.2f} passes over the corpus; 0 to {recipe.max_epochs} are allowed")
 
     def weights(exponent: float) -> np.ndarray:
-        return shares**exponent / np.sum(shares**exponent)
+        tempered = shares**exponent
+        return tempered / (sources @ tempered)
 
     def entropy(exponent: float) -> float:
-        return float(-weights(exponent) @ np.log2(weights(exponent)))
+        each = weights(exponent)
+        return float(-(sources * each) @ np.log2(each))
 
     target = recipe.target_entropy
     if target is None:
         target = entropy(1) + DEFAULT_EVENING * (entropy(0) - entropy(1))
     for_entropy = _least_exponent(lambda exponent: entropy(exponent) <= target)
     for_epochs = _least_exponent(lambda exponent: passes * np.max(weights(exponent) / shares) <= recipe.max_epochs)
-    return weights(max(for_entropy, for_epochs))
+    return max(for_entropy, for_epochs)
 
 
 def _least_exponent(holds: Callable[[float], bool]) -> float:
@@ -116,37 +126,37 @@ def _least_exponent(holds: Callable[[float], bool]) -> float:
     return high
 
 
-def _source_budgets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
-    """Each source's budget, as full epochs and a rest of tokens."""
-    totals = sizes.groupBy("source").agg(F.sum("tokens").alias("tokens")).where("tokens > 0")
-    sources = sorted(collect_bounded(totals, "sources"), key=lambda row: row.tokens)
-    tokens = np.array([row.tokens for row in sources])
-    budget = tokens.sum() if recipe.budget is None else recipe.budget
-    plan = []
-    for (source, size), weight in zip(sources, source_weights(tokens, recipe) if sources else []):
-        share = round(weight * budget)
-        plan.append((source, weight, share / size, *divmod(share, size)))
-    return literal_rows(sizes.sparkSession, plan, _PLAN_SCHEMA)
+def _source_budgets(sizes: DataFrame, recipe: Recipe, folder: str) -> DataFrame:
+    """Each source's `weight` and its budget: in `epochs`, and as `full_epochs` and a `rest` of tokens.
+
+    The bisection needs only how many sources have each size, and n tokens make under sqrt(2n) sizes.
+    """
+    totals = materialize(sizes.groupBy("source").agg(F.sum("tokens").alias("size")).where("size > 0"), folder)
+    histogram = totals.groupBy("size").count().toArrow().sort_by("size")
+    tokens, sources = (column.to_numpy() for column in histogram.columns)
+    exponent = mixing_exponent(tokens, sources, recipe) if len(tokens) else 1.0
+    budget = int(sources @ tokens) if recipe.budget is None else recipe.budget
+    weight = F.try_divide(F.pow("size", exponent), F.lit(float(sources @ tokens**exponent)))
+    return totals.withColumns({"weight": weight, "share": F.rint(weight * budget).cast("long")}).selectExpr(
+        "source", "weight", "share / size AS epochs", "share div size AS full_epochs", "share % size AS rest"
+    )
 
 
-def _with_cuts(plan: DataFrame, sizes: DataFrame, seed: int) -> DataFrame:
-    """Add `cut`, the last document of each source's unfinished epoch.
+def _cuts(budgets: DataFrame, sizes: DataFrame, seed: int, folder: str) -> DataFrame:
+    """`source` and `cut`, the last document of its unfinished epoch.
 
     The search narrows from a run of blocks to a block to a document, so no task sums much of a source.
     """
     place = _block_place(F.col("full_epochs"), seed)
-    inside = _join_plan(sizes, plan.where("rest > 0")).select(
-        "source", "rest", F.floor(place / _BLOCKS_PER_RUN).alias("run"), place.alias("place"), "draw", "tokens"
+    inside = lookup(sizes, budgets.where("rest > 0"), ["source"]).select(
+        "source", "draw", "tokens", "rest", F.floor(place / _BLOCKS_PER_RUN).alias("run"), place.alias("place")
     )
     for level in ("run", "place"):
-        last = _where_rest_ends(inside, level).select("source", level, "rest").collect()
-        last = literal_rows(plan.sparkSession, last, "planned string, last long, rest long")
-        inside = _join_plan(inside.drop("rest"), last).where(F.col(level) == F.col("last")).drop("last")
+        last = materialize(_where_rest_ends(inside, level).select("source", level, "rest"), folder)
+        inside = lookup(inside.drop("rest"), last, ["source", level])
     last_draw = F.when(2 * F.col("rest") >= F.col("tokens"), F.col("draw")).otherwise(F.try_subtract("draw", F.lit(1)))
-    cuts = _where_rest_ends(inside, "place", "draw").select("source", F.struct("place", last_draw.alias("draw")))
-    cut_of = {source: cut.asDict() for source, cut in cuts.collect()}
-    rows = [(*row, cut_of.get(row.planned)) for row in plan.collect()]
-    return literal_rows(plan.sparkSession, rows, f"{_PLAN_SCHEMA}, cut struct<place: long, draw: long>")
+    cut = F.struct("place", last_draw.alias("draw")).alias("cut")
+    return _where_rest_ends(inside, "place", "draw").select("source", cut)
 
 
 def _where_rest_ends(rows: DataFrame, *order: str) -> DataFrame:
@@ -161,7 +171,3 @@ def _block_place(epoch: Column, seed: int) -> Column:
     key = F.xxhash64(F.lit(seed), "source", epoch.cast("long"))
     multiplier, shift = 1 + F.pmod(key, BLOCKS - 1), F.pmod(F.xxhash64(key), BLOCKS)
     return (F.pmod("draw", BLOCKS) * multiplier + shift) % BLOCKS
-
-
-def _join_plan(rows: DataFrame, per_source: DataFrame) -> DataFrame:
-    return rows.join(F.broadcast(per_source), F.col("source").eqNullSafe(F.col("planned"))).drop("planned")
