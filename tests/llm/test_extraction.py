@@ -35,6 +35,16 @@ PAGES = {
         <div class="x4">Made by <a href=/>us</a></div>""",
     "line breaks in a table": f"""<table><tr><td><ul>{MENU}</ul><td><h1>Title</h1>{A}<h2>Part two</h2>{B}<br><br>{C}
         <tr><td><a href=/>Imprint</a></table>""",
+    "one form around the page": f"""<body><form id="pageForm"><input type=hidden><div id="menu"><ul>{MENU}</ul></div>
+        <div id="content"><h2>Title</h2><p>{A}<h3>Part two</h3><p>{B}<p>{C}</div><div id="footer">By us</div></form>""",
+    "names that only describe": f"""<nav><ul>{MENU}</ul></nav><div class="layout has-sidebar">
+        <article class="tag-social category-legal"><h2>Title</h2><p>{A}<h3 id="side-effects">Part two</h3><p>{B}<p>{C}
+        </article><aside><p>{OTHER}</aside></div>""",
+    "linked headline": f"""<header><a href=/>A site</a></header><nav><ul>{MENU}</ul></nav>
+        <article><h1><a href=/here>Title</a></h1><p>{A}<h2>Part two</h2><p>{B}<p>{C}</article><footer>By us</footer>""",
+    "inline and labelled adverts": f"""<nav><ul>{MENU}</ul></nav><article><h1>Title</h1><p>{A}</p>
+        <span class="ad"><span>Buy</span> one, get two</span><h2>Part two</h2><p>{B}</p>
+        <div aria-label="Advertisement"><p>{OTHER}</p></div><p>{C}</p></article>""",
 }
 
 
@@ -66,6 +76,11 @@ def test_markup_is_read_as_a_browser_would():
     assert blocks(page) == ["a&b 😀c d", "e f", "gh", "i", "j", "k <p>"]
 
 
+def test_a_named_inline_element_never_splits_a_sentence():
+    page = '<p><span class="legal">a</span> b</p><div>c <a class="share">d</a> e</div>'
+    assert blocks(page) == ["a b", "c d e"]
+
+
 @pytest.mark.parametrize("broken", ["<a ", "<!--", "</", "<!x", "<?"])
 def test_markup_that_never_ends_is_dropped_quickly(broken):
     assert blocks(f"<p>a&#{'9' * 5000};</p>{broken * 50_000}") == ["a\ufffd"]

@@ -1,8 +1,8 @@
 """The block structure of a batch of web pages, and features of its nodes. This runs inside tasks.
 
 Nodes are the block elements and, as leaves, the runs of text between them. Inline markup is part of its
-run, and what a browser doesn't show as prose (scripts, styles, controls, hidden elements) is left out.
-One `<br>` is a space, and two in a row end the run.
+run, unless it stands between blocks and is named as an advert or the like. What a browser doesn't show as
+prose (scripts, styles, controls, hidden elements) is left out. One `<br>` is a space, and two in a row end the run.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ CUES = {
     "notice": "cookie cookies consent gdpr notice alert modal popup dialog overlay paywall disclaimer",
     "advert": "ad ads advert adverts advertisement advertising adsbygoogle sponsor sponsored promo promotion banner",
     "form": "form search newsletter subscribe signup login",
-    "comments": "comment comments reply replies respond discussion",
+    "comments": "comment comments reply replies respond discussion disqus",
     "sharing": "share sharing social tags byline meta",
 }
 
@@ -46,12 +46,15 @@ _UNSEEN = frozenset("script style title noscript template iframe object svg canv
 _CONTROLS = frozenset("input button select textarea".split())
 _SHAPE_OF = {tag: shape for shape, tags in enumerate(SHAPES.values()) for tag in tags.split()}
 _CUE_OF = {word: 1 << cue for cue, words in enumerate(CUES.values()) for word in words.split()}
-_TEXT, _CONTAINER, _TITLE = range(3)
+_TEXT, _CONTAINER, _TITLE, _HEADING = range(4)
+_BOILERPLATE = ~(_CUE_OF["article"] | _CUE_OF["content"] | _CUE_OF["header"])
 
 # The open elements that a start tag ends, beside a paragraph.
 _CELLS, _DEFINITIONS = ("td", "th"), ("dt", "dd")
 _ENDS = {"li": ("li",), "dt": _DEFINITIONS, "dd": _DEFINITIONS, "td": _CELLS, "th": _CELLS, "tr": (*_CELLS, "tr")}
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# Classes that tell what an element holds or is about, as in "has-sidebar" and "tag-legal", don't name it.
+_DESCRIPTION = re.compile(r"(?<![a-z])(?:has|with|no|tag|category)[-_A-Z]\S*")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # Python's parser fails on unknown marked sections and endless character numbers, and takes quadratic time
@@ -109,13 +112,14 @@ def node_features(forest: Forest) -> np.ndarray:
     page = np.repeat(roots, forest.ends[roots] - roots)
     cues = [forest.cues >> cue & 1 for cue in range(len(CUES))]
     article, content, header = cues[:3]
-    boilerplate, title = forest.cues >> 3 > 0, forest.shapes == _TITLE
+    boilerplate, title = forest.cues & _BOILERPLATE > 0, forest.shapes == _TITLE
 
     own_chars = np.fromiter(map(len, forest.texts), np.int64, count)
     own_prose = np.maximum(own_chars - forest.link_chars, 0)
     chars, prose = forest.below(own_chars), forest.below(own_prose)
     link_density = (chars - prose) / (chars + 1)
-    # A wrapper around the headline may be named after what it also holds, as in "has-sidebar".
+    # Some sites put the whole page into one form, or name a wrapper around the headline after what it also holds.
+    boilerplate &= (forest.cues != _CUE_OF["form"]) | (chars < chars[page])
     set_aside = forest.above(boilerplate & (forest.below(title) == 0)) > 0
     plain_prose = forest.below(own_prose * ~set_aside)
 
@@ -145,6 +149,17 @@ def node_features(forest: Forest) -> np.ndarray:
     return np.array(features, np.float32)
 
 
+def _cues(tag: str, attrs: list[tuple[str, str | None]]) -> int:
+    """The regions that an element is named after. A heading's id and a long label only repeat the page's text."""
+    cues = _CUE_OF.get(tag, 0)
+    for name, value in attrs:
+        is_own_id = name == "id" and _SHAPE_OF.get(tag) not in (_TITLE, _HEADING)
+        if value and (name in ("class", "role") or is_own_id or name == "aria-label" and value.count(" ") < 2):
+            for word in _NAME_WORD.findall(_DESCRIPTION.sub("", value)):
+                cues |= _CUE_OF.get(word.lower(), 0)
+    return cues
+
+
 class _ForestBuilder(HTMLParser):
     """Collects `nodes` as lists in the order of the fields of `Forest`."""
 
@@ -156,7 +171,7 @@ class _ForestBuilder(HTMLParser):
     def add_page(self, html: str) -> None:
         self.reset()
         self.run, self.run_links, self.after_break = [], 0, False
-        # For each open element: its tag, the nearest block's tag and node, and whether it is a link or unseen.
+        # For each open element: its tag, the nearest node's tag and number, and whether it is a link or unseen.
         self.open = [("", "", self._add_node(len(self.nodes), _CONTAINER), False, False)]
         self.open_tags = Counter()
         html = _ENDLESS_NUMBER.sub("\ufffd", html.removeprefix("\ufeff"))
@@ -179,14 +194,13 @@ class _ForestBuilder(HTMLParser):
                 self.run.append(" ")
                 self.after_break = True
             return
-        cues, unseen = _CUE_OF.get(tag, 0), unseen or tag in _UNSEEN or tag in _CONTROLS
+        unseen = unseen or tag in _UNSEEN or tag in _CONTROLS
         for name, value in attrs:
             in_link = in_link or name == "href"
             unseen = unseen or name == "hidden" or name == "style" and bool(_NOT_DISPLAYED.search(value or ""))
-            if is_block and name in ("id", "class", "role"):
-                for word in _NAME_WORD.findall(value or ""):
-                    cues |= _CUE_OF.get(word.lower(), 0)
-        if is_block:
+        between_blocks = self.nodes[node][2] == _CONTAINER and not self.run and tag not in ("html", "body")
+        cues = _cues(tag, attrs) if is_block or between_blocks else 0
+        if is_block or cues & _BOILERPLATE:
             self._end_run()
             block_tag, node = tag, self._add_node(node, _SHAPE_OF.get(tag, _CONTAINER), cues)
         self.open.append((tag, block_tag, node, in_link, unseen))
@@ -195,8 +209,8 @@ class _ForestBuilder(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         closed = None
         while closed != tag and self.open_tags[tag]:
-            closed, block_tag, node, _, _ = self.open[-1]
-            if closed == block_tag:
+            closed, _, node, _, _ = self.open[-1]
+            if node != self.open[-2][2]:
                 self._end_run()
                 self.nodes[node][1] = len(self.nodes)
             self.open.pop()
@@ -204,7 +218,7 @@ class _ForestBuilder(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         *_, in_link, unseen = self.open[-1]
-        if not unseen:
+        if not unseen and (self.run or not data.isspace()):
             self.run.append(data.removesuffix(_PAGE_END))
             self.run_links += len(data.strip()) * in_link
             self.after_break = self.after_break and data.isspace()

@@ -47,14 +47,16 @@ class _Page:
             middle = self.region("content", middle)
         middle = self.some(0.15, "sidebar") + middle + self.some(0.35, "sidebar", "form")
         if self.chance(0.3):
-            middle = f'<div class="{self.random.choice(["row", "wrapper", "has-sidebar", "content"])}">{middle}</div>'
+            middle = f'<div class="{self.random.choice(["row", "wrapper", "sidebar-right", "content"])}">{middle}</div>'
         body = top + middle + self.some(0.2, "advert", "notice") + self.some(0.8, "footer")
         for _ in range(self.random.choice([0, 0, 0, 1, 2, 6])):
             body = f"<div>{body}</div>"
+        if self.main_blocks and self.chance(0.06):
+            body = f"<form><input type=hidden>{body}</form>"
         return f"<html><body>{body}</body></html>", "\n".join(self.main_blocks)
 
     def article(self) -> str:
-        title = self.main("h1", min(7, self.paragraph_words)) if self.chance(0.5 + 0.35 * self.clutter) else ""
+        title = self.headline() if self.chance(0.5 + 0.35 * self.clutter) else ""
         if title and self.chance(0.2):
             title = self.region("header", title + self.some(0.5, "sharing"))
         tag = "div" if self.chance(0.1) else "p"
@@ -66,6 +68,13 @@ class _Page:
         whole = title + body + self.some(0.15 * self.naming, "sharing", "footer", "comments", named=True)
         return self.region("article", whole) if self.chance(0.4 + 0.5 * self.clutter) else whole
 
+    def headline(self) -> str:
+        tag, words = "h2" if self.chance(0.2) else "h1", min(7, self.paragraph_words)
+        if self.chance(0.85):
+            return self.main(tag, words)
+        self.main_blocks.append(self.words("story", words))
+        return f"<{tag}><a href=x>{self.main_blocks[-1]}</a></{tag}>"
+
     def article_part(self, paragraph_tag: str) -> str:
         if self.chance(0.7):
             return self.main(paragraph_tag, self.paragraph_words)
