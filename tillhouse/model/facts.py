@@ -63,16 +63,23 @@ def merge_store_blocks(blocks: DataFrame) -> DataFrame:
 
 def weekly_from_store_blocks(blocks: DataFrame) -> DataFrame:
     """Roll `store_blocks` up to `fact_causal_weekly`."""
-    counts = blocks.groupBy(*PRODUCT_WEEK).agg(
-        *_promoted_row_sums(), F.sum(F.bit_count("store_mask")).alias("total_stores")
+    return promotion_state(blocks.groupBy(*PRODUCT_WEEK).agg(*_weekly_counts()))
+
+
+def feed_summary(promotions: DataFrame) -> DataFrame:
+    """All that a build needs of the promotion feed, from one pass: a row per product-week and per block of stores."""
+    return (
+        store_blocks(promotions)
+        .groupingSets([list(PRODUCT_WEEK), ["store_block"]], *PRODUCT_WEEK, "store_block")
+        .agg(*_weekly_counts(), F.bit_or("store_mask").alias("store_mask"))
     )
-    return promotion_state(counts)
 
 
-def stores_in_blocks(blocks: DataFrame) -> DataFrame:
-    """The `store_id` values in `store_blocks`, which saves a second pass over the feed."""
-    merged = blocks.groupBy("store_block").agg(F.bit_or("store_mask").alias("store_mask"))
-    return merged.select(F.explode(ids_in_mask("store_block", "store_mask")).alias("store_id"))
+def split_feed_summary(summary: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """`fact_causal_weekly` and the feed's `store_id` values, from the `feed_summary` of a feed without null keys."""
+    is_store_row = F.col("store_block").isNotNull()
+    stores = summary.where(is_store_row).select(F.explode(ids_in_mask("store_block", "store_mask")).alias("store_id"))
+    return promotion_state(summary.where(~is_store_row)), stores
 
 
 def promotion_state(counts: DataFrame) -> DataFrame:
@@ -93,6 +100,10 @@ def promotion_state(counts: DataFrame) -> DataFrame:
     )
 
 
+def _weekly_counts() -> list[Column]:
+    return [*_promoted_row_sums(), F.sum(F.bit_count("store_mask")).alias("total_stores")]
+
+
 def _promoted_row_sums() -> list[Column]:
     return [F.sum(name).alias(name) for name in ("stores_on_display", "stores_in_mailer")]
 

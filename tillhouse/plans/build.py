@@ -139,7 +139,7 @@ def refresh_from_sales(spark: SparkSession, raw_dir: str, model_dir: str, on_tab
     """
     build = _Build(spark, model_dir, *finished_build(spark, model_dir), on_table)
     raw = RawFolder(spark, raw_dir)
-    tables = [build.write_households(raw), build.write_stores(raw["causal_data"])]
+    tables = build.write_dimensions(read_table(spark, child(model_dir, "fact_transactions")), raw, raw["causal_data"])
     tables += build.write_aggregates(StoredModel(spark, model_dir, refreshing=True))
     assign_to_build(spark, child(model_dir, "fact_transactions"), build.build_id)
     return literal_rows(spark, tables, _REPORT_SCHEMA)
@@ -159,29 +159,32 @@ class _Build:
     def write_core(self, sources: RawTables) -> list[TableSummary]:
         """The two large sources are parsed once, and the dimensions that need the sales use what is stored."""
         checked = {name: refuse_null_keys(sources[name], name) for name in SOURCE_SCHEMAS}
-        with (
-            cached(facts.store_blocks(checked["causal_data"])) as store_blocks,
-            self._read_to_the_end(checked, store_blocks) as raw,
-        ):
+        with cached(facts.feed_summary(checked["causal_data"])) as feed, self._read_to_the_end(checked, feed) as raw:
             self.record(core_finished=False)
             model = DerivedModel(self.spark, raw, self.settings)
+            sales, (promotion_weeks, promoted_stores) = model.fact_transactions, facts.split_feed_summary(feed)
             tables = self._write_parts(
-                lambda: [self.write("fact_transactions", model.fact_transactions), self.write_households(raw)],
-                lambda: [self.write("fact_causal_weekly", facts.weekly_from_store_blocks(store_blocks))],
+                lambda: self.write_sales(sales, raw, promoted_stores),
+                lambda: [self.write("fact_causal_weekly", promotion_weeks)],
                 lambda: self.write_all(_SMALL_TABLES, model.table),
             )
-            tables.append(self.write_stores(facts.stores_in_blocks(store_blocks)))
         self.record(core_finished=True)
         return tables
 
-    def write_households(self, raw: RawTables) -> TableSummary:
-        """Write the household dimension from the stored sales."""
-        others = [raw[name] for name in ("hh_demographic", "campaign_table", "coupon_redempt")]
-        return self.write("dim_household", dimensions.dim_household(self._stored_sales(), *others, self.settings))
+    def write_sales(self, sales: DataFrame, raw: RawTables, promotions: DataFrame) -> list[TableSummary]:
+        """Write the sales fact, and then the dimensions that follow from it. Its files are listed once for all."""
+        stored = self._store("fact_transactions", sales)
+        return self._write_parts(
+            lambda: [self._measure("fact_transactions", stored)], lambda: self.write_dimensions(stored, raw, promotions)
+        )
 
-    def write_stores(self, promotions: DataFrame) -> TableSummary:
-        """Write the store dimension from the stored sales."""
-        return self.write("dim_store", dimensions.dim_store(self._stored_sales(), promotions))
+    def write_dimensions(self, sales: DataFrame, raw: RawTables, promotions: DataFrame) -> list[TableSummary]:
+        """Write the household and store dimensions from the stored `sales`."""
+        others = [raw[name] for name in ("hh_demographic", "campaign_table", "coupon_redempt")]
+        return self._write_parts(
+            lambda: [self.write("dim_household", dimensions.dim_household(sales, *others, self.settings))],
+            lambda: [self.write("dim_store", dimensions.dim_store(sales, promotions))],
+        )
 
     def write_analytics(self, model: StoredModel, documents: DataFrame) -> list[TableSummary]:
         """Write the aggregates and the catalogs."""
@@ -216,26 +219,27 @@ class _Build:
 
     def write(self, name: str, rows: DataFrame) -> TableSummary:
         """Store and measure one table, unless a resumed build has already stored it."""
+        return self._measure(name, self._store(name, rows))
+
+    def _store(self, name: str, rows: DataFrame) -> DataFrame:
         path = child(self.folder, name)
         if self.inputs and written_by(self.spark, path) == self.build_id:
-            stored = read_table(self.spark, path)
-        else:
-            partition = sales_partition(self.settings) if name == "fact_transactions" else None
-            stored = write_table(rows, path, partition, self.build_id)
+            return read_table(self.spark, path)
+        partition = sales_partition(self.settings) if name == "fact_transactions" else None
+        return write_table(rows, path, partition, self.build_id)
+
+    def _measure(self, name: str, stored: DataFrame) -> TableSummary:
         control = sum_or_zero(F.expr(CONTROL_AMOUNTS[name])) if name in CONTROL_AMOUNTS else F.lit(None)
         row_count, control_total = stored.agg(F.count("*"), control.cast("double")).first()
-        summary = TableSummary(name, row_count, size_in_bytes(self.spark, path), control_total)
+        summary = TableSummary(name, row_count, size_in_bytes(self.spark, child(self.folder, name)), control_total)
         self.on_table(summary)
         return summary
 
     def _write_parts(self, *parts: Callable[[], list[TableSummary]]) -> list[TableSummary]:
         return list(chain.from_iterable(run_concurrently(self.spark, lambda write_part: write_part(), parts)))
 
-    def _stored_sales(self) -> DataFrame:
-        return read_table(self.spark, child(self.folder, "fact_transactions"))
-
     @contextmanager
-    def _read_to_the_end(self, raw: RawTables, store_blocks: DataFrame) -> Iterator[RawTables]:
+    def _read_to_the_end(self, raw: RawTables, feed: DataFrame) -> Iterator[RawTables]:
         """Before a working model is given up, read all sources, and keep what was read for the build."""
         if not (read_marker(self.spark, child(self.folder, BUILD_MARKER)) or {}).get("core_finished"):
             yield raw
@@ -245,7 +249,7 @@ class _Build:
             def read(name: str) -> DataFrame:
                 if name != "causal_data":
                     return materialize(raw[name], folder)
-                store_blocks.count()
+                feed.count()
                 return raw[name]
 
             yield dict(zip(raw, run_concurrently(self.spark, read, raw)))

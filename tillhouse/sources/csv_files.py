@@ -74,7 +74,9 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 def _names_of_multiline_files(lines: DataFrame) -> set[str]:
     ends_in_quotes = F.col("value").contains('"') & (F.regexp_count("value", F.lit('"')) % 2 == 1)
-    return {unquote(name) for (name,) in lines.where(ends_in_quotes).select("_metadata.file_name").distinct().collect()}
+    # Unlike a `_metadata` column, this name isn't copied onto every line before the filter.
+    files = lines.where(ends_in_quotes).select(F.input_file_name()).distinct()
+    return {unquote(uri).rpartition("/")[2] for (uri,) in files.collect()}
 
 
 def _files_by_layout(lines: DataFrame, has_text: bool) -> dict[tuple[tuple[str, ...], bool], list[str]]:
