@@ -94,6 +94,24 @@ def test_placeholders_count_for_departments_only_and_unlisted_products_nowhere(m
     assert rows_of(model.table("agg_dept_yoy_by_cohort")) == [("D", "Lost", 3, 0, -3, -1)]
 
 
+def test_spend_outside_the_reported_categories_still_decides_the_cohort(model_of):
+    model = model_of(
+        transaction_data=[
+            line(product_id=1, day=1, sales_value=10),
+            line(product_id=2, day=400, sales_value=8),
+            line(product_id=3, day=400, sales_value=8),
+        ],
+        product=[
+            {"product_id": 1, "department": "D", "commodity_desc": "TEA", "sub_commodity_desc": "GREEN"},
+            {"product_id": 2, "department": "E", "commodity_desc": "NO COMMODITY DESCRIPTION"},
+        ],
+    )
+    columns = ("department", "hh_trend", "sales_y1", "sales_y2")
+    tea, placeholder = ("D", "Growing", 10, 0), ("E", "Growing", 0, 8)
+    assert rows_of(model.table("agg_commodity_cohort_yoy"), *columns) == [tea]
+    assert rows_of(model.table("agg_dept_yoy_by_cohort"), *columns) == [tea, placeholder]
+
+
 def test_campaign_windows_include_both_ends(model_of):
     days = [0, 71, 72, 99, 100, 127, 128, 711, 712]
     tables = {

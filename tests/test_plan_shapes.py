@@ -42,7 +42,16 @@ def test_household_trends_read_three_columns_once(plan_of):
 
 
 @pytest.mark.parametrize(
-    "name", ["dim_household", "agg_promo_sales_weekly", "marketing_kpis", "check_value_ranges", "headline_kpis"]
+    "name",
+    [
+        "dim_household",
+        "agg_commodity_cohort_yoy",
+        "agg_dept_yoy_by_cohort",
+        "agg_promo_sales_weekly",
+        "marketing_kpis",
+        "check_value_ranges",
+        "headline_kpis",
+    ],
 )
 def test_sales_are_scanned_once(plan_of, name):
     assert len(sales_scans(plan_of(name))) == 1
@@ -59,6 +68,11 @@ def test_the_household_campaign_panel_is_never_shuffled(plan_of):
     assert plan.index("Generate inline") < plan.index("Exchange")
 
 
+def test_the_panel_lists_its_households_from_the_key_column_alone(plan_of):
+    households, _ = sales_scans(plan_of("agg_household_campaign_lift"))
+    assert "ReadSchema: struct<household_key:bigint>" in households
+
+
 def test_a_later_filter_passes_a_salted_join_and_unused_amounts_stay_unread(spark, odd_dir, no_broadcast):
     model = open_model(spark, odd_dir)
     joined = lookup(model.fact_transactions, model.dim_product, ["product_id"])

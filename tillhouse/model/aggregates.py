@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.codes import UNKNOWN
 from tillhouse.functions.calendar import in_full_year
 from tillhouse.functions.numeric import or_zero, ratio_if_positive, sum_or_zero, sum_where
+from tillhouse.functions.trend import classify_trend
 from tillhouse.model.campaign_windows import campaign_windows, household_window_cells
 from tillhouse.model.facts import PRODUCT_WEEK
 from tillhouse.operators.aggregation import complete_panel
@@ -29,29 +30,23 @@ def with_department(sales: DataFrame, products: DataFrame) -> DataFrame:
     return with_product(sales, products, "department", how="left").fillna({"department": UNKNOWN})
 
 
-def agg_commodity_cohort_yoy(
-    sales: DataFrame, households: DataFrame, products: DataFrame, settings: Settings = DEFAULTS
-) -> DataFrame:
+def agg_commodity_cohort_yoy(sales: DataFrame, products: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Buyers, sales and units of both years per commodity, department and household trend.
 
     Placeholder categories and unlisted products are left out.
     """
     real_products = products.where("has_real_category")
-    return _cohort_yoy(sales, households, real_products, ["commodity_desc", "department"], settings)
+    return _cohort_yoy(sales, real_products, ["commodity_desc", "department"], settings)
 
 
-def agg_dept_yoy_by_cohort(
-    sales: DataFrame, households: DataFrame, products: DataFrame, settings: Settings = DEFAULTS
-) -> DataFrame:
+def agg_dept_yoy_by_cohort(sales: DataFrame, products: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Sales of both years per department and household trend, placeholder categories included."""
-    return _per_department(_cohort_yoy(sales, households, products, ["department"], settings))
+    return _per_department(_cohort_yoy(sales, products, ["department"], settings))
 
 
-def category_cohort_years(
-    sales: DataFrame, households: DataFrame, products: DataFrame, settings: Settings = DEFAULTS
-) -> DataFrame:
+def category_cohort_years(sales: DataFrame, products: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """A small table from which `split_cohort_years` takes both cohort aggregates, for one pass over the sales."""
-    return _cohort_yoy(sales, households, products, ["commodity_desc", "department", "has_real_category"], settings)
+    return _cohort_yoy(sales, products, ["commodity_desc", "department", "has_real_category"], settings)
 
 
 def split_cohort_years(cohort_years: DataFrame) -> dict[str, DataFrame]:
@@ -72,22 +67,27 @@ def _with_change(years: DataFrame) -> DataFrame:
     return years.withColumns({"sales_delta": delta, "sales_delta_pct": ratio_if_positive(delta, "sales_y1")})
 
 
-def _cohort_yoy(
-    sales: DataFrame, households: DataFrame, products: DataFrame, category: Sequence[str], settings: Settings
-) -> DataFrame:
-    """Summing per household first makes buyers a plain count and leaves no household hot in the join."""
+def _cohort_yoy(sales: DataFrame, products: DataFrame, category: Sequence[str], settings: Settings) -> DataFrame:
+    """Summing per household and category first makes buyers a plain count and leaves no household hot.
+
+    The same sums give each household's trend, so lines of other products are kept until it is known.
+    """
     in_year = {year: in_full_year("day", year, settings) for year in YEARS}
+    listed = products.withColumn("is_listed", F.lit(True))
     per_household = (
-        with_product(sales.where(in_year[1] | in_year[2]), products, *category)
-        .groupBy("household_key", *category)
+        with_product(sales.where(in_year[1] | in_year[2]), listed, "is_listed", *category, how="left")
+        .groupBy("household_key", "is_listed", *category)
         .agg(
             *[F.bool_or(in_year[year]).alias(f"bought_y{year}") for year in YEARS],
             *[sum_where("sales_value", in_year[year]).alias(f"sales_y{year}") for year in YEARS],
             *[sum_where("quantity", in_year[year]).alias(f"units_y{year}") for year in YEARS],
         )
     )
+    household = Window.partitionBy("household_key")
     return _with_change(
-        per_household.join(households.select("household_key", "hh_trend"), "household_key")
+        per_household.withColumns({f"spend_y{year}": F.sum(f"sales_y{year}").over(household) for year in YEARS})
+        .where("is_listed")
+        .withColumn("hh_trend", classify_trend("spend_y1", "spend_y2", settings))
         .groupBy(*category, "hh_trend")
         .agg(
             *[F.count_if(f"bought_y{year}").alias(f"households_y{year}") for year in YEARS],

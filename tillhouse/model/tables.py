@@ -79,7 +79,7 @@ class Model:
             "agg_commodity_cohort_yoy": aggregates.agg_commodity_cohort_yoy,
             "agg_dept_yoy_by_cohort": aggregates.agg_dept_yoy_by_cohort,
         }
-        return by_category[name](sales, self.household_spend, self.dim_product, self.settings)
+        return by_category[name](sales, self.dim_product, self.settings)
 
 
 class DerivedModel(Model):
