@@ -1,15 +1,28 @@
 import math
 from collections import Counter
+from random import Random
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.support import changed, corpus, prose, stored_rows, words
 from tests.support import physical_plan, rows_of
 from tillhouse.llm.corpus import read_table
-from tillhouse.llm.decontamination import K1, B, drop_contaminated, find_leaks, mark_contaminated
+from tillhouse.llm.decontamination import (
+    K1,
+    B,
+    LeakRule,
+    _item_words,
+    _LeakFinder,
+    drop_contaminated,
+    find_leaks,
+    mark_contaminated,
+)
 from tillhouse.llm.queries import benchmark_contamination
 from tillhouse.llm.wand import InvertedIndex
+from tillhouse.llm.words import split_terms
 from tillhouse.operators.frames import literal_rows
 
 
@@ -56,6 +69,33 @@ def test_planted_items_are_found_anywhere_and_in_any_number_of_passes(spark):
     assert rows_of(drop_contaminated(docs, items, index_words=200), "text") == [(text,) for text in sorted(clean)]
 
 
+@pytest.mark.parametrize("rule", [LeakRule(), LeakRule(shingle_words=4, min_overlap=0.3, min_words=6, shortest_item=2)])
+def test_search_finds_what_verifying_every_document_and_item_does(spark, rule):
+    # The items and their broken quotations are made up for the test.
+    random, texts = Random(0), []
+    wanted = [words(size, size) for size in (3, 5, 8, 14, 24, 28, 40, 48, 60, 130)] + [words(4, "refrain") * 10]
+    for item in wanted:
+        split = len(item) - len(item) // 4
+        runs = [item[start : start + 5] for start in range(0, len(item), 5)]
+        quotes = [[item[split:]], [item[: -(-split // 2)]], [item[-10:]], [item[-9:]], runs, runs[-2:]]
+        quotes += [[item[random.randrange(len(item)) :][: random.randint(4, 16)] for _ in "ab"] for _ in range(10)]
+        texts += [" ".join(word for run in quote for word in words(70, random.random()) + run) for quote in quotes]
+    texts.append(" ".join(texts))
+    docs, items = corpus(spark, texts), benchmark(spark, enumerate(map(" ".join, wanted)))
+
+    judge = SimpleNamespace(items=_item_words(items).where(f"size(words) >= {rule.shortest_item}").toArrow(), rule=rule)
+    expected = sorted(
+        (doc_id, item_id, *overlaps)
+        for doc_id, text in enumerate(split_terms(pa.array([text])).hashes for text in texts)
+        for item, item_id in enumerate(judge.items["item_id"].to_pylist())
+        if (overlaps := _LeakFinder._verify(judge, text, item))
+    )
+    assert {(0, 1), (0.5, 0)} <= {leak[2:] for leak in expected}
+    assert rows_of(find_leaks(docs, items, rule), "doc_id", "item_id", "question_overlap", "answer_overlap") == expected
+    kept = {row.doc_id for row in drop_contaminated(docs, items, rule).collect()}
+    assert kept and kept == set(range(len(texts))) - {leak[0] for leak in expected}
+
+
 def test_dropping_searches_each_text_once_and_shuffles_nothing(spark, samples):
     plan = physical_plan(drop_contaminated(*(read_table(spark, samples, name) for name in ("documents", "benchmark"))))
     assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan

@@ -1,10 +1,14 @@
 """Finding benchmark items in training documents.
 
-Spark builds a BM25 index of the items, in pieces of at most `PIECE_WORDS` words. Every document is cut
-into passages twice as long that overlap by half, so any piece lies whole in one of them. Each passage is
-a query, and block-max WAND retrieves all pieces that reach a share of the score they would give
-themselves. As BM25 ignores word order, a retrieved item is then verified against the whole document:
-how much of its question, and of its answer, lies in word sequences that the document has too?
+Spark builds a BM25 index with an entry for each question and each answer, whose terms are the word
+sequences that the leak rule counts. Each whole document is a query, and block-max WAND retrieves the
+entries that reach their bar. The bar follows from the rule, so that no leak scores less, however short
+or scattered it is. A retrieved item is then verified: how much of its question, and of its answer, lies
+in word sequences that the document has too?
+
+A leak's `score` decides nothing. For it the item is covered with pieces of at most `PIECE_WORDS` words,
+and the document with passages twice as long that overlap by half. It is the highest share that a passage
+reaches of a piece's own BM25 score, with single words as terms.
 
 Case and punctuation are ignored. The corpus is read where it lies and never shuffled.
 """
@@ -13,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -22,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import join_findings, text_function, text_key, text_or_empty, texts_of
 from tillhouse.llm.wand import InvertedIndex
-from tillhouse.llm.words import Words, as_lists, count_pairs, ranges, shingles, split_terms
+from tillhouse.llm.words import Words, as_lists, count_pairs, shingles, split_terms
 from tillhouse.operators.frames import literal_rows, stack
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.scratch import materialize, new_folder, temporary_folder
@@ -37,6 +42,9 @@ ANSWER_SHARE = 0.25
 # passes over the corpus, with the same result.
 INDEX_WORDS = 1_000_000
 
+# Room for rounding, so that a leak right at its bar is retrieved.
+_SLACK = 1e-6
+
 _FIGURES = ["question_overlap", "answer_overlap", "score"]
 _LEAK = pa.struct({"item_id": pa.int64(), **dict.fromkeys(_FIGURES, pa.float64())})
 _LEAK_FIELDS = "item_id long, question_overlap double, answer_overlap double, score double"
@@ -47,14 +55,12 @@ class LeakRule:
     """When a document holds an item.
 
     Attributes:
-        min_score: Share of a piece's own BM25 score that a passage must reach.
         shingle_words: Length of the word sequences that count as shared.
         min_overlap: Share of the question, or of the answer, that must be shared.
         min_words: Words that must be shared in all, unless the whole item is.
         shortest_item: Items with fewer words would be found by chance and are not looked for.
     """
 
-    min_score: float = 0.5
     shingle_words: int = 5
     min_overlap: float = 0.5
     min_words: int = 10
@@ -108,13 +114,14 @@ def _searches(items: DataFrame, rule: LeakRule, index_words: int) -> Iterator[Co
     """For each part of the benchmark, a column that lists the leaks in `text`."""
     with temporary_folder(items.sparkSession, "benchmark-index") as folder:
         items = materialize(_item_words(items).where(F.size("words") >= max(rule.shortest_item, 1)), folder)
-        words, pieces = _pieces(items).agg(F.sum(F.size("words")), F.count("*")).first()
-        if not pieces:
+        words = items.agg(F.sum(F.size("words"))).first()[0]
+        if not words:
             return
-        postings, passes = _bm25_postings(_pieces(items), pieces, words / pieces), -(-words // index_words)
+        sequences = _scaled_to_bar(materialize(_parts(items, rule), folder))
+        tables, passes = (items, sequences, _bm25_postings(_pieces(items))), -(-words // index_words)
         for number in range(passes):
             own = F.pmod("item", passes) == number
-            finder = _LeakFinder(items.where(own).toArrow(), postings.where(own).toArrow(), rule)
+            finder = _LeakFinder(*(table.where(own).toArrow() for table in tables), rule)
             yield text_function(finder.leaks, f"array<struct<{_LEAK_FIELDS}>>")(text_or_empty())
 
 
@@ -145,8 +152,43 @@ def _pieces(items: DataFrame) -> DataFrame:
     return placed.withColumn("words", F.slice("words", F.col("piece") + 1, PIECE_WORDS))
 
 
-def _bm25_postings(pieces: DataFrame, count: int, mean_length: float) -> DataFrame:
-    """`item`, `piece`, `term` and `weight`: the term's share of the piece's BM25 score for itself."""
+def _parts(items: DataFrame, rule: LeakRule) -> DataFrame:
+    """Question and answer as a `piece` each, whose `words` are the sequences that reach into it.
+
+    A sequence covers no more words than it has, so a part leaks only if `needed` of them are shared.
+    """
+
+    def sequences(lists: pa.Array) -> pa.Array:
+        hashes = (words.values.to_numpy().view(np.uint64) for words in lists)
+        found = [shingles(words, min(rule.shingle_words, len(words))).view(np.int64) for words in hashes]
+        return pa.array(found, pa.list_(pa.int64()))
+
+    def part(start: Column, end: Column) -> Column:
+        length = F.least(F.lit(rule.shingle_words), F.size("words"))
+        first = F.greatest(start - length + 1, F.lit(0))
+        words = F.slice("sequences", first + 1, end - first)
+        needed = F.greatest(F.ceil((end - start) * min(rule.min_overlap, 1) / length - _SLACK), F.lit(1))
+        return F.when(end > start, F.struct(start.alias("piece"), words.alias("words"), needed.alias("needed")))
+
+    split = F.col("question_words").cast("int")
+    parts = F.array_compact(F.array(part(F.lit(0), split), part(split, F.size("words"))))
+    return items.withColumn("sequences", F.arrow_udf(sequences, "array<long>")("words")).select("item", F.inline(parts))
+
+
+def _scaled_to_bar(parts: DataFrame) -> DataFrame:
+    """The postings of `parts`, weighted so that the `needed` lightest sequences of each part score 1."""
+    in_part, each = Window.partitionBy("item", "piece"), F.col("weight") / F.col("repeats")
+    lighter = F.sum("repeats").over(in_part.orderBy(each, "term")) - F.col("repeats")
+    return (
+        lookup(_bm25_postings(parts), parts.drop("words"), ["item", "piece"])
+        .withColumn("taken", F.greatest(F.least("repeats", F.col("needed") - lighter), F.lit(0)))
+        .select("item", "piece", "term", (F.col("weight") / F.sum(each * F.col("taken")).over(in_part)).alias("weight"))
+    )
+
+
+def _bm25_postings(pieces: DataFrame) -> DataFrame:
+    """`item`, `piece`, `term`, its `repeats` and `weight`: its share of the piece's BM25 score for itself."""
+    count, mean_length = pieces.agg(F.count("*"), F.avg(F.size("words"))).first()
     terms = pieces.select("item", "piece", F.explode("words").alias("term"))
     counts = terms.groupBy("item", "piece", "term").agg(F.count("*").alias("repeats"))
     rarity = counts.groupBy("term").agg(F.log1p((count - F.count("*") + 0.5) / (F.count("*") + 0.5)).alias("idf"))
@@ -157,46 +199,70 @@ def _bm25_postings(pieces: DataFrame, count: int, mean_length: float) -> DataFra
     return (
         lookup(counts, rarity, ["term"])
         .withColumn("impact", F.col("idf") * F.col("repeats") * (K1 + 1) / (F.col("repeats") + damping))
-        .select("item", "piece", "term", (F.col("impact") / F.sum("impact").over(in_piece)).alias("weight"))
+        .select("item", "piece", "term", "repeats", (F.col("impact") / F.sum("impact").over(in_piece)).alias("weight"))
     )
 
 
 class _LeakFinder:
     """What a task needs to search and verify one part of the benchmark."""
 
-    def __init__(self, items: pa.Table, postings: pa.Table, rule: LeakRule) -> None:
+    def __init__(self, items: pa.Table, sequences: pa.Table, words: pa.Table, rule: LeakRule) -> None:
         self.rule, self.items = rule, items.sort_by("item")
-        item_rows = np.searchsorted(self.items["item"].to_numpy(), postings["item"].to_numpy())
-        pieces, entries = np.unique(item_rows << 32 | postings["piece"].to_numpy(), return_inverse=True)
-        vocabulary, terms = np.unique(postings["term"].to_numpy(), return_inverse=True)
-        weights = postings["weight"].to_numpy()
+        sizes = self.items["words"].combine_chunks().value_lengths().to_numpy()
+        self.lengths = np.unique(np.minimum(sizes, rule.shingle_words)).tolist()
+
+        parts, entries = np.unique(self._piece_keys(sequences), return_inverse=True)
+        vocabulary, terms = np.unique(sequences["term"].to_numpy(), return_inverse=True)
+        weights = sequences["weight"].to_numpy()
         heaviest_first = np.argsort(-pd.Series(weights).groupby(entries).max().to_numpy(), kind="stable")
-        self.item_of_entry, self.vocabulary = pieces[heaviest_first] >> 32, pd.Index(vocabulary)
+        self.item_of_entry, self.vocabulary = parts[heaviest_first] >> 32, pd.Index(vocabulary)
         self.index = InvertedIndex(terms, np.argsort(heaviest_first)[entries], weights)
 
+        words = words.sort_by([(name, "ascending") for name in ("item", "piece", "term")])
+        self.terms, self.weights = words["term"].to_numpy(), words["weight"].to_numpy()
+        pieces, starts = np.unique(self._piece_keys(words), return_index=True)
+        self.piece_starts = np.append(starts, len(words))
+        self.first_pieces = np.searchsorted(pieces >> 32, np.arange(len(items) + 1))
+
+    def _piece_keys(self, postings: pa.Table) -> np.ndarray:
+        item_rows = np.searchsorted(self.items["item"].to_numpy(), postings["item"].to_numpy())
+        return item_rows << 32 | postings["piece"].to_numpy()
+
     def leaks(self, texts: pa.Array) -> pa.Array:
         words = split_terms(texts)
         found = [[] for _ in range(len(texts))]
-        for (row, item), score in self._retrieve(words).items():
-            if overlaps := self._verify(words.hashes[words.offsets[row] : words.offsets[row + 1]], item):
-                found[row].append((self.items["item_id"][item].as_py(), *overlaps, round(score, 9)))
+        for row, item in self._retrieve(words):
+            text = words.hashes[words.offsets[row] : words.offsets[row + 1]]
+            if overlaps := self._verify(text, item):
+                found[row].append((self.items["item_id"][item].as_py(), *overlaps, self._score(text, item)))
         return pa.array(found, pa.list_(_LEAK))
 
-    def _retrieve(self, words: Words) -> dict[tuple[int, int], float]:
-        """The best score of each text and item that any passage retrieves."""
-        counts = np.maximum(-(-np.diff(words.offsets) // PIECE_WORDS) - 1, 1)
-        owners = np.repeat(np.arange(len(counts)), counts)
-        starts = words.offsets[owners] + PIECE_WORDS * ranges(np.zeros_like(counts), counts)
-        ends = np.minimum(starts + 2 * PIECE_WORDS, words.offsets[owners + 1])
-
-        terms = self.vocabulary.get_indexer(words.hashes.view(np.int64))
-        known = np.flatnonzero(terms >= 0)
-        firsts, lasts = np.searchsorted(known, starts), np.searchsorted(known, ends)
-        passages = np.repeat(np.arange(len(starts)), lasts - firsts)
-        queries, terms, _ = count_pairs(passages, terms[known[ranges(firsts, lasts - firsts)]])
-
-        hits = sorted(self.index.search(queries, terms, self.rule.min_score), key=lambda hit: hit[2])
-        return {(int(owners[passage]), int(self.item_of_entry[entry])): score for passage, entry, score in hits}
+    def _retrieve(self, words: Words) -> list[tuple[int, int]]:
+        """Each text and item whose question or answer reaches its bar there."""
+        held = [np.empty((2, 0), np.int64)]
+        for length in self.lengths:
+            terms = self.vocabulary.get_indexer(shingles(words.hashes, length).view(np.int64))
+            known = np.flatnonzero(terms >= 0)
+            known = known[words.owners[known] == words.owners[known + length - 1]]
+            held.append(np.stack([words.owners[known], terms[known]]))
+        queries, terms, _ = count_pairs(*np.hstack(held))
+
+        # A search pads its queries to the longest one, so those of like size go together.
+        sizes, hits = np.log2(np.bincount(queries)[queries]) // 3, []
+        for alike in (sizes == size for size in np.unique(sizes)):
+            hits += self.index.search(queries[alike], terms[alike], 1 - _SLACK)
+        return sorted({(row, int(self.item_of_entry[entry])) for row, entry, _ in hits})
+
+    def _score(self, text: np.ndarray, item: int) -> float:
+        """The highest share of a piece's own score that any passage reaches."""
+        text, best = text.view(np.int64), 0.0
+        for start, end in pairwise(self.piece_starts[self.first_pieces[item] : self.first_pieces[item + 1] + 1]):
+            terms = np.searchsorted(self.terms[start : end - 1], text)
+            known = np.flatnonzero(self.terms[start + terms] == text)
+            halves = np.zeros((max(-(-len(text) // PIECE_WORDS), 2), end - start), np.bool_)
+            halves[known // PIECE_WORDS, terms[known]] = True
+            best = max(best, ((halves[:-1] | halves[1:]) * self.weights[start:end]).sum(axis=1).max())
+        return round(float(best), 9)
 
     def _verify(self, text: np.ndarray, item: int) -> tuple[float, float] | None:
         """The shared parts of question and answer, if they make a leak."""
