@@ -43,6 +43,22 @@ def test_only_the_first_holder_keeps_a_passage(spark):
     assert len(result[5].split()) <= 460 - 36
 
 
+def test_a_passage_inside_a_line_is_cut_to_its_ends_whichever_earlier_document_has_them(spark):
+    # The surrounding words and the clipped copies are made up for the test.
+    def pasted(number, passage):
+        return " ".join([*(f"a{number}x{place}" for place in range(20)), *passage, f"z{number}"])
+
+    texts, expected = [], {}
+    for seed, copies in enumerate([300, 1, 1, 1, 1, 1]):
+        passage = prose(64, seed).split()
+        expected[len(texts)] = pasted(len(texts), passage[7:57])
+        texts += [pasted(len(texts), passage[7:57])]
+        for held, left in [(passage[:57], passage[:7]), (passage[7:], passage[57:]), *[(passage, [])] * copies]:
+            expected[len(texts)] = pasted(len(texts), left)
+            texts.append(pasted(len(texts), held))
+    assert cleaned(spark, texts) == list(expected.values())
+
+
 @pytest.mark.parametrize("block_size", [4, 200])
 def test_removals_follow_the_components_of_all_similar_pairs(spark, no_broadcast, block_size):
     # No two of these share as many words in a row as an excerpt has, so only banding can link them.

@@ -5,14 +5,16 @@ nodes that are similar, and each component stays only in the document with the l
 
 A passage pasted into a longer paragraph, or spread over short ones, makes no paragraph similar. So each
 stretch of `sure_words` words also gets a one-value MinHash, its least excerpt of `min_words` words
-(Schleimer et al., "Winnowing", 2003), and colliding excerpts go as well. Of a passage that neither starts
-nor ends with a line, up to `sure_words - min_words` words may remain at either end.
+(Schleimer et al., "Winnowing", 2003), and colliding excerpts go as well. They reach to within
+`sure_words - min_words` words of a passage's ends, so the outer ones are extended word by word for as
+long as any earlier document has the same words, and the whole passage is cut.
 
 Words are compared as written, by 64-bit hashes, whatever the white space between them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -31,6 +33,10 @@ from tillhouse.sources.scratch import materialize, new_folder, temporary_folder
 # The most frequent excerpts in this share of the documents are kept from piling up in one task.
 _SKEW_SAMPLE, _MAX_COMMON_EXCERPTS = 0.02, 50_000
 
+# An end of an excerpt is named by the exclusive or of its hash and one of these.
+_START, _END = 0, 1
+
+_NODES = "doc_id long, node long"
 _CUT_SCHEMA = "text string, removed_words long, removed_spans array<struct<start: long, end: long>>"
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
 _CUT = pa.struct({"text": pa.string(), "removed_words": pa.int64(), "removed_spans": pa.list_(_SPAN)})
@@ -42,7 +48,7 @@ class PassageRule:
 
     Attributes:
         min_words: Shorter paragraphs and passages always stay.
-        sure_words: No verbatim passage of this length is left in two documents.
+        sure_words: A verbatim passage of this length is cut whole from all documents but the first.
     """
 
     min_words: int = 36
@@ -62,7 +68,7 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
     no other row. The two added columns replace any of the same name.
     """
     repeats = broadcast_if_small(_repeats(texts_of(docs.where("doc_id IS NOT NULL")), rule))
-    cut = text_function(partial(_cut, min_words=rule.min_words), _CUT_SCHEMA)
+    cut = text_function(partial(_cut, rule=rule), _CUT_SCHEMA)
     others = docs.drop("removed_words", "removed_spans").columns
     new_text = F.when(F.col("keys").isNull(), F.col("row.text")).otherwise(F.col("cut.text"))
     return (
@@ -78,12 +84,17 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
 
 
 def _repeats(texts: DataFrame, rule: PassageRule) -> DataFrame:
-    """`doc_id` and `keys`, the hashes of the paragraphs and excerpts that a document loses."""
+    """`doc_id` and `keys`, the hashes of the paragraphs, excerpts and extended excerpts that a document loses."""
     spark = texts.sparkSession
     with temporary_folder(spark, "passages") as folder:
-        excerpts = materialize(_repeated_excerpts(texts, rule, folder), folder)
-        repeats = _repeated_paragraphs(texts, rule, folder).union(excerpts)
-        return materialize(_keys_by_document(repeats), new_folder(spark, "repeats"))
+        excerpts_of = partial(map_texts, function=partial(_excerpts, rule=rule), schema=_NODES)
+        excerpts = _shared(excerpts_of(texts), excerpts_of(texts.sample(_SKEW_SAMPLE, seed=0)), folder)
+        repeats = _repeated_paragraphs(texts, rule, folder).union(excerpts.where("repeated").drop("repeated"))
+        repeats = materialize(_keys_by_document(repeats), folder)
+        extensions = _repeated_extensions(texts, excerpts, repeats, rule, folder).withColumnRenamed("keys", "more")
+        keys = F.concat("keys", F.coalesce("more", F.array())).alias("keys")
+        repeats = repeats.join(broadcast_if_small(extensions), "doc_id", "left").select("doc_id", keys)
+        return materialize(repeats, new_folder(spark, "repeats"))
 
 
 def _repeated_paragraphs(texts: DataFrame, rule: PassageRule, folder: str) -> DataFrame:
@@ -101,29 +112,52 @@ def _repeated_paragraphs(texts: DataFrame, rule: PassageRule, folder: str) -> Da
     return lookup(paragraphs.drop("bands"), keepers, ["node"]).where("doc_id > least_id").select("doc_id", "node")
 
 
-def _repeated_excerpts(texts: DataFrame, rule: PassageRule, folder: str) -> DataFrame:
-    """The excerpts that a document with a lesser id has too.
+def _repeated_extensions(
+    texts: DataFrame, excerpts: DataFrame, repeats: DataFrame, rule: PassageRule, folder: str
+) -> DataFrame:
+    """`doc_id` and `keys`, the extended excerpts that a document with a lesser id has too.
+
+    Where an excerpt ends near a word that `repeats` would leave, all its holders extend it on that side.
+    """
+    holders = materialize(excerpts.select("doc_id").distinct(), folder)
+    texts = materialize(texts.join(broadcast_if_small(holders), "doc_id", "left_semi"), folder)
+
+    def from_listed(keys: DataFrame, function: Callable[..., dict], schema: str) -> DataFrame:
+        return map_texts(texts.join(broadcast_if_small(keys), "doc_id"), partial(function, rule=rule), schema)
+
+    ends = from_listed(repeats, _open_ends, "node long, end long")
+    ends = materialize(ends.groupBy("node").agg(F.collect_set("end").alias("ends")), folder)
+    held = lookup(excerpts, ends, ["node"]).select("doc_id", F.explode("ends").alias("node"))
+    extensions = materialize(from_listed(materialize(_keys_by_document(held), folder), _extensions, _NODES), folder)
+    repeated = _shared(extensions, extensions.sample(_SKEW_SAMPLE, seed=0), folder).where("repeated")
+    return materialize(_keys_by_document(repeated), folder)
+
+
+def _shared(nodes: DataFrame, sample: DataFrame, folder: str) -> DataFrame:
+    """The rows whose `node` is in other rows too, and whether it is `repeated` from a lesser `doc_id`.
 
-    A sample names an early holder of each common excerpt. Later holders are then known to repeat it and
+    A sample names an early holder of each common node. Later holders are then known to repeat it and
     are scattered by their id; only the few earlier ones still meet. The sample never changes the result.
     """
-    excerpts_of = partial(map_texts, function=partial(_excerpts, rule=rule), schema="doc_id long, node long")
     common = (
-        excerpts_of(texts.sample(_SKEW_SAMPLE, seed=0))
-        .groupBy("node")
+        sample.groupBy("node")
         .agg(F.min("doc_id").alias("early_id"), F.count("*").alias("holders"))
         .where("holders > 2")
         .orderBy(F.desc("holders"))
         .limit(_MAX_COMMON_EXCERPTS)
     )
-    return (
-        excerpts_of(texts)
-        .join(F.broadcast(materialize(common, folder)), "node", "left")
-        .select("doc_id", "node", F.when(F.col("doc_id") > F.col("early_id"), F.col("doc_id")).alias("scatter"))
-        .withColumn("least_id", F.min("doc_id").over(Window.partitionBy("node", "scatter")))
-        .where("scatter IS NOT NULL OR doc_id > least_id")
-        .select("doc_id", "node")
+    scatter = F.when(F.col("early_id").isNotNull(), F.greatest("doc_id", "early_id")).alias("scatter")
+    meeting = Window.partitionBy("node", "scatter")
+    common = F.broadcast(materialize(common, folder))
+    shared = (
+        nodes.join(common, "node", "left")
+        .select("doc_id", "node", scatter)
+        .withColumns({"least_id": F.min("doc_id").over(meeting), "met": F.count("*").over(meeting)})
+        .where("scatter IS NOT NULL OR met > 1")
+        .join(common, "node", "left")
+        .select("doc_id", "node", (F.col("doc_id") > F.least("least_id", "early_id")).alias("repeated"))
     )
+    return materialize(shared, folder)
 
 
 def _keys_by_document(rows: DataFrame) -> DataFrame:
@@ -196,16 +230,66 @@ def _is_listed(hashes: np.ndarray, owners: np.ndarray, keys: pa.ListArray) -> np
     return np.searchsorted(listed, sought, "right") > np.searchsorted(listed, sought)
 
 
-def _cut(texts: pa.Array, keys: pa.ListArray, min_words: int) -> pa.Array:
+def _listed_excerpts(words: Words, keys: pa.ListArray, min_words: int, side: int = _START) -> np.ndarray:
+    """The first words of the excerpts that are among the keys of their text, by their name on `side`."""
+    hashes = shingles(words.hashes, min_words)
+    firsts = np.flatnonzero(words.owners[: len(hashes)] == words.owners[min_words - 1 :])
+    return firsts[_is_listed(hashes[firsts] ^ np.uint64(side), words.owners[firsts], keys)]
+
+
+def _covered(words: Words, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Whether each word lies in one of some spans."""
+    size = len(words.hashes) + 1
+    return np.cumsum(np.bincount(starts, minlength=size) - np.bincount(ends, minlength=size)) > 0
+
+
+def _first_cut(words: Words, keys: pa.ListArray, rule: PassageRule) -> tuple[np.ndarray, dict[int, np.ndarray]]:
+    """The words in listed paragraphs and excerpts, and by side the excerpts that could be extended over others."""
+    starts, ends, hashes = _paragraphs(words, rule.min_words)
+    listed, firsts = _is_listed(hashes, words.owners[starts], keys), _listed_excerpts(words, keys, rule.min_words)
+    removed = _covered(words, np.append(starts[listed], firsts), np.append(ends[listed], firsts + rule.min_words))
+
+    kept_before, owners = np.append(0, np.cumsum(~removed)), words.owners[firsts]
+    lowest = np.maximum(firsts + rule.min_words - rule.sure_words, words.offsets[owners])
+    highest = np.minimum(firsts + rule.sure_words, words.offsets[owners + 1])
+    return removed, {
+        _START: firsts[kept_before[firsts] > kept_before[lowest]],
+        _END: firsts[kept_before[highest] > kept_before[firsts]],
+    }
+
+
+def _extended(words: Words, firsts: np.ndarray, side: int, rule: PassageRule) -> np.ndarray:
+    """First words and ends of excerpts made longer on `side` by each number of words, up to `sure_words`."""
+    firsts, lengths = np.broadcast_arrays(firsts[:, None], np.arange(rule.min_words + 1, rule.sure_words + 1))
+    starts = firsts + rule.min_words - lengths if side == _START else firsts
+    owners, ends = words.owners[firsts], starts + lengths
+    within = (starts >= words.offsets[owners]) & (ends <= words.offsets[owners + 1])
+    return np.stack([starts[within], ends[within]])
+
+
+def _open_ends(batch: pa.RecordBatch, rule: PassageRule) -> dict:
+    words = split_words(batch["text"])
+    _, by_side = _first_cut(words, batch["keys"], rule)
+    firsts = np.concatenate(list(by_side.values()))
+    nodes = span_hashes(words.hashes, firsts, firsts + rule.min_words).view(np.int64)
+    return {"node": nodes, "end": nodes ^ np.repeat(list(by_side), list(map(len, by_side.values())))}
+
+
+def _extensions(batch: pa.RecordBatch, rule: PassageRule) -> dict:
+    words = split_words(batch["text"])
+    by_side = {side: _listed_excerpts(words, batch["keys"], rule.min_words, side) for side in (_START, _END)}
+    starts, ends = np.hstack([_extended(words, firsts, side, rule) for side, firsts in by_side.items()])
+    hashes, owners = span_hashes(words.hashes, starts, ends), words.owners[starts]
+    once = np.sort(np.unique(_in_text(hashes, owners), return_index=True)[1])
+    return {"doc_id": batch["doc_id"].take(owners[once]), "node": hashes[once].view(np.int64)}
+
+
+def _cut(texts: pa.Array, keys: pa.ListArray, rule: PassageRule) -> pa.Array:
     words = split_words(texts)
-    excerpts = shingles(words.hashes, min_words)
-    firsts = np.flatnonzero(words.owners[: len(excerpts)] == words.owners[min_words - 1 :])
-    covers = np.zeros(len(words.hashes) + 1, np.int64)
-    for starts, ends, hashes in (_paragraphs(words, min_words), (firsts, firsts + min_words, excerpts[firsts])):
-        listed = _is_listed(hashes, words.owners[starts], keys)
-        covers[starts[listed]] += 1
-        covers[ends[listed]] -= 1
-    removed = np.cumsum(covers) > 0
+    removed, by_side = _first_cut(words, keys, rule)
+    starts, ends = np.hstack([_extended(words, firsts, side, rule) for side, firsts in by_side.items()])
+    listed = _is_listed(span_hashes(words.hashes, starts, ends), words.owners[starts], keys)
+    removed |= _covered(words, starts[listed], ends[listed])
     untouched = (None, 0, [])
     present = enumerate(texts.is_valid().to_pylist())
     return pa.array([_cut_text(words, row, removed) if is_there else untouched for row, is_there in present], _CUT)
