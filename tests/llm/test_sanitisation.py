@@ -83,6 +83,20 @@ def test_copies_are_no_evidence_and_named_words_are_entities(spark):
     assert rows_of(terms, "term") == [("kayak",), ("quimby",)]
 
 
+def test_rare_entities_are_measured_together_by_kind(spark):
+    texts = [f"note {number} Zanzibar {name}@example.org" for number, name in enumerate(["bo", "bo", "cy"])]
+    texts += ["kayak di@example.org ed@example.org flo@example.org", "kayak 192.0.2.1", "kayak +1 202 555 0100"]
+    docs = corpus(spark, [f"{text} desk@example.org" for text in texts + CLINIC[3:]])
+    cleaned = [row.text.removesuffix(" [EMAIL]") for row in sanitise(docs).orderBy("doc_id").collect()]
+    assert cleaned[:3] == [f"note {number} [REMOVED] [EMAIL]" for number in range(3)]
+    assert cleaned[3:] == ["kayak [EMAIL] [EMAIL] [EMAIL]", "kayak [IP]", "kayak [PHONE]", *CLINIC[3:]]
+
+
+def test_a_part_that_rare_identifiers_share_reveals_none_of_them(spark):
+    texts = [f"Zanzibar {name}@example.org" for name in ("bo", "cy", "di")] + CLINIC[3:]
+    assert rows_of(revealing_terms(corpus(spark, texts)), "term") == [("zanzibar",)]
+
+
 def test_overlapping_identifiers_leave_nothing_behind_and_long_runs_are_no_trouble(spark):
     texts = ["é +4111-1111-1111-1111@example.org é", "7" * 300_000, "a" * 300_000 + "@", "a@b" + ".c" * 100_000]
     cleaned = [row.text for row in sanitise(corpus(spark, texts)).orderBy("doc_id").collect()]

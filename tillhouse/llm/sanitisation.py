@@ -6,6 +6,10 @@ an entity carries the information -log p(entity), and a term discloses their poi
 log p(entity | term) / p(entity). A term that discloses nearly all of some entity's information is hidden
 wherever it occurs: generalised to its first letters if those are harmless, and otherwise removed.
 
+An entity in too few texts can't be measured by itself, as any rare word beside it would seem to give it
+away. So the rare entities of each kind pool their texts and are measured as one. Only the words beside
+the identifiers count for a pool, as a part that many of them have, such as "com", gives none away.
+
 Everything here is built from Spark's own functions; no Python runs on the executors.
 """
 
@@ -17,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import running, with_value
-from tillhouse.llm.corpus import join_findings, text_key, texts_of
+from tillhouse.llm.corpus import broadcast_if_small, join_findings, text_key, texts_of
 from tillhouse.llm.identifiers import IDENTIFIERS, find_spans
 from tillhouse.operators.frames import literal_rows
 from tillhouse.operators.joins import lookup
@@ -36,7 +40,8 @@ class DisclosurePolicy:
 
     Attributes:
         max_disclosure: Share of an entity's information from which a term is hidden.
-        min_support: Different texts that must hold both; fewer are taken for chance.
+        min_support: Different texts that must hold both; fewer are taken for chance. Entities in fewer
+            texts are pooled by kind.
         stem_letters: Letters that a generalised term keeps.
         protected_words: Single words, such as names, that are entities beside the identifiers.
     """
@@ -102,16 +107,19 @@ def _disclosures(texts: DataFrame, policy: DisclosurePolicy, folder: str) -> Dat
         return rows.withColumn("words", _words(F.col("text"))).withColumn("term", F.explode(F.concat("words", stems)))
 
     # Entities that occur in the very same texts have the same statistics, so one stands for all of them.
-    mentions = bearing.select("text", text_key(), F.explode("entities").alias("entity"))
+    mentions = _pooled_mentions(bearing, policy, folder)
     entities = (
-        mentions.groupBy("entity")
+        mentions.groupBy("entity", "pooled")
         .agg(F.count("*").alias("with_entity"), F.bit_xor("text_key").alias("texts"))
         .where(F.col("with_entity").between(policy.min_support, total - 1))
-        .groupBy("with_entity", "texts")
+        .groupBy("pooled", "with_entity", "texts")
         .agg(F.min("entity").alias("entity"))
     )
+    measured = materialize(lookup(mentions, materialize(entities, folder), ["entity", "pooled"]), folder)
+    measured = bearing.select("text", text_key()).join(broadcast_if_small(measured), "text_key")
+    context = F.when(F.col("pooled"), _without_identifiers(F.col("text"))).otherwise(F.col("text"))
     pairs = (
-        with_terms(lookup(mentions, materialize(entities, folder), ["entity"]))
+        with_terms(measured.withColumn("text", context))
         .groupBy("entity", "with_entity", "term")
         .agg(F.count("*").alias("with_both"))
         .where(F.col("with_both") >= policy.min_support)
@@ -129,6 +137,16 @@ def _disclosures(texts: DataFrame, policy: DisclosurePolicy, folder: str) -> Dat
     )
 
 
+def _pooled_mentions(bearing: DataFrame, policy: DisclosurePolicy, folder: str) -> DataFrame:
+    """Each `text_key` and `entity` in that text, once. A rare entity is `pooled` under the name of its kind."""
+    mentions = materialize(bearing.select(text_key(), "entities"), folder).select("text_key", F.inline("entities"))
+    frequent = mentions.groupBy("kind", "value").count().where(F.col("count") >= policy.min_support)
+    pooled = F.col("count").isNull()
+    entity = F.concat_ws(":", "kind", F.when(~pooled, F.col("value")))
+    mentions = lookup(mentions, materialize(frequent, folder), ["kind", "value"], "left")
+    return materialize(mentions.select("text_key", entity.alias("entity"), pooled.alias("pooled")).distinct(), folder)
+
+
 def _probably_among(rows: DataFrame, members: DataFrame) -> DataFrame:
     """All `rows` whose `term` is in `members`, and few others, by a broadcast bitmap of bounded size."""
     slot = F.pmod(F.xxhash64("term"), _FILTER_SLOTS).alias("slot")
@@ -148,10 +166,17 @@ def _stem(word: Column, policy: DisclosurePolicy) -> Column:
 
 
 def _entities(text: Column, policy: DisclosurePolicy) -> Column:
-    found = [identifier.values(text) for identifier in IDENTIFIERS]
+    """The distinct entities in `text`, each a `kind` and a lower-case `value`."""
+
+    def of_kind(kind: str, values: Column) -> Column:
+        values = F.array_distinct(F.transform(values, lambda value: F.lower(value)))
+        return F.transform(values, lambda value: F.struct(F.lit(kind).alias("kind"), value.alias("value")))
+
+    found = [of_kind(identifier.kind, identifier.values(text)) for identifier in IDENTIFIERS]
     if policy.protected_words:
-        found.append(F.array_intersect(_words(text), F.lit([word.lower() for word in policy.protected_words])))
-    return F.array_distinct(F.transform(F.concat(*found), lambda value: F.lower(value)))
+        named = F.lit([word.lower() for word in policy.protected_words])
+        found.append(of_kind(TERM_KIND, F.array_intersect(_words(text), named)))
+    return F.concat(*found)
 
 
 def _span(found: Column, rank: int, kind: str, replacement: Column) -> Column:
@@ -173,6 +198,11 @@ def _identifier_spans(text: Column) -> Column:
     return F.concat(*map(of_kind, range(len(IDENTIFIERS))))
 
 
+def _without_identifiers(text: Column) -> Column:
+    blanks = F.transform(F.sort_array(_identifier_spans(text)), lambda span: span.withField("replacement", F.lit(" ")))
+    return with_value(blanks, lambda spans: _replaced(text, spans))
+
+
 def _all_spans(text: Column, to_hide: Column) -> Column:
     """The identifiers, and the words to hide that aren't part of one, in order."""
 
