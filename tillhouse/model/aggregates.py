@@ -15,6 +15,7 @@ from tillhouse.model.campaign_windows import campaign_windows, household_window_
 from tillhouse.model.facts import PRODUCT_WEEK
 from tillhouse.operators.aggregation import complete_panel
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.sizing import spread_by_size
 from tillhouse.settings import DEFAULTS, Settings
 
 YEARS = (1, 2)
@@ -124,11 +125,13 @@ def agg_promo_sales_weekly(sales: DataFrame, promotion_weeks: DataFrame) -> Data
     """Each product's sales per booked week beside its display and mailer state.
 
     A sold week without promotion rows gets false and 0; a promoted week without a sale has no row.
+    One shuffle of the lines serves the sums, the count of baskets and the join.
     """
-    sold = sales.groupBy(*PRODUCT_WEEK).agg(
+    lines = spread_by_size(sales.select(*PRODUCT_WEEK, "basket_id", "sales_value", "quantity"), *PRODUCT_WEEK)
+    sold = lines.groupBy(*PRODUCT_WEEK).agg(
         sum_or_zero("sales_value").alias("sales"),
         F.sum("quantity").alias("units"),
         F.count_distinct("basket_id").alias("baskets"),
     )
     state = [name for name in promotion_weeks.columns if name not in PRODUCT_WEEK]
-    return sold.join(promotion_weeks, list(PRODUCT_WEEK), "left").fillna(False, state).fillna(0, state)
+    return sold.join(promotion_weeks.hint("merge"), list(PRODUCT_WEEK), "left").fillna(False, state).fillna(0, state)

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import stack
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.sizing import spread_by_size
 from tillhouse.operators.temporal import join_day_windows
 from tillhouse.settings import DEFAULTS, Settings
 
@@ -51,11 +53,15 @@ def household_window_cells(sales: DataFrame, windows: DataFrame, received: DataF
     """`pre_spend`, `post_spend` and `exposed` of each household and campaign with a line or a mailing.
 
     All other pairs are unexposed and spent nothing, so sums over the full panel need only these.
+    A mailing is dated into its campaign's window, so that it is shuffled with the household's days,
+    before those are copied to every window that holds them.
     """
     pair, values = ("household_key", "campaign"), ("pre_spend", "post_spend")
-    spent = days_around_start(daily_spend(sales), windows).select(*pair, *values)
+    dated = lookup(received.select(*pair), windows.select("campaign", F.col("from_day").alias("day")), ["campaign"])
+    days = spread_by_size(stack([daily_spend(sales), dated.withColumnRenamed("campaign", "sent")]), "household_key")
     return (
-        stack([spent, received.select(*pair, F.lit(True).alias("sent"))])
+        days_around_start(days, windows)
+        .where(F.col("sent").isNull() | (F.col("sent") == F.col("campaign")))
         .groupBy(*pair)
         .agg((F.count("sent") > 0).alias("exposed"), *[F.sum(name).alias(name) for name in values])
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,12 @@ MAX_BROADCAST_BYTES = 256 * 2**20
 # What comes from files of at most this size is not worth a job to measure.
 UNMEASURED_BYTES = 4 * 2**20
 
+# The bytes of files whose rows one task groups. As a hash table they are some 30 to 100 times larger.
+BYTES_PER_TASK = 4 * 2**20
+MAX_TASKS = 20_000
+
+_UNKNOWN_BYTES = 2**63 - 1
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's estimate, which costs no job: the size of the files behind `rows`, scaled to its columns."""
@@ -49,6 +56,21 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), key)
 
 
+def spread_by_size(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle `rows` by `keys` into a number of tasks that grows with the largest table behind them.
+
+    It goes before an aggregate that has nearly as many groups as rows. Left alone, Spark first groups
+    each whole file split, which fills the task's memory and spills without making the shuffle smaller.
+    """
+    spark = rows.sparkSession
+    tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    largest = max(int(str(tables.apply(number).stats().sizeInBytes())) for number in range(tables.size()))
+    if largest >= _UNKNOWN_BYTES:
+        return rows.repartition(shuffle_partitions(spark), *keys)
+    tasks = min(math.ceil(largest / BYTES_PER_TASK), max(MAX_TASKS, shuffle_partitions(spark)))
+    return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *keys)
+
+
 def spread_if_small(rows: DataFrame, key: str) -> DataFrame:
     """Give every core a share of a scan that is too small for Spark to split so; leave a larger one alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

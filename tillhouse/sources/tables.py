@@ -7,7 +7,7 @@ write was stopped, and its schema lets an empty table be read. It also lists the
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,6 +18,10 @@ COMPRESSION = "zstd"
 # The column that names a partitioned table's subfolders.
 PARTITION = "part"
 
+# A task keeps up to this many subfolders' files open, and buffers one row group for each.
+MAX_OPEN_FILES, ROW_GROUP_BYTES = 48, 16 * 2**20
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
 _MANIFEST = "_table.json"
 _LEFT_BY_A_STOPPED_WRITE = ("_", ".", "part-", f"{PARTITION}=")
 
@@ -39,16 +43,22 @@ def write_table(rows: DataFrame, path: str, partition: Column | None = None, bui
         write_manifest(spark, path, laid_out.schema, changing=True)
     elif not all(name.startswith(_LEFT_BY_A_STOPPED_WRITE) for name in list_names(spark, path)):
         raise FileExistsError(f"{path} holds something other than a table, and won't be replaced")
-    laid_out.write.option("partitionOverwriteMode", "static").parquet(
-        path,
-        mode="overwrite",
-        partitionBy=None if partition is None else PARTITION,
-        compression=COMPRESSION,
-    )
+    writer = laid_out.write if partition is None else partitioned_writer(laid_out)
+    writer.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite", compression=COMPRESSION)
     write_manifest(spark, path, laid_out.schema, build_id=build_id)
     return spark.read.schema(laid_out.schema).parquet(path).drop(PARTITION)
 
 
+def partitioned_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that streams rows into their `PARTITION` subfolders, instead of sorting and spilling them first.
+
+    Spark offers that only per session, so this sets `OPEN_FILES_SETTING` unless the session has its own value.
+    """
+    if rows.sparkSession.conf.get(OPEN_FILES_SETTING, None) is None:
+        rows.sparkSession.conf.set(OPEN_FILES_SETTING, MAX_OPEN_FILES)
+    return rows.write.partitionBy(PARTITION).option("parquet.block.size", ROW_GROUP_BYTES)
+
+
 def read_table(spark: SparkSession, path: str, with_partition: bool = False) -> DataFrame:
     """A stored table; fails if it is missing or half written."""
     manifest = read_manifest(spark, path)

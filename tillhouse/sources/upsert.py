@@ -26,6 +26,7 @@ from tillhouse.sources.tables import (
     log_path,
     logged_changes,
     partition_path,
+    partitioned_writer,
     partitions_in,
     read_manifest,
     read_table,
@@ -154,5 +155,5 @@ class KeyedTable:
 
 def _write_partitions(rows: DataFrame, path: str) -> None:
     """Replace the partitions of `path` that `rows` has."""
-    writer = rows.write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, mode="overwrite", partitionBy=PARTITION, compression=COMPRESSION)
+    writer = partitioned_writer(rows).option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path, mode="overwrite", compression=COMPRESSION)
