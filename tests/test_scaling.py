@@ -5,6 +5,9 @@ import re
 from tests.support import physical_plan, rows_of, session_config
 from tillhouse import open_model
 from tillhouse.operators import sizing
+from tillhouse.operators.frames import literal_rows
+from tillhouse.operators.hierarchy import hierarchy_rollup
+from tillhouse.reports import available_reports
 from tillhouse.sources.tables import write_table
 
 
@@ -40,3 +43,16 @@ def test_weekly_product_sales_are_shuffled_once(spark, odd_dir):
 def test_days_are_not_shuffled_once_per_campaign(spark, odd_dir):
     plan = physical_plan(open_model(spark, odd_dir).table("agg_household_campaign_lift"))
     assert not re.search(r"hashpartitioning\(household_key#\w+, campaign", plan.partition("REPARTITION_BY_NUM")[0])
+
+
+def test_the_drilldown_orders_paths_by_number_and_not_by_label(spark, odd_dir):
+    plan = physical_plan(available_reports()["product_drilldown"](spark, odd_dir))
+    [window] = [step for step in plan.splitlines() if "Window [lag(" in step]
+    assert "commodity_desc" not in window
+
+
+def test_a_hierarchy_of_one_level_skips_null_ids(spark):
+    members = literal_rows(spark, [(1, "a"), (2, "a"), (3, "b")], "key long, label string")
+    facts = literal_rows(spark, [(1, 7), (2, 7), (2, 8), (3, None)], "key long, id long")
+    found = hierarchy_rollup(facts, members, "key", ["label"], {"total": facts.key}, {"ids": "id"})
+    assert rows_of(found) == [(0, None, 8, 2), (1, "a", 5, 2), (1, "b", 3, 0)]

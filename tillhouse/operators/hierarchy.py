@@ -4,6 +4,9 @@
 the facts are reduced to distinct pairs of an id and a member, and each id's paths are put in order. An id
 is new to exactly those levels that a path doesn't share with the one before it, which makes distinct
 counts additive. However many facts an id has, it then has at most one row per member.
+
+Labels are much wider than the facts, so a path travels as two numbers: its `_branch`, which stands for
+all levels but the last and sorts as they do, and its `_leaf` within that branch.
 """
 
 from __future__ import annotations
@@ -16,6 +19,10 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numeric import sum_or_zero
 from tillhouse.operators.frames import stack
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.sizing import spread_by_size
+from tillhouse.sources.scratch import materialize, new_folder
+
+_PATH = ["_branch", "_leaf"]
 
 
 def hierarchy_rollup(
@@ -37,10 +44,12 @@ def hierarchy_rollup(
         `level` (0 for the grand total), `levels` (null beyond it), `sums` and `distinct`.
     """
     totals = [F.sum(value).alias(name) for name, value in sums.items()]
-    members = members.select(*dict.fromkeys([key, *levels]))
+    members, branches = _number_paths(members.select(*dict.fromkeys([key, *levels])), levels)
+    placed = lookup(facts.select(*dict.fromkeys([key, *distinct.values()])), members.select(key, *_PATH), [key])
     ids = F.posexplode(F.array(*distinct.values())).alias("_kind", "_id")
-    visits = lookup(facts.select(key, ids).distinct(), members, [key], source=facts)
-    per_path = stack([facts.groupBy(key).agg(*totals).join(members, key), _first_visits(visits, levels)])
+    visits = spread_by_size(placed.select(*_PATH, ids), "_id", *_PATH).distinct()
+    counts = _first_visits(visits, branches, len(levels)).join(members.select(*_PATH, *levels).distinct(), _PATH)
+    per_path = stack([facts.groupBy(key).agg(*totals).join(members, key), counts])
 
     level = F.col("level")
     return (
@@ -56,13 +65,34 @@ def hierarchy_rollup(
     )
 
 
-def _first_visits(visits: DataFrame, levels: Sequence[str]) -> DataFrame:
+def _number_paths(members: DataFrame, levels: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """`members` with `_branch` and `_leaf`, and per branch `_first_<depth>`: the first under the same ancestor.
+
+    The numbers are stored, so that every use sees the same ones.
+    """
+    folder, upper = new_folder(members.sparkSession, "hierarchy"), levels[:-1]
+    members = members.withColumn("_labels", F.struct(F.lit(0).alias("_root"), *upper))
+    in_order = members.select("_labels").distinct().orderBy("_labels")
+    firsts = {
+        f"_first_{depth}": F.min("_branch").over(Window.partitionBy([F.col("_labels")[name] for name in upper[:depth]]))
+        for depth in range(1, len(levels))
+    }
+    numbered = materialize(in_order.withColumn("_branch", F.monotonically_increasing_id()), folder)
+    leaf = F.dense_rank().over(Window.partitionBy("_branch").orderBy(levels[-1]))
+    members = lookup(members, numbered, ["_labels"]).drop("_labels").withColumn("_leaf", leaf)
+    return materialize(members, folder), numbered.withColumns(firsts).drop("_labels")
+
+
+def _first_visits(visits: DataFrame, branches: DataFrame, depths: int) -> DataFrame:
     """Per path and `_kind` of id: how many `_ids` are new there from level `_new_from` downwards."""
-    previous = F.lag(F.struct(*levels)).over(Window.partitionBy("_id", "_kind").orderBy(*levels))
-    differences = [F.when(F.col("_previous")[name] != F.col(name), depth) for depth, name in enumerate(levels, 1)]
-    new_from = F.coalesce(F.when(F.col("_previous").isNull(), 0), *differences)
+    previous = F.lag("_branch").over(Window.partitionBy("_id", "_kind").orderBy(*_PATH))
+    by_id = spread_by_size(visits.where(F.col("_id").isNotNull()), "_id", "_kind")
+    steps = by_id.select(*_PATH, "_kind", previous.alias("_previous"))
+    new_from = F.when(F.col("_previous").isNull(), 0)
+    for depth in range(1, depths):
+        new_from = new_from.when(F.col("_previous") < F.col(f"_first_{depth}"), depth)
     return (
-        visits.withColumn("_previous", previous)
-        .groupBy(*levels, "_kind", new_from.alias("_new_from"))
-        .agg(F.count("_id").alias("_ids"))
+        lookup(steps, branches, ["_branch"])
+        .groupBy(*_PATH, "_kind", new_from.otherwise(depths).alias("_new_from"))
+        .agg(F.count("*").alias("_ids"))
     )
