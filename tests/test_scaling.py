@@ -1,12 +1,14 @@
 """What keeps shuffles, spills and the memory of a task in proportion to the input."""
 
 import re
+from pathlib import Path
 
 from tests.support import physical_plan, rows_of, session_config
 from tillhouse import open_model
 from tillhouse.operators import sizing
 from tillhouse.operators.frames import literal_rows
 from tillhouse.operators.hierarchy import hierarchy_rollup
+from tillhouse.plans.build import build_core_model
 from tillhouse.reports import available_reports
 from tillhouse.sources.tables import write_table
 
@@ -56,3 +58,13 @@ def test_a_hierarchy_of_one_level_skips_null_ids(spark):
     facts = literal_rows(spark, [(1, 7), (2, 7), (2, 8), (3, None)], "key long, id long")
     found = hierarchy_rollup(facts, members, "key", ["label"], {"total": facts.key}, {"ids": "id"})
     assert rows_of(found) == [(0, None, 8, 2), (1, "a", 5, 2), (1, "b", 3, 0)]
+
+
+def test_a_rebuild_compresses_its_copy_of_the_sources_like_the_model(spark, odd_dir, model_copy):
+    shared, copies = Path(spark.conf.get("spark.checkpoint.dir")), []
+
+    def list_copies(_):
+        copies.extend(shared.glob("checked-sources-*/*/*.parquet"))
+
+    build_core_model(spark, odd_dir, str(model_copy), on_table=list_copies)
+    assert {file.suffixes[-2] for file in copies} == {".zstd"}

@@ -26,7 +26,7 @@ from tillhouse.sources.files import child, read_marker, size_in_bytes, write_mar
 from tillhouse.sources.parquet_files import check_every_file
 from tillhouse.sources.raw import RawFolder, RawTables, refuse_null_keys
 from tillhouse.sources.schemas import SOURCE_SCHEMAS
-from tillhouse.sources.scratch import materialize, temporary_folder
+from tillhouse.sources.scratch import temporary_folder
 from tillhouse.sources.tables import assign_to_build, read_table, write_table, written_by
 
 logger = logging.getLogger(__name__)
@@ -248,7 +248,7 @@ class _Build:
 
             def read(name: str) -> DataFrame:
                 if name != "causal_data":
-                    return materialize(raw[name], folder)
+                    return write_table(raw[name], child(folder, name))
                 feed.count()
                 return raw[name]
 
