@@ -3,6 +3,8 @@
 import re
 from pathlib import Path
 
+import pytest
+
 from tests.support import physical_plan, rows_of, session_config
 from tillhouse import open_model
 from tillhouse.operators import sizing
@@ -68,3 +70,14 @@ def test_a_rebuild_compresses_its_copy_of_the_sources_like_the_model(spark, odd_
 
     build_core_model(spark, odd_dir, str(model_copy), on_table=list_copies)
     assert {file.suffixes[-2] for file in copies} == {".zstd"}
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "agg_commodity_cohort_yoy",
+        "agg_dept_yoy_by_cohort",
+    ],
+)
+def test_cohort_reports_hold_no_file_split_in_memory(spark, odd_dir, name):
+    assert "Aggregate" not in steps_before_first_shuffle(available_reports()[name](spark, odd_dir))

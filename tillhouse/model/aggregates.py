@@ -15,7 +15,8 @@ from tillhouse.model.campaign_windows import campaign_windows, household_window_
 from tillhouse.model.facts import PRODUCT_WEEK
 from tillhouse.operators.aggregation import complete_panel
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.sizing import spread_by_size
+from tillhouse.operators.ranking import position
+from tillhouse.operators.sizing import broadcast_list, spread_by_size
 from tillhouse.settings import DEFAULTS, Settings
 
 YEARS = (1, 2)
@@ -31,6 +32,17 @@ def with_department(sales: DataFrame, products: DataFrame) -> DataFrame:
     return with_product(sales, products, "department", how="left").fillna({"department": UNKNOWN})
 
 
+def number_categories(products: DataFrame, category: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Each `product_id` with a `category_no` to shuffle in place of the columns `category`, and each number with those.
+
+    Meant for departments and commodities, whose number doesn't grow with the sales.
+    """
+    labelled = products.select("product_id", F.struct(*category).alias("_labels"))
+    numbers = labelled.select("_labels").distinct().withColumn("category_no", position(["_labels"]))
+    numbered = labelled.join(broadcast_list(numbers), "_labels").drop("_labels")
+    return numbered, numbers.select("category_no", "_labels.*")
+
+
 def agg_commodity_cohort_yoy(sales: DataFrame, products: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Buyers, sales and units of both years per commodity, department and household trend.
 
@@ -74,21 +86,23 @@ def _cohort_yoy(sales: DataFrame, products: DataFrame, category: Sequence[str],
     The same sums give each household's trend, so lines of other products are kept until it is known.
     """
     in_year = {year: in_full_year("day", year, settings) for year in YEARS}
-    listed = products.withColumn("is_listed", F.lit(True))
+    numbered, labels = number_categories(products, category)
+    buyer, year_no = ("household_key", "category_no"), F.col("year_no")
+    lines = sales.where(in_year[1] | in_year[2]).select(
+        "household_key", "sales_value", "quantity", "product_id", F.when(in_year[1], 1).otherwise(2).alias("year_no")
+    )
     per_household = (
-        with_product(sales.where(in_year[1] | in_year[2]), listed, "is_listed", *category, how="left")
-        .groupBy("household_key", "is_listed", *category)
+        spread_by_size(with_product(lines, numbered, "category_no", how="left").drop("product_id"), *buyer)
+        .groupBy(*buyer)
         .agg(
-            *[F.bool_or(in_year[year]).alias(f"bought_y{year}") for year in YEARS],
-            *[sum_where("sales_value", in_year[year]).alias(f"sales_y{year}") for year in YEARS],
-            *[sum_where("quantity", in_year[year]).alias(f"units_y{year}") for year in YEARS],
+            *[F.bool_or(year_no == year).alias(f"bought_y{year}") for year in YEARS],
+            *[sum_where("sales_value", year_no == year).alias(f"sales_y{year}") for year in YEARS],
+            *[sum_where("quantity", year_no == year).alias(f"units_y{year}") for year in YEARS],
         )
     )
-    household = Window.partitionBy("household_key")
     return _with_change(
-        per_household.withColumns({f"spend_y{year}": F.sum(f"sales_y{year}").over(household) for year in YEARS})
-        .where("is_listed")
-        .withColumn("hh_trend", classify_trend("spend_y1", "spend_y2", settings))
+        _with_own_trend(per_household, settings)
+        .join(broadcast_list(labels), "category_no")
         .groupBy(*category, "hh_trend")
         .agg(
             *[F.count_if(f"bought_y{year}").alias(f"households_y{year}") for year in YEARS],
@@ -97,6 +111,15 @@ def _cohort_yoy(sales: DataFrame, products: DataFrame, category: Sequence[str],
     )
 
 
+def _with_own_trend(years: DataFrame, settings: Settings) -> DataFrame:
+    household = Window.partitionBy("household_key")
+    return (
+        spread_by_size(years, "household_key")
+        .withColumns({f"spend_y{year}": F.sum(f"sales_y{year}").over(household) for year in YEARS})
+        .withColumn("hh_trend", classify_trend("spend_y1", "spend_y2", settings))
+    )
+
+
 def agg_household_campaign_lift(
     sales: DataFrame, households: DataFrame, campaigns: DataFrame, received: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -46,6 +46,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (measured or 0) <= min(threshold * _COMPRESSION, MAX_BROADCAST_BYTES)
 
 
+def broadcast_list(rows: DataFrame) -> DataFrame:
+    """Mark a list that doesn't grow with the data for a broadcast, unless the session allows none."""
+    return F.broadcast(rows) if _bytes_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold") > 0 else rows
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
