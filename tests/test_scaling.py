@@ -5,11 +5,12 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import physical_plan, rows_of, session_config
+from tests.support import assert_same_frames, physical_plan, rows_of, session_config
 from tillhouse import open_model
 from tillhouse.operators import sizing
 from tillhouse.operators.frames import literal_rows
 from tillhouse.operators.hierarchy import hierarchy_rollup
+from tillhouse.operators.joins import sparse_lookup
 from tillhouse.plans.build import build_core_model
 from tillhouse.reports import available_reports
 from tillhouse.sources.tables import write_table
@@ -81,3 +82,13 @@ def test_a_rebuild_compresses_its_copy_of_the_sources_like_the_model(spark, odd_
 )
 def test_cohort_reports_hold_no_file_split_in_memory(spark, odd_dir, name):
     assert "Aggregate" not in steps_before_first_shuffle(available_reports()[name](spark, odd_dir))
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_changes_too_large_to_broadcast_filter_the_table_before_its_shuffle(spark, how):
+    rows = spark.range(5000).selectExpr("id % 4000 AS a", "nullif(id % 5, 4) AS b", "id AS value")
+    changes = spark.range(400).selectExpr("int(id % 300 * 17) AS a", "nullif(id * 17 % 5, 4) AS b", "id AS change")
+    with session_config(spark, {"spark.sql.autoBroadcastJoinThreshold": "256"}):
+        found = sparse_lookup(rows, changes, ["a", "b"], how)
+        assert "_mask" in physical_plan(found).partition("SortMergeJoin")[2]
+        assert_same_frames(found, rows.join(changes, ["a", "b"], how))

@@ -9,8 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
+from tillhouse.functions.bitsets import id_bit
 from tillhouse.functions.numeric import or_zero
-from tillhouse.operators.sizing import estimated_bytes, fits_broadcast, shuffle_partitions
+from tillhouse.operators.frames import stack
+from tillhouse.operators.sizing import broadcast_budget, estimated_bytes, fits_broadcast, shuffle_partitions
 
 # A key is hot from this share of the rows, so a table has at most 500 hot keys.
 HOT_KEY_SHARE = 0.002
@@ -19,6 +21,10 @@ MAX_SALTS = 4096
 # A hot key's rows are told apart by this many other columns, so that a scan can still skip the rest.
 SALT_COLUMNS = 3
 
+# The keys that share a 64-bit mask in `sparse_lookup`: 4 let about 1% of other keys through, 32 about half.
+KEYS_PER_MASK, MAX_KEYS_PER_MASK = 4, 32
+_MASK_BYTES = 64
+
 _SALT = "_salt"
 
 # Hot keys decide only how rows are spread, never which rows match, so an outdated entry does no harm.
@@ -45,9 +51,7 @@ def lookup(
         return facts.join(F.broadcast(dimension), list(keys), how)
 
     salts = min(shuffle_partitions(facts.sparkSession), MAX_SALTS)
-    # Both sides must hash a key alike, also where one stores it in a narrower type.
-    shared_types = facts.select(*keys).union(dimension.select(*keys)).schema
-    key_hash = F.xxhash64(*[F.col(field.name).cast(field.dataType) for field in shared_types])
+    key_hash = _key_hash(facts, dimension, keys)
     is_hot = key_hash.isin(_hot_values((source or facts).select(key_hash.alias("key"))))
 
     salt = F.when(is_hot, F.pmod(_row_hash(facts, keys), F.lit(salts))).otherwise(0)
@@ -59,6 +63,39 @@ def lookup(
     )
 
 
+def sparse_lookup(rows: DataFrame, changes: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Like `lookup`, for a table with few rows per key of which `changes` matches only a small share.
+
+    If `changes` is too large to broadcast, a Bloom filter of its keys is sent instead, as rows of bit
+    masks. Only the rows that pass it are shuffled and joined; the others are known to have no match.
+    """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"a lookup can't be a {how!r} join")
+    if fits_broadcast(changes):
+        return rows.join(F.broadcast(changes), list(keys), how)
+    count = changes.count()
+    slots = min(count // KEYS_PER_MASK + 1, broadcast_budget(rows.sparkSession) // _MASK_BYTES)
+    if count >= slots * MAX_KEYS_PER_MASK:
+        return lookup(rows, changes, keys, how)
+
+    key_hash = _key_hash(rows, changes, keys)
+    slot = F.pmod(key_hash, F.lit(slots))
+    first, second, third = (id_bit(F.shiftright(key_hash, shift)) for shift in (46, 52, 58))
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    masks = changes.groupBy(slot.alias("_slot")).agg(F.bit_or(bits).alias("_mask"))
+    marked = rows.withColumn("_slot", slot).join(F.broadcast(masks), "_slot", "left")
+    may_match = F.col("_mask").bitwiseAND(bits).eqNullSafe(bits)
+    candidates, others = (marked.where(side).drop("_slot", "_mask") for side in (may_match, ~may_match))
+    joined = candidates.join(changes.hint("merge"), list(keys), how)
+    return stack([joined, others]) if how in ("left", "left_anti") else joined
+
+
+def _key_hash(facts: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> Column:
+    """Both sides must hash a key alike, also where one stores it in a narrower type."""
+    shared_types = facts.select(*keys).union(dimension.select(*keys)).schema
+    return F.xxhash64(*[F.col(field.name).cast(field.dataType) for field in shared_types])
+
+
 def _hot_values(key_hashes: DataFrame) -> list[int]:
     known = _known_hot_keys.setdefault(key_hashes.sparkSession, {})
     table = key_hashes.semanticHash(), estimated_bytes(key_hashes)

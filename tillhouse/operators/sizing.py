@@ -43,7 +43,12 @@ def fits_broadcast(rows: DataFrame) -> bool:
     texts = [F.col(field.name) for field in rows.schema if not isinstance(field.dataType, (NumericType, BooleanType))]
     width = 8 * (len(rows.columns) + 1) + F.octet_length(F.concat_ws("", *[text.cast("string") for text in texts]))
     [measured] = rows.agg(F.sum(width)).first()
-    return (measured or 0) <= min(threshold * _COMPRESSION, MAX_BROADCAST_BYTES)
+    return (measured or 0) <= broadcast_budget(rows.sparkSession)
+
+
+def broadcast_budget(spark: SparkSession) -> int:
+    """The bytes of uncompressed rows that may be broadcast; negative or 0 if the session allows none."""
+    return min(_bytes_setting(spark, "spark.sql.autoBroadcastJoinThreshold") * _COMPRESSION, MAX_BROADCAST_BYTES)
 
 
 def broadcast_list(rows: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from tillhouse.model.facts import fact_transactions
 from tillhouse.model.layout import sales_partition
 from tillhouse.model.tables import StoredModel, finished_build
 from tillhouse.operators.frames import stack
-from tillhouse.operators.joins import lookup, membership_flag
+from tillhouse.operators.joins import membership_flag, sparse_lookup
 from tillhouse.plans.build import CONTROL_AMOUNTS, refresh_from_sales
 from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.sources.deliveries import ORIGIN, ingest_deliveries
@@ -83,14 +83,14 @@ def merge_deliveries(
     applied = (read_marker(spark, child(sales_path, _APPLIED)) or {}).get("merge_number", 0)
     table.upsert(fact_transactions(ledger.read().where(F.col("merge_number") > applied).select(SALES_LINE.names)))
     write_marker(spark, child(sales_path, _APPLIED), {"merge_number": number})
-    return table.read().join(ledger.read().select(*LINE_KEY, "merge_action"), LINE_KEY, "left")
+    return sparse_lookup(table.read(), ledger.read().select(*LINE_KEY, "merge_action"), LINE_KEY, "left")
 
 
 def _newer_lines(lines: DataFrame, entries: DataFrame, stored: DataFrame) -> DataFrame:
     """The newest of `lines` per key, with its `merge_action`, unless the ledger's entry is as new."""
     origin = F.struct(*ORIGIN)
     newest = lines.groupBy(LINE_KEY).agg(F.max_by(F.struct(*lines.columns), origin).alias("line")).select("line.*")
-    in_fact = lookup(stored, lines.select(LINE_KEY), LINE_KEY, "left_semi")
+    in_fact = sparse_lookup(stored, lines.select(LINE_KEY), LINE_KEY, "left_semi")
     action = F.coalesce("merge_action", F.when(F.col("in_fact"), "replacing").otherwise("inserted"))
     return (
         membership_flag(newest, in_fact, LINE_KEY, "in_fact")

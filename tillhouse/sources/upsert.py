@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.frames import collect_bounded, stack
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import sparse_lookup
 from tillhouse.session import run_concurrently
 from tillhouse.sources.files import child, list_names, move_files, read_marker, size_in_bytes, write_marker
 from tillhouse.sources.scratch import OwnFolder
@@ -119,11 +119,12 @@ class KeyedTable:
             if dropped is not None:
                 changed_keys = changed_keys.union(dropped.select(*self.keys))
             if self.rows_move or dropped is not None:
-                lost = lookup(stored, changed_keys, self.keys, "left_semi") if self.rows_move else dropped
+                lost = sparse_lookup(stored, changed_keys, self.keys, "left_semi") if self.rows_move else dropped
                 touched |= {row[0] for row in collect_bounded(lost.select(self.partition).distinct(), "partitions")}
             if existing := touched & partitions_in(self.spark, self.path):
                 neighbours = stored.where(F.col(PARTITION).isin(existing))
-                _write_partitions(lookup(neighbours, changed_keys, self.keys, "left_anti"), child(staging, _STAYING))
+                staying = sparse_lookup(neighbours, changed_keys, self.keys, "left_anti")
+                _write_partitions(staying, child(staging, _STAYING))
         write_marker(self.spark, child(staging, _STAGED), {"partitions": sorted(touched), "schema": schema.jsonValue()})
 
     def _publish_staged(self) -> None:
