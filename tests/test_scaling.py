@@ -7,6 +7,7 @@ import pytest
 
 from tests.support import assert_same_frames, physical_plan, rows_of, session_config
 from tillhouse import open_model
+from tillhouse.model.aggregates import category_cohort_years
 from tillhouse.operators import sizing
 from tillhouse.operators.frames import literal_rows
 from tillhouse.operators.hierarchy import hierarchy_rollup
@@ -92,3 +93,11 @@ def test_changes_too_large_to_broadcast_filter_the_table_before_its_shuffle(spar
         found = sparse_lookup(rows, changes, ["a", "b"], how)
         assert "_mask" in physical_plan(found).partition("SortMergeJoin")[2]
         assert_same_frames(found, rows.join(changes, ["a", "b"], how))
+
+
+def test_stored_trends_give_the_same_cohorts_without_a_window_per_household(spark, built_dir):
+    model = open_model(spark, built_dir)
+    inputs = (model.fact_transactions, model.dim_product)
+    cohorts = category_cohort_years(*inputs, households=model.dim_household)
+    assert "windowspecdefinition(household_key" not in physical_plan(cohorts)
+    assert_same_frames(cohorts, category_cohort_years(*inputs))

@@ -57,9 +57,15 @@ def agg_dept_yoy_by_cohort(sales: DataFrame, products: DataFrame, settings: Sett
     return _per_department(_cohort_yoy(sales, products, ["department"], settings))
 
 
-def category_cohort_years(sales: DataFrame, products: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """A small table from which `split_cohort_years` takes both cohort aggregates, for one pass over the sales."""
-    return _cohort_yoy(sales, products, ["commodity_desc", "department", "has_real_category"], settings)
+def category_cohort_years(
+    sales: DataFrame, products: DataFrame, settings: Settings = DEFAULTS, households: DataFrame | None = None
+) -> DataFrame:
+    """A small table from which `split_cohort_years` takes both cohort aggregates, for one pass over the sales.
+
+    Args:
+        households: The stored `dim_household` of these sales, if there is one. Its trends spare a shuffle.
+    """
+    return _cohort_yoy(sales, products, ["commodity_desc", "department", "has_real_category"], settings, households)
 
 
 def split_cohort_years(cohort_years: DataFrame) -> dict[str, DataFrame]:
@@ -80,10 +86,16 @@ def _with_change(years: DataFrame) -> DataFrame:
     return years.withColumns({"sales_delta": delta, "sales_delta_pct": ratio_if_positive(delta, "sales_y1")})
 
 
-def _cohort_yoy(sales: DataFrame, products: DataFrame, category: Sequence[str], settings: Settings) -> DataFrame:
+def _cohort_yoy(
+    sales: DataFrame,
+    products: DataFrame,
+    category: Sequence[str],
+    settings: Settings,
+    households: DataFrame | None = None,
+) -> DataFrame:
     """Summing per household and category first makes buyers a plain count and leaves no household hot.
 
-    The same sums give each household's trend, so lines of other products are kept until it is known.
+    Without `households` the same sums give the trends, so lines of other products are kept until it is known.
     """
     in_year = {year: in_full_year("day", year, settings) for year in YEARS}
     numbered, labels = number_categories(products, category)
@@ -100,9 +112,12 @@ def _cohort_yoy(sales: DataFrame, products: DataFrame, category: Sequence[str],
             *[sum_where("quantity", year_no == year).alias(f"units_y{year}") for year in YEARS],
         )
     )
+    if households is None:
+        cohorts = _with_own_trend(per_household, settings)
+    else:
+        cohorts = lookup(per_household, households.select("household_key", "hh_trend"), ["household_key"], source=sales)
     return _with_change(
-        _with_own_trend(per_household, settings)
-        .join(broadcast_list(labels), "category_no")
+        cohorts.join(broadcast_list(labels), "category_no")
         .groupBy(*category, "hh_trend")
         .agg(
             *[F.count_if(f"bought_y{year}").alias(f"households_y{year}") for year in YEARS],

@@ -192,7 +192,7 @@ class _Build:
 
     def write_aggregates(self, model: StoredModel) -> list[TableSummary]:
         """The two cohort aggregates share one pass over the sales."""
-        inputs = (model.fact_transactions, model.dim_product, self.settings)
+        inputs = (model.fact_transactions, model.dim_product, self.settings, model.dim_household)
         with cached(aggregates.category_cohort_years(*inputs)) as cohort_years:
             shared = aggregates.split_cohort_years(cohort_years)
             return self.write_all(AGGREGATE_TABLES, lambda name: shared.get(name) or model.derive_aggregate(name))
