@@ -101,3 +101,10 @@ def test_stored_trends_give_the_same_cohorts_without_a_window_per_household(spar
     cohorts = category_cohort_years(*inputs, households=model.dim_household)
     assert "windowspecdefinition(household_key" not in physical_plan(cohorts)
     assert_same_frames(cohorts, category_cohort_years(*inputs))
+
+
+@pytest.mark.parametrize("name", ["agg_commodity_cohort_yoy", "agg_dept_yoy_by_cohort"])
+def test_a_stored_model_derives_its_cohorts_from_the_stored_trends(spark, odd_dir, built_dir, name):
+    cohorts = open_model(spark, built_dir).derive_aggregate(name)
+    assert "windowspecdefinition(household_key" not in physical_plan(cohorts)
+    assert_same_frames(cohorts, open_model(spark, odd_dir).table(name))

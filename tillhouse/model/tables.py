@@ -181,6 +181,13 @@ class StoredModel(Model):
         in_periods = F.col(PARTITION).between(*sales_partition_range(first_day, last_day, self.settings))
         return sales.where(in_periods & F.col("day").between(first_day, last_day)).drop(PARTITION)
 
+    def derive_aggregate(self, name: str) -> DataFrame:
+        """As for any model, but the cohorts take their trends from the stored households."""
+        if name not in ("agg_commodity_cohort_yoy", "agg_dept_yoy_by_cohort"):
+            return super().derive_aggregate(name)
+        inputs = (self.fact_transactions, self.dim_product, self.settings, self.dim_household)
+        return aggregates.split_cohort_years(aggregates.category_cohort_years(*inputs))[name]
+
     def table(self, name: str) -> DataFrame:
         """As for any model, but an aggregate is read if it was stored from these very core tables."""
         path = child(self.folder, name)
