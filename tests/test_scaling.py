@@ -13,8 +13,10 @@ from tillhouse.operators.frames import literal_rows
 from tillhouse.operators.hierarchy import hierarchy_rollup
 from tillhouse.operators.joins import sparse_lookup
 from tillhouse.plans.build import build_core_model
+from tillhouse.plans.incremental import PromoSalesRefresh
 from tillhouse.reports import available_reports
 from tillhouse.sources.tables import write_table
+from tillhouse.sources.upsert import KeyedTable
 
 
 def steps_before_first_shuffle(rows, table="transaction_data"):
@@ -108,3 +110,20 @@ def test_a_stored_model_derives_its_cohorts_from_the_stored_trends(spark, odd_di
     cohorts = open_model(spark, built_dir).derive_aggregate(name)
     assert "windowspecdefinition(household_key" not in physical_plan(cohorts)
     assert_same_frames(cohorts, open_model(spark, odd_dir).table(name))
+
+
+def test_a_large_load_shuffles_its_baskets_once_to_recompute_the_weeks(
+    spark, odd_dir, tmp_path, no_broadcast, monkeypatch
+):
+    plans, upsert = [], KeyedTable.upsert
+
+    def noting_the_plan(table, changes, dropped_keys):
+        plans.append(physical_plan(changes))
+        upsert(table, changes, dropped_keys)
+
+    monkeypatch.setattr(KeyedTable, "upsert", noting_the_plan)
+    model, table = open_model(spark, odd_dir), PromoSalesRefresh(spark, str(tmp_path))
+    table.apply_load("sales", lines=model.raw["transaction_data"])
+    table.apply_load("promotions", promotions=model.raw["causal_data"])
+    assert not re.search(r"hashpartitioning\([^)]*(basket_id|_salt)", "".join(plans))
+    assert_same_frames(table.read(), model.table("agg_promo_sales_weekly"))

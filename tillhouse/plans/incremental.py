@@ -18,7 +18,7 @@ from tillhouse.model.aggregates import agg_promo_sales_weekly
 from tillhouse.model.facts import PRODUCT_WEEK
 from tillhouse.model.layout import week_partition
 from tillhouse.operators.frames import collect_bounded, literal_rows, stack
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.sizing import fits_broadcast, spread_by_size
 from tillhouse.session import run_concurrently
 from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.sources.files import child, list_names
@@ -30,8 +30,9 @@ _SALES, _PROMOTIONS = "transaction_data", "causal_data"
 
 
 def _basket_totals(lines: DataFrame) -> DataFrame:
-    sums = [F.sum(name).alias(name) for name in ("sales_value", "quantity")]
-    return lines.groupBy(*PRODUCT_WEEK, "basket_id").agg(*sums)
+    amounts = ("sales_value", "quantity")
+    lines = spread_by_size(lines.select(*PRODUCT_WEEK, "basket_id", *amounts), *PRODUCT_WEEK)
+    return lines.groupBy(*PRODUCT_WEEK, "basket_id").agg(*[F.sum(name).alias(name) for name in amounts])
 
 
 _SUMMARIZE = {_SALES: _basket_totals, _PROMOTIONS: facts.store_blocks}
@@ -73,15 +74,22 @@ class PromoSalesRefresh:
         self._recompute(self.spark.read.parquet(touched_path))
 
     def _recompute(self, product_weeks: DataFrame) -> None:
+        """A few product-weeks are picked at the scan. Many are picked from the totals, within their shuffle."""
+        are_few = fits_broadcast(product_weeks)
         touched_periods = product_weeks.select(week_partition(self.settings)).distinct()
         periods = [period for (period,) in collect_bounded(touched_periods, "periods")]
 
         def summaries_of(source: str) -> DataFrame:
             in_periods = self._summaries(source).where(F.col(PARTITION).isin(periods))
-            return lookup(in_periods, product_weeks, PRODUCT_WEEK, "left_semi")
-
-        promotion_weeks = facts.weekly_from_store_blocks(facts.merge_store_blocks(summaries_of(_PROMOTIONS)))
-        self._table.upsert(agg_promo_sales_weekly(summaries_of(_SALES), promotion_weeks), dropped_keys=product_weeks)
+            if are_few:
+                return in_periods.join(F.broadcast(product_weeks), list(PRODUCT_WEEK), "left_semi")
+            return in_periods
+
+        blocks = facts.merge_store_blocks(spread_by_size(summaries_of(_PROMOTIONS).drop(PARTITION), *PRODUCT_WEEK))
+        weekly = agg_promo_sales_weekly(summaries_of(_SALES), facts.weekly_from_store_blocks(blocks))
+        if not are_few:
+            weekly = weekly.join(product_weeks.hint("merge"), list(PRODUCT_WEEK), "left_semi")
+        self._table.upsert(weekly, dropped_keys=product_weeks)
 
     @property
     def _table(self) -> KeyedTable:
