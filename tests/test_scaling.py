@@ -7,6 +7,7 @@ import pytest
 
 from tests.support import assert_same_frames, physical_plan, rows_of, session_config
 from tillhouse import open_model
+from tillhouse.measures import selection
 from tillhouse.model.aggregates import category_cohort_years
 from tillhouse.operators import sizing
 from tillhouse.operators.frames import literal_rows
@@ -127,3 +128,11 @@ def test_a_large_load_shuffles_its_baskets_once_to_recompute_the_weeks(
     table.apply_load("promotions", promotions=model.raw["causal_data"])
     assert not re.search(r"hashpartitioning\([^)]*(basket_id|_salt)", "".join(plans))
     assert_same_frames(table.read(), model.table("agg_promo_sales_weekly"))
+
+
+def test_the_lines_that_measures_share_are_stored_without_being_grouped(spark, odd_dir, monkeypatch):
+    plans = []
+    monkeypatch.setattr(selection, "materialize", lambda rows, _: plans.append(physical_plan(rows)) or rows)
+    available_reports()["department_discounts_and_growth"](spark, odd_dir)
+    [plan] = plans
+    assert "Aggregate" not in plan

@@ -41,7 +41,7 @@ class Selection:
     Attributes:
         folder: Where what several totals need is kept, so that it is computed once; see `sharing`.
         shared: What has been kept there, by table name. Narrower selections use the same.
-        widest: The selection that the shared summary of the sales is made for.
+        widest: The selection that the shared extract of the sales is made for.
     """
 
     model: Model
@@ -74,7 +74,7 @@ class Selection:
         )
 
     def sharing(self, folder: str, widest: Selection | None) -> Selection:
-        """The same selection, computing derived tables once and reading the sales from a summary for `widest`.
+        """The same selection, computing derived tables once and reading the sales from an extract for `widest`.
 
         `widest` may differ from this selection only in having fewer date filters.
         """
@@ -105,11 +105,11 @@ class Selection:
         return self._joined(self._table(fact), fact, dimensions_of(fact), self._table(fact))
 
     def trips(self) -> DataFrame:
-        """Like `rows` of the sales, but lines of one basket, household, day and group may be added up."""
+        """Like `rows` of the sales, but it may have only their basket, household, day, groups and amounts."""
         if self.widest is None:
             return self.rows(SALES)
         if SALES not in self.shared:
-            self.shared[SALES] = materialize(self.widest._trip_summary(), self.folder)
+            self.shared[SALES] = materialize(self.widest._trip_lines(), self.folder)
         return self._joined(self.shared[SALES], SALES, {"dim_date"}, self.shared[SALES])
 
     def aggregate(self, table: str, **aggregates: Column) -> DataFrame:
@@ -121,11 +121,12 @@ class Selection:
         """Like `aggregate` of the sales, for sums of amounts and counts of distinct baskets and households."""
         return self.trips().groupBy(self.groups(SALES)).agg(*[value.alias(name) for name, value in aggregates.items()])
 
-    def _trip_summary(self) -> DataFrame:
+    def _trip_lines(self) -> DataFrame:
+        """A basket has so few lines per group that adding them up would cost more than it saves."""
         others = dimensions_of(SALES) - {"dim_date"}
         lines = self._joined(self._sales_of_selected_days(), SALES, others, self.model.table(SALES))
         trip = [*self.without(dimensions=["dim_date"]).groups(SALES), "household_key", "basket_id", "day"]
-        return lines.groupBy(trip).agg(*[F.sum(name).alias(name) for name in SALES_SUMS.values()])
+        return lines.select(*trip, *SALES_SUMS.values())
 
     def _sales_of_selected_days(self) -> DataFrame:
         """Date filters become a range of days at the scan; the join with the calendar then applies them exactly."""

@@ -1,4 +1,4 @@
-"""The sums and counts that measures are made of. Each function is one pass over a table or its summary.
+"""The sums and counts that measures are made of. Each function reads a table or its shared extract.
 
 A total that fixes a column itself, as year 1 sales fix the year, ignores filters and groups on that
 column and keeps all others.
