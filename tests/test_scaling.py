@@ -84,6 +84,7 @@ def test_a_rebuild_compresses_its_copy_of_the_sources_like_the_model(spark, odd_
         "agg_dept_yoy_by_cohort",
         "category_winners_and_losers",
         "commodity_trend_matrix",
+        "fastest_moving_commodities",
     ],
 )
 def test_cohort_reports_hold_no_file_split_in_memory(spark, odd_dir, name):
