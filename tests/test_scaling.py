@@ -7,7 +7,7 @@ import pytest
 
 from tests.support import assert_same_frames, physical_plan, rows_of, session_config
 from tillhouse import open_model
-from tillhouse.measures import selection
+from tillhouse.measures import selection, slice_measures
 from tillhouse.model.aggregates import category_cohort_years
 from tillhouse.operators import sizing
 from tillhouse.operators.frames import literal_rows
@@ -139,3 +139,11 @@ def test_the_lines_that_measures_share_are_stored_without_being_grouped(spark, o
     available_reports()["department_discounts_and_growth"](spark, odd_dir)
     [plan] = plans
     assert "Aggregate" not in plan
+
+
+def test_measures_count_baskets_and_households_without_copying_the_lines(spark, odd_dir):
+    model = open_model(spark, odd_dir)
+    counts = slice_measures(model, ["total_baskets", "active_households"])
+    assert "Expand" not in physical_plan(counts)
+    expected = model.fact_transactions.selectExpr("count(DISTINCT basket_id)", "count(DISTINCT household_key)")
+    assert rows_of(counts) == [tuple(expected.first())]

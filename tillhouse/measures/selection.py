@@ -118,7 +118,7 @@ class Selection:
         return rows.groupBy(self.groups(table)).agg(*[value.alias(name) for name, value in aggregates.items()])
 
     def aggregate_trips(self, **aggregates: Column) -> DataFrame:
-        """Like `aggregate` of the sales, for sums of amounts and counts of distinct baskets and households."""
+        """Like `aggregate` of the sales, over the columns that `trips` keeps."""
         return self.trips().groupBy(self.groups(SALES)).agg(*[value.alias(name) for name, value in aggregates.items()])
 
     def _trip_lines(self) -> DataFrame:

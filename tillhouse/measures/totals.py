@@ -17,18 +17,20 @@ from tillhouse.functions.numeric import growth_rate, or_zero, sum_where
 from tillhouse.functions.trend import dynamic_trend
 from tillhouse.measures.selection import SALES, Selection
 from tillhouse.model.campaign_windows import campaign_windows, daily_spend, days_around_start
-from tillhouse.operators.aggregation import complete_panel
+from tillhouse.operators.aggregation import complete_panel, count_ids, side_by_side
 
 MOVING_TRENDS = ("Growing", "Declining", "Flat")
 
 
 def sales(selection: Selection) -> DataFrame:
-    """Sums and distinct counts over the sales lines."""
-    return selection.aggregate_trips(
-        **{name: F.sum(column) for name, column in SALES_SUMS.items()},
-        total_baskets=F.count_distinct("basket_id"),
-        active_households=F.count_distinct("household_key"),
-    )
+    """Sums and distinct counts over the sales lines.
+
+    In one aggregate, Spark would copy each line three times and keep all the sums for every distinct id.
+    """
+    lines, groups = selection.trips(), selection.groups(SALES)
+    sums = lines.groupBy(groups).agg(*[F.sum(column).alias(name) for name, column in SALES_SUMS.items()])
+    baskets = count_ids(lines, groups, "basket_id", "total_baskets")
+    return side_by_side([sums, baskets, count_ids(lines, groups, "household_key", "active_households")], groups)
 
 
 def yearly_sales(selection: Selection) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.codes import ALL
+from tillhouse.functions.bitsets import id_bit, id_block
 from tillhouse.functions.numeric import safe_divide, sum_or_zero
 from tillhouse.operators.frames import stack
 
@@ -31,6 +32,12 @@ def sums_with_distinct_count(
     return per_range.groupBy(*keys).agg(*[sum_or_zero(name).alias(name) for name in (*sums, count_name)])
 
 
+def count_ids(rows: DataFrame, keys: Sequence[str], counted: str, name: str) -> DataFrame:
+    """Per group: the exact number of distinct integers in `counted`, from a bit mask per block of them."""
+    masks = rows.groupBy(*keys, id_block(counted)).agg(F.bit_or(id_bit(counted)).alias("_mask"))
+    return masks.groupBy(*keys).agg(sum_or_zero(F.bit_count("_mask")).alias(name))
+
+
 def side_by_side(frames: Sequence[DataFrame], keys: Sequence[str] = ()) -> DataFrame:
     """Align aggregates that have one row per key, like a full outer join in which null equals null."""
     if len(frames) == 1:
