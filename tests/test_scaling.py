@@ -15,6 +15,7 @@ from tillhouse.operators.hierarchy import hierarchy_rollup
 from tillhouse.operators.joins import sparse_lookup
 from tillhouse.plans.build import build_core_model
 from tillhouse.plans.incremental import PromoSalesRefresh
+from tillhouse.quality.targets import targets_from_raw
 from tillhouse.reports import available_reports
 from tillhouse.sources.tables import write_table
 from tillhouse.sources.upsert import KeyedTable
@@ -147,3 +148,8 @@ def test_measures_count_baskets_and_households_without_copying_the_lines(spark,
     assert "Expand" not in physical_plan(counts)
     expected = model.fact_transactions.selectExpr("count(DISTINCT basket_id)", "count(DISTINCT household_key)")
     assert rows_of(counts) == [tuple(expected.first())]
+
+
+def test_load_targets_keep_no_sums_per_basket(spark, odd_dir):
+    plan = physical_plan(targets_from_raw(spark, open_model(spark, odd_dir).raw))
+    assert "HashAggregate(keys=[basket_id" not in plan

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numeric import cents, safe_divide
 from tillhouse.model.facts import DISCOUNTS
 from tillhouse.model.layout import CORE_TABLES, DIMENSION_KEYS
+from tillhouse.operators.aggregation import count_ids, side_by_side
 from tillhouse.operators.frames import collect_bounded, literal_rows, stack
 from tillhouse.quality.profile import profile_columns
 from tillhouse.settings import DEFAULTS, Settings
@@ -134,18 +135,16 @@ def _kpis(sales: DataFrame) -> DataFrame:
         # Whole numbers keep an exact half exact, which matters when the target is stated.
         return safe_divide(cents(numerator), cents(denominator))
 
-    net, gross = F.sum("net"), F.sum("gross")
-    figures = (
-        sales.groupBy("basket_id", "household_key")
-        .agg(F.sum("sales_value").alias("net"), F.sum("gross_sales").alias("gross"))
-        .agg(
-            F.lit("kpi").alias("check_name"),
-            net.cast("double").alias("total_sales"),
-            gross.cast("double").alias("gross_sales"),
-            ratio(net, F.count_distinct("basket_id")).alias("avg_basket_value"),
-            ratio(net, F.count_distinct("household_key")).alias("spend_per_household"),
-            ratio(gross - net, gross).alias("discount_rate"),
-        )
+    sums = sales.agg(F.sum("sales_value").alias("net"), F.sum("gross_sales").alias("gross"))
+    counts = [count_ids(sales, [], "basket_id", "baskets"), count_ids(sales, [], "household_key", "households")]
+    net, gross = F.col("net"), F.col("gross")
+    figures = side_by_side([sums, *counts]).select(
+        F.lit("kpi").alias("check_name"),
+        net.cast("double").alias("total_sales"),
+        gross.cast("double").alias("gross_sales"),
+        ratio(net, F.col("baskets")).alias("avg_basket_value"),
+        ratio(net, F.col("households")).alias("spend_per_household"),
+        ratio(gross - net, gross).alias("discount_rate"),
     )
     return figures.unpivot("check_name", list(KPI_PLACES), "subject", "actual")
 
