@@ -7,6 +7,7 @@ import pytest
 
 from tests.support import assert_same_frames, physical_plan, rows_of, session_config
 from tillhouse import open_model
+from tillhouse.dashboard.data import DashboardData
 from tillhouse.measures import selection, slice_measures
 from tillhouse.model.aggregates import category_cohort_years
 from tillhouse.operators import sizing
@@ -153,3 +154,9 @@ def test_measures_count_baskets_and_households_without_copying_the_lines(spark,
 def test_load_targets_keep_no_sums_per_basket(spark, odd_dir):
     plan = physical_plan(targets_from_raw(spark, open_model(spark, odd_dir).raw))
     assert "HashAggregate(keys=[basket_id" not in plan
+
+
+@pytest.mark.parametrize("name", ["category_sales", "promotion_sales"])
+def test_dashboard_summaries_hold_no_file_split_in_memory(spark, built_dir, name):
+    summary = getattr(DashboardData(open_model(spark, built_dir)), name)
+    assert "Aggregate" not in steps_before_first_shuffle(summary, "fact_transactions")

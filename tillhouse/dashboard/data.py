@@ -11,11 +11,12 @@ from tillhouse.analytics.marketing import observed_campaigns
 from tillhouse.codes import NO_SELECTION, TRENDS, UNKNOWN
 from tillhouse.functions.calendar import is_observed, period_index, year_label
 from tillhouse.functions.numeric import safe_divide, sum_or_zero, sum_where
-from tillhouse.model.aggregates import with_product
+from tillhouse.model.aggregates import number_categories, with_product
 from tillhouse.model.facts import PRODUCT_WEEK
 from tillhouse.model.tables import Model
 from tillhouse.operators.aggregation import side_by_side
 from tillhouse.operators.joins import lookup, membership_flag
+from tillhouse.operators.sizing import broadcast_list, spread_by_size
 from tillhouse.session import run_concurrently
 from tillhouse.settings import WEEK_DAYS
 from tillhouse.sources.scratch import materialize
@@ -109,13 +110,16 @@ class DashboardData:
     def category_sales(self) -> DataFrame:
         """`sales` per year, trend, household profile and category; its size doesn't grow with the data."""
         category = ("department", "commodity_desc", "has_real_category")
+        numbered, labels = number_categories(self.model.dim_product, category)
+        cell = ("household_key", "year_label", "category_no")
+        profile = ("year_label", "hh_trend", "has_demographics", *PROFILE)
+        lines = with_product(self._lines, numbered, "category_no", how="left").select(*cell, "sales_value")
+        spend = spread_by_size(lines, *cell).groupBy(*cell).agg(_sales()).join(self._households, "household_key")
         return (
-            with_product(self._lines, self.model.dim_product, *category, how="left")
+            spread_by_size(spend.select(*profile, "category_no", "sales"), *profile, "category_no")
+            .join(broadcast_list(labels), "category_no", "left")
             .fillna({"department": UNKNOWN, "has_real_category": False})
-            .groupBy("household_key", "year_label", *category)
-            .agg(_sales())
-            .join(self._households, "household_key")
-            .groupBy("year_label", "hh_trend", "has_demographics", *PROFILE, *category)
+            .groupBy(*profile, *category)
             .agg(_sales("sales"))
         )
 
@@ -144,11 +148,11 @@ class DashboardData:
             return F.row_number().over(Window.partitionBy(*PRODUCT_WEEK, *within).orderBy(*chosen)) == 1
 
         firsts = {"first": is_first(), "first_in_year": is_first("year_label"), "first_in_trend": is_first("hh_trend")}
+        lines = lookup(self._lines, self.model.household_spend.select("household_key", "hh_trend"), ["household_key"])
         totals = (
-            lookup(self._lines, self.model.household_spend.select("household_key", "hh_trend"), ["household_key"])
+            spread_by_size(lines.select(*PRODUCT_WEEK, *chosen, "sales_value"), *PRODUCT_WEEK)
             .groupBy(*PRODUCT_WEEK, *chosen)
             .agg(_sales())
-            .repartition(*PRODUCT_WEEK)
             .withColumns(firsts)
             .join(self.model.fact_causal_weekly, list(PRODUCT_WEEK), "left")
             .join(self.model.dim_product.where("has_real_category"), "product_id")
