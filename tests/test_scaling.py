@@ -160,3 +160,9 @@ def test_load_targets_keep_no_sums_per_basket(spark, odd_dir):
 def test_dashboard_summaries_hold_no_file_split_in_memory(spark, built_dir, name):
     summary = getattr(DashboardData(open_model(spark, built_dir)), name)
     assert "Aggregate" not in steps_before_first_shuffle(summary, "fact_transactions")
+
+
+def test_the_key_check_shuffles_each_table_once_and_ungrouped(spark, odd_dir):
+    report = available_reports()["check_unique_keys"](spark, odd_dir)
+    assert "Aggregate" not in steps_before_first_shuffle(report)
+    assert physical_plan(report).count("Exchange hashpartitioning") == 7

@@ -11,6 +11,7 @@ from tillhouse.codes import BRANDS, CAMPAIGN_TYPES, DEMOGRAPHIC_ANSWERS, DISPLAY
 from tillhouse.functions.numeric import sum_or_zero
 from tillhouse.model.layout import RELATIONSHIPS, Relationship
 from tillhouse.operators.frames import literal_rows, stack
+from tillhouse.operators.sizing import spread_by_size
 from tillhouse.quality.profile import TableColumn, name_columns, value_counts
 
 # The columns that are meant to identify a row of each raw table.
@@ -44,21 +45,24 @@ CODE_DOMAINS = {
 
 
 def check_unique_keys(tables: Mapping[str, DataFrame], keys: Mapping[str, Sequence[str]] = SOURCE_KEYS) -> DataFrame:
-    """Per table: keys with several rows, and among those the keys whose rows aren't exact copies."""
+    """Per table: keys with several rows, and among those the keys whose rows aren't exact copies.
+
+    Nearly every key has one row, so grouping before the shuffle would save nothing. One shuffle serves both counts.
+    """
 
     def per_key(table: str) -> DataFrame:
         rows = tables[table]
+        whole_row = F.struct(*rows.columns)
         return (
-            rows.groupBy(*rows.columns)
-            .agg(F.count("*").alias("_copies"))
+            spread_by_size(rows, *keys[table])
             .groupBy(*keys[table])
-            .agg(F.sum("_copies").alias("_rows"), F.count("*").alias("_versions"))
+            .agg(F.count("*").alias("_rows"), (F.min(whole_row) != F.max(whole_row)).alias("_conflicts"))
             .agg(
                 F.lit(table).alias("table_name"),
                 sum_or_zero("_rows").alias("row_count"),
                 F.count("*").alias("distinct_keys"),
                 F.count_if(F.col("_rows") > 1).alias("repeated_keys"),
-                F.count_if(F.col("_versions") > 1).alias("conflicting_keys"),
+                F.count_if("_conflicts").alias("conflicting_keys"),
             )
         )
 
