@@ -1,13 +1,15 @@
 """What keeps shuffles, spills and the memory of a task in proportion to the input."""
 
 import re
+from fractions import Fraction
 from pathlib import Path
 
 import pytest
 
-from tests.support import assert_same_frames, physical_plan, rows_of, session_config
+from tests.support import assert_matches_sql, assert_same_frames, physical_plan, rows_of, session_config
 from tillhouse import open_model
 from tillhouse.dashboard.data import DashboardData
+from tillhouse.definitions import sql_definition
 from tillhouse.measures import selection, slice_measures
 from tillhouse.model.aggregates import category_cohort_years
 from tillhouse.operators import sizing
@@ -21,6 +23,8 @@ from tillhouse.reports import available_reports
 from tillhouse.sources.tables import write_table
 from tillhouse.sources.upsert import KeyedTable
 
+COMMODITY_REPORTS = ["category_winners_and_losers"]
+
 
 def steps_before_first_shuffle(rows, table="transaction_data"):
     """The steps of the plan that run in the tasks which scan `table`."""
@@ -30,6 +34,18 @@ def steps_before_first_shuffle(rows, table="transaction_data"):
     return "\n".join(steps[:scan]).rpartition("Exchange hashpartitioning")[2]
 
 
+def treat_sales_as_shares(spark, data_dir, monkeypatch, shares):
+    """Make the sales in `data_dir` count as `shares` times what one task should get."""
+    size = sizing.estimated_bytes(open_model(spark, data_dir).raw["transaction_data"])
+    monkeypatch.setattr(sizing, "BYTES_PER_TASK", Fraction(size, shares))
+
+
+def tasks_of_shuffles(rows, first_key):
+    """The numbers of tasks of the shuffles whose keys start with `first_key`."""
+    counts = re.findall(rf"Exchange hashpartitioning\({first_key}#[^)]*, (\d+)\)", physical_plan(rows))
+    return set(map(int, counts))
+
+
 def test_the_number_of_tasks_follows_the_size_of_the_input(spark, monkeypatch):
     monkeypatch.setattr(sizing, "BYTES_PER_TASK", 8)
     for count in (1000, 3000):
@@ -93,6 +109,24 @@ def test_cohort_reports_hold_no_file_split_in_memory(spark, odd_dir, name):
     assert "Aggregate" not in steps_before_first_shuffle(available_reports()[name](spark, odd_dir))
 
 
+@pytest.mark.parametrize("name", COMMODITY_REPORTS)
+def test_the_product_join_of_cohort_reports_gets_more_tasks_with_more_sales(
+    spark, odd_dir, no_broadcast, monkeypatch, name
+):
+    for shares in (3000, spark.sparkContext.defaultParallelism + 9):
+        treat_sales_as_shares(spark, odd_dir, monkeypatch, shares)
+        report = available_reports()[name](spark, odd_dir)
+        assert tasks_of_shuffles(report, "product_id") == {shares}
+    assert_matches_sql(report, odd_dir, sql_definition(name))
+
+
+@pytest.mark.parametrize("name", COMMODITY_REPORTS)
+def test_cohort_reports_stream_their_shuffles_until_a_task_would_get_too_much(spark, odd_dir, monkeypatch, name):
+    for shares, tasks in ((150, 150), (201, 200), (1600, 200), (1601, 1601)):
+        treat_sales_as_shares(spark, odd_dir, monkeypatch, shares)
+        assert tasks_of_shuffles(available_reports()[name](spark, odd_dir), "household_key") == {tasks}
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_changes_too_large_to_broadcast_filter_the_table_before_its_shuffle(spark, how):
     rows = spark.range(5000).selectExpr("id % 4000 AS a", "nullif(id % 5, 4) AS b", "id AS value")

@@ -16,15 +16,17 @@ from tillhouse.model.facts import PRODUCT_WEEK
 from tillhouse.operators.aggregation import complete_panel
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import position
-from tillhouse.operators.sizing import broadcast_list, spread_by_size
+from tillhouse.operators.sizing import broadcast_list, spread_by_size, tasks_for_narrow_rows
 from tillhouse.settings import DEFAULTS, Settings
 
 YEARS = (1, 2)
 
 
-def with_product(sales: DataFrame, products: DataFrame, *columns: str, how: str = "inner") -> DataFrame:
+def with_product(
+    sales: DataFrame, products: DataFrame, *columns: str, how: str = "inner", tasks: int | None = None
+) -> DataFrame:
     """Add product columns to rows with a `product_id`; by default other products' rows are dropped."""
-    return lookup(sales, products.select("product_id", *columns), ["product_id"], how)
+    return lookup(sales, products.select("product_id", *columns), ["product_id"], how, tasks=tasks)
 
 
 def with_department(sales: DataFrame, products: DataFrame) -> DataFrame:
@@ -103,8 +105,10 @@ def _cohort_yoy(
     lines = sales.where(in_year[1] | in_year[2]).select(
         "household_key", "sales_value", "quantity", "product_id", F.when(in_year[1], 1).otherwise(2).alias("year_no")
     )
+    tasks = tasks_for_narrow_rows(lines)
+    categorised = with_product(lines, numbered, "category_no", how="left", tasks=tasks).drop("product_id")
     per_household = (
-        spread_by_size(with_product(lines, numbered, "category_no", how="left").drop("product_id"), *buyer)
+        spread_by_size(categorised, *buyer, tasks=tasks)
         .groupBy(*buyer)
         .agg(
             *[F.bool_or(year_no == year).alias(f"bought_y{year}") for year in YEARS],
@@ -113,9 +117,10 @@ def _cohort_yoy(
         )
     )
     if households is None:
-        cohorts = _with_own_trend(per_household, settings)
+        cohorts = _with_own_trend(per_household, settings, tasks)
     else:
-        cohorts = lookup(per_household, households.select("household_key", "hh_trend"), ["household_key"], source=sales)
+        trends = households.select("household_key", "hh_trend")
+        cohorts = lookup(per_household, trends, ["household_key"], source=sales, tasks=tasks)
     return _with_change(
         cohorts.join(broadcast_list(labels), "category_no")
         .groupBy(*category, "hh_trend")
@@ -126,10 +131,10 @@ def _cohort_yoy(
     )
 
 
-def _with_own_trend(years: DataFrame, settings: Settings) -> DataFrame:
+def _with_own_trend(years: DataFrame, settings: Settings, tasks: int) -> DataFrame:
     household = Window.partitionBy("household_key")
     return (
-        spread_by_size(years, "household_key")
+        spread_by_size(years, "household_key", tasks=tasks)
         .withColumns({f"spend_y{year}": F.sum(f"sales_y{year}").over(household) for year in YEARS})
         .withColumn("hh_trend", classify_trend("spend_y1", "spend_y2", settings))
     )

@@ -33,7 +33,12 @@ _MAX_KNOWN_TABLES = 1000
 
 
 def lookup(
-    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner", source: DataFrame | None = None
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    source: DataFrame | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Join `facts` to `dimension` without sending all rows of a hot key to one task.
 
@@ -44,23 +49,24 @@ def lookup(
     Args:
         how: 'inner', 'left', 'left_semi' or 'left_anti'.
         source: The table that `facts` got its keys from, if that is cheaper to search for hot ones.
+        tasks: The fewest tasks that share a salted join. Without it there are at most the session's
+            shuffle partitions, so what each of them sorts grows with `facts`.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup can't be a {how!r} join")
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(keys), how)
 
-    salts = min(shuffle_partitions(facts.sparkSession), MAX_SALTS)
+    salts = min(max(shuffle_partitions(facts.sparkSession), tasks or 0), MAX_SALTS)
     key_hash = _key_hash(facts, dimension, keys)
     is_hot = key_hash.isin(_hot_values((source or facts).select(key_hash.alias("key"))))
 
     salt = F.when(is_hot, F.pmod(_row_hash(facts, keys), F.lit(salts))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    return (
-        facts.withColumn(_SALT, salt)
-        .join(dimension.withColumn(_SALT, every_salt).hint("merge"), [*keys, _SALT], how)
-        .drop(_SALT)
-    )
+    salted = facts.withColumn(_SALT, salt)
+    if tasks:
+        salted = salted.repartition(tasks, *keys, _SALT)
+    return salted.join(dimension.withColumn(_SALT, every_salt).hint("merge"), [*keys, _SALT], how).drop(_SALT)
 
 
 def sparse_lookup(rows: DataFrame, changes: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -21,6 +21,9 @@ UNMEASURED_BYTES = 4 * 2**20
 BYTES_PER_TASK = 4 * 2**20
 MAX_TASKS = 20_000
 
+# A task may take this many such shares, a quarter of a default file split, if no task then buffers a whole split.
+MAX_SHARES_PER_TASK = 8
+
 _UNKNOWN_BYTES = 2**63 - 1
 
 
@@ -66,19 +69,35 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), key)
 
 
-def spread_by_size(rows: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle `rows` by `keys` into a number of tasks that grows with the largest table behind them.
+def spread_by_size(rows: DataFrame, *keys: str, tasks: int | None = None) -> DataFrame:
+    """Shuffle `rows` by `keys` into `tasks` tasks, by default those of `tasks_by_size`.
 
     It goes before an aggregate that has nearly as many groups as rows. Left alone, Spark first groups
     each whole file split, which fills the task's memory and spills without making the shuffle smaller.
     """
+    return rows.repartition(tasks or tasks_by_size(rows), *keys)
+
+
+def tasks_by_size(rows: DataFrame) -> int:
+    """A number of tasks that grows with the largest table behind `rows`."""
     spark = rows.sparkSession
     tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
     largest = max(int(str(tables.apply(number).stats().sizeInBytes())) for number in range(tables.size()))
     if largest >= _UNKNOWN_BYTES:
-        return rows.repartition(shuffle_partitions(spark), *keys)
+        return shuffle_partitions(spark)
     tasks = min(math.ceil(largest / BYTES_PER_TASK), max(MAX_TASKS, shuffle_partitions(spark)))
-    return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *keys)
+    return max(tasks, spark.sparkContext.defaultParallelism)
+
+
+def tasks_for_narrow_rows(rows: DataFrame) -> int:
+    """Like `tasks_by_size`, for rows of a few numbers, of which a task can sort or group several shares.
+
+    Spark streams a shuffle to disk only up to a number of tasks; for more, each sending task first holds
+    all its rows in memory. So this stays at that number for as long as the larger shares cost less.
+    """
+    context, tasks = rows.sparkSession.sparkContext, tasks_by_size(rows)
+    streamed = int(context.getConf().get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    return streamed if context.defaultParallelism <= streamed < tasks <= streamed * MAX_SHARES_PER_TASK else tasks
 
 
 def spread_if_small(rows: DataFrame, key: str) -> DataFrame:
