@@ -23,7 +23,7 @@ from tillhouse.reports import available_reports
 from tillhouse.sources.tables import write_table
 from tillhouse.sources.upsert import KeyedTable
 
-COMMODITY_REPORTS = ["category_winners_and_losers", "commodity_trend_matrix"]
+COMMODITY_REPORTS = ["category_winners_and_losers", "commodity_trend_matrix", "fastest_moving_commodities"]
 
 
 def steps_before_first_shuffle(rows, table="transaction_data"):
