@@ -15,7 +15,7 @@ from tillhouse.model.aggregates import category_cohort_years
 from tillhouse.operators import sizing
 from tillhouse.operators.frames import literal_rows
 from tillhouse.operators.hierarchy import hierarchy_rollup
-from tillhouse.operators.joins import sparse_lookup
+from tillhouse.operators.joins import lookup, sparse_lookup
 from tillhouse.plans.build import build_core_model
 from tillhouse.plans.incremental import PromoSalesRefresh
 from tillhouse.quality.targets import targets_from_raw
@@ -127,6 +127,29 @@ def test_cohort_reports_stream_their_shuffles_until_a_task_would_get_too_much(sp
         assert tasks_of_shuffles(available_reports()[name](spark, odd_dir), "household_key") == {tasks}
 
 
+@pytest.mark.parametrize("name", ["commodity_trend_matrix"])
+def test_the_product_join_of_cohort_reports_stays_streamed_in_a_session_with_many_partitions(
+    spark, odd_dir, no_broadcast, monkeypatch, name
+):
+    treat_sales_as_shares(spark, odd_dir, monkeypatch, 800)
+    with session_config(spark, {"spark.sql.shuffle.partitions": "600"}):
+        assert tasks_of_shuffles(available_reports()[name](spark, odd_dir), "product_id") == {200}
+        treat_sales_as_shares(spark, odd_dir, monkeypatch, 1)
+        assert_matches_sql(available_reports()[name](spark, odd_dir), odd_dir, sql_definition(name))
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("columns", [["key"], ["key", "value"]])
+def test_a_salted_lookup_runs_in_the_tasks_that_it_is_given(spark, no_broadcast, how, columns):
+    facts = spark.range(900).selectExpr("if(id % 2 = 0, 1, nullif(id % 40, 7)) AS key", "id AS value").select(*columns)
+    dimension = spark.range(35).selectExpr("nullif(id % 30, 3) AS key", "id AS label")
+    with session_config(spark, {"spark.sql.shuffle.partitions": "600"}):
+        found = lookup(facts, dimension, ["key"], how, tasks=5)
+        assert_same_frames(found, facts.join(dimension, "key", how))
+        if how in ("inner", "left"):
+            assert tasks_of_shuffles(found, "key") == {5}
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_changes_too_large_to_broadcast_filter_the_table_before_its_shuffle(spark, how):
     rows = spark.range(5000).selectExpr("id % 4000 AS a", "nullif(id % 5, 4) AS b", "id AS value")

@@ -25,7 +25,7 @@ SALT_COLUMNS = 3
 KEYS_PER_MASK, MAX_KEYS_PER_MASK = 4, 32
 _MASK_BYTES = 64
 
-_SALT = "_salt"
+_SALT, _SHARE = "_salt", "_share"
 
 # Hot keys decide only how rows are spread, never which rows match, so an outdated entry does no harm.
 _known_hot_keys: WeakKeyDictionary[SparkSession, dict[tuple[int, int], list[int]]] = WeakKeyDictionary()
@@ -49,8 +49,8 @@ def lookup(
     Args:
         how: 'inner', 'left', 'left_semi' or 'left_anti'.
         source: The table that `facts` got its keys from, if that is cheaper to search for hot ones.
-        tasks: The fewest tasks that share a salted join. Without it there are at most the session's
-            shuffle partitions, so what each of them sorts grows with `facts`.
+        tasks: The number of tasks that share a salted 'inner' or 'left' join. Otherwise there are at most
+            the session's shuffle partitions, so what each of them sorts grows with `facts`.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup can't be a {how!r} join")
@@ -63,9 +63,12 @@ def lookup(
 
     salt = F.when(is_hot, F.pmod(_row_hash(facts, keys), F.lit(salts))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    salted = facts.withColumn(_SALT, salt)
     if tasks:
-        salted = salted.repartition(tasks, *keys, _SALT)
+        # Spark raises a shuffle directly below a join to the session's partitions, for which each sending
+        # task may have to hold all its rows. The renaming stands between the two, so `tasks` is kept.
+        salted = facts.withColumn(_SHARE, salt).repartition(tasks, *keys, _SHARE).withColumnRenamed(_SHARE, _SALT)
+    else:
+        salted = facts.withColumn(_SALT, salt)
     return salted.join(dimension.withColumn(_SALT, every_salt).hint("merge"), [*keys, _SALT], how).drop(_SALT)
 
 
