@@ -111,3 +111,23 @@ def test_campaign_reach_and_sales_add_up_to_the_raw_tables(spark, data_dir):
     expected = """SELECT campaign, count(DISTINCT household_key), (SELECT sum(sales_value) FROM transaction_data)
                   FROM campaign_desc LEFT JOIN campaign_table USING (campaign) GROUP BY 1"""
     assert_same_rows(totals.collect(), sql_rows(data_dir, expected))
+
+
+def test_cohorts_hold_households_that_pass_the_threshold_by_less_than_a_cent(spark, tmp_path):
+    # 5% of 100.10 is 5.005: a change of 5.01 is a trend, and one of 5.00 is not.
+    second_years = {1: 105.11, 2: 95.09, 3: 105.10}
+    folder = write_raw_folder(
+        tmp_path,
+        transaction_data=[
+            line(household_key=key, day=day, sales_value=value)
+            for key, second_year in second_years.items()
+            for day, value in ((1, 100.10), (400, second_year))
+        ],
+        product=[(1, 1, "DRINK", "National", "TEA", "GREEN", "")],
+    )
+    assert_same_rows(
+        available_reports()["commodity_trend_matrix"](spark, folder).collect(),
+        [("TEA", 5.01 / 100.10, -5.01 / 100.10, 5 / 100.10, None, None, None)],
+    )
+    fastest = available_reports()["fastest_moving_commodities"](spark, folder)
+    assert rows_of(fastest, "hh_trend", "rank", "sales_y2") == [("Declining", 1, 95.09), ("Growing", 1, 105.11)]

@@ -132,10 +132,11 @@ def _cohort_yoy(
 
 
 def _with_own_trend(years: DataFrame, settings: Settings, tasks: int) -> DataFrame:
-    household = Window.partitionBy("household_key")
+    """A sum of sums gets the widest decimal, at which Spark would round the threshold to cents; so it is cast back."""
+    household, total = Window.partitionBy("household_key"), years.schema["sales_y1"].dataType
     return (
         spread_by_size(years, "household_key", tasks=tasks)
-        .withColumns({f"spend_y{year}": F.sum(f"sales_y{year}").over(household) for year in YEARS})
+        .withColumns({f"spend_y{year}": F.sum(f"sales_y{year}").over(household).cast(total) for year in YEARS})
         .withColumn("hh_trend", classify_trend("spend_y1", "spend_y2", settings))
     )
 
